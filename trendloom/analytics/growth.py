@@ -19,7 +19,7 @@ LAUNCH_AGES_HOURS = (1, 6, 24, 168)
 
 def growth_intervals(snapshots: DataFrame) -> DataFrame:
     """The gains and the true velocity between each two consecutive readings of a video."""
-    series = one_per_instant(readings(snapshots), "views", "likes").drop("snapshot_id")
+    series = one_per_instant(readings(snapshots), "views", "likes")
     reading = F.struct("ingestion_time", "views", "likes")
     pairs = with_running(series, ["video_id"], ["ingestion_time"], before=previous(reading)).where(F.isnotnull("before"))
     view_gain, like_gain = F.col("views") - F.col("before.views"), F.col("likes") - F.col("before.likes")
@@ -65,7 +65,7 @@ def views_at_ages(snapshots: DataFrame, ages_hours: Sequence[int] = LAUNCH_AGES_
 
     The nearest readings are found by aggregation, so no video's readings are ever sorted or gathered.
     """
-    series = materialize(one_per_instant(readings(snapshots), "views", "published_at").drop("snapshot_id"))
+    series = materialize(one_per_instant(readings(snapshots), "views", "published_at"))
     uploads = series.groupBy("video_id").agg(F.min("published_at").alias("upload")).where(F.isnotnull("upload"))
     aged = lookup(series, uploads, ["video_id"]).withColumn("age", F.unix_micros("ingestion_time") - F.unix_micros("upload"))
     estimates = aged.groupBy("video_id").agg(*(_views_at(hours * HOUR_MICROS).alias(f"at_{hours}") for hours in ages_hours))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import first_label
-from trendloom.functions.scores import DEFAULT_WEIGHTS, TrendWeights, hours_since_publish, trend_score
+from trendloom.functions.scores import DEFAULT_WEIGHTS, TrendWeights, comparable, hours_since_publish, trend_score
 from trendloom.functions.times import end_of_day, utc_date
-from trendloom.operators.cleaning import READING_ORDER, clean_events, first_seen, readings
-from trendloom.operators.keywords import SCORE_DECIMALS
+from trendloom.operators.cleaning import READING_ORDER, first_seen, readings
 from trendloom.operators.quality import valid_videos
 from trendloom.operators.quantiles import with_rank_counts
 from trendloom.operators.ranking import last_per_key, top_per_group
@@ -29,7 +28,7 @@ WEIGHTS_WITHOUT_REACH = TrendWeights(velocity=0.6, engagement=0.4, reach=0.0)
 
 def top_trending(snapshots: DataFrame, as_of: datetime = AS_OF, count: int = CHART_SIZE) -> DataFrame:
     """The videos with the highest trend score, each judged by its first-seen snapshot."""
-    scored = score_videos(valid_videos(first_seen(clean_events(snapshots.drop("channel", "received_at")))), as_of)
+    scored = score_videos(valid_videos(first_seen(snapshots.drop("channel", "received_at"))), as_of)
     best = top_per_group(scored.where(F.isnotnull("trend_score")), [], [F.desc("trend_score"), "video_id"], count)
     return best.select("place", "video_id", "title", "niche", "views", "likes", "trend_score")
 
@@ -64,7 +63,7 @@ def compare_weights(scored: DataFrame, alternative: TrendWeights = WEIGHTS_WITHO
 
 
 def _with_place(videos: DataFrame, score: str, alias: str) -> DataFrame:
-    descending = videos.withColumn("_descending", -F.round(score, SCORE_DECIMALS))
+    descending = videos.withColumn("_descending", -comparable(score))
     numbered = with_running(descending, [], ["_descending", "video_id"], _better=rows_before())
     return numbered.select(*videos.columns, (F.col("_better") + 1).alias(alias))
 
@@ -76,7 +75,7 @@ def score_within_niche(scored: DataFrame, weights: TrendWeights = DEFAULT_WEIGHT
         "engagement_standing": ("engagement_rate", weights.engagement),
         "views_standing": ("views", weights.reach),
     }
-    rounded = [F.round(column, SCORE_DECIMALS).cast("double").alias(name) for name, (column, _) in measures.items()]
+    rounded = [comparable(column).cast("double").alias(name) for name, (column, _) in measures.items()]
     values = comparable_videos(scored).unpivot(["video_id", "niche"], rounded, "measure", "value")
     ranked = with_rank_counts(values, ["niche", "measure"], "value")
     share = F.col("rows_at_most") / F.col("group_rows")

@@ -19,6 +19,15 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for every
+    mention. It can't push one below a generator, so the value is computed once however it is used.
+    """
+    return F.explode(F.array(value))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     (label, condition), *others = conditions.items()

@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import first_label
+from trendloom.functions.columns import ColumnOrName, first_label
 from trendloom.functions.times import whole_second_hours
 
 # Age buckets with the greatest age, in hours, that each one takes.
 AGE_BUCKETS = {"last_1h": 1, "last_6h": 6, "last_24h": 24}
 
+SCORE_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class TrendWeights:
@@ -47,7 +49,13 @@ def log_views() -> Column:
 
 def trend_score(hours: Column, weights: TrendWeights = DEFAULT_WEIGHTS) -> Column:
     """The weighted sum of velocity, engagement and reach; null if one of them is."""
-    return weights.velocity * view_velocity(hours) + weights.engagement * engagement_rate() + weights.reach * log_views()
+    velocity, engagement = view_velocity(hours), engagement_rate()
+    return weights.velocity * velocity + weights.engagement * engagement + weights.reach * log_views()
+
+
+def comparable(score: ColumnOrName) -> Column:
+    """A score rounded for comparison, so that the order of a floating-point sum can't decide a tie."""
+    return F.round(score, SCORE_DECIMALS)
 
 
 def time_bucket(hours: Column) -> Column:

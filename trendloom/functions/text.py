@@ -22,6 +22,11 @@ def words(title: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(WORD), 0)
 
 
+def distinct_words(title: ColumnOrName) -> Column:
+    """The words of a title, each once."""
+    return F.array_distinct(words(title))
+
+
 def adjacent_words(title: ColumnOrName) -> Column:
     """The distinct pairs of words that only spaces separate, each written with one space."""
     single_spaced = F.regexp_replace(F.lower(title), " {2,}", " ")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.columns import ColumnOrName, as_column
 
-ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
+_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_TIME_IN_UTC = _DATE_AND_TIME + r"Z?\z"
+_TIME_WITH_OFFSET = _DATE_AND_TIME + r"[+-]\d\d:\d\d\z"
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -25,9 +27,13 @@ def iso_time(text: ColumnOrName) -> Column:
     The shape is checked first because a plain cast also accepts '2024', '10:15' and the like.
     """
     text = as_column(text)
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp"))
+    wall_clock = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+    return F.when(text.rlike(_TIME_IN_UTC), in_utc).when(text.rlike(_TIME_WITH_OFFSET), text.try_cast("timestamp"))
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -45,6 +51,11 @@ def slot_number(time: ColumnOrName, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def slot_start(time: ColumnOrName, seconds: int) -> Column:
+    """The start of the fixed-length slot that holds the time."""
+    return F.timestamp_seconds(slot_number(time, seconds) * seconds)
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(slot_number(time, DAY_SECONDS).cast("int"))
@@ -67,8 +78,7 @@ def end_of_day(date: ColumnOrName) -> Column:
 
 def utc_text(time: ColumnOrName) -> Column:
     """Text like '2024-01-05 09:30:00'; fractions of a second are dropped."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), _epoch()).cast("string")
 
 
 def iso_text(time: ColumnOrName) -> Column:

@@ -1,36 +1,49 @@
-"""Arithmetic on array columns of a known, small length.
+"""Arithmetic on vectors of a known, small length.
 
-Every expression is written out per element. Unlike `zip_with` and `aggregate`, that form stays inside
+A vector is given as the name of an array column, or as the names of one number column per element. Every
+expression is written out per element. Unlike `zip_with` and `aggregate`, that form stays inside
 whole-stage code generation, and its sums can be combined on the map side of a shuffle.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIMENSIONS = 32
 
+Vector = str | Sequence[str]
+
 
-def dot(left: str, right: str, size: int = DIMENSIONS) -> Column:
-    """The inner product of two vector columns."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)))
+def dot(left: Vector, right: Vector, size: int = DIMENSIONS) -> Column:
+    """The inner product of two vectors."""
+    return F.expr(" + ".join(f"{a} * {b}" for a, b in _pairs(left, right, size)))
 
 
-def length(vector: str, size: int = DIMENSIONS) -> Column:
-    """The Euclidean length of a vector column."""
+def length(vector: Vector, size: int = DIMENSIONS) -> Column:
+    """The Euclidean length of a vector."""
     return F.sqrt(dot(vector, vector, size))
 
 
-def squared_distance(left: str, right: str, size: int = DIMENSIONS) -> Column:
-    """The squared Euclidean distance between two vector columns."""
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(size)))
+def squared_distance(left: Vector, right: Vector, size: int = DIMENSIONS) -> Column:
+    """The squared Euclidean distance between two vectors."""
+    return F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in _pairs(left, right, size)))
 
 
-def divided(vector: str, divisor: str, size: int = DIMENSIONS) -> Column:
-    """A vector column divided by a number column."""
-    return F.expr(f"array({', '.join(f'{vector}[{i}] / {divisor}' for i in range(size))})")
+def scaled(vector: Vector, factor: str, size: int = DIMENSIONS) -> Column:
+    """A vector times a number column, as an array."""
+    return F.expr(f"array({', '.join(f'{element} * {factor}' for element in _elements(vector, size))})")
 
 
-def vector_sum(vector: str, size: int = DIMENSIONS, weight: str | None = None) -> Column:
-    """The aggregate that adds up a group's vectors, each times the column `weight` if one is named."""
+def vector_sum(vector: Vector, size: int = DIMENSIONS, weight: str | None = None) -> Column:
+    """The aggregate that adds up a group's vectors as an array, each times the column `weight` if one is named."""
     factor = f" * {weight}" if weight else ""
-    return F.expr(f"array({', '.join(f'sum({vector}[{i}]{factor})' for i in range(size))})")
+    return F.expr(f"array({', '.join(f'sum({element}{factor})' for element in _elements(vector, size))})")
+
+
+def _elements(vector: Vector, size: int) -> Sequence[str]:
+    return [f"{vector}[{index}]" for index in range(size)] if isinstance(vector, str) else vector
+
+
+def _pairs(left: Vector, right: Vector, size: int) -> Iterator[tuple[str, str]]:
+    return zip(_elements(left, size), _elements(right, size), strict=True)

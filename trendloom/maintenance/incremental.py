@@ -26,7 +26,7 @@ TOTALS_TABLE = "keyword_totals"
 
 def title_versions(sightings: DataFrame) -> DataFrame:
     """One row per unbroken spell of one title on a video, with the time from and until which it held."""
-    series = one_per_instant(sightings, "title").drop("snapshot_id")
+    series = one_per_instant(sightings, "title")
     compared = with_running(series, ["video_id"], ["ingestion_time"], before=previous("title"))
     starts = compared.where(~F.col("title").eqNullSafe(F.col("before"))).select("video_id", "title", F.col("ingestion_time").alias("valid_from"))
     versions = with_running(starts, ["video_id"], ["valid_from"], earlier=rows_before(), valid_to=following("valid_from"))

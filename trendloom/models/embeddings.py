@@ -57,7 +57,7 @@ def recommend_words(
     totals = uses.groupBy("column").agg(
         F.count("*").alias("channels"),
         (F.sum("views") / F.sum("videos")).alias("avg_views"),
-        F.pow(F.sum("weight") + _CHANNEL_WEIGHT_SMOOTHING, -0.5).alias("balance"),
+        F.pow(F.sum("weight") + _CHANNEL_WEIGHT_SMOOTHING, 0.5).alias("balance"),
     )
     shared = stage(totals.where(F.col("channels") >= min_channels))
 
@@ -65,9 +65,9 @@ def recommend_words(
     # word's vector gives a popular word its weight back.
     channel_id, word_id = F.concat(F.lit("@"), "row"), hashtag("column")
     channels = unit_vectors(matrix.project_rows(basis), dimensions).select(channel_id.alias("id"), "vector")
-    candidates = basis.frame.join(shared.frame, "column").select(word_id, vectors.divided("vector", "balance", dimensions))
+    candidates = basis.frame.join(shared.frame, "column").select(word_id, vectors.scaled("vector", "balance", dimensions))
     points = channels.union(candidates).withColumns({"is_query": F.col("id").startswith("@"), "is_member": F.col("id").startswith("#")})
-    best = approximate_nearest(points, count, barred=uses.select(channel_id.alias("query"), word_id.alias("member")))
+    best = approximate_nearest(materialize(points), count, barred=uses.select(channel_id.alias("query"), word_id.alias("member")))
 
     named = best.withColumns({"channel": F.substr("query", F.lit(2)), "keyword": F.substr("member", F.lit(2))})
     described = lookup(named, shared.renamed(column="keyword"), ["keyword"])

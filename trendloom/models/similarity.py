@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
-from trendloom.functions.text import hashtag, words
+from trendloom.functions.text import distinct_words, hashtag
 from trendloom.operators.joins import lookup
 from trendloom.operators.keywords import Vocabulary, with_title_vectors
 from trendloom.operators.neighbours import DEFAULT_SEARCH, SearchSettings, approximate_nearest, exact_nearest
@@ -23,32 +23,47 @@ CENTRE_TABLE = "topic_centres"
 def unused_hashtags(videos: DataFrame, vocabulary: Vocabulary, count: int = 3) -> DataFrame:
     """For each video, the words of the whole vocabulary that are nearest to its title and not in it."""
     titles = with_title_vectors(videos.select("video_id", "title"), vocabulary)
-    queries = titles.select(F.col("video_id").alias("query"), "vector", F.array_distinct(words("title")).alias("excluded"))
-    direction = vectors.divided("embedding", "embedding_length", vocabulary.dimensions)
-    members = vocabulary.table.frame.select(F.col("keyword").alias("member"), direction.alias("vector"))
-    nearest = exact_nearest(queries, members, count)
+    queries = titles.select(F.col("video_id").alias("query"), "vector", distinct_words("title").alias("excluded"))
+    nearest = exact_nearest(
+        queries, vocabulary.table.frame.selectExpr("keyword AS member", "embedding AS vector"), count, by_direction=True
+    )
     return nearest.select(F.col("query").alias("video_id"), "place", hashtag("member").alias("hashtag"), "similarity")
 
 
-def related_videos(videos: DataFrame, vocabulary: Vocabulary, count: int = 5, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:
+def related_videos(
+    videos: DataFrame, vocabulary: Vocabulary, count: int = 5, search: SearchSettings = DEFAULT_SEARCH
+) -> DataFrame:
     """For each video, `count` others whose titles are about the nearest to its own.
 
     Of many videos with the very same vector, `count + 1` are enough to fill anyone's list, so only those
     enter the search. The others are given `count` of them, which no other video could beat.
     """
-    titles = materialize(with_title_vectors(videos.select("video_id", "title"), vocabulary).drop("title"))
-    indexed = materialize(top_per_group(titles, ["vector"], ["video_id"], count + 1))
-    points = indexed.select(F.col("video_id").alias("id"), "vector", F.array("video_id").alias("excluded"))
-    found = approximate_nearest(points.withColumns({"is_query": F.lit(True), "is_member": F.lit(True)}), count, settings=search)
-    searched = found.select(F.col("query").alias("video_id"), "place", F.col("member").alias("related_video_id"), "similarity")
-
-    crowds = indexed.groupBy("vector").agg(F.sort_array(F.collect_list("video_id")).alias("twins")).where(F.size("twins") > count)
-    surplus = lookup(titles, crowds, ["vector"]).where(~F.array_contains("twins", F.col("video_id")))
-    twins = surplus.select("video_id", F.posexplode(F.slice("twins", 1, count)).alias("place", "related_video_id"))
-    return searched.unionByName(twins.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)}))
-
-
-def cluster_titles(videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehouse, topics: int = 24, seed: int = 1) -> DataFrame:
+    titles = _with_twins(with_title_vectors(videos.select("video_id", "title"), vocabulary).drop("title"), count + 1)
+    is_surplus = F.isnotnull("twins") & ~F.array_contains("twins", F.col("video_id"))
+    points = titles.where(~is_surplus).selectExpr(
+        "video_id AS id", "vector", "array(video_id) AS excluded", "true AS is_query", "true AS is_member"
+    )
+    searched = approximate_nearest(points, count, settings=search).selectExpr(
+        "query AS video_id", "place", "member AS related_video_id", "similarity"
+    )
+    first_twins = F.posexplode(F.slice("twins", 1, count)).alias("place", "related_video_id")
+    given = titles.where(is_surplus).select("video_id", first_twins)
+    return searched.unionByName(given.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)}))
+
+
+def _with_twins(titles: DataFrame, count: int) -> DataFrame:
+    """Add `twins`: the first `count` videos with the same vector, or null if there are fewer."""
+    # Vectors are compared by two 64-bit hashes, which sort many times faster than arrays.
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in range(2)}
+    hashed = materialize(titles.withColumns(hashes))
+    firsts = top_per_group(hashed.drop("vector"), list(hashes), ["video_id"], count)
+    crowds = firsts.groupBy(*hashes).agg(F.sort_array(F.collect_list("video_id")).alias("twins"))
+    return lookup(hashed, crowds.where(F.size("twins") == count), list(hashes), "left").drop(*hashes)
+
+
+def cluster_titles(
+    videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehouse, topics: int = 24, seed: int = 1
+) -> DataFrame:
     """Cluster the unit vectors of titles by k-means, store the centres, and give each video's distance to its own."""
     size = vocabulary.dimensions
     titles = stage(with_title_vectors(videos.select("video_id", "title"), vocabulary).drop("title"))
@@ -56,10 +71,13 @@ def cluster_titles(videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehou
     if titles.rows:
         features = titles.frame.withColumn("features", array_to_vector("vector"))
         model = KMeans(k=topics, seed=seed, maxIter=20, tol=0.005, predictionCol="topic_no").fit(features)
-        assigned = materialize(model.transform(features).drop("features"))
+        assigned = model.transform(features)
 
-    sums = assigned.groupBy("topic_no").agg(F.count("*").alias("videos"), vectors.vector_sum("vector", size).alias("centre"))
-    centres = ReplaceTable(warehouse, CENTRE_TABLE).replace(sums.withColumn("centre", vectors.divided("centre", "videos", size)))
+    sums = assigned.groupBy("topic_no").agg(
+        F.count("*").alias("videos"), (1 / F.count("*")).alias("part"), vectors.vector_sum("vector", size).alias("sum")
+    )
+    means = sums.select("topic_no", "videos", vectors.scaled("sum", "part", size).alias("centre"))
+    centres = ReplaceTable(warehouse, CENTRE_TABLE).replace(means)
     distance = vectors.squared_distance("vector", "centre", size).alias("squared_distance")
     # There are at most `topics` centres.
     return assigned.join(F.broadcast(centres), "topic_no").select("video_id", "topic_no", distance)
@@ -87,6 +105,7 @@ def approx_related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def cluster_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_title_topics(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Discover 24 topics from what titles mean, whatever search term found the videos."""
-    return cluster_titles(read_valid_videos(spark, data_dir), Vocabulary.read(spark, data_dir), Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return cluster_titles(read_valid_videos(spark, data_dir), Vocabulary.read(spark, data_dir), warehouse)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.columns import computed_once
 from trendloom.functions.text import fold_text
 from trendloom.functions.times import iso_time
 from trendloom.operators.ranking import first_per_key, last_per_key
@@ -10,16 +11,18 @@ from trendloom.operators.ranking import first_per_key, last_per_key
 # Among readings of one video, the later in this order is the newer.
 READING_ORDER = ("ingestion_time", "snapshot_id")
 
+_RULES = {"title": fold_text, "channel": F.trim, "published_at": iso_time, "ingestion_time": iso_time}
+
 
 def is_usable() -> Column:
     """Whether an event names a video and has counts of at least 0."""
-    return F.col("video_id").isNotNull() & (F.col("views") >= 0) & (F.col("likes") >= 0)
+    return F.expr("video_id IS NOT NULL AND views >= 0 AND likes >= 0")
 
 
 def normalize(events: DataFrame) -> DataFrame:
-    """Fold the title, trim the channel and read the two times, as far as the frame has these columns."""
-    rules = {"title": fold_text, "channel": F.trim, "published_at": iso_time, "ingestion_time": iso_time}
-    return events.withColumns({name: rule(name) for name, rule in rules.items() if name in events.columns})
+    """Fold the title, trim the channel and read the two times, as far as the frame has these as text."""
+    texts = [name for name, kind in events.dtypes if name in _RULES and kind == "string"]
+    return events.withColumns({name: _RULES[name](name) for name in texts})
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -27,17 +30,31 @@ def clean_events(events: DataFrame) -> DataFrame:
     return normalize(events.where(is_usable()))
 
 
+def timed(events: DataFrame) -> DataFrame:
+    """The raw events whose ingestion time is readable, with that time read and all else as it was."""
+    return events.withColumn("ingestion_time", computed_once(iso_time("ingestion_time"))).dropna(subset="ingestion_time")
+
+
 def readings(snapshots: DataFrame) -> DataFrame:
     """The clean snapshots that tell when their counts were seen."""
-    return clean_events(snapshots).where(F.col("ingestion_time").isNotNull())
+    return normalize(timed(snapshots.where(is_usable())))
 
 
 def one_per_instant(rows: DataFrame, *values: str) -> DataFrame:
-    """Keep `values` of the highest snapshot per video and ingestion time."""
-    keys = ["video_id", "ingestion_time"]
-    return last_per_key(rows.select(*keys, "snapshot_id", *values), keys, ["snapshot_id"])
+    """One row per video and ingestion time, with the `values` of its highest snapshot.
+
+    Rows with the same snapshot id are copies, so the values can be picked one by one. Unlike a struct,
+    that leaves the aggregation free to use a hash table.
+    """
+    return rows.groupBy("video_id", "ingestion_time").agg(*(F.max_by(name, "snapshot_id").alias(name) for name in values))
 
 
 def first_seen(snapshots: DataFrame) -> DataFrame:
-    """Each video's row with the earliest ingestion time, unknown times last, among clean snapshots."""
-    return first_per_key(snapshots, ["video_id"], [F.col("ingestion_time").isNull(), *READING_ORDER])
+    """Each video's usable snapshot with the earliest ingestion time, unknown times last. Only these are cleaned."""
+    usable = snapshots.where(is_usable()).withColumn("ingestion_time", iso_time("ingestion_time"))
+    return normalize(first_per_key(usable, ["video_id"], [F.isnull("ingestion_time"), *READING_ORDER]))
+
+
+def latest_readings(snapshots: DataFrame) -> DataFrame:
+    """Each video's newest reading. Only these are cleaned."""
+    return normalize(last_per_key(timed(snapshots.where(is_usable())), ["video_id"], READING_ORDER))

@@ -1,28 +1,32 @@
-"""Algorithms on undirected graphs. Each step is written to shared storage, so a lost executor costs one step."""
+"""Algorithms on undirected graphs. Progress is written to shared storage, so a lost executor costs little."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import lookup
+from trendloom.operators.joins import fits_broadcast, lookup
 from trendloom.sources.scratch import Staged, materialize, stage
 
-_MAX_RANK_STEPS = 500
+_MAX_RANK_WRITES = 200
+_RANK_STEPS_PER_WRITE = 4
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, a label that two nodes share exactly if a chain of edges connects them.
 
     `edges` has two columns of nodes. This is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    every node takes the name of the neighbour, or itself, that a fresh hash puts first, and the edges
-    are renamed to match. The graph shrinks by a constant factor each time, however long its chains are.
+    every node takes the name of the node near it that a fresh hash puts first, and the edges are renamed
+    to match. The graph shrinks by a constant factor each time, however long its chains are.
     """
     renamings: list[Staged] = []
     remaining = _simplified(edges.toDF("_a", "_b"))
     while remaining.rows:
-        renamings.append(_first_neighbours(remaining.frame, seed=len(renamings)))
-        remaining = _simplified(_renamed(_renamed(remaining.frame, "_a", renamings[-1]), "_b", renamings[-1]))
+        renaming = _first_nearby(remaining.frame, seed=len(renamings))
+        remaining = _simplified(_renamed(_renamed(remaining.frame, "_a", renaming), "_b", renaming))
+        renamings.append(renaming)
 
     labelled = nodes.withColumn("component", F.col(node))
     if not renamings:
@@ -39,10 +43,34 @@ def _simplified(edges: DataFrame) -> Staged:
     return stage(edges.where(F.col("_a") != F.col("_b")).select(*ends).distinct())
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> Staged:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("_a", "_b"))
-    offers = edges.select(F.explode(F.array("_a", "_b")).alias("_old"), F.least(a, b).alias("_offer"))
-    return stage(offers.groupBy("_old").agg(F.min("_offer")["node"].alias("_new")))
+def _first_nearby(edges: DataFrame, seed: int) -> Staged:
+    """Each node as `_old`, with the first node in hash order that one batch of edges links it to as `_new`."""
+    hashed = edges.select(
+        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
+    ).toDF("_old", "_offer")
+    offers = hashed.mapInArrow(_batch_merger(), hashed.schema.toNullable())
+    return stage(offers.groupBy(F.col("_old.node").alias("_old")).agg(F.min("_offer")["node"].alias("_new")))
+
+
+def _batch_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The map-side step: union-find within each Arrow batch, which gives every node of it with its root."""
+
+    def root(parents: dict, node: tuple) -> tuple:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[parent]
+        return node
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents: dict[tuple, tuple] = {}
+            for edge in batch.to_pylist():
+                first, second = sorted(root(parents, (end["hash"], end["node"])) for end in edge.values())
+                parents[second] = first
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [root(parents, node) for node in nodes]], schema=batch.schema)
+
+    return merge
 
 
 def _renamed(rows: DataFrame, column: str, renaming: Staged) -> DataFrame:
@@ -55,6 +83,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     `edges` has one row per link: two different nodes and a positive weight. The result has `node`, its
     number of `links`, their summed `strength` and its `centrality`.
+
+    The stopping rule bounds the error at every node. A residual within m * restart causes a relative
+    error of at most m. So does one within m times the second term of `allowance`, since the walk keeps
+    any multiple of the strengths as it is. The error is therefore at most about twice the misfit.
     """
     pairs = materialize(edges.toDF("node", "target", "weight"))
     links = pairs.unionByName(pairs.toDF("target", "node", "weight"))
@@ -63,19 +95,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not nodes.rows:
         return nodes.frame.withColumn("centrality", F.lit(0.0))
 
-    restart = (1 - damping) / nodes.rows
+    # A weightless link to itself hands a node's own state on, so that a step reads the ranks only once.
+    links = links.unionByName(nodes.frame.selectExpr("node", "node AS target", "0 AS weight"))
+    restart, least_share = (1 - damping) / nodes.rows, F.expr("greatest(min(rank / strength), 0)")
     guess = restart + damping * F.col("strength") / nodes.metrics["total"]
-    ranks = stage(nodes.frame.withColumns({"rank": guess, "earlier": guess}), least_share=F.min(_share()))
-    for boost in _chebyshev_boosts(damping):
-        ranks = _rank_step(links, ranks, restart, damping, boost)
+    ranks = stage(nodes.frame.withColumns({"rank": guess, "earlier": guess}), least_share=least_share)
+    boosts = _chebyshev_boosts(damping)
+    for _ in range(_MAX_RANK_WRITES):
+        allowance = restart + (1 - damping) * ranks.metrics["least_share"] * F.col("strength")
+        stepped = _rank_steps(links, ranks, restart, damping, boosts)
+        ranks = stage(stepped, misfit=F.max(F.abs("residual") / allowance), least_share=least_share)
         if ranks.metrics["misfit"] <= tolerance / (2 + tolerance):
             return ranks.frame.select("node", "links", "strength", F.col("earlier").alias("centrality"))
-    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_RANK_STEPS} steps.")
-
-
-def _share() -> Column:
-    """The rank that a node passes on per unit of link weight."""
-    return F.col("rank") / F.col("strength")
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
@@ -85,30 +117,30 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
     """
     yield 1.0
     boost = 2.0
-    for _ in range(_MAX_RANK_STEPS):
+    while True:
         boost = 1 / (1 - damping**2 * boost / 4)
         yield boost
 
 
-def _rank_step(links: DataFrame, ranks: Staged, restart: float, damping: float, boost: float) -> Staged:
-    """Move `rank` to `earlier`, compute the next ranks, and measure the `misfit` of the earlier ones.
-
-    A residual within m * restart causes a relative error of at most m. So does one within m times the
-    second term of `allowance`, since the walk keeps any multiple of the strengths as it is. The error is
-    therefore at most about twice the misfit at every node.
-    """
-    flows = lookup(links, ranks, ["node"]).select(F.col("target").alias("node"), (_share() * F.col("weight")).alias("inflow"))
-    state = ["links", "strength", "rank", "earlier"]
-    gathered = flows.unionByName(ranks.frame.select("node", *state), allowMissingColumns=True).groupBy("node")
-    summed = gathered.agg(F.sum("inflow").alias("inflow"), *(F.max(name).alias(name) for name in state))
-
-    plain = restart + damping * F.col("inflow")
-    allowance = restart + (1 - damping) * ranks.metrics["least_share"] * F.col("strength")
-    stepped = summed.withColumns(
-        {
-            "rank": F.col("earlier") + boost * (plain - F.col("earlier")),
-            "earlier": F.col("rank"),
-            "misfit": F.abs(plain - F.col("rank")) / F.greatest(allowance, F.lit(restart)),
-        }
+def _rank_steps(links: DataFrame, ranks: Staged, restart: float, damping: float, boosts: Iterator[float]) -> DataFrame:
+    """One step, or several if the ranks fit a broadcast: a step changes their values but not their size."""
+    stepped = _rank_step(lookup(links, ranks, ["node"]), restart, damping, next(boosts))
+    if fits_broadcast(ranks):
+        for boost in islice(boosts, _RANK_STEPS_PER_WRITE - 1):
+            stepped = _rank_step(links.join(F.broadcast(stepped), "node"), restart, damping, boost)
+    return stepped
+
+
+def _rank_step(ranked_links: DataFrame, restart: float, damping: float, boost: float) -> DataFrame:
+    """Move `rank` to `earlier`, compute the next rank, and give the `residual` of the earlier one."""
+    own_state = [f"max(if(node = target, {name}, NULL)) AS {name}" for name in ("links", "strength", "rank", "earlier")]
+    plain = f"{restart}d + {damping}d * sum(rank * weight / strength) AS plain"
+    gathered = ranked_links.groupBy("target").agg(*map(F.expr, [plain, *own_state]))
+    return gathered.selectExpr(
+        "target AS node",
+        "links",
+        "strength",
+        f"earlier + {boost}d * (plain - earlier) AS rank",
+        "rank AS earlier",
+        "plain - rank AS residual",
     )
-    return stage(stepped.drop("inflow"), misfit=F.max("misfit"), least_share=F.min(_share()))

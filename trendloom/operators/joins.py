@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from trendloom.settings import broadcast_bytes, shuffle_partitions, slice_rows
 from trendloom.sources.scratch import Staged, stage
 
+# Any key beyond the hottest ten thousand has less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SAMPLES_PER_TASK = 20
+
 # What a row takes in a broadcast at the least, however well it compresses on disk.
 _MIN_ROW_BYTES = 16
 
@@ -42,11 +45,14 @@ def lookup(rows: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how:
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that deals the rows of each hot key over many tasks and copies its table row to them.
 
-    The salt is a hash of the row, so a recomputed task sends every row where it sent it before.
+    Hot keys are found in a sample; a key that it misses is joined all the same, in one task. The salt is
+    a hash of the row, so a recomputed task sends every row where it sent it before.
     """
     spark, keys = rows.sparkSession, list(keys)
-    ways = F.least(F.ceil(F.col("count") / slice_rows(spark)), F.lit(shuffle_partitions(spark)))
-    hottest = rows.groupBy(*keys).count().where(ways > 1).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    fraction = min(1.0, _SAMPLES_PER_TASK / slice_rows(spark))
+    ways = F.least(F.ceil(F.col("count") / (fraction * slice_rows(spark))), F.lit(shuffle_partitions(spark)))
+    crowded = rows.sample(fraction, seed=0).groupBy(*keys).count().where(ways > 1)
+    hottest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot_keys = F.broadcast(stage(hottest.select(*keys, ways.alias("_ways"))).frame)
 
     salts = F.coalesce("_ways", F.lit(1))

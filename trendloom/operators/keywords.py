@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
-from trendloom.functions.columns import row_count
-from trendloom.functions.text import words
+from trendloom.functions.columns import computed_once, row_count
+from trendloom.functions.scores import comparable
+from trendloom.functions.text import distinct_words
 from trendloom.operators.joins import lookup
 from trendloom.operators.ranking import top_per_group
 from trendloom.operators.words import counted_title_words, title_words, without_stop_words
@@ -17,9 +18,6 @@ from trendloom.sources.scratch import Staged, stage
 
 KEYWORDS_PER_TITLE = 3
 
-# Scores are compared at this many decimals, so that the order of a floating-point sum can't decide a tie.
-SCORE_DECIMALS = 9
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -33,7 +31,7 @@ class Vocabulary:
         """Keep the non-stop words whose embedding is `dimensions` finite numbers, not all zero."""
         entries = word_vectors.select(F.col("word").alias("keyword"), F.col("embedding").cast("array<double>"))
         length = F.when(F.size("embedding") == dimensions, vectors.length("embedding", dimensions))
-        measured = without_stop_words(entries, stop_words).withColumn("embedding_length", length)
+        measured = without_stop_words(entries, stop_words).withColumn("embedding_length", computed_once(length))
         # Spark orders NaN above infinity, so the upper bound excludes both.
         usable = (F.col("embedding_length") > 0) & (F.col("embedding_length") < float("inf"))
         return cls(stage(measured.where(usable)), dimensions)
@@ -45,19 +43,24 @@ class Vocabulary:
 
     def candidates(self, titled: DataFrame) -> DataFrame:
         """Each row once per distinct word of its title that the vocabulary has, with that word's entry."""
-        return lookup(titled.withColumn("keyword", F.explode(F.array_distinct(words("title")))), self.table, ["keyword"])
+        return lookup(titled.withColumn("keyword", F.explode(distinct_words("title"))), self.table, ["keyword"])
+
+
+def by_video(videos: DataFrame) -> DataFrame:
+    """Shuffle videos once, while they are short rows. Later steps per video then move none of their words."""
+    return videos.repartition(shuffle_partitions(videos.sparkSession), "video_id")
 
 
 def best_keywords(scored: DataFrame, score: str, count: int) -> DataFrame:
     """Each video's `count` highest-scoring words, ties to the lower word, numbered in `place`."""
-    return top_per_group(scored, ["video_id"], [F.round(score, SCORE_DECIMALS).desc(), "keyword"], count)
+    return top_per_group(scored, ["video_id"], [comparable(score).desc(), "keyword"], count)
 
 
 def keywords_by_rarity(videos: DataFrame, stop_words: DataFrame, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
     """Each video's row once per keyword, chosen by TF-IDF, with `keyword`, `score` and `place`."""
-    titles_with_word = title_words(videos.select("title"), stop_words).groupBy("keyword").agg(F.count("*").alias("_titles"))
-    rarity = titles_with_word.select("keyword", F.log((1 + row_count(videos)) / (1 + F.col("_titles"))).alias("_rarity"))
-    terms = lookup(counted_title_words(videos, stop_words).drop("title"), rarity, ["keyword"])
+    titles_with_word = title_words(videos.select("title"), stop_words).groupBy("keyword").count()
+    rarity = titles_with_word.select("keyword", F.log((1 + row_count(videos)) / (1 + F.col("count"))).alias("_rarity"))
+    terms = lookup(counted_title_words(by_video(videos), stop_words).drop("title"), rarity, ["keyword"])
     scored = terms.withColumn("score", F.col("occurrences") * F.col("_rarity")).drop("occurrences", "_rarity")
     return best_keywords(scored, "score", count)
 
@@ -67,30 +70,39 @@ def keywords_by_meaning(videos: DataFrame, vocabulary: Vocabulary, count: int =
 
     The keywords are the title's words whose embeddings have the highest cosine to the title's vector.
     """
-    candidates = vocabulary.candidates(with_title_vectors(videos, vocabulary))
-    scored = candidates.select(*videos.drop("title").columns, "keyword", _cosine_to_title(vocabulary).alias("similarity"))
+    titles, total = _summed_embeddings(videos, vocabulary)
+    cosine = vectors.dot("embedding", total, vocabulary.dimensions) * F.col("_scale") / F.col("embedding_length")
+    scored = vocabulary.candidates(titles).select(*videos.drop("title").columns, "keyword", cosine.alias("similarity"))
     return best_keywords(scored, "similarity", count)
 
 
-def _cosine_to_title(vocabulary: Vocabulary) -> Column:
-    return vectors.dot("embedding", "vector", vocabulary.dimensions) / F.col("embedding_length")
-
-
 def with_title_vectors(videos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `vector`: the mean embedding of the title's distinct words, scaled to length 1.
 
-    Videos whose titles have no known word, or whose embeddings cancel out, are left out. Videos are
-    shuffled once, as short rows. With a broadcast vocabulary the sum, and any later step per video, then
-    needs no shuffle of embeddings.
+    Videos whose titles have no known word, or whose embeddings cancel out, are left out.
     """
-    by_video = videos.repartition(shuffle_partitions(videos.sparkSession), "video_id")
-    summed = vectors.vector_sum("embedding", vocabulary.dimensions).alias("vector")
-    return unit_vectors(vocabulary.candidates(by_video).groupBy(*videos.columns).agg(summed), vocabulary.dimensions)
+    titles, total = _summed_embeddings(videos, vocabulary)
+    return titles.select(*videos.columns, vectors.scaled(total, "_scale", vocabulary.dimensions).alias("vector"))
 
 
 def unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     """Scale the column `vector` to length 1, and drop the rows in which it is zero."""
-    # The generator keeps the filter from being pushed down, where it would rebuild the vector per element.
-    measured = rows.withColumn("_length", F.explode(F.array(vectors.length("vector", dimensions))))
-    scaled = measured.where(F.col("_length") > 0).withColumn("vector", vectors.divided("vector", "_length", dimensions))
-    return scaled.drop("_length")
+    measured = _with_unit_scale(rows, "vector", dimensions)
+    return measured.withColumn("vector", vectors.scaled("vector", "_scale", dimensions)).drop("_scale")
+
+
+def _summed_embeddings(videos: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, list[str]]:
+    """The videos with the non-zero sum of their words' embeddings and its `_scale`, and the sum's columns.
+
+    With a column per element, the generated code stays short enough for the JVM to compile it.
+    """
+    total = [f"_sum_{index}" for index in range(vocabulary.dimensions)]
+    sums = [F.expr(f"sum(embedding[{index}]) AS {name}") for index, name in enumerate(total)]
+    summed = vocabulary.candidates(by_video(videos)).groupBy(*videos.columns).agg(*sums)
+    return _with_unit_scale(summed, total, vocabulary.dimensions), total
+
+
+def _with_unit_scale(rows: DataFrame, vector: vectors.Vector, dimensions: int) -> DataFrame:
+    """The rows whose vector isn't zero, with the `_scale` that brings it to length 1."""
+    scale = F.try_divide(F.lit(1.0), vectors.length(vector, dimensions))
+    return rows.withColumn("_scale", computed_once(scale)).where(F.isnotnull("_scale"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import first_label
+from trendloom.functions.columns import computed_once, first_label
 from trendloom.schemas import EVENT_FIELDS
 
 COUNT_FIELDS = ("views", "likes")
@@ -19,13 +19,18 @@ def _parse_with_end_mark(element_type: str) -> Column:
     text is a syntax error, or at least displaces the end mark. Bytes that aren't UTF-8 give null.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"video_id":"{_END_MARK}"}}]'))
-    return F.from_json(wrapped, f"array<{element_type}>", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"video_id":"{_END_MARK}"}}]}}'))
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
+    return F.from_json(wrapped, f"`values` array<{element_type}>, malformed string", options)
+
+
+def _body(parsed: str) -> Column:
+    return F.get(f"{parsed}.values", 0)
 
 
 def _is_one_object(parsed: str) -> Column:
-    ends_at_mark = (F.size(parsed) == 2) & (F.get(parsed, 1)["video_id"] == _END_MARK)
-    return F.coalesce(ends_at_mark & F.get(parsed, 0).isNotNull(), F.lit(False))
+    ends_at_mark = (F.size(f"{parsed}.values") == 2) & (F.get(f"{parsed}.values", 1)["video_id"] == _END_MARK)
+    return F.coalesce(F.isnull(f"{parsed}.malformed") & ends_at_mark & _body(parsed).isNotNull(), F.lit(False))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     types = ", ".join(f"{name} {'variant' if name in COUNT_FIELDS else 'string'}" for name in EVENT_FIELDS)
     parsed = messages.withColumn("_parsed", _parse_with_end_mark(f"struct<{types}>"))
 
-    fields = {name: F.get("_parsed", 0)[name] for name in EVENT_FIELDS}
+    fields = {name: _body("_parsed")[name] for name in EVENT_FIELDS}
     for name in COUNT_FIELDS:
         fields[name] = F.when(F.schema_of_variant(fields[name]) == "BIGINT", fields[name].try_cast("long"))
     event = F.struct(*(value.alias(name) for name, value in fields.items()), F.lit(True).alias("is_json_object"))
@@ -50,8 +55,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def encode_events(events: DataFrame, *extra: Column) -> DataFrame:
     """One message per event: the video id as `msg_key` and the JSON object as `msg_value`, both in UTF-8."""
-    value = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
-    return events.select(F.col("video_id").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value"), *extra)
+    key, value = F.col("video_id"), F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
+    return events.select(key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value"), *extra)
 
 
 def top_level_fields(messages: DataFrame, *carry: str) -> DataFrame:
@@ -61,17 +66,17 @@ def top_level_fields(messages: DataFrame, *carry: str) -> DataFrame:
     """
     parsed = messages.select(
         *carry,
-        F.explode(F.array(_parse_with_end_mark("map<string, string>"))).alias("_texts"),
+        computed_once(_parse_with_end_mark("map<string, string>")).alias("_texts"),
         F.from_json(F.col("msg_value").cast("string"), "map<string, variant>", _STRICT_JSON).alias("_variants"),
     )
     objects = parsed.where(_is_one_object("_texts")).select(
         *carry,
-        F.map_keys(F.get("_texts", 0)).alias("_names"),
-        F.map_values(F.get("_texts", 0)).alias("_texts"),
+        F.map_keys(_body("_texts")).alias("_names"),
+        F.map_values(_body("_texts")).alias("_texts"),
         F.map_values("_variants").alias("_variants"),
     )
-    has_repeats = F.size(F.array_distinct("_names")) < F.size("_names")
-    fields = objects.withColumn("_has_repeats", has_repeats).select("*", F.posexplode("_names").alias("_at", "field_name"))
+    checked = objects.withColumn("_has_repeats", F.size(F.array_distinct("_names")) < F.size("_names"))
+    fields = checked.select("*", F.posexplode("_names").alias("_at", "field_name"))
     repeated_later = F.array_contains(F.slice("_names", F.col("_at") + 2, F.size("_names")), F.col("field_name"))
 
     text = F.get("_texts", F.col("_at"))
@@ -86,4 +91,5 @@ def top_level_fields(messages: DataFrame, *carry: str) -> DataFrame:
         },
         otherwise="decimal",
     )
-    return fields.where(~(F.col("_has_repeats") & repeated_later)).select(*carry, "field_name", json_type.alias("json_type"))
+    last_of_name = fields.where(~(F.col("_has_repeats") & repeated_later))
+    return last_of_name.select(*carry, "field_name", json_type.alias("json_type"))

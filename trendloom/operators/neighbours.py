@@ -5,30 +5,32 @@ Queries have the columns `query` and `vector`, members `member` and `vector`, an
 if they are few, or else as rows of `query` and `member` in a table of `barred` pairs.
 
 Spark deals both sides into tiles of bounded size. A task scores one tile at a time by a matrix product
-and keeps only each query's best members, so no vectors are broadcast and pairs never become rows.
+and keeps only each query's best members, so pairs never become rows.
 """
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from trendloom.functions.scores import SCORE_DECIMALS, comparable
 from trendloom.operators.joins import lookup
-from trendloom.operators.keywords import SCORE_DECIMALS
 from trendloom.operators.ranking import top_per_group
 from trendloom.settings import shuffle_partitions
 from trendloom.sources.scratch import materialize, stage
 
 logger = logging.getLogger(__name__)
 
+TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
+
 _TILE = ["cell", "_query_shard", "_member_shard"]
 _AUDITED_QUERIES = 400
 
@@ -43,7 +45,7 @@ class SearchSettings:
     """
 
     tile_rows: int = 8192
-    fan_out: int = 256
+    fan_out: int = 512
     beam: int = 6
     target_recall: float = 0.88
 
@@ -52,10 +54,27 @@ DEFAULT_SEARCH = SearchSettings()
 
 
 def exact_nearest(
-    queries: DataFrame, members: DataFrame, count: int, barred: DataFrame | None = None, settings: SearchSettings = DEFAULT_SEARCH
+    queries: DataFrame,
+    members: DataFrame,
+    count: int,
+    barred: DataFrame | None = None,
+    settings: SearchSettings = DEFAULT_SEARCH,
+    by_direction: bool = False,
 ) -> DataFrame:
-    """Each query's `count` best members, ties to the lower member. The work is queries times members."""
-    return _search_tiles(*_in_one_cell(queries, members, settings.tile_rows), count, barred)
+    """Each query's `count` best members, ties to the lower member. The work is queries times members.
+
+    The members are counted first. If they fit one tile they are broadcast and no query is shuffled.
+    With `by_direction`, the lengths of the members' vectors are ignored.
+    """
+    scorer = _tile_scorer(count, by_direction)
+    member_shards = math.ceil(members.count() / settings.tile_rows)
+    if member_shards <= 1:
+        return _search_one_tile(queries, members, scorer, barred)
+
+    staged = stage(queries)
+    query_shards = max(1, math.ceil(staged.rows / settings.tile_rows))
+    layout = {"cell": F.lit(0), "_query_shards": F.lit(query_shards), "_member_shards": F.lit(member_shards)}
+    return _search_tiles(staged.frame.withColumns(layout), members.withColumns(layout), scorer, count, barred)
 
 
 def approximate_nearest(
@@ -63,29 +82,32 @@ def approximate_nearest(
 ) -> DataFrame:
     """Each query's `count` best members as far as an index finds them, in time about linear in the points.
 
-    Points have `id`, `vector`, `is_query`, `is_member` and perhaps `excluded`. Few members are searched
-    exactly, and so are the queries for which the index comes up short. Similarities are the true ones.
+    Points have `id`, `vector`, `is_query`, `is_member` and perhaps `excluded`, and are read several times.
+    Few members are searched exactly, and so are the queries for which the index comes up short.
+    Similarities are the true ones.
     """
-    staged = stage(points, members=F.count_if("is_member"))
-    queries, members = _as_queries(staged.frame), _as_members(staged.frame)
-    exact = partial(exact_nearest, members=members, count=count, barred=barred, settings=settings)
-    if staged.metrics["members"] <= settings.tile_rows:
+    query_count, member_count = points.agg(F.count_if("is_query"), F.count_if("is_member")).first()
+    queries = _as_queries(points)
+    exact = partial(exact_nearest, members=_as_members(points), count=count, barred=barred, settings=settings)
+    if member_count <= settings.tile_rows:
         return exact(queries)
 
-    levels = math.ceil(math.log(staged.metrics["members"] / settings.tile_rows, settings.fan_out))
+    levels = math.ceil(math.log(member_count / settings.tile_rows, settings.fan_out))
     audited = queries.orderBy(F.hash("query"), "query").limit(_AUDITED_QUERIES)
-    bars = stage(exact(audited).groupBy("query").agg(F.min("similarity").alias("bar")))
-    beam = settings.beam
+    bars = stage(exact(audited).groupBy("query").agg(comparable(F.min("similarity")).alias("bar")))
+    reaches_bar = (comparable("similarity") >= F.col("bar")).cast("int")
     while True:
-        found = materialize(_search_index(staged.frame, count, barred, levels, replace(settings, beam=beam)))
-        recall = lookup(found, bars, ["query"]).agg(F.avg((F.col("similarity") >= F.col("bar") - 1e-9).cast("int"))).first()[0]
-        logger.info("Recall with a beam of %d: %s", beam, recall)
+        found = stage(_search_index(points, count, barred, levels, settings))
+        recall = lookup(found.frame, bars, ["query"]).agg(F.avg(reaches_bar)).first()[0]
+        logger.info("Recall with a beam of %d: %s", settings.beam, recall)
         if recall is None or recall >= settings.target_recall:
             break
-        beam *= 2
+        settings = replace(settings, beam=2 * settings.beam)
 
-    short = stage(queries.join(found.where(F.col("place") == count), "query", "left_anti"))
-    return found.join(short.frame, "query", "left_anti").unionByName(exact(short.frame)) if short.rows else found
+    if found.rows == query_count * count:
+        return found.frame
+    short = materialize(queries.join(found.frame.where(F.col("place") == count), "query", "left_anti"))
+    return found.frame.join(short, "query", "left_anti").unionByName(exact(short))
 
 
 def _as_queries(points: DataFrame) -> DataFrame:
@@ -97,62 +119,72 @@ def _as_members(points: DataFrame, one_in: int = 1) -> DataFrame:
     return points.where(F.col("is_member") & sampled).select(F.col("id").alias("member"), "vector")
 
 
-def _in_one_cell(queries: DataFrame, members: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides laid out so that every query meets every member."""
-    staged_queries, staged_members = stage(queries), stage(members)
-    # Small inputs are cut finer than the tile size asks, so that all cores take part.
-    parallel_shards = min(shuffle_partitions(queries.sparkSession), math.ceil(8 * staged_queries.rows / tile_rows))
-    layout = {
-        "cell": F.lit(0),
-        "_query_shards": F.lit(max(1, parallel_shards, math.ceil(staged_queries.rows / tile_rows))),
-        "_member_shards": F.lit(max(1, math.ceil(staged_members.rows / tile_rows))),
-    }
-    return staged_queries.frame.withColumns(layout), staged_members.frame.withColumns(layout)
-
-
-def _search_index(points: DataFrame, count: int, barred: DataFrame | None, levels: int, settings: SearchSettings) -> DataFrame:
+def _search_index(
+    points: DataFrame, count: int, barred: DataFrame | None, levels: int, settings: SearchSettings
+) -> DataFrame:
     """Walk all points down the levels. An entry lies in the cell of its nearest entry one level up."""
     travellers = points.select(F.col("id").alias("query"), "vector")
-    sides = _in_one_cell(travellers, _as_members(points, settings.fan_out**levels), settings.tile_rows)
-    for level in reversed(range(levels)):
-        beams = _search_tiles(*sides, settings.beam, by_direction=True)
-        cells = materialize(beams.select("query", F.col("member").alias("cell"), "place"))
-        homes = cells.where(F.col("place") == 1).select(F.col("query").alias("member"), "cell")
-        entries = _as_members(points, settings.fan_out**level).join(homes, "member")
-        searchers = (travellers if level else _as_queries(points)).join(cells.drop("place"), "query")
-        layout = stage(_cell_layout(cells, settings.fan_out**level, settings.tile_rows))
-        sides = lookup(searchers, layout, ["cell"]), lookup(entries, layout, ["cell"])
-    return _search_tiles(*sides, count, barred)
-
-
-def _cell_layout(cells: DataFrame, one_in: int, tile_rows: int) -> DataFrame:
-    """How many shards each cell's visitors and residents need, so that a crowded cell takes many tasks."""
-    residents = F.count_if(F.col("place") == 1) / one_in
-    return cells.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile_rows).alias("_query_shards"), (F.floor(residents / tile_rows) + 1).alias("_member_shards")
+    top_level = _as_members(points, settings.fan_out**levels)
+    beams = exact_nearest(travellers, top_level, settings.beam, settings=settings, by_direction=True)
+    for level in range(levels - 1, 0, -1):
+        sides = _in_cells(travellers, points, beams, settings.fan_out**level, settings.tile_rows)
+        beams = _search_tiles(*sides, _tile_scorer(settings.beam, by_direction=True), settings.beam)
+    sides = _in_cells(_as_queries(points), points, beams, 1, settings.tile_rows)
+    return _search_tiles(*sides, _tile_scorer(count, by_direction=False), count, barred)
+
+
+def _in_cells(
+    queries: DataFrame, points: DataFrame, beams: DataFrame, one_in: int, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Queries in every cell of their beam, and a level's entries in their own. A crowded cell has many shards."""
+    cells = materialize(beams.select("query", F.col("member").alias("cell"), (F.col("place") == 1).alias("is_home")))
+    layout = stage(
+        cells.groupBy("cell").agg(
+            F.ceil(F.count("*") / tile_rows).alias("_query_shards"),
+            (F.floor(F.count_if("is_home") / one_in / tile_rows) + 1).alias("_member_shards"),
+        )
     )
+    visitors = queries.join(cells.drop("is_home"), "query")
+    residents = _as_members(points, one_in).join(cells.where("is_home").selectExpr("query AS member", "cell"), "member")
+    return lookup(visitors, layout, ["cell"]), lookup(residents, layout, ["cell"])
+
+
+def _search_one_tile(queries: DataFrame, members: DataFrame, scorer: TileScorer, barred: DataFrame | None) -> DataFrame:
+    if barred is not None:
+        queries = _with_exclusions(queries, members.select("member"), barred)
+    tile = queries.sparkSession.sparkContext.broadcast(members.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from scorer(pa.table(batch), tile.value).to_batches()
+
+    return queries.mapInArrow(search, _result_schema(queries, members))
 
 
 def _search_tiles(
-    queries: DataFrame, members: DataFrame, count: int, barred: DataFrame | None = None, by_direction: bool = False
+    queries: DataFrame, members: DataFrame, scorer: TileScorer, count: int, barred: DataFrame | None = None
 ) -> DataFrame:
     """Bring each query shard of a cell together with each of its member shards, and merge the tiles' best."""
     members = members.withColumn("_member_shard", _own_shard("member"))
-    queries = queries.withColumn("_query_shard", _own_shard("query")).withColumn("_member_shard", _every_shard("member"))
+    queries = queries.select("*", _own_shard("query").alias("_query_shard"), _every_shard("member"))
     if barred is not None:
-        # Gathered per member shard, a query's list is no longer than a tile.
-        keys = ["query", "cell", "_member_shard"]
-        placed = lookup(barred, members.select("member", "cell", "_member_shard"), ["member"])
-        queries = queries.join(placed.groupBy(*keys).agg(F.collect_list("member").alias("excluded")), keys, "left")
-
-    partitions = shuffle_partitions(queries.sparkSession)
-    query_tiles, member_tiles = (
-        side.drop("_query_shards", "_member_shards").repartition(partitions, *_TILE).groupBy(*_TILE)
-        for side in (queries, members.withColumn("_query_shard", _every_shard("query")))
-    )
-    schema = StructType([queries.schema["query"], members.schema["member"], StructField("similarity", DoubleType())])
-    best = query_tiles.cogroup(member_tiles).applyInArrow(_tile_scorer(count, by_direction), schema.toNullable())
-    return top_per_group(best, ["query"], [F.round("similarity", SCORE_DECIMALS).desc(), "member"], count)
+        queries = _with_exclusions(queries, members.select("member", "cell", "_member_shard"), barred)
+    tiles = _by_tile(queries).cogroup(_by_tile(members.select("*", _every_shard("query"))))
+    best = tiles.applyInArrow(scorer, _result_schema(queries, members)).drop("place")
+    return top_per_group(best, ["query"], [comparable("similarity").desc(), "member"], count)
+
+
+def _with_exclusions(queries: DataFrame, placed_members: DataFrame, barred: DataFrame) -> DataFrame:
+    """List the barred members of each query per tile, so that no list is longer than a tile."""
+    keys = ["query", *placed_members.drop("member").columns]
+    lists = lookup(barred, placed_members, ["member"]).groupBy(*keys).agg(F.collect_list("member").alias("excluded"))
+    return queries.join(lists, keys, "left")
+
+
+def _by_tile(side: DataFrame) -> GroupedData:
+    # Both sides may stem from one frame, and `cogroup` can tell their columns apart only under new aliases.
+    columns = [F.col(name).alias(name) for name in side.drop("_query_shards", "_member_shards").columns]
+    return side.select(*columns).repartition(shuffle_partitions(side.sparkSession), *_TILE).groupBy(*_TILE)
 
 
 def _own_shard(side: str) -> Column:
@@ -160,11 +192,17 @@ def _own_shard(side: str) -> Column:
 
 
 def _every_shard(side: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_{side}_shards") - 1))
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_{side}_shards") - 1)).alias(f"_{side}_shard")
 
 
-def _tile_scorer(count: int, by_direction: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _result_schema(queries: DataFrame, members: DataFrame) -> StructType:
+    ids = StructType([queries.schema["query"], members.schema["member"]])
+    return ids.add("similarity", "double").add("place", "integer").toNullable()
+
+
+def _tile_scorer(count: int, by_direction: bool) -> TileScorer:
     """The task-side step. It is self-contained, so executors need NumPy and Arrow but not this package."""
+    # Scores are made in blocks that fit the processor's cache.
     scale, block_scores = 10.0**SCORE_DECIMALS, 2**17
 
     def matrix(rows: pa.Table) -> np.ndarray:
@@ -177,28 +215,35 @@ def _tile_scorer(count: int, by_direction: bool) -> Callable[[pa.Table, pa.Table
         columns = pc.index_in(pc.list_flatten(lists), value_set=members["member"].combine_chunks())
         return pc.list_parent_indices(lists).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
 
-    def score(queries: pa.Table, members: pa.Table) -> pa.Table:
-        best = np.full((len(queries), min(count, len(members))), -1)
-        if not best.size:
-            return pa.table({"query": queries["query"][:0], "member": members["member"][:0], "similarity": np.empty(0)})
-        members = members.sort_by("member")
-        left, right = matrix(queries), matrix(members)
-        if by_direction:
-            right = right / np.maximum(np.linalg.norm(right, axis=1, keepdims=True), np.finfo(float).tiny)
-        barred_rows, barred_columns = exclusions(queries, members)
+    def best_columns(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Per row of `left` the best rows of `right` but for the given pairs, or -1 where they run out."""
+        best = np.full((len(left), min(count, len(right))), -1)
         step = max(1, block_scores // len(right))
         for start in range(0, len(left), step):
             scores = (left[start : start + step] * scale) @ right.T
             np.rint(scores, out=scores)
-            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
+            excluded = slice(*np.searchsorted(rows, [start, start + step]))
+            scores[rows[excluded] - start, columns[excluded]] = -np.inf
             block = np.arange(len(scores))
             for place in range(best.shape[1]):
                 top = scores.argmax(axis=1)
                 best[start + block, place] = np.where(scores[block, top] > -np.inf, top, -1)
                 scores[block, top] = -np.inf
-        rows, columns = np.nonzero(best >= 0)[0], best[best >= 0]
-        similarity = np.einsum("ij,ij->i", left[rows], right[columns])
-        return pa.table({"query": queries["query"].take(rows), "member": members["member"].take(columns), "similarity": similarity})
+        return best
+
+    def score(queries: pa.Table, members: pa.Table) -> pa.Table:
+        rows = columns = places = np.empty(0, int)
+        similarity = np.empty(0)
+        if len(queries) and len(members):
+            members = members.sort_by("member")
+            left, right = matrix(queries), matrix(members)
+            if by_direction:
+                right = right / np.maximum(np.linalg.norm(right, axis=1, keepdims=True), np.finfo(float).tiny)
+            best = best_columns(left, right, *exclusions(queries, members))
+            rows, places = np.nonzero(best >= 0)
+            columns = best[rows, places]
+            similarity = np.einsum("ij,ij->i", left[rows], right[columns])
+        ids = {"query": queries["query"].take(rows), "member": members["member"].take(columns)}
+        return pa.table({**ids, "similarity": similarity, "place": (places + 1).astype(np.int32)})
 
     return score

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import ColumnOrName, as_column
-from trendloom.operators.joins import join_null_safe, lookup
+from trendloom.operators.joins import lookup
 from trendloom.operators.running import group_sum, sum_before, with_running
 from trendloom.operators.slices import SLICE, SlicedGroups, slice_groups
 
@@ -25,13 +25,14 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: ColumnOrName,
 
     A rank turns the group's number of values into a position counted from 1. Spark's `percentile` holds
     all values of a group in one task. Here the slices of a large group are only counted, and just the
-    slices that hold a wanted position are shuffled and sorted.
+    slices that hold a wanted position are shuffled and sorted. Equal values travel as one row.
     """
-    values = rows.select(*keys, as_column(value).alias("_value")).where(F.col("_value").isNotNull())
-    candidates = _slices_holding(slice_groups(values, keys, ["_value"]), ranks.values())
-    tallies = candidates.groupBy(*keys, SLICE, "_skipped", "_total", "_value").agg(F.count("*").alias("_ties"))
+    values = rows.select(*keys, as_column(value).alias("_value")).where(F.isnotnull("_value"))
+    groups = slice_groups(values, keys, ["_value"])
+    candidates = _slices_holding(groups, ranks.values())
+    tallies = candidates.groupBy(*groups.slice_keys, "_skipped", "_total", "_value").agg(F.count("*").alias("_ties"))
 
-    in_slice = Window.partitionBy(*keys, SLICE)
+    in_slice = Window.partitionBy(*groups.slice_keys)
     placed = tallies.withColumns(
         {
             "_last": F.zeroifnull("_skipped") + F.sum("_ties").over(in_slice.orderBy("_value")),
@@ -48,23 +49,23 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: ColumnOrName,
 
 def _slices_holding(groups: SlicedGroups, ranks: Iterable[Rank]) -> DataFrame:
     """Whole groups, and the slices that hold a rank, with the rows before them and their group's size."""
-    if not groups.any_cut:
+    if not groups.cuts:
         return groups.rows.withColumns(dict.fromkeys(("_skipped", "_total"), F.lit(None).cast("long")))
-    slice_keys = [*groups.keys, SLICE]
     group = Window.partitionBy(*groups.keys)
-    sizes = groups.rows.where(F.col(SLICE).isNotNull()).groupBy(*slice_keys).agg(F.count("*").alias("_size"))
+    sizes = groups.large_groups().groupBy(*groups.slice_keys).agg(F.count("*").alias("_size"))
     spans = sizes.withColumns(
         {"_skipped": F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size"), "_total": F.sum("_size").over(group)}
     )
     holds = [(rank(F.col("_total")) - F.col("_skipped")).between(1, F.col("_size")) for rank in ranks]
-    # Only groups with a cut are counted, so there are at most 2 * MAX_CUTS spans.
-    spanned = join_null_safe(groups.rows, F.broadcast(spans), slice_keys, "left")
-    return spanned.where(reduce(or_, holds, F.col("_total").isNull()))
+    return groups.with_slice_facts(spans).where(reduce(or_, holds, F.isnull("_total")))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, alias: str, count: str | None = None) -> DataFrame:
+def medians(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, alias: str, count: str | None = None
+) -> DataFrame:
     """The exact median of each group that has a non-null value, and their number if `count` names a column."""
-    middle = order_statistics(rows, keys, value, {"_low": nearest_rank(50), "_high": lambda size: F.floor(size / 2) + 1})
+    middle_ranks = {"_low": nearest_rank(50), "_high": lambda size: F.floor(size / 2) + 1}
+    middle = order_statistics(rows, keys, value, middle_ranks)
     size = [F.col("count").alias(count)] if count else []
     return middle.select(*keys, *size, ((F.col("_low").cast("double") + F.col("_high")) / 2).alias(alias))
 
@@ -73,7 +74,7 @@ def with_rank_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """Add `rows_at_most`, the rows of the group whose value is at most the row's own, and `group_rows`.
 
     Ranks and cumulative shares follow from these two. Ties are counted first, so a value that many rows
-    share is one row in the ordered pass. Keys and values must not be null.
+    share is one row in the ordered pass. Keys and values must not be null, and `rows` is read twice.
     """
     tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
     ranked = with_running(tallies, keys, [value], _below=sum_before("_ties"), group_rows=group_sum("_ties"))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import ColumnOrName, as_column
-from trendloom.operators.joins import join_null_safe
 from trendloom.operators.slices import SLICE, SlicedGroups, slice_groups
 
 _WHOLE_TABLE = "_whole_table"
@@ -99,7 +98,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     """
     grouped = rows if keys else rows.withColumn(_WHOLE_TABLE, F.lit(True))
     groups = slice_groups(grouped, keys or [_WHOLE_TABLE], order)
-    window = Window.partitionBy(*groups.keys, SLICE).orderBy(*order)
+    window = Window.partitionBy(*groups.slice_keys).orderBy(*order)
     carried = _with_other_slices(groups, measures)
     valued = carried.withColumns({f"_value_{name}": measure.value for name, measure in measures.items()})
     results = [
@@ -111,21 +110,14 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
 
 def _with_other_slices(groups: SlicedGroups, measures: dict[str, Running]) -> DataFrame:
     """Add `_others_<measure>`: what the other slices of the row's group contribute."""
-    if not groups.any_cut:
+    if not groups.cuts:
         return groups.rows.withColumns({f"_others_{name}": F.lit(None) for name in measures})
-    slice_keys = [*groups.keys, SLICE]
     position = F.struct(*groups.order)
-    summaries = (
-        groups.rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(measure.summarize(measure.value, position).alias(name) for name, measure in measures.items()))
-    )
+    aggregates = [measure.summarize(measure.value, position).alias(name) for name, measure in measures.items()]
+    summaries = groups.large_groups().groupBy(*groups.slice_keys).agg(*aggregates)
     across = Window.partitionBy(*groups.keys).orderBy(SLICE)
-    others = summaries.select(
-        *slice_keys, *(measure.over(name, across).alias(f"_others_{name}") for name, measure in measures.items())
-    )
-    # Only groups with a cut are summarised, so there are at most 2 * MAX_CUTS summaries.
-    return join_null_safe(groups.rows, F.broadcast(others), slice_keys, "left")
+    others = [measure.over(name, across).alias(f"_others_{name}") for name, measure in measures.items()]
+    return groups.with_slice_facts(summaries.select(*groups.slice_keys, *others))
 
 
 def with_trailing_values(
@@ -137,14 +129,16 @@ def with_trailing_values(
     """
     size = max(_BLOCK_ROWS, count)
     numbered = with_running(rows, keys, order, _position=rows_before())
-    own_block = F.expr(f"_position div {size}")
-    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, F.expr(f"(_position + {count}) div {size}"))))
+    own_block, last_block = F.expr(f"_position div {size}"), F.expr(f"(_position + {count}) div {size}")
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
     window = Window.partitionBy(*keys, "_block").orderBy("_position").rowsBetween(-count, -1)
     trailing = blocks.withColumn(alias, F.collect_list(value).over(window))
     return trailing.where(F.col("_block") == own_block).select(*rows.columns, alias)
 
 
-def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, left_id: Sequence[str]) -> DataFrame:
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, left_id: Sequence[str]
+) -> DataFrame:
     """Give each left row the columns of the latest right row of its key at or before its time, else nulls.
 
     Both sides are laid on one time line, so no pairs are formed. `right` has one row per key and time,

@@ -1,9 +1,9 @@
-"""Cutting ordered groups into slices that each fit one task.
+"""Cutting large ordered groups into slices that each fit one task.
 
-A window over a key sends the whole key to one task. Here a hash picks about one row in every `stride` as
-a cut, and a row's slice is the number of cuts of its group at or before it. Large groups so get many
-slices of about `stride` consecutive rows, however their values are distributed, and small groups mostly
-stay whole. The cuts depend on the data alone, so a recomputed task slices its rows as it did before.
+A window over a key sends the whole key to one task. Here a hash samples the rows. A group with many rows
+in the sample is large, and those rows become its cuts: a row's slice is the number of cuts at or before
+it. Slices are thus of about equal length however the values are distributed, and small groups stay whole.
+The cuts are written down once, so a recomputed task slices its rows as it did before.
 """
 
 from collections.abc import Sequence
@@ -12,49 +12,68 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.columns import computed_once
 from trendloom.operators.joins import join_null_safe
 from trendloom.settings import shuffle_partitions, slice_rows
-from trendloom.sources.scratch import stage
+from trendloom.sources.scratch import Staged, stage
 
 SLICE = "_slice"
 
 # The hard bound on the number of cuts, and so on everything that is broadcast about slices.
 MAX_CUTS = 2**17
-_SLICES_PER_PARTITION = 8
+
+_CUTS_OF_A_LARGE_GROUP = 8
+_CUTS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """Rows with their slice number in `_slice`, which is null in the groups that were left whole."""
+    """Written rows, and the cuts of their large groups; `cuts` is None if no group is large."""
 
     rows: DataFrame
     keys: list[str]
     order: list[str]
-    any_cut: bool
+    cuts: Staged | None
+
+    @property
+    def slice_keys(self) -> list[str]:
+        """The columns to partition a window by."""
+        return [*self.keys, SLICE] if self.cuts else self.keys
+
+    def large_groups(self) -> DataFrame:
+        """The rows of the groups that are cut, with their `_slice`."""
+        return self._numbered("inner")
+
+    def with_slice_facts(self, facts: DataFrame) -> DataFrame:
+        """All rows, with `_slice` and the columns of `facts`; these are null in the groups that stay whole.
+
+        `facts` has one row per slice of `large_groups`, so fewer than 2 * MAX_CUTS rows.
+        """
+        return join_null_safe(self._numbered("left"), F.broadcast(facts), self.slice_keys, "left")
+
+    def _numbered(self, how: str) -> DataFrame:
+        """A binary search in the cuts, unrolled so that it is compiled with the join and copies no array."""
+        rows = join_null_safe(self.rows, F.broadcast(self.cuts.frame), self.keys, how)
+        rows = rows.withColumns({"_place": F.struct(*self.order), "_passed": F.when(F.isnotnull("_cuts"), 0)})
+        for bit in reversed(range(self.cuts.metrics["longest"].bit_length())):
+            ahead = f"_passed + {2**bit}"
+            rows = rows.withColumn("_passed", F.expr(f"if(try_element_at(_cuts, {ahead}) <= _place, {ahead}, _passed)"))
+        return rows.select(*self.rows.columns, computed_once(F.col("_passed")).alias(SLICE))
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
-    """Slice each group along ascending `order`. Rows that tie in `order` share a slice."""
-    spark, keys, order = rows.sparkSession, list(keys), list(order)
+    """Slice the large groups along ascending `order`. Rows that tie in `order` share a slice."""
     staged = stage(rows)
-    if staged.rows <= slice_rows(spark):
-        return SlicedGroups(staged.frame.withColumn(SLICE, F.lit(None).cast("int")), keys, order, any_cut=False)
-
-    # Slice lengths are geometric, so their mean is kept well below the length that a task may get.
-    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
-    stride = max(slice_rows(spark) // _SLICES_PER_PARTITION, staged.rows // wanted, 1)
-    picked = staged.frame.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-    cuts = stage(picked.select(*keys, F.struct(*order).alias("_cut")).distinct().limit(MAX_CUTS))
-    cuts_by_group = cuts.frame.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-
-    joined = join_null_safe(staged.frame, F.broadcast(cuts_by_group), keys, "left")
-    return SlicedGroups(_count_cuts_passed(joined, order, cuts.rows), keys, order, any_cut=cuts.rows > 0)
-
-
-def _count_cuts_passed(rows: DataFrame, order: list[str], most_cuts: int) -> DataFrame:
-    """Binary search in `_cuts`, unrolled so that it is compiled with the join and the array is never copied."""
-    rows = rows.withColumns({"_position": F.struct(*order), SLICE: F.when(F.col("_cuts").isNotNull(), 0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        ahead = f"{SLICE} + {2**bit}"
-        rows = rows.withColumn(SLICE, F.expr(f"if(try_element_at(_cuts, {ahead}) <= _position, {ahead}, {SLICE})"))
-    return rows.drop("_cuts", "_position")
+    cuts = _find_cuts(staged, keys, order) if staged.rows > slice_rows(rows.sparkSession) else None
+    return SlicedGroups(staged.frame, list(keys), list(order), cuts)
+
+
+def _find_cuts(rows: Staged, keys: Sequence[str], order: Sequence[str]) -> Staged | None:
+    spark = rows.frame.sparkSession
+    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
+    one_in = max(slice_rows(spark) // _CUTS_OF_A_LARGE_GROUP, rows.rows // wanted, 1)
+    sampled = rows.frame.where(F.pmod(F.xxhash64(*keys, *order), F.lit(one_in)) == 0)
+    places = sampled.select(*keys, F.struct(*order).alias("_cut")).distinct().limit(MAX_CUTS)
+    by_group = places.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    cuts = stage(by_group.where(F.size("_cuts") >= _CUTS_OF_A_LARGE_GROUP), longest=F.max(F.size("_cuts")))
+    return cuts if cuts.rows else None

@@ -1,6 +1,5 @@
 """Dropping rows that repeat, or that follow each other too closely."""
 
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
@@ -9,9 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.columns import as_rows
 from trendloom.functions.times import micros
+from trendloom.operators.joins import lookup
+from trendloom.operators.running import following, with_running
+from trendloom.settings import slice_rows
+from trendloom.sources.scratch import materialize, stage
 
-_LANES = 240
+# A bare time takes eight bytes, so a task can hold this many for every whole row that it may get.
+_TIMES_PER_ROW = 10
 
 
 def thin_locally(rows: DataFrame, keys: Sequence[str], prefer_greatest: str | None = None) -> DataFrame:
@@ -26,7 +31,8 @@ def thin_locally(rows: DataFrame, keys: Sequence[str], prefer_greatest: str | No
         for batch in batches:
             ordered = batch.sort_by([(prefer_greatest, "descending")]) if prefer_greatest else batch
             numbered = pa.table({**{key: ordered[key] for key in keys}, "_row": np.arange(len(ordered))})
-            yield ordered.take(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield ordered.take(firsts["_row_min"].to_numpy())
 
     return rows.mapInArrow(thin, rows.schema.toNullable())
 
@@ -34,45 +40,47 @@ def thin_locally(rows: DataFrame, keys: Sequence[str], prefer_greatest: str | No
 def spaced_times(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     """Per key: its first time, then the first that lies more than `gap` after that one, and so on.
 
-    The rule is sequential, yet no task gets all times of a key. Time is cut into cells, `_LANES` to the
-    gap, and the cells that lie whole gaps apart form a lane. From a kept time, the next is either in the
-    next cell of the same lane, or it is the first time of some later cell. So each lane works out on its
-    own where the rule leads from the first time of each of its cells, and these runs, at most one per
-    cell whatever the number of rows, are then strung together per key.
+    The rule is sequential. Keys are counted first: one with few times is walked through in a task, and
+    one with too many for that is solved by joins that all tasks share. Keys and times must not be null.
     """
-    step = micros(gap)
-    if step <= 0 or step % _LANES:
-        raise ValueError(f"The gap must be a positive multiple of {_LANES} microseconds.")
-    instants = rows.select(key, F.unix_micros(time).alias("_time"))
-    lane = F.expr(f"pmod(_time, {step}) div {step // _LANES}")
-    lanes = instants.groupBy(key, lane).agg(F.sort_array(F.collect_set("_time")).alias("_times"))
-    runs = lanes.select(key, F.explode_outer(_runs_in_lane(F.col("_times"), step)).alias("_run"))
-
-    def extend(kept: Column, run: Column) -> Column:
-        return F.when(run[0] <= F.try_element_at(kept, F.lit(-1)) + step, kept).otherwise(F.concat(kept, run))
-
-    strung = F.aggregate(F.sort_array(F.collect_list("_run")), F.array().cast("array<long>"), extend)
-    kept_times = runs.groupBy(key).agg(strung.alias("_kept")).select(key, F.explode_outer("_kept").alias("_time"))
-    return kept_times.select(key, F.timestamp_micros("_time").alias(time))
-
-
-def _runs_in_lane(lane_times: Column, step: int) -> Column:
-    """For each cell of a lane, the times kept from its first time on, until the rule leaves the lane."""
-    cell = step // _LANES
-
-    def runs(times: list[int]) -> Iterator[list[int]]:
-        start = 0
-        while start < len(times):
-            run, at = [times[start]], start
-            while (at := bisect_right(times, run[-1] + step, at)) < len(times):
-                if times[at] // cell != (run[-1] + step) // cell:
-                    break
-                run.append(times[at])
-            yield run
-            start = bisect_right(times, (times[start] // cell + 1) * cell - 1, start)
-
-    @F.arrow_udf("array<array<long>>")
-    def runs_per_lane(lanes: pa.Array) -> pa.Array:
-        return pa.array([list(runs(times)) for times in lanes.to_pylist()], pa.list_(pa.list_(pa.int64())))
-
-    return runs_per_lane(lane_times)
+    step, most_times = micros(gap), _TIMES_PER_ROW * slice_rows(rows.sparkSession)
+    times = rows.select(key, F.unix_micros(time).alias("_time"))
+    busy = stage(times.groupBy(key).count().where(F.col("count") > most_times).select(key))
+    if busy.rows:
+        walked = _walk(lookup(times, busy, [key], "left_anti"), key, step)
+        kept = walked.unionByName(_leap(lookup(times, busy, [key], "left_semi"), key, step))
+    else:
+        kept = _walk(times, key, step)
+    return kept.select(key, F.timestamp_micros("_time").alias(time))
+
+
+def _walk(times: DataFrame, key: str, step: int) -> DataFrame:
+    def extend(kept: Column, time: Column) -> Column:
+        too_soon = time <= F.try_element_at(kept, F.lit(-1)) + step
+        return F.when(too_soon, kept).otherwise(F.concat(kept, F.array(time)))
+
+    chain = F.aggregate(F.sort_array(F.collect_list("_time")), F.array().cast("array<long>"), extend)
+    return times.groupBy(key).agg(chain.alias("_kept")).select(key, F.explode_outer("_kept").alias("_time"))
+
+
+def _leap(times: DataFrame, key: str, step: int) -> DataFrame:
+    """Pointer doubling: each pass doubles both the reach of every time's pointer and the known chain."""
+    distinct = materialize(times.distinct())
+    kept = stage(distinct.groupBy(key).agg(F.min("_time").alias("_time")))
+    pointers = stage(_first_beyond_gap(distinct, key, step))
+    while pointers.rows:
+        reached = lookup(pointers.frame, kept, [key, "_time"], "left_semi").select(key, "_target")
+        kept = stage(kept.frame.union(reached))
+        halfway = pointers.frame.select(key, F.col("_time").alias("_start"), F.col("_target").alias("_time"))
+        doubled = lookup(halfway, pointers, [key, "_time"])
+        pointers = stage(doubled.select(key, F.col("_start").alias("_time"), "_target"))
+    return kept.frame
+
+
+def _first_beyond_gap(times: DataFrame, key: str, step: int) -> DataFrame:
+    """Each time that has a successor under the rule, with that successor as `_target`."""
+    marks = [{"_at": F.col("_time"), "_ends_gap": False}, {"_at": F.col("_time") + step, "_ends_gap": True}]
+    next_time = following(F.when(~F.col("_ends_gap"), F.col("_at")))
+    timeline = with_running(times.select(key, as_rows(marks)), [key], ["_at", "_ends_gap"], _target=next_time)
+    gap_ends = timeline.where(F.col("_ends_gap") & F.isnotnull("_target"))
+    return gap_ends.select(key, (F.col("_at") - step).alias("_time"), "_target")

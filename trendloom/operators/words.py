@@ -7,7 +7,7 @@ and shuffles otherwise.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.text import words
+from trendloom.functions.text import distinct_words, words
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "keyword") -> DataFrame:
@@ -17,13 +17,14 @@ def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "ke
 
 def title_words(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each row once per distinct word of its title, the word in `keyword`."""
-    return without_stop_words(videos.withColumn("keyword", F.explode(F.array_distinct(words("title")))), stop_words)
+    return without_stop_words(videos.withColumn("keyword", F.explode(distinct_words("title"))), stop_words)
 
 
 def counted_title_words(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Like `title_words`, with the word's `occurrences` in that title, counted without a shuffle."""
     # Unlike explode, explode_outer adds no emptiness filter, which would split the title a second time.
-    exploded = videos.withColumn("_words", words("title")).withColumn("keyword", F.explode_outer(F.array_distinct("_words")))
+    split = videos.withColumn("_words", words("title"))
+    exploded = split.withColumn("keyword", F.explode_outer(F.array_distinct("_words")))
     occurrences = F.size("_words") - F.size(F.array_remove("_words", F.col("keyword")))
     counted = exploded.where(F.col("keyword").isNotNull()).withColumn("occurrences", occurrences)
     return without_stop_words(counted.drop("_words"), stop_words)

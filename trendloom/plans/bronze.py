@@ -7,10 +7,8 @@ from pyspark.sql.types import StructType
 from trendloom.operators.messages import decode_events
 from trendloom.registry import job
 from trendloom.schemas import EVENT, MESSAGE
-from trendloom.settings import HALF_MONTH_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
 from trendloom.sources.tables import AppendTable
+from trendloom.sources.topics import FolderTopic
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
 
@@ -20,6 +18,9 @@ BRONZE_SCHEMA = StructType([MESSAGE["partition_no"], MESSAGE["msg_offset"], *EVE
 # The order in which the topic took its messages.
 ARRIVAL_ORDER = ("received_at", "partition_no", "msg_offset")
 
+# Pollers call once a minute, so a stream that keeps reading need not look more often.
+POLL_INTERVAL = "60 seconds"
+
 
 def ingest(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Append a stream of messages to the bronze table. A broken message stays, as a row of nulls."""
@@ -32,9 +33,14 @@ def bronze_stream(warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the bronze table, with a stop and a restart halfway, and return the table."""
-    runner = StreamRunner.scratch(spark)
-    for messages in replay(read_table(spark, data_dir, "topic_messages"), HALF_MONTH_CUTS):
-        ingest(messages, runner)
+def bronze_ingest_stream(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, keep_reading: bool = False
+) -> DataFrame:
+    """Stream the topic's messages into the bronze table, each exactly once, and return the table.
+
+    Called again with the same warehouse, it resumes where it stopped. With `keep_reading` it returns at
+    once and goes on reading every 60 seconds.
+    """
+    runner = StreamRunner(warehouse or Warehouse.scratch(spark), POLL_INTERVAL if keep_reading else None)
+    ingest(FolderTopic.recorded(spark, data_dir).read_stream(), runner)
     return runner.warehouse.read(BRONZE_TABLE).drop("received_at")

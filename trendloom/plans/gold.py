@@ -40,27 +40,41 @@ def publish_trending(videos: DataFrame, warehouse: Warehouse, as_of: datetime, w
     return ReplaceTable(warehouse, TRENDING_TABLE).replace(score_videos(videos, as_of, weights))
 
 
-def publish_keywords(videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehouse, keywords_per_title: int) -> DataFrame:
+def publish_keywords(
+    videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehouse, keywords_per_title: int = KEYWORDS_PER_TITLE
+) -> DataFrame:
     """Replace the keyword and hashtag tables, and return the latter.
 
     The counts travel with each title through keyword picking, which saves a join back to the videos.
     """
     picked = keywords_by_meaning(videos.select("video_id", "title", "views", "likes"), vocabulary, keywords_per_title)
-    keywords = ReplaceTable(warehouse, KEYWORD_TABLE).replace(picked.groupBy("keyword").agg(*scores.audience_averages()))
+    averages = picked.groupBy("keyword").agg(*scores.audience_averages())
+    keywords = ReplaceTable(warehouse, KEYWORD_TABLE).replace(averages)
     return ReplaceTable(warehouse, HASHTAG_TABLE).replace(keywords.withColumn("hashtag", hashtag("keyword")))
 
 
 @job
 def gold_trending_videos(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, weights: TrendWeights = DEFAULT_WEIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+    weights: TrendWeights = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """Score every valid video by velocity, engagement and reach, and return the replaced trending table."""
-    return publish_trending(read_valid_videos(spark, data_dir), Warehouse.scratch(spark), as_of, weights)
+    return publish_trending(read_valid_videos(spark, data_dir), warehouse or Warehouse.scratch(spark), as_of, weights)
 
 
 @job
-def gold_keywords_hashtags(spark: SparkSession, data_dir: str, *, keywords_per_title: int = KEYWORDS_PER_TITLE) -> DataFrame:
+def gold_keywords_hashtags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    keywords_per_title: int = KEYWORDS_PER_TITLE,
+) -> DataFrame:
     """Average views and engagement per title keyword, and return the hashtag table, most viewed first."""
     videos, vocabulary = read_valid_videos(spark, data_dir), Vocabulary.read(spark, data_dir)
-    hashtags = publish_keywords(videos, vocabulary, Warehouse.scratch(spark), keywords_per_title)
+    hashtags = publish_keywords(videos, vocabulary, warehouse or Warehouse.scratch(spark), keywords_per_title)
     return hashtags.orderBy(F.desc("avg_views"), "keyword")

@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
@@ -19,7 +19,7 @@ from trendloom.settings import AS_OF, TEN_DAY_CUTS
 from trendloom.sources.feeds import split_into_loads
 from trendloom.sources.inputs import read_table
 from trendloom.sources.scratch import scratch_scope
-from trendloom.sources.tables import BatchTable
+from trendloom.sources.tables import BATCH_ID, BatchTable
 from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
@@ -121,10 +121,17 @@ _REPLAY_SETTINGS = PipelineSettings(as_of=AS_OF, retry_delay=timedelta(0))
 
 
 @job
-def topic_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the recorded topic through every layer in one run, and return the trending table."""
-    warehouse = Warehouse.scratch(spark)
-    Pipeline(FolderTopic.recorded(spark, data_dir), warehouse, Vocabulary.read(spark, data_dir), _REPLAY_SETTINGS).run()
+def topic_to_gold_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: Topic | None = None,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Take a topic, by default the recorded one, through every layer in one run, and return the trending table."""
+    topic, warehouse = topic or FolderTopic.recorded(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    Pipeline(topic, warehouse, Vocabulary.read(spark, data_dir), replace(_REPLAY_SETTINGS, as_of=as_of)).run()
     identity = ("video_id", "title", "channel", "niche", "published_at", "views", "likes")
     return warehouse.read(gold.TRENDING_TABLE).select(
         *identity, "hours_since_publish", "engagement_rate", "trend_score", "time_bucket"
@@ -132,14 +139,16 @@ def topic_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def scheduled_runs_with_retry(spark: SparkSession, data_dir: str, *, interrupted_run: int | None = 2) -> DataFrame:
-    """Run the chain three times as the topic fills, stopping one run after silver, and return each run's totals."""
+def scheduled_runs_with_retry(
+    spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = TEN_DAY_CUTS, interrupted_run: int = 2
+) -> DataFrame:
+    """Run the chain once per load as the topic fills, stopping one run after silver, and return each run's totals."""
     topic, warehouse = FolderTopic.scratch(spark), Warehouse.scratch(spark)
     pipeline = Pipeline(topic, warehouse, settings=_REPLAY_SETTINGS)
-    for run_no, load in enumerate(split_into_loads(read_table(spark, data_dir, "topic_messages"), TEN_DAY_CUTS), start=1):
+    for run_no, load in enumerate(split_into_loads(read_table(spark, data_dir, "topic_messages"), cuts), start=1):
         topic.feed.append(load)
         if run_no == interrupted_run:
             pipeline.run(stop_after="silver")
         pipeline.run()
         pipeline.record_totals(run_no)
-    return warehouse.read(RUNS_TABLE).drop("batch_id")
+    return warehouse.read(RUNS_TABLE).drop(BATCH_ID)

@@ -11,7 +11,8 @@ from trendloom.operators.polls import answered_polls, listed_videos, one_per_pol
 from trendloom.operators.ranking import first_per_key
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
-from trendloom.sources.inputs import read_table
+from trendloom.sources.files import Folder
+from trendloom.sources.inputs import read_responses, read_table
 from trendloom.sources.scratch import scratch_scope, stage
 from trendloom.sources.tables import AppendTable
 from trendloom.sources.topics import FolderTopic, Topic, as_headers, header
@@ -28,29 +29,40 @@ _FETCH_ORDER = ["fetched_at", "poll_id", "list_position"]
 def poll_events(searches: DataFrame, statistics: DataFrame) -> DataFrame:
     """The event that each poller run has for each video it found: the one it fetched first."""
     entries = listed_videos(answered_polls(searches, statistics), "run_id", "niche", "poll_id", "fetched_at", "hit_ids")
-    found = entries.where(F.array_contains("hit_ids", F.col("video_id"))).select("run_id", *EVENT_FIELDS, *_FETCH_ORDER)
-    return first_per_key(found, _SENT_KEY, _FETCH_ORDER).drop(*_FETCH_ORDER)
+    found = entries.where(F.array_contains("hit_ids", F.col("video_id")))
+    events = found.select("run_id", *EVENT_FIELDS, *_FETCH_ORDER)
+    return first_per_key(events, _SENT_KEY, _FETCH_ORDER).drop(*_FETCH_ORDER)
 
 
 def publish_polls(searches: DataFrame, statistics: DataFrame, topic: Topic, warehouse: Warehouse) -> dict[str, int]:
     """Publish the poll events that aren't marked as sent, and return the number of polls per outcome.
 
-    Events are marked only after they are written, so a stop loses none. Those that a stopped run wrote
-    but didn't mark are recognised on the topic by their key and run header, so none is published twice.
+    Events are marked only after they are written, so a stop loses none. A journal tells whether the last
+    attempt was stopped. Only then is the topic read, to recognise by key and run header the events that
+    were written but not marked, so that none is published twice.
     """
     outcomes = dict(poll_outcomes(searches, statistics).groupBy("outcome").count().collect())
     logger.info("Polls by outcome; all but 'ok' are skipped: %s", outcomes)
 
     sent = AppendTable(warehouse, SENT_TABLE, "run_id BIGINT, video_id STRING")
+    journal = Folder(warehouse.spark, warehouse.checkpoint_path(SENT_TABLE)).create()
+    attempt = len(journal.find("*.finished"))
     with scratch_scope():
         pending = stage(poll_events(searches, statistics).join(sent.read(), _SENT_KEY, "left_anti"))
         if pending.rows:
-            on_topic = _with_run_id(topic.read()).select("run_id", F.col("msg_key").cast("string").alias("video_id"))
-            topic.publish(encode_events(pending.frame.join(on_topic, _SENT_KEY, "left_anti"), as_headers("run_id")))
+            unwritten = _not_on_topic(pending.frame, topic) if journal.find(f"{attempt}.started") else pending.frame
+            journal.touch(f"{attempt}.started")
+            topic.publish(encode_events(unwritten, as_headers("run_id")))
             sent.append(pending.frame.select(*_SENT_KEY))
+            journal.touch(f"{attempt}.finished")
     return outcomes
 
 
+def _not_on_topic(events: DataFrame, topic: Topic) -> DataFrame:
+    written = _with_run_id(topic.read()).select("run_id", F.col("msg_key").cast("string").alias("video_id"))
+    return events.join(written, _SENT_KEY, "left_anti")
+
+
 def publish_stored(videos: DataFrame, topic: Topic) -> None:
     """Publish cleaned rows as events again, with their times in the forms that pollers write."""
     events = videos.withColumns({"published_at": iso_text("published_at"), "ingestion_time": utc_text("ingestion_time")})
@@ -74,18 +86,20 @@ def _with_run_id(messages: DataFrame) -> DataFrame:
 
 
 @job
-def poll_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_publish_events(
+    spark: SparkSession, data_dir: str, *, topic: Topic | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish each video once per poller run from the landed responses, and return the decoded messages."""
-    topic = FolderTopic.scratch(spark)
-    searches, statistics = read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "stats_responses")
-    publish_polls(searches, statistics, topic, Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    topic = topic or FolderTopic.at(spark, warehouse.table_path("published_events"))
+    publish_polls(*read_responses(spark, data_dir), topic, warehouse)
     return decode_events(_with_run_id(topic.read())).select("run_id", F.col("msg_key").cast("string"), *EVENT_FIELDS)
 
 
 @job
-def replay_stored_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_stored_to_topic(spark: SparkSession, data_dir: str, *, topic: Topic | None = None) -> DataFrame:
     """Refill a topic from the silver table, and return the messages as read back and decoded."""
-    topic = FolderTopic.scratch(spark)
+    topic = topic or FolderTopic.scratch(spark)
     publish_stored(read_table(spark, data_dir, "stored_videos"), topic)
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return decode_events(topic.read()).select(*texts, *EVENT_FIELDS)
@@ -100,4 +114,5 @@ def flatten_stats_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def unsent_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fetched videos that never reached the topic."""
-    return never_published(read_table(spark, data_dir, "stats_responses"), read_table(spark, data_dir, "topic_messages"))
+    statistics = read_table(spark, data_dir, "stats_responses")
+    return never_published(statistics, read_table(spark, data_dir, "topic_messages"))

@@ -3,11 +3,12 @@
 There are three ways to fill it. `stream_with_state` is the cheapest per batch. `OrderedSilver` makes the
 choice among a video's rows reproducible and accounts for the rows it drops. Both drop a row as late if
 its upload lies an hour or more before the newest upload of an earlier batch, which also loses old videos
-seen for the first time; `rebuild` recovers those.
+seen for the first time; `rebuild` recovers those. Each lays its table out in its own way, so a warehouse
+uses one of them under the name `silver_videos`.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from trendloom.operators.cleaning import clean_events, first_seen
 from trendloom.operators.ranking import first_per_key
 from trendloom.operators.thinning import thin_locally
 from trendloom.registry import job
-from trendloom.schemas import EVENT_FIELDS, INPUT_TABLES
+from trendloom.schemas import EVENT, EVENT_FIELDS, INPUT_TABLES
 from trendloom.settings import TEN_DAY_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
+from trendloom.sources.feeds import Feed, split_into_loads
+from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.tables import BatchTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
@@ -87,20 +88,25 @@ class OrderedSilver:
 
 def rebuild(snapshots: DataFrame, warehouse: Warehouse, name: str = SILVER_TABLE) -> DataFrame:
     """Replace the named table with the first-seen row of every video in bronze, and return it."""
-    videos = first_seen(clean_events(snapshots.select(*EVENT_FIELDS, "snapshot_id")))
+    videos = first_seen(snapshots.select(*EVENT_FIELDS, "snapshot_id"))
     return ReplaceTable(warehouse, name).replace(_stamped(videos))
 
 
 @job
-def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze into silver in three runs under a one-hour watermark; `run_no` tells which run kept a video."""
-    runner = StreamRunner.scratch(spark)
-    for run_no, events in enumerate(replay(read_table(spark, data_dir, "video_snapshots"), TEN_DAY_CUTS), start=1):
-        stream_with_state(events.select(*EVENT_FIELDS, F.lit(run_no).alias("run_no")), runner)
+def silver_clean_stream(spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = TEN_DAY_CUTS) -> DataFrame:
+    """Stream bronze into silver under a one-hour watermark, in one run per load; `run_no` tells which kept a video.
+
+    What is late depends on where the runs fall, so the recorded rows are landed load by load.
+    """
+    snapshots = read_snapshots(spark, data_dir)
+    bronze, runner = Feed.scratch(spark, EVENT), StreamRunner(Warehouse.scratch(spark))
+    for run_no, load in enumerate(split_into_loads(snapshots, cuts), start=1):
+        bronze.append(load.select(*EVENT_FIELDS))
+        stream_with_state(bronze.read_stream().withColumn("run_no", F.lit(run_no)), runner)
     return runner.warehouse.read(SILVER_TABLE).drop("processed_time")
 
 
 @job
-def silver_rebuild_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rebuild_first_seen(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild silver from all of bronze in one batch, losing no video as late."""
-    return rebuild(read_table(spark, data_dir, "video_snapshots"), Warehouse.scratch(spark)).drop("processed_time")
+    return rebuild(read_snapshots(spark, data_dir), warehouse or Warehouse.scratch(spark)).drop("processed_time")

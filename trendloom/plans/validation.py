@@ -1,6 +1,7 @@
 """Validation: report on a layer's quality, and separate its good rows from its bad ones."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trendloom.plans.silver import SILVER_TABLE
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
 from trendloom.settings import MID_MONTH
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots, read_table
 from trendloom.sources.tables import AppendTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 
@@ -49,9 +50,9 @@ def quarantine_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
 
 
 @job
-def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_quarantine(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate the silver table twice, the second time to no effect, and return where each row ended up."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.attach_input(data_dir, "stored_videos", SILVER_TABLE)
     validate_silver(warehouse)
     validate_silver(warehouse)
@@ -61,11 +62,12 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def bronze_quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine bad raw rows at mid-month and again over all rows, and return the quarantine table."""
-    warehouse = Warehouse.scratch(spark)
-    snapshots = read_table(spark, data_dir, "video_snapshots")
-    quarantine_snapshots(snapshots.where(F.col("received_at") < F.lit(MID_MONTH)), warehouse)
+def bronze_quarantine_append(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, first_pass_until: datetime = MID_MONTH
+) -> DataFrame:
+    """Quarantine the bad raw rows among the early arrivals and then among all, and return the quarantine table."""
+    snapshots, warehouse = read_snapshots(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    quarantine_snapshots(snapshots.where(F.col("received_at") < F.lit(first_pass_until)), warehouse)
     quarantine_snapshots(snapshots, warehouse)
     return warehouse.read(RAW_QUARANTINE_TABLE)
 
@@ -73,7 +75,7 @@ def bronze_quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def expectation_report(spark: SparkSession, data_dir: str, *, fail_on_error: bool = False) -> DataFrame:
     """Evaluate the five quality checks on the raw and on the clean layer, one pass over each."""
-    bronze = read_table(spark, data_dir, "video_snapshots").withColumn("published_at", iso_time("published_at"))
+    bronze = read_snapshots(spark, data_dir).withColumn("published_at", iso_time("published_at"))
     silver = read_table(spark, data_dir, "stored_videos")
     on_bronze = evaluate(bronze).select(F.lit("bronze").alias("layer"), "*")
     report = on_bronze.unionByName(evaluate(silver).withColumn("layer", F.lit("silver")))

@@ -4,21 +4,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-# Named jobs score as of a fixed instant, so that their results can be reproduced.
+# Named jobs score as of a fixed instant by default, so that their results can be reproduced.
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 
-# Arrival times at which the recorded month is divided into two or three loads.
+# Arrival times at which named jobs by default divide a recorded month into two or three loads.
 MID_MONTH = datetime(2024, 1, 16, tzinfo=UTC)
 HALF_MONTH_CUTS = (MID_MONTH,)
 TEN_DAY_CUTS = (datetime(2024, 1, 11, tzinfo=UTC), datetime(2024, 1, 21, tzinfo=UTC))
 
 SLICE_ROWS = "spark.trendloom.sliceRows"
 BROADCAST_BYTES = "spark.trendloom.broadcastBytes"
+BATCH_BYTES = "spark.trendloom.batchBytes"
 SENTENCE_MODEL = "spark.trendloom.sentenceModel"
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The number of rows of one key that a task may get before the key is split."""
+    """About the number of rows of one key that a task may get before the key is split."""
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
@@ -27,6 +28,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 2**20)))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch takes, in the streams that can take their files in any order."""
+    return int(spark.conf.get(BATCH_BYTES, str(256 * 2**30)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

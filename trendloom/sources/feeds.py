@@ -1,7 +1,7 @@
 """Folders that fill with files and are read as streams."""
 
 import secrets
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -25,7 +25,7 @@ def append_files(rows: DataFrame, path: str, file_format: str = "parquet") -> No
 
 def split_into_loads(rows: DataFrame, cuts: Sequence[datetime], time: str = "received_at") -> list[DataFrame]:
     """Divide rows by arrival time into one load more than there are cuts; a cut belongs to the later load."""
-    reached = [F.lit(True), *(F.col(time) >= F.lit(cut) for cut in cuts), F.lit(False)]
+    reached = [F.lit(True), *(F.col(time) >= F.lit(cut) for cut in sorted(cuts)), F.lit(False)]
     return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
@@ -36,7 +36,7 @@ class Feed:
     spark: SparkSession
     path: str
     schema: StructType | str
-    max_files_per_batch: int | None = None
+    max_batch_bytes: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, schema: StructType | str) -> "Feed":
@@ -53,22 +53,8 @@ class Feed:
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream, from the first file on."""
-        reader = self.spark.readStream.schema(self.schema)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        # By default Spark skips a new file whose modification time is a week behind the newest one.
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(self.path)
-
-
-def replay(
-    rows: DataFrame, cuts: Sequence[datetime], time: str = "received_at", when_complete: Callable[[], None] | None = None
-) -> Iterator[DataFrame]:
-    """Play recorded rows back in order of arrival: land one load, yield the stream, land the next.
-
-    `when_complete` is called as soon as the last load has landed.
-    """
-    feed = Feed.scratch(rows.sparkSession, rows.schema)
-    for loads_before, load in enumerate(split_into_loads(rows, cuts, time)):
-        feed.append(load)
-        if when_complete and loads_before == len(cuts):
-            when_complete()
-        yield feed.read_stream()

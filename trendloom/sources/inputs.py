@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.operators.quality import valid_videos
 from trendloom.schemas import INPUT_TABLES
+from trendloom.settings import batch_bytes
+from trendloom.sources.feeds import Feed
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -11,20 +13,41 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def input_pattern(data_dir: str, name: str) -> str:
+    """The same place as a glob. Only in that form does a stream take a single file as well as a folder."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its fixed schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+    """An input table as a stream, read in place: the files that it has now, then those that land later.
+
+    A backlog is taken in batches of bounded size. Its files need not lie in order of arrival, though, so
+    a stream that must be `in_order` takes all that have landed since its last batch at once.
+    """
+    limit = None if in_order else batch_bytes(spark)
+    return Feed(spark, input_pattern(data_dir, name), INPUT_TABLES[name], limit).read_stream()
+
+
 def read_valid_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored videos that pass validation, which most reports are about."""
     return valid_videos(read_table(spark, data_dir, "stored_videos"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, ahead of costly per-row work.
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that are never keywords."""
+    return read_table(spark, data_dir, "stop_words")
 
-    A large input has enough splits already and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sightings of videos."""
+    return read_table(spark, data_dir, "video_snapshots")
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed answers of the search service and of the statistics service."""
+    return read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "stats_responses")

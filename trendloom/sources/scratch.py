@@ -1,8 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
@@ -10,17 +10,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.settings import is_single_machine
 from trendloom.sources.files import OwnedFolder
 
-_scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trendloom_"))
     return context.getCheckpointDir()
@@ -31,22 +32,22 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     folder = OwnedFolder(spark, shared_root(spark), f"trendloom_{label}")
     folder.create()
     folder.remove_at_exit()
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
+    at_end_of_scope(folder.remove)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that long streams leave none behind."""
-    folders: list[OwnedFolder] = []
-    token = _scoped_folders.set(folders)
-    try:
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_scope.reset, _scope.set(clean_ups))
         yield
-    finally:
-        _scoped_folders.reset(token)
-        for folder in folders:
-            folder.remove()
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Have the enclosing `scratch_scope`, if there is one, call a function when it ends."""
+    if clean_ups := _scope.get():
+        clean_ups.callback(clean_up)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,12 @@ SELF_DESCRIBING_FORMATS = ("delta",)
 
 BATCH_ID = "batch_id"
 
+_KIND_PROPERTY = "trendloom.kind"
+
+
+class TableKindError(Exception):
+    """The name is taken by a table whose folder is laid out in another way."""
+
 
 class Table:
     """A folder of the warehouse that the catalog knows by name."""
@@ -36,6 +42,7 @@ class Table:
         self.name = name
         self.qualified = warehouse.qualified(name)
         self.path = warehouse.table_path(name)
+        self._require_own_kind()
 
     def read(self) -> DataFrame:
         """The current rows, read by table name."""
@@ -50,10 +57,19 @@ class Table:
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}) "
-            f"USING {self.format} {partitions} LOCATION {sql_text(location)}"
+            f"USING {self.format} {partitions} LOCATION {sql_text(location)} {self._kind_clause()}"
         )
         return True
 
+    def _kind_clause(self) -> str:
+        return f"TBLPROPERTIES ('{_KIND_PROPERTY}' = '{type(self).__name__}')"
+
+    def _require_own_kind(self) -> None:
+        if self.spark.catalog.tableExists(self.qualified):
+            (found,) = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified} ('{_KIND_PROPERTY}')").collect()
+            if found.value != type(self).__name__:
+                raise TableKindError(f"{self.qualified} exists, but not as {type(self).__name__}.")
+
 
 class AppendTable(Table):
     """A table that only grows. It is registered on construction if the catalog lacks it."""
@@ -106,9 +122,17 @@ class ReplaceTable(Table):
             raise
         version.touch(self._MARKER)
         if not self._create(rows.schema, version.path):
-            self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION {sql_text(version.path)}")
+            self._point_at(version.path, rows)
         return super().read()
 
+    def _point_at(self, location: str, rows: DataFrame) -> None:
+        if self.spark.table(self.qualified).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION {sql_text(location)}")
+        else:
+            # The table is external, so this gives up its name and columns but none of its files.
+            self.spark.sql(f"DROP TABLE {self.qualified}")
+            self._create(rows.schema, location)
+
     def _last_version_no(self) -> int:
         versions = self.versions()
         return int(versions[-1].rpartition("/v")[2].partition("_")[0]) if versions else 0
@@ -234,7 +258,7 @@ class MergeTable(Table):
         last = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
         keys = ", ".join(self.keys)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified} AS SELECT * FROM ("
+            f"CREATE OR REPLACE VIEW {self.qualified} {self._kind_clause()} AS SELECT * FROM ("
             f"SELECT {keys}, {', '.join(self._values)} FROM {self._changes.qualified} "
             f"WHERE {BATCH_ID} BETWEEN {last - last % self.fold_every} AND {last} GROUP BY {keys}"
             f") WHERE {self._keep}"

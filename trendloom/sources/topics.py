@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.schemas import MESSAGE_WITH_HEADERS
+from trendloom.settings import batch_bytes
 from trendloom.sources.feeds import Feed
+from trendloom.sources.files import Folder
+from trendloom.sources.inputs import input_pattern
 from trendloom.sources.scratch import scratch_folder
 
 # Consumer defaults: start at the oldest message, and allow for the latency of a hosted broker.
@@ -45,7 +48,12 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, name: str = "video-events"):
         self.name = name
-        self.feed = Feed(spark, path, MESSAGE_WITH_HEADERS)
+        self.feed = Feed(spark, path, MESSAGE_WITH_HEADERS, batch_bytes(spark))
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "FolderTopic":
+        """The topic in a folder, which is created if it is absent."""
+        return cls(spark, Folder(spark, path).create().path)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "FolderTopic":
@@ -54,8 +62,8 @@ class FolderTopic:
 
     @classmethod
     def recorded(cls, spark: SparkSession, data_dir: str) -> "FolderTopic":
-        """The input table `topic_messages`, read in place. As a glob, its path may name a file or a folder."""
-        return cls(spark, f"{data_dir}/{{topic_messages.parquet}}")
+        """The input table `topic_messages`, read in place."""
+        return cls(spark, input_pattern(data_dir, "topic_messages"))
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""

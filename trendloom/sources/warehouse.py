@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trendloom.schemas import INPUT_TABLES
 from trendloom.sources.files import Folder
 from trendloom.sources.inputs import input_path
-from trendloom.sources.scratch import scratch_folder
+from trendloom.sources.scratch import at_end_of_scope, scratch_folder
+
+DEFAULT_DATABASE = "video_analytics"
 
 
 def sql_text(text: str) -> str:
@@ -28,7 +30,7 @@ class Warehouse:
     The database is created at `root` if the catalog lacks it. Each table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "video_analytics", table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.database = _identifier(database)
@@ -39,7 +41,9 @@ class Warehouse:
     def scratch(cls, spark: SparkSession, table_format: str = "parquet") -> "Warehouse":
         """A new, empty warehouse in scratch space, with a database name of its own."""
         folder = scratch_folder(spark, "warehouse")
-        return cls(spark, folder.path, folder.name, table_format)
+        warehouse = cls(spark, folder.path, folder.name, table_format)
+        at_end_of_scope(lambda: spark.sql(f"DROP DATABASE {folder.name} CASCADE"))
+        return warehouse
 
     def qualified(self, table: str) -> str:
         """The name of a table in SQL."""
@@ -54,7 +58,8 @@ class Warehouse:
         """Make an input table readable under a name of this warehouse, without copying it."""
         location = sql_text(Folder(self.spark, input_path(data_dir, source)).path)
         columns = INPUT_TABLES[source].toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet LOCATION {location}")
+        name = self.qualified(table)
+        self.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
 
     def table_path(self, table: str) -> str:
         """The folder of a table."""

@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current as events arrive."""
+"""Structured Streaming jobs.
+
+Each processes the input that is available and stops. Called again with the same `warehouse`, it resumes
+from its checkpoint there and takes only the files that have landed since.
+"""

@@ -18,12 +18,11 @@ from trendloom.operators.ranking import first_per_key
 from trendloom.operators.running import max_before, with_running
 from trendloom.operators.thinning import spaced_times, thin_locally
 from trendloom.registry import job
-from trendloom.settings import HALF_MONTH_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
-from trendloom.sources.scratch import stage
-from trendloom.sources.tables import BatchTable, MergeTable
-from trendloom.streaming.runner import ARRIVAL_DISORDER, Clock, StreamRunner
+from trendloom.sources.inputs import read_table, stream_table
+from trendloom.sources.scratch import materialize, stage
+from trendloom.sources.tables import BATCH_ID, BatchTable, MergeTable
+from trendloom.sources.warehouse import Warehouse
+from trendloom.streaming.runner import Clock, StreamRunner
 
 THINNED_TABLE = "silver_sightings"
 SESSION_TABLE = "visibility_sessions"
@@ -33,6 +32,13 @@ DISCOVERY_TABLE = "discovered_videos"
 MILESTONES = tuple(10**power for power in range(4, 10))
 
 _ARRIVAL_ORDER = ("received_at", "snapshot_id")
+_ALERT_SCHEMA = (
+    "video_id STRING, milestone BIGINT, snapshot_id BIGINT, received_at TIMESTAMP, views BIGINT, previous_peak BIGINT"
+)
+_DISCOVERY_SCHEMA = (
+    "video_id STRING, discovered_at TIMESTAMP, niche STRING, channel STRING, views BIGINT, "
+    "channel_videos BIGINT, channel_avg_views DOUBLE"
+)
 
 
 def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta = timedelta(hours=1)) -> StreamingQuery:
@@ -43,16 +49,16 @@ def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta =
     usable = snapshots.where(is_usable()).drop("niche", "ingestion_time")
     silver = BatchTable(runner.warehouse, THINNED_TABLE, normalize(usable).schema)
     recent = BatchTable(runner.warehouse, f"{THINNED_TABLE}_recent", "video_id STRING, blocked_until BIGINT")
-    arrival = F.unix_micros("received_at")
+    arrival, instant = F.unix_micros("received_at"), ["video_id", "received_at"]
 
     def write_due(batch: DataFrame, batch_id: int) -> None:
         blocked = recent.batch(batch_id - 1)
-        times = lookup(batch.select("video_id", "received_at"), blocked, ["video_id"], "left")
+        times = lookup(batch.select(*instant), blocked, ["video_id"], "left")
         free = times.where(F.isnull("blocked_until") | (arrival > F.col("blocked_until")))
-        due = stage(spaced_times(free, "video_id", "received_at", gap), newest=F.max(arrival))
+        due = stage(spaced_times(free, *instant, gap), newest=F.max(arrival))
 
-        instant = ["video_id", "received_at"]
-        silver.write(normalize(first_per_key(lookup(batch, due, instant, "left_semi"), instant, ["snapshot_id"])), batch_id)
+        due_rows = first_per_key(lookup(batch, due, instant, "left_semi"), instant, ["snapshot_id"])
+        silver.write(normalize(due_rows), batch_id)
         blocks = blocked.unionByName(due.frame.select("video_id", (arrival + micros(gap)).alias("blocked_until")))
         recent.write(blocks.where(F.col("blocked_until") >= due.metrics["newest"]) if due.rows else blocks, batch_id)
 
@@ -61,11 +67,13 @@ def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta =
 
 def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hours") -> StreamingQuery:
     """Append each spell of a video's sightings once more than `gap` has passed without another."""
-    sightings = snapshots.where(F.isnotnull("video_id") & (F.col("views") >= 0)).select("video_id", "views", *_ARRIVAL_ORDER)
-    timed = Clock(runner.warehouse, SESSION_TABLE).watermarked(thin_locally(sightings, ["snapshot_id"]), "received_at", ARRIVAL_DISORDER)
+    counted = snapshots.where(F.isnotnull("video_id") & (F.col("views") >= 0))
+    sightings = thin_locally(counted.select("video_id", "views", *_ARRIVAL_ORDER), ["snapshot_id"])
     order = F.struct(*_ARRIVAL_ORDER)
     sessions = (
-        timed.dropDuplicates(list(_ARRIVAL_ORDER))
+        Clock(runner.warehouse, SESSION_TABLE)
+        .watermarked(sightings, "received_at")
+        .dropDuplicates(list(_ARRIVAL_ORDER))
         .groupBy("video_id", F.session_window("received_at", gap))
         .agg(
             F.min("received_at").alias("first_seen"),
@@ -77,38 +85,34 @@ def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hou
     return runner.append_to_table(sessions.where(F.col("sightings") > 0).drop("session_window"), SESSION_TABLE)
 
 
-def alert_on_milestones(snapshots: DataFrame, runner: StreamRunner, milestones: Sequence[int] = MILESTONES) -> StreamingQuery:
+def alert_on_milestones(
+    snapshots: DataFrame, runner: StreamRunner, milestones: Sequence[int] = MILESTONES
+) -> StreamingQuery:
     """Append an alert whenever a snapshot takes a video's peak views past a milestone."""
-    alerts = BatchTable(
-        runner.warehouse,
-        ALERT_TABLE,
-        "video_id STRING, milestone BIGINT, snapshot_id BIGINT, received_at TIMESTAMP, views BIGINT, previous_peak BIGINT",
-    )
-    peaks = MergeTable(runner.warehouse, "peak_views", "video_id STRING, views BIGINT", ["video_id"], folds={"views": "max"})
+    alerts = BatchTable(runner.warehouse, ALERT_TABLE, _ALERT_SCHEMA)
+    peaks = MergeTable(runner.warehouse, "peak_views", "video_id STRING, views BIGINT", ["video_id"], {"views": "max"})
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        batch_peaks = stage(batch.groupBy("video_id").agg(F.max("views").alias("views"))).frame
+        batch_peaks = materialize(batch.groupBy("video_id").agg(F.max("views").alias("views")))
+        earlier_peaks = peaks.before(batch_id, batch_peaks.select("video_id"))
         # An earlier peak has no time, and so comes before all rows of the batch.
-        history = batch.distinct().unionByName(peaks.before(batch_id, batch_peaks.select("video_id")), allowMissingColumns=True)
+        history = batch.distinct().unionByName(earlier_peaks, allowMissingColumns=True)
         ordered = with_running(history, ["video_id"], _ARRIVAL_ORDER, previous_peak=max_before("views"))
         records = ordered.where(F.col("views") > F.col("previous_peak"))
         candidates = records.withColumn("milestone", F.explode(F.lit(list(milestones)).cast("array<long>")))
         alerts.write(candidates.where("previous_peak < milestone AND milestone <= views"), batch_id)
         peaks.merge(batch_peaks, batch_id)
 
-    viewed = snapshots.where(F.isnotnull("video_id") & (F.col("views") > 0)).select("video_id", "views", *_ARRIVAL_ORDER)
-    return runner.for_each_batch(viewed, ALERT_TABLE, raise_alerts)
+    viewed = snapshots.where(F.isnotnull("video_id") & (F.col("views") > 0))
+    return runner.for_each_batch(viewed.select("video_id", "views", *_ARRIVAL_ORDER), ALERT_TABLE, raise_alerts)
 
 
 def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Append each video that `stored` lacks, once, with the record that its channel has there."""
-    discovered = BatchTable(
-        runner.warehouse,
-        DISCOVERY_TABLE,
-        "video_id STRING, discovered_at TIMESTAMP, niche STRING, channel STRING, views BIGINT, "
-        "channel_videos BIGINT, channel_avg_views DOUBLE",
+    discovered = BatchTable(runner.warehouse, DISCOVERY_TABLE, _DISCOVERY_SCHEMA)
+    records = stage(
+        stored.groupBy("channel").agg(F.count("*").alias("channel_videos"), F.avg("views").alias("channel_avg_views"))
     )
-    records = stage(stored.groupBy("channel").agg(F.count("*").alias("channel_videos"), F.avg("views").alias("channel_avg_views")))
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         known = stored.select("video_id").union(discovered.before(batch_id).select("video_id"))
@@ -120,40 +124,44 @@ def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunne
     return runner.for_each_batch(sightings, DISCOVERY_TABLE, announce)
 
 
+def _arriving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "video_snapshots", in_order=True)
+
+
 @job
-def silver_arrival_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_arrival_dedup_stream(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the bronze stream with bounded memory: each video at most once an hour, and no upload too old."""
-    runner = StreamRunner.scratch(spark)
-    for snapshots in replay(read_table(spark, data_dir, "video_snapshots").drop("niche", "ingestion_time"), HALF_MONTH_CUTS):
-        thin_sightings(snapshots, runner)
-    return runner.warehouse.read(THINNED_TABLE).drop("batch_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    thin_sightings(_arriving_snapshots(spark, data_dir), StreamRunner(warehouse))
+    return warehouse.read(THINNED_TABLE).drop(BATCH_ID)
 
 
 @job
-def stream_visibility_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each video's sightings into spells of visibility that end after six hours without one."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").select("video_id", "views", *_ARRIVAL_ORDER)
-    for snapshots in replay(recorded, HALF_MONTH_CUTS, when_complete=Clock(runner.warehouse, SESSION_TABLE).advance):
-        track_sessions(snapshots, runner)
+def stream_visibility_sessions(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
+    """Group each video's sightings into spells of visibility that end after six hours without one.
+
+    Spells that are still open are written by the `last_run`. A run without a warehouse is always the last.
+    """
+    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
+    if last_run or warehouse is None:
+        Clock(runner.warehouse, SESSION_TABLE).advance()
+    track_sessions(_arriving_snapshots(spark, data_dir), runner)
     return runner.warehouse.read(SESSION_TABLE)
 
 
 @job
-def stream_milestone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_milestone_alerts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Alert once when a tracked video crosses ten thousand views, and at every further power of ten."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").select("video_id", "views", *_ARRIVAL_ORDER)
-    for snapshots in replay(recorded, HALF_MONTH_CUTS):
-        alert_on_milestones(snapshots, runner)
-    return runner.warehouse.read(ALERT_TABLE).drop("batch_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    alert_on_milestones(_arriving_snapshots(spark, data_dir), StreamRunner(warehouse))
+    return warehouse.read(ALERT_TABLE).drop(BATCH_ID)
 
 
 @job
-def stream_new_video_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_video_discovery(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Announce videos on the stream that the silver table doesn't hold yet, with their channel's record."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").drop("title", "published_at", "ingestion_time")
-    for snapshots in replay(recorded, HALF_MONTH_CUTS):
-        discover_videos(snapshots, read_table(spark, data_dir, "stored_videos"), runner)
-    return runner.warehouse.read(DISCOVERY_TABLE).drop("batch_id")
+    warehouse, stored = warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "stored_videos")
+    discover_videos(_arriving_snapshots(spark, data_dir), stored, StreamRunner(warehouse))
+    return warehouse.read(DISCOVERY_TABLE).drop(BATCH_ID)

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.operators.polls import list_length, succeeded
 from trendloom.operators.thinning import thin_locally
 from trendloom.registry import job
-from trendloom.settings import HALF_MONTH_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
-from trendloom.sources.tables import BatchTable
-from trendloom.streaming.runner import ARRIVAL_DISORDER, Clock, StreamRunner
+from trendloom.sources.inputs import stream_table
+from trendloom.sources.tables import BATCH_ID, BatchTable
+from trendloom.sources.warehouse import Warehouse
+from trendloom.streaming.runner import Clock, StreamRunner
 
 PAIRING_TABLE = "poll_pairs"
 
 
-def pair_polls(searches: DataFrame, statistics: DataFrame, runner: StreamRunner, wait_seconds: int = 60) -> StreamingQuery:
+def pair_polls(
+    searches: DataFrame, statistics: DataFrame, runner: StreamRunner, wait_seconds: int = 60
+) -> StreamingQuery:
     """Append each successful search with its answer, or as unanswered once `wait_seconds` are over.
 
     Watermarks on both streams and the time bound of the join let Spark drop every row from its state
@@ -25,7 +26,7 @@ def pair_polls(searches: DataFrame, statistics: DataFrame, runner: StreamRunner,
     clock = Clock(runner.warehouse, PAIRING_TABLE)
 
     def once_each(responses: DataFrame, time: str) -> DataFrame:
-        return clock.watermarked(thin_locally(responses, ["poll_id"]), time, ARRIVAL_DISORDER).dropDuplicates(["poll_id", time])
+        return clock.watermarked(thin_locally(responses, ["poll_id"]), time).dropDuplicates(["poll_id", time])
 
     listing = succeeded(searches).select("poll_id", "niche", "polled_at", list_length("hits").alias("hit_entries"))
     asked = once_each(listing.where(F.col("hit_entries") > 0), "polled_at")
@@ -33,8 +34,9 @@ def pair_polls(searches: DataFrame, statistics: DataFrame, runner: StreamRunner,
     answers = once_each(fetched, "fetched_at").withColumnRenamed("poll_id", "answered_poll")
 
     # With a plain equality Spark would filter out the clock's ticks, which have no id, ahead of the watermark.
-    in_time = f"poll_id <=> answered_poll AND fetched_at >= polled_at AND fetched_at <= polled_at + INTERVAL {wait_seconds} SECONDS"
-    pairs = asked.join(answers, F.expr(in_time), "left").select(
+    same_poll = F.col("poll_id").eqNullSafe(F.col("answered_poll"))
+    in_time = F.expr(f"fetched_at >= polled_at AND fetched_at <= polled_at + INTERVAL {wait_seconds} SECONDS")
+    pairs = asked.join(answers, same_poll & in_time, "left").select(
         *asked.columns, F.isnotnull("fetched_at").alias("answered"), "fetched_at", "video_entries"
     )
     table = BatchTable(runner.warehouse, PAIRING_TABLE, pairs.schema)
@@ -46,12 +48,16 @@ def pair_polls(searches: DataFrame, statistics: DataFrame, runner: StreamRunner,
 
 
 @job
-def stream_poll_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the streams of search and statistics responses, and report searches unanswered within a minute."""
-    runner = StreamRunner.scratch(spark)
-    close = Clock(runner.warehouse, PAIRING_TABLE).advance
-    search_loads = replay(read_table(spark, data_dir, "search_responses"), HALF_MONTH_CUTS, "polled_at")
-    stats_loads = replay(read_table(spark, data_dir, "stats_responses"), HALF_MONTH_CUTS, "fetched_at", when_complete=close)
-    for searches, statistics in zip(search_loads, stats_loads, strict=True):
-        pair_polls(searches, statistics, runner)
-    return runner.warehouse.read(PAIRING_TABLE).drop("batch_id")
+def stream_poll_pairing(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
+    """Pair the streams of search and statistics responses, and report searches unanswered within a minute.
+
+    Searches that are still waiting are written by the `last_run`. A run without a warehouse is always the last.
+    """
+    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
+    if last_run or warehouse is None:
+        Clock(runner.warehouse, PAIRING_TABLE).advance()
+    searches = stream_table(spark, data_dir, "search_responses", in_order=True)
+    pair_polls(searches, stream_table(spark, data_dir, "stats_responses", in_order=True), runner)
+    return runner.warehouse.read(PAIRING_TABLE).drop(BATCH_ID)

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendloom.session import session_settings
+from trendloom.settings import is_single_machine, shuffle_partitions
 from trendloom.sources.feeds import Feed
 from trendloom.sources.files import Folder
 from trendloom.sources.scratch import scratch_scope
@@ -22,6 +23,9 @@ END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 # How far out of order rows may land in a feed that is meant to be in order of arrival.
 ARRIVAL_DISORDER = "10 minutes"
 
+# Sessions are merged on the map side first, so that a hot key reaches its task as a few rows.
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State with a row per video outgrows the heap, so it is kept on disk unless the session chose a store.
@@ -37,24 +41,20 @@ class StreamRunner:
 
     Without an `interval`, a stream processes everything that is available and the call returns when it
     has stopped. With one, such as "60 seconds", it keeps reading and the call returns at once. Either
-    way, the next start resumes from the checkpoint. `state_partitions` counts only at the first start.
+    way, the next start resumes from the checkpoint.
     """
 
     warehouse: Warehouse
     interval: str | None = None
-    state_partitions: int | None = None
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "StreamRunner":
-        """A runner with a new warehouse in scratch space."""
-        return cls(Warehouse.scratch(spark))
 
     def append_to_table(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the named table exactly once, registering the table if it is absent."""
         table = AppendTable(self.warehouse, name, rows.schema)
         return self._start(rows.writeStream.format(table.format).option("path", table.path), name)
 
-    def for_each_batch(self, rows: DataFrame, name: str, function: BatchFunction, mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, name: str, function: BatchFunction, mode: str = "append"
+    ) -> StreamingQuery:
         """Hand each batch to a function, which must cope with getting its last batch again after a stop."""
 
         def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
@@ -74,12 +74,13 @@ class StreamRunner:
         return query
 
     def _state_settings(self) -> dict[str, object]:
-        # Sessions are merged on the map side first, so that a hot key reaches its task as a few rows.
-        settings: dict[str, object] = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        if not self.warehouse.spark.conf.get(_STATE_PROVIDER, None):
+        spark, settings = self.warehouse.spark, dict(_MERGE_SESSIONS_EARLY)
+        if not spark.conf.get(_STATE_PROVIDER, None):
             settings |= _STATE_ON_DISK
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        if is_single_machine(spark):
+            # Every partition commits its state in every batch, so more partitions than cores only add files.
+            cores = spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
         return settings
 
 
@@ -98,7 +99,7 @@ class Clock:
         """Declare the feed complete up to a time, by default for good. The stream's next batch acts on it."""
         self._ticks.append(self._ticks.spark.range(0, 1, 1, 1).select(F.lit(time).alias("tick")))
 
-    def watermarked(self, rows: DataFrame, time: str, delay: str) -> DataFrame:
+    def watermarked(self, rows: DataFrame, time: str, delay: str = ARRIVAL_DISORDER) -> DataFrame:
         """The stream together with the ticks, under a watermark on its column `time`."""
         ticks = self._ticks.read_stream().select(F.col("tick").alias(time))
         return rows.unionByName(ticks, allowMissingColumns=True).withWatermark(time, delay)

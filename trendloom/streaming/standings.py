@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.scores import hours_since_publish, trend_score
-from trendloom.functions.times import iso_time
-from trendloom.operators.cleaning import READING_ORDER, is_usable, readings
+from trendloom.operators.cleaning import READING_ORDER, is_usable, readings, timed
 from trendloom.operators.joins import lookup
 from trendloom.operators.messages import decode_events
 from trendloom.operators.ranking import top_per_group
 from trendloom.registry import job
-from trendloom.settings import HALF_MONTH_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import stream_table
 from trendloom.sources.scratch import materialize, stage
 from trendloom.sources.tables import BatchTable, MergeTable, ReplaceTable
+from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
 
 LATEST_TABLE = "latest_metrics"
@@ -27,10 +25,9 @@ def track_latest_metrics(messages: DataFrame, runner: StreamRunner) -> Streaming
 
     Spark's state holds the running figures and is versioned by batch, so a replayed batch counts once.
     """
-    events = decode_events(messages).where(is_usable()).withColumn("ingestion_time", iso_time("ingestion_time"))
     reading = F.struct("title", "views", "likes", "ingestion_time")
     videos = (
-        events.where(F.isnotnull("ingestion_time"))
+        timed(decode_events(messages).where(is_usable()))
         .groupBy("video_id")
         .agg(
             F.max_by(reading, F.struct("ingestion_time", "partition_no", "msg_offset")).alias("newest"),
@@ -66,14 +63,16 @@ class Leaderboard:
         scorable = readings(snapshots).where(F.isnotnull("niche") & (F.col("views") > 0) & (hours > 0))
         standing = F.struct("ingestion_time", "views", trend_score(hours).alias("trend_score"))
         newest = scorable.groupBy(*self._KEY).agg(F.max_by(standing, F.struct(*READING_ORDER)).alias("newest"))
-        return self.runner.for_each_batch(newest.select(*self._KEY, "newest.*"), LEADERBOARD_TABLE, self.refresh, mode="update")
+        changes = newest.select(*self._KEY, "newest.*")
+        return self.runner.for_each_batch(changes, LEADERBOARD_TABLE, self.refresh, mode="update")
 
     def refresh(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed scores of a batch, and replace the leaderboard."""
         changed = materialize(changed)
         self.scores.merge(changed, batch_id)
         contenders = self._contenders(changed, batch_id) if batch_id else changed
-        self.heads.write(top_per_group(contenders, ["niche"], [F.desc("trend_score"), "video_id"], self.depth), batch_id)
+        head = top_per_group(contenders, ["niche"], [F.desc("trend_score"), "video_id"], self.depth)
+        self.heads.write(head, batch_id)
         leaders = self.heads.batch(batch_id).where(F.col("place") <= self.size)
         self.board.replace(leaders.select("niche", "place", "video_id", "ingestion_time", "views", "trend_score"))
 
@@ -89,22 +88,21 @@ class Leaderboard:
         short = stage(changed.select("niche").distinct().join(filled, "niche", "left_anti"))
         if not short.rows:
             return certain
-        return lookup(certain, short, ["niche"], "left_anti").unionByName(self.scores.before(batch_id + 1, short.frame))
+        ranked_afresh = self.scores.before(batch_id + 1, short.frame)
+        return lookup(certain, short, ["niche"], "left_anti").unionByName(ranked_afresh)
 
 
 @job
-def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_metrics(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one current row per video straight from the topic, unharmed by late, resent or broken messages."""
-    runner = StreamRunner.scratch(spark)
-    for messages in replay(read_table(spark, data_dir, "topic_messages"), HALF_MONTH_CUTS):
-        track_latest_metrics(messages, runner)
-    return runner.warehouse.read(LATEST_TABLE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    track_latest_metrics(stream_table(spark, data_dir, "topic_messages"), StreamRunner(warehouse))
+    return warehouse.read(LATEST_TABLE)
 
 
 @job
-def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_leaderboard(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a live top ten per niche by trend score, with each video judged by its newest snapshot."""
-    leaderboard = Leaderboard(StreamRunner.scratch(spark))
-    for snapshots in replay(read_table(spark, data_dir, "video_snapshots").drop("title", "channel"), HALF_MONTH_CUTS):
-        leaderboard.run(snapshots)
+    leaderboard = Leaderboard(StreamRunner(warehouse or Warehouse.scratch(spark)))
+    leaderboard.run(stream_table(spark, data_dir, "video_snapshots"))
     return leaderboard.board.read()

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendloom.functions.times import iso_time, slot_number
+from trendloom.functions.times import iso_time, slot_start
 from trendloom.operators.cleaning import readings
 from trendloom.operators.joins import join_null_safe
 from trendloom.operators.words import title_words
 from trendloom.registry import job
-from trendloom.settings import HALF_MONTH_CUTS
-from trendloom.sources.feeds import replay
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_stop_words, stream_table
 from trendloom.sources.scratch import stage
-from trendloom.sources.tables import BatchTable, MergeTable
-from trendloom.streaming.runner import ARRIVAL_DISORDER, Clock, StreamRunner
+from trendloom.sources.tables import BATCH_ID, BatchTable, MergeTable
+from trendloom.sources.warehouse import Warehouse
+from trendloom.streaming.runner import Clock, StreamRunner
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +23,9 @@ ACTIVITY_TABLE = "niche_activity"
 KEYWORD_WINDOW_TABLE = "keyword_windows"
 QUALITY_TABLE = "hourly_quality"
 
+_ACTIVITY_SCHEMA = "window_start TIMESTAMP, niche STRING, readings BIGINT, videos BIGINT, max_views BIGINT"
+_COUNTED_SCHEMA = "window_start TIMESTAMP, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT"
+
 
 def track_niche_activity(snapshots: DataFrame, runner: StreamRunner, window_seconds: int = 600) -> StreamingQuery:
     """Keep each niche's readings, distinct videos and top views per window of ingestion time.
@@ -32,37 +34,37 @@ def track_niche_activity(snapshots: DataFrame, runner: StreamRunner, window_seco
     grows with the data and is therefore a table and not executor state. A batch checks its snapshots and
     videos against the stretch of time that it touches, and adds what is new to the totals.
     """
-    keys = ["slot", "niche", "snapshot_id", "video_id"]
-    counted = BatchTable(
-        runner.warehouse, f"{ACTIVITY_TABLE}_counted", "slot BIGINT, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT"
-    )
-    totals = MergeTable(
-        runner.warehouse,
-        ACTIVITY_TABLE,
-        "window_start TIMESTAMP, niche STRING, readings BIGINT, videos BIGINT, max_views BIGINT",
-        keys=["window_start", "niche"],
-        folds={"readings": "sum", "videos": "sum", "max_views": "max"},
-    )
-
-    def count_new(batch: DataFrame, batch_id: int) -> None:
-        facts = stage(batch.distinct(), first=F.min("slot"), last=F.max("slot"))
-        known = counted.before(batch_id).where(F.col("slot").between(facts.metrics["first"], facts.metrics["last"]))
-        counted.write(join_null_safe(facts.frame, known.select(*keys), keys, "left_anti"), batch_id)
-        windows = counted.batch(batch_id).groupBy(F.timestamp_seconds(F.col("slot") * window_seconds).alias("window_start"), "niche")
-        gains = windows.agg(
-            F.count("snapshot_id").alias("readings"), F.count("video_id").alias("videos"), F.max("views").alias("max_views")
-        )
-        totals.merge(gains, batch_id)
+    window = ["window_start", "niche"]
+    fact = [*window, "snapshot_id", "video_id"]
+    counted = BatchTable(runner.warehouse, f"{ACTIVITY_TABLE}_counted", _COUNTED_SCHEMA)
+    folds = {"readings": "sum", "videos": "sum", "max_views": "max"}
+    totals = MergeTable(runner.warehouse, ACTIVITY_TABLE, _ACTIVITY_SCHEMA, window, folds)
+
+    def uncounted(facts: DataFrame, batch_id: int) -> DataFrame:
+        stretch = facts.agg(F.unix_seconds(F.min("window_start")), F.unix_seconds(F.max("window_start"))).first()
+        touched = F.col("window_start").between(*(F.timestamp_seconds(F.lit(end).cast("long")) for end in stretch))
+        known = counted.before(batch_id).where(touched).select(*fact)
+        return join_null_safe(facts.distinct(), known, fact, "left_anti")
+
+    def count_new(facts: DataFrame, batch_id: int) -> None:
+        counted.write(uncounted(facts, batch_id) if batch_id else facts.distinct(), batch_id)
+        gains = [
+            F.count("snapshot_id").alias("readings"),
+            F.count("video_id").alias("videos"),
+            F.max("views").alias("max_views"),
+        ]
+        totals.merge(counted.batch(batch_id).groupBy(*window).agg(*gains), batch_id)
 
     # Each reading states two facts: that its snapshot occurred in the window, and that its video did.
-    two_facts = F.expr("stack(2, snapshot_id, NULL, views, NULL, video_id, NULL)").alias("snapshot_id", "video_id", "views")
-    slot = slot_number("ingestion_time", window_seconds).alias("slot")
-    return runner.for_each_batch(
-        readings(snapshots).where(F.isnotnull("niche")).select(slot, "niche", two_facts), ACTIVITY_TABLE, count_new
-    )
+    two_facts = F.expr("stack(2, snapshot_id, NULL, views, NULL, video_id, NULL) AS (snapshot_id, video_id, views)")
+    start = slot_start("ingestion_time", window_seconds).alias("window_start")
+    facts = readings(snapshots).where(F.isnotnull("niche")).select(start, "niche", two_facts)
+    return runner.for_each_batch(facts, ACTIVITY_TABLE, count_new)
 
 
-def track_current_words(snapshots: DataFrame, stop_words: DataFrame, runner: StreamRunner, min_videos: int = 3) -> StreamingQuery:
+def track_current_words(
+    snapshots: DataFrame, stop_words: DataFrame, runner: StreamRunner, min_videos: int = 3
+) -> StreamingQuery:
     """Every six hours, write the number of distinct videos per title word over the last 24 hours.
 
     The state is the distinct titles of each video in the open windows. Titles are split into words only
@@ -71,11 +73,12 @@ def track_current_words(snapshots: DataFrame, stop_words: DataFrame, runner: Str
     table = BatchTable(runner.warehouse, KEYWORD_WINDOW_TABLE, "window_start TIMESTAMP, keyword STRING, videos BIGINT")
 
     def count_words(closed: DataFrame, batch_id: int) -> None:
-        counts = title_words(closed, stop_words).groupBy("window_start", "keyword").agg(F.count_distinct("video_id").alias("videos"))
+        by_word = title_words(closed, stop_words).groupBy("window_start", "keyword")
+        counts = by_word.agg(F.count_distinct("video_id").alias("videos"))
         table.write(counts.where(F.col("videos") >= min_videos), batch_id)
 
-    titled = snapshots.where(F.isnotnull("video_id") & F.isnotnull("title")).select("video_id", "title", "received_at")
-    timed = Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).watermarked(titled, "received_at", ARRIVAL_DISORDER)
+    titled = snapshots.select("video_id", "title", "received_at").dropna()
+    timed = Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).watermarked(titled, "received_at")
     # An aggregation rather than dropDuplicates, because it reduces a hot video before the shuffle.
     titles = timed.groupBy(F.window("received_at", "24 hours", "6 hours"), "video_id", "title").count()
     closed_windows = titles.select(F.col("window.start").alias("window_start"), "video_id", "title")
@@ -113,30 +116,32 @@ def monitor_quality(snapshots: DataFrame, runner: StreamRunner, one_in: int = 10
 
 
 @job
-def stream_niche_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_niche_activity(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Count readings and videos per niche in ten-minute windows of event time as the snapshots stream in."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").drop("title", "channel", "published_at")
-    for snapshots in replay(recorded, HALF_MONTH_CUTS):
-        track_niche_activity(snapshots, runner)
-    return runner.warehouse.read(ACTIVITY_TABLE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    track_niche_activity(stream_table(spark, data_dir, "video_snapshots"), StreamRunner(warehouse))
+    return warehouse.read(ACTIVITY_TABLE)
 
 
 @job
-def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track which title words are current: distinct videos per word over 24 hours, every six hours."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").select("video_id", "title", "received_at")
-    for snapshots in replay(recorded, HALF_MONTH_CUTS, when_complete=Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).advance):
-        track_current_words(snapshots, read_table(spark, data_dir, "stop_words"), runner)
-    return runner.warehouse.read(KEYWORD_WINDOW_TABLE).drop("batch_id")
+def stream_keyword_windows(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
+    """Track which title words are current: distinct videos per word over 24 hours, every six hours.
+
+    Windows that are still open are written by the `last_run`. A run without a warehouse is always the last.
+    """
+    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
+    if last_run or warehouse is None:
+        Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).advance()
+    snapshots = stream_table(spark, data_dir, "video_snapshots", in_order=True)
+    track_current_words(snapshots, read_stop_words(spark, data_dir), runner)
+    return runner.warehouse.read(KEYWORD_WINDOW_TABLE).drop(BATCH_ID)
 
 
 @job
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the five quality checks on the raw stream hour by hour, and alert when too many rows fail."""
-    runner = StreamRunner.scratch(spark)
-    recorded = read_table(spark, data_dir, "video_snapshots").drop("snapshot_id", "channel", "niche", "ingestion_time")
-    for snapshots in replay(recorded, HALF_MONTH_CUTS):
-        monitor_quality(snapshots, runner)
-    return runner.warehouse.read(QUALITY_TABLE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    monitor_quality(stream_table(spark, data_dir, "video_snapshots"), StreamRunner(warehouse))
+    return warehouse.read(QUALITY_TABLE)
