@@ -1,12 +1,15 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and with plain Python values."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from trendloom.registry import Job, definition_sql, with_shared_definitions
 from trendloom.schemas import INPUT_TABLES
 
 
@@ -20,25 +23,47 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, query: str) -> pa.Table:
+    """The result of a DuckDB query over the input tables and the shared definitions."""
+    return without_zones(connect(data_dir).sql(with_shared_definitions(query)).to_arrow_table())
+
+
+def defined_result(job: Job, data_dir: str) -> pa.Table:
+    """What a job's SQL definition gives."""
+    return connect(data_dir).sql(definition_sql(job)).to_arrow_table()
+
+
+def bag(rows: DataFrame | pa.Table) -> Counter:
+    """The rows as a multiset of tuples, with times in UTC and without a zone."""
+    return Counter(_tuples(without_zones(rows.toArrow() if isinstance(rows, DataFrame) else rows)))
+
+
 def without_zones(table: pa.Table) -> pa.Table:
     """The table with every timestamp column as plain UTC microseconds."""
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [part.cast(pa.timestamp("us")) if pa.types.is_timestamp(part.type) else part for part in table.columns]
     return pa.table(columns, names=table.column_names)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any row order and up to floating-point rounding."""
     actual, expected = without_zones(actual), without_zones(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type) for field in table.schema]
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
 def _sorted_rows(table: pa.Table) -> list[Sequence]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return _tuples(table.sort_by([(field.name, "ascending") for field in exact_first]))
 
 
 def _is_close(got: object, wanted: object) -> bool:

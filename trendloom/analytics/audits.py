@@ -1,30 +1,31 @@
-"""The health of the pipeline itself: polls, topic, schema, watermark losses and freshness."""
-
-from collections.abc import Sequence
-from itertools import product
+"""The health of the feed: what the polls bring, what the topic carries and what becomes of its messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import as_rows, row_count
-from trendloom.functions.times import hours_between, slot_number, utc_date
-from trendloom.operators.cleaning import clean_events
-from trendloom.operators.joins import join_null_safe, lookup
-from trendloom.operators.messages import COUNT_FIELDS, top_level_fields
+from trendloom.functions.columns import row_count
+from trendloom.functions.times import iso_time, utc_date
+from trendloom.operators.cleaning import is_usable
+from trendloom.operators.messages import COUNT_FIELDS, decode_events, top_level_fields
 from trendloom.operators.polls import poll_outcomes
-from trendloom.operators.quantiles import nearest_rank, order_statistics
-from trendloom.operators.running import max_before, previous, with_running
+from trendloom.operators.quality import validation_error
+from trendloom.operators.ranking import first_per_key
+from trendloom.operators.running import previous, with_running
+from trendloom.plans.bronze import ARRIVAL_ORDER
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
-from trendloom.sources.inputs import read_table
-
-_TIME_COLUMNS = ("published_at", "ingestion_time")
+from trendloom.sources.inputs import read_responses, read_table
+from trendloom.sources.scratch import materialize
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every field and JSON type that the messages carry, since when, and whether the event schema has it."""
     fields = top_level_fields(messages, "received_at").groupBy("field_name", "json_type")
-    seen = fields.agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    seen = fields.agg(
+        F.count("*").alias("messages"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
     name = F.col("field_name")
     declared_type = F.when(name.isin(*COUNT_FIELDS), "integer").when(name.isin(*EVENT_FIELDS), "string")
     return seen.withColumn("expected", F.col("json_type").eqNullSafe(declared_type))
@@ -32,71 +33,56 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition: its load, its gaps in the offsets and its payloads that were sent again."""
-    offsets = with_running(messages.select("partition_no", "msg_offset"), ["partition_no"], ["msg_offset"], before=previous("msg_offset"))
-    gap = F.greatest(F.col("msg_offset") - F.col("before") - 1, F.lit(0))
-    coverage = offsets.groupBy("partition_no").agg(
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(gap > 0).alias("gaps"),
-        F.sum(gap).alias("missing_offsets"),
-        F.max(gap).alias("longest_gap"),
-    )
     # Payloads are compared by their SHA-256, so that 32 bytes per message are shuffled and not the log.
     digest = F.when(F.octet_length("msg_value") > 0, F.unhex(F.sha2("msg_value", 256)))
     payloads = messages.select("partition_no", digest.alias("digest")).groupBy("partition_no")
     repeats = payloads.agg((F.count("digest") - F.count_distinct("digest")).alias("resent"))
 
     share = (F.col("messages") / row_count(messages)).alias("message_share")
-    audit = coverage.join(repeats, "partition_no")
+    audit = _offset_gaps(messages).join(repeats, "partition_no")
     return audit.select("partition_no", "messages", share, *audit.drop("partition_no", "messages").columns)
 
 
-def watermark_losses(snapshots: DataFrame, delays_hours: Sequence[int] = (1, 6, 24), batch_seconds: int = 600) -> DataFrame:
-    """The rows, and whole videos, that a watermark drops, for each time column and delay."""
-    rows = clean_events(snapshots).select("video_id", slot_number("received_at", batch_seconds).alias("batch"), *_TIME_COLUMNS)
-    batches = rows.groupBy("batch").agg(*(F.max(name).alias(name) for name in _TIME_COLUMNS))
-    marks = with_running(batches, [], ["batch"], **{f"newest_{name}": max_before(name) for name in _TIME_COLUMNS})
-    marked = lookup(rows, marks.drop(*_TIME_COLUMNS), ["batch"])
-
-    choices = {f"late_{name}_{hours}": (name, hours) for name, hours in product(_TIME_COLUMNS, delays_hours)}
-    late_counts = [
-        F.count_if(hours_between(name, f"newest_{name}") >= hours).alias(late) for late, (name, hours) in choices.items()
-    ]
-    videos = marked.groupBy("video_id").agg(F.count("*").alias("used_rows"), *late_counts)
-    totals = videos.agg(
-        F.count("*").alias("videos"),
-        *(F.sum(name).alias(name) for name in ("used_rows", *choices)),
-        *(F.count_if(F.col(late) == F.col("used_rows")).alias(f"all_{late}") for late in choices),
+def _offset_gaps(messages: DataFrame) -> DataFrame:
+    """Offsets are packed into bitmaps of 64 before the shuffle. A gap lies within a bitmap or between two."""
+    bitmaps = messages.groupBy("partition_no", F.shiftright("msg_offset", 6).alias("block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("present"),
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
     )
-    return totals.fillna(0).select(
-        as_rows(
-            {
-                "time_column": name,
-                "delay_hours": hours,
-                "used_rows": F.col("used_rows"),
-                "late_rows": F.col(late),
-                "videos": F.col("videos"),
-                "lost_videos": F.col(f"all_{late}"),
-            }
-            for late, (name, hours) in choices.items()
-        )
+    ordered = with_running(bitmaps, ["partition_no"], ["block"], before=previous("last"))
+    gap_before = F.greatest(F.col("first") - F.col("before") - 1, F.lit(0))
+    gaps_within = F.regexp_extract_all(F.bin("present"), F.lit("(0+)1"))
+    count = F.sum(F.bit_count("present"))
+    return ordered.groupBy("partition_no").agg(
+        count.alias("messages"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        (F.count_if(gap_before > 0) + F.sum(F.size(gaps_within))).alias("gaps"),
+        (F.max("last") - F.min("first") - count + 1).alias("missing_offsets"),
+        F.max(F.greatest(gap_before, F.length(F.array_max(gaps_within)))).alias("longest_gap"),
     )
 
 
-def freshness(videos: DataFrame) -> DataFrame:
-    """Per niche, the seconds from upload to first sight and from first sight to the silver table."""
-    stages = {"discovery": ("published_at", "ingestion_time"), "processing": ("ingestion_time", "processed_time")}
-    by_stage = as_rows({"stage": name, "lag": F.unix_seconds(end) - F.unix_seconds(start)} for name, (start, end) in stages.items())
-    lags, keys = videos.select("niche", by_stage), ["niche", "stage"]
-    measured = F.when(F.col("lag") >= 0, F.col("lag"))
-    counts = lags.groupBy(*keys).agg(
-        F.count(measured).alias("measured"),
-        F.count_if(F.isnull("lag")).alias("unknown_lags"),
-        F.count_if(F.col("lag") < 0).alias("negative_lags"),
+def message_fates(messages: DataFrame) -> DataFrame:
+    """Per arrival date, the `messages` divided by where one run of the pipeline over all of them leaves each.
+
+    A message is `broken` if it is no JSON object, and `unusable` without an id or valid counts. Of the
+    others, each video's first is `quarantined` or `scored`, and the rest are `repeats`.
+    """
+    is_valid = F.isnull(validation_error(published_at=iso_time("published_at")))
+    verdicts = (is_usable().eqNullSafe(True).alias("is_usable"), is_valid.alias("is_valid"))
+    events = materialize(decode_events(messages).select("video_id", *ARRIVAL_ORDER, "is_json_object", *verdicts))
+    date = utc_date("received_at").alias("received_date")
+    arrivals = events.groupBy(date).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("is_json_object")).alias("broken"),
+        F.count_if(F.col("is_json_object") & ~F.col("is_usable")).alias("unusable"),
     )
-    ranks = {"p50_seconds": nearest_rank(50), "p95_seconds": nearest_rank(95), "max_seconds": nearest_rank(100)}
-    return join_null_safe(counts, order_statistics(lags, keys, measured, ranks).drop("count"), keys, "left")
+    firsts = first_per_key(events.where("is_usable"), ["video_id"], ARRIVAL_ORDER).groupBy(date)
+    kept = firsts.agg(F.count_if(~F.col("is_valid")).alias("quarantined"), F.count_if("is_valid").alias("scored"))
+    days = arrivals.join(kept, "received_date", "left").fillna(0)
+    return days.withColumn("repeats", F.expr("messages - broken - unusable - quarantined - scored"))
 
 
 @job
@@ -112,20 +98,14 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and whole videos that silver loses as late, for each choice of time column and delay."""
-    return watermark_losses(read_table(spark, data_dir, "video_snapshots"))
+def message_fate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account per day for every topic message: broken, unusable, a repeat, quarantined or scored."""
+    return message_fates(read_table(spark, data_dir, "topic_messages"))
 
 
 @job
 def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day how many polls succeeded, came back empty or failed, and at which call."""
-    polls = poll_outcomes(read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "stats_responses"))
+    polls = poll_outcomes(*read_responses(spark, data_dir))
     entries = [F.sum(name).alias(name) for name in ("hit_entries", "video_entries")]
     return polls.groupBy(utc_date("poll_time").alias("poll_date"), "outcome").agg(F.count("*").alias("polls"), *entries)
-
-
-@job
-def freshness_by_niche(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after upload videos are first seen, and how long they then wait for the silver table."""
-    return freshness(read_table(spark, data_dir, "stored_videos"))

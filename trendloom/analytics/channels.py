@@ -9,7 +9,7 @@ from trendloom.operators.joins import lookup
 from trendloom.operators.quantiles import medians, with_rank_counts
 from trendloom.operators.running import previous, with_running, with_trailing_values
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_snapshots, read_valid_videos
 from trendloom.sources.scratch import materialize, stage
 
 _UPLOAD_ORDER = ("published_at", "video_id")
@@ -24,7 +24,7 @@ def rank_channels(videos: DataFrame) -> DataFrame:
         F.try_divide(F.sum("likes"), F.sum("views")).alias("engagement_rate"),
         F.min_by("video_id", F.struct(-F.col("views"), "video_id")).alias("top_video_id"),
     )
-    ranked = with_rank_counts(totals, [], "total_views")
+    ranked = with_rank_counts(materialize(totals), [], "total_views")
     return ranked.join(_typical_uploads(uploads), "channel").select(
         "channel",
         "videos",
@@ -40,7 +40,10 @@ def rank_channels(videos: DataFrame) -> DataFrame:
 def _typical_uploads(uploads: DataFrame) -> DataFrame:
     """Each channel's median views and median hours between uploads, from one pass for both."""
     spaced = with_running(uploads.drop("likes"), ["channel"], _UPLOAD_ORDER, _before=previous("published_at"))
-    measures = {"median_views": F.col("views").cast("double"), "median_gap_hours": whole_second_hours("_before", "published_at")}
+    measures = {
+        "median_views": F.col("views").cast("double"),
+        "median_gap_hours": whole_second_hours("_before", "published_at"),
+    }
     values = spaced.unpivot("channel", [value.alias(name) for name, value in measures.items()], "measure", "value")
     middles = medians(values, ["channel", "measure"], "value", "median")
     return middles.groupBy("channel").agg(
@@ -67,7 +70,7 @@ def alias_groups(snapshots: DataFrame) -> DataFrame:
 
     Every name of a video is linked to the lowest of them, which connects them without forming all pairs.
     """
-    named = snapshots.withColumn("channel", F.trim("channel")).where((F.trim("video_id") != "") & (F.col("channel") != ""))
+    named = snapshots.withColumn("channel", F.trim("channel")).where("trim(video_id) != '' AND channel != ''")
     last_use = F.max(F.struct("received_at", "snapshot_id")).alias("last_use")
     uses = materialize(named.groupBy("video_id", "channel").agg(last_use))
     anchors = stage(uses.groupBy("video_id").agg(F.min("channel").alias("anchor")))
@@ -101,4 +104,4 @@ def channel_breakout_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def channel_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover channel identity across renames: display names that share a video belong together."""
-    return alias_groups(read_table(spark, data_dir, "video_snapshots"))
+    return alias_groups(read_snapshots(spark, data_dir))

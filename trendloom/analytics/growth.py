@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trendloom.analytics.trending import CHART_SIZE
 from trendloom.functions.columns import as_rows
 from trendloom.functions.times import HOUR_MICROS, hours_between, utc_date
-from trendloom.operators.cleaning import one_per_instant, readings
+from trendloom.operators.cleaning import READING_ORDER, one_per_instant, readings
 from trendloom.operators.joins import lookup
-from trendloom.operators.running import previous, with_running
+from trendloom.operators.ranking import top_per_group
+from trendloom.operators.running import following, previous, with_running
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.scratch import materialize
 
 LAUNCH_AGES_HOURS = (1, 6, 24, 168)
@@ -21,19 +23,38 @@ def growth_intervals(snapshots: DataFrame) -> DataFrame:
     """The gains and the true velocity between each two consecutive readings of a video."""
     series = one_per_instant(readings(snapshots), "views", "likes")
     reading = F.struct("ingestion_time", "views", "likes")
-    pairs = with_running(series, ["video_id"], ["ingestion_time"], before=previous(reading)).where(F.isnotnull("before"))
+    pairs = with_running(series, ["video_id"], ["ingestion_time"], before=previous(reading))
     view_gain, like_gain = F.col("views") - F.col("before.views"), F.col("likes") - F.col("before.likes")
-    return pairs.select(
+    return pairs.where(F.isnotnull("before")).select(
         "video_id",
         F.col("before.ingestion_time").alias("from_time"),
         F.col("ingestion_time").alias("to_time"),
         view_gain.alias("view_gain"),
         like_gain.alias("like_gain"),
-        (view_gain / hours_between("before.ingestion_time", "ingestion_time")).alias("views_per_hour"),
+        _views_per_hour(F.col("before"), reading).alias("views_per_hour"),
         ((view_gain < 0) | (like_gain < 0)).alias("counter_fell"),
     )
 
 
+def title_changes(snapshots: DataFrame) -> DataFrame:
+    """Each reading that shows a new title, with the views per hour since the reading before and until the next."""
+    series = one_per_instant(readings(snapshots.where(F.isnotnull("title"))), "views", "title")
+    reading = F.struct("ingestion_time", "views", "title")
+    framed = with_running(series, ["video_id"], ["ingestion_time"], before=previous(reading), after=following(reading))
+    return framed.where(F.col("title") != F.col("before.title")).select(
+        "video_id",
+        F.col("ingestion_time").alias("seen_at"),
+        F.col("before.title").alias("old_title"),
+        F.col("title").alias("new_title"),
+        _views_per_hour(F.col("before"), reading).alias("views_per_hour_before"),
+        _views_per_hour(reading, F.col("after")).alias("views_per_hour_after"),
+    )
+
+
+def _views_per_hour(start: Column, end: Column) -> Column:
+    return (end["views"] - start["views"]) / hours_between(start["ingestion_time"], end["ingestion_time"])
+
+
 def daily_series(snapshots: DataFrame) -> DataFrame:
     """Closing views and gains for every date from a video's first reading to its last."""
     days = (
@@ -41,12 +62,10 @@ def daily_series(snapshots: DataFrame) -> DataFrame:
         .groupBy("video_id", utc_date("ingestion_time").alias("date"))
         .agg(F.count("*").alias("readings"), F.max_by("views", "ingestion_time").alias("closing_views"))
     )
-    # A video has one row per date by now, so the calendar bounds this window.
-    by_date = Window.partitionBy("video_id").orderBy("date")
     spans = days.withColumns(
         {
-            "view_gain": F.col("closing_views") - F.lag("closing_views").over(by_date),
-            "holds_until": F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date"),
+            "view_gain": F.col("closing_views") - F.lag("closing_views").over(_by_date()),
+            "holds_until": F.coalesce(F.date_sub(F.lead("date").over(_by_date()), 1), "date"),
         }
     )
     filled = spans.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.datediff("holds_until", "date"))))
@@ -60,6 +79,32 @@ def daily_series(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def fastest_accelerating(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
+    """Per date, the videos whose gain most exceeds that of the day before, among those read on three days running.
+
+    A counter that fell and recovered would look like a surge, so the earlier gain must not be negative.
+    """
+    dated = readings(snapshots).groupBy("video_id", utc_date("ingestion_time").alias("date"))
+    days = dated.agg(F.max_by("views", F.struct(*READING_ORDER)).alias("closing_views"))
+    today, yesterday, day_before = (F.lag("closing_views", back).over(_by_date()) for back in range(3))
+    gains = days.withColumns(
+        {
+            "view_gain": today - yesterday,
+            "previous_gain": yesterday - day_before,
+            "unbroken": F.datediff("date", F.lag("date", 2).over(_by_date())) == 2,
+        }
+    )
+    rising = gains.where("unbroken AND previous_gain >= 0 AND view_gain > previous_gain")
+    measured = rising.withColumn("acceleration", F.col("view_gain") - F.col("previous_gain"))
+    best = top_per_group(measured, ["date"], [F.desc("acceleration"), "video_id"], count)
+    return best.selectExpr("date AS chart_date", "place", "video_id", "view_gain", "previous_gain", "acceleration")
+
+
+def _by_date() -> WindowSpec:
+    """A window over rows of which a video has one per date, so that the calendar bounds it."""
+    return Window.partitionBy("video_id").orderBy("date")
+
+
 def views_at_ages(snapshots: DataFrame, ages_hours: Sequence[int] = LAUNCH_AGES_HOURS) -> DataFrame:
     """Each video's views at fixed ages, interpolated between the readings on either side.
 
@@ -67,8 +112,9 @@ def views_at_ages(snapshots: DataFrame, ages_hours: Sequence[int] = LAUNCH_AGES_
     """
     series = materialize(one_per_instant(readings(snapshots), "views", "published_at"))
     uploads = series.groupBy("video_id").agg(F.min("published_at").alias("upload")).where(F.isnotnull("upload"))
-    aged = lookup(series, uploads, ["video_id"]).withColumn("age", F.unix_micros("ingestion_time") - F.unix_micros("upload"))
-    estimates = aged.groupBy("video_id").agg(*(_views_at(hours * HOUR_MICROS).alias(f"at_{hours}") for hours in ages_hours))
+    age = F.unix_micros("ingestion_time") - F.unix_micros("upload")
+    videos = lookup(series, uploads, ["video_id"]).withColumn("age", age).groupBy("video_id")
+    estimates = videos.agg(*(_views_at(hours * HOUR_MICROS).alias(f"at_{hours}") for hours in ages_hours))
     by_age = as_rows({"age_hours": hours, "estimated_views": F.col(f"at_{hours}")} for hours in ages_hours)
     return estimates.select("video_id", by_age).where(F.isnotnull("estimated_views"))
 
@@ -85,7 +131,7 @@ def _views_at(target: int) -> Column:
 def growth_curves(snapshots: DataFrame, min_points: int = 5) -> DataFrame:
     """Fit ln(views) = log_scale + growth_exponent * ln(age in hours) to each video, from running moments."""
     series = one_per_instant(readings(snapshots), "views", "published_at")
-    points = series.withColumn("age", hours_between("published_at", "ingestion_time")).where((F.col("views") > 0) & (F.col("age") > 0))
+    points = series.withColumn("age", hours_between("published_at", "ingestion_time")).where("views > 0 AND age > 0")
     x, y = F.log("age"), F.log("views")
     fits = points.groupBy("video_id").agg(
         F.count("*").alias("points"),
@@ -100,22 +146,34 @@ def growth_curves(snapshots: DataFrame, min_points: int = 5) -> DataFrame:
 @job
 def view_growth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure true view velocity between consecutive snapshots, and mark where a counter fell."""
-    return growth_intervals(read_table(spark, data_dir, "video_snapshots"))
+    return growth_intervals(read_snapshots(spark, data_dir))
+
+
+@job
+def title_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the views per hour before each change of a title against those after it, to see which rewrites work."""
+    return title_changes(read_snapshots(spark, data_dir))
 
 
 @job
 def daily_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn irregular snapshots into a gapless daily series of closing views and gains per video."""
-    return daily_series(read_table(spark, data_dir, "video_snapshots"))
+    return daily_series(read_snapshots(spark, data_dir))
+
+
+@job
+def accelerating_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart per day the twenty videos that sped up most, which catches revivals that a lifetime velocity hides."""
+    return fastest_accelerating(read_snapshots(spark, data_dir))
 
 
 @job
 def views_at_fixed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate views at 1, 6, 24 and 168 hours after upload, so that launches can be compared fairly."""
-    return views_at_ages(read_table(spark, data_dir, "video_snapshots"))
+    return views_at_ages(read_snapshots(spark, data_dir))
 
 
 @job
 def fit_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a power law to every tracked video, to tell those still climbing from those that levelled off."""
-    return growth_curves(read_table(spark, data_dir, "video_snapshots"))
+    return growth_curves(read_snapshots(spark, data_dir))

@@ -13,16 +13,17 @@ from trendloom.operators.ranking import top_per_group
 from trendloom.operators.words import counted_title_words, title_words
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_stop_words, read_valid_videos
 from trendloom.sources.scratch import materialize
 
 
 def word_frequencies(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
     """For every title word: its videos, its uses, its channels and its share of all videos."""
-    totals = (
-        counted_title_words(videos.select("title", "channel"), stop_words)
-        .groupBy("keyword")
-        .agg(F.count("*").alias("videos"), F.sum("occurrences").alias("occurrences"), F.count_distinct("channel").alias("channels"))
+    by_word = counted_title_words(videos.select("title", "channel"), stop_words).groupBy("keyword")
+    totals = by_word.agg(
+        F.count("*").alias("videos"),
+        F.sum("occurrences").alias("occurrences"),
+        F.count_distinct("channel").alias("channels"),
     )
     return totals.withColumn("video_share", F.col("videos") / row_count(videos))
 
@@ -37,12 +38,15 @@ def top_videos_by_word(scored: DataFrame, stop_words: DataFrame, count: int = 5)
 def hashtags_by_niche(videos: DataFrame, stop_words: DataFrame, count: int = 10, min_videos: int = 2) -> DataFrame:
     """Each niche's TF-IDF keywords with the highest mean views, as hashtags."""
     keywords = keywords_by_rarity(videos.select("video_id", "title", "niche", "views", "likes"), stop_words)
-    totals = keywords.where(F.isnotnull("niche")).groupBy("niche", "keyword").agg(F.count("*").alias("videos"), *audience_averages())
-    best = top_per_group(totals.where(F.col("videos") >= min_videos), ["niche"], [F.desc("avg_views"), "keyword"], count)
+    by_keyword = keywords.where(F.isnotnull("niche")).groupBy("niche", "keyword")
+    totals = by_keyword.agg(F.count("*").alias("videos"), *audience_averages()).where(F.col("videos") >= min_videos)
+    best = top_per_group(totals, ["niche"], [F.desc("avg_views"), "keyword"], count)
     return best.select("niche", "place", hashtag("keyword").alias("hashtag"), "videos", "avg_views", "avg_engagement")
 
 
-def rising_words(videos: DataFrame, stop_words: DataFrame, count: int = 10, days: int = 7, min_videos: int = 2) -> DataFrame:
+def rising_words(
+    videos: DataFrame, stop_words: DataFrame, count: int = 10, days: int = 7, min_videos: int = 2
+) -> DataFrame:
     """For each upload date, the words that grew most against the `days` before, smoothed by one video a day."""
     dated = videos.select(utc_date("published_at").alias("publish_date"), "title")
     daily = title_words(dated, stop_words).groupBy("publish_date", "keyword").agg(F.count("*").alias("videos"))
@@ -59,56 +63,62 @@ def rising_words(videos: DataFrame, stop_words: DataFrame, count: int = 10, days
 def distinctive_words(videos: DataFrame, stop_words: DataFrame, count: int = 10, min_videos: int = 3) -> DataFrame:
     """For each niche, the words that have the greatest share of their videos in it."""
     known = videos.where(F.isnotnull("niche")).select("niche", "title")
-    in_niche = materialize(title_words(known, stop_words).groupBy("niche", "keyword").agg(F.count("*").alias("niche_videos")))
+    by_niche_and_word = title_words(known, stop_words).groupBy("niche", "keyword")
+    in_niche = materialize(by_niche_and_word.agg(F.count("*").alias("niche_videos")))
     overall = in_niche.groupBy("keyword").agg(F.sum("niche_videos").alias("all_videos"))
-    common = lookup(in_niche.where(F.col("niche_videos") >= min_videos), overall.where(F.col("all_videos") >= min_videos), ["keyword"])
+    common = lookup(
+        in_niche.where(F.col("niche_videos") >= min_videos),
+        overall.where(F.col("all_videos") >= min_videos),
+        ["keyword"],
+    )
 
     ratio = F.col("niche_videos") / F.col("all_videos")
     best = top_per_group(common, ["niche"], [ratio.desc(), F.desc("niche_videos"), "keyword"], count)
     sizes = known.groupBy("niche").agg(F.count("*").alias("size"))
-    lift = ratio / (F.col("size") / row_count(known))
-    return best.join(sizes, "niche").select("niche", "place", "keyword", "niche_videos", "all_videos", lift.alias("lift"))
+    lift = (ratio / (F.col("size") / row_count(known))).alias("lift")
+    return best.join(sizes, "niche").select("niche", "place", "keyword", "niche_videos", "all_videos", lift)
 
 
 @job
 def title_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three most telling words of every title by term frequency and rarity."""
     titles = read_valid_videos(spark, data_dir).select("video_id", "title")
-    return keywords_by_rarity(titles, read_table(spark, data_dir, "stop_words")).select("video_id", "place", "keyword", "score")
+    return keywords_by_rarity(titles, read_stop_words(spark, data_dir)).select("video_id", "place", "keyword", "score")
 
 
 @job
 def title_keywords_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three words of every title that lie closest in meaning to the whole title."""
     titles = read_valid_videos(spark, data_dir).select("video_id", "title")
-    return keywords_by_meaning(titles, Vocabulary.read(spark, data_dir)).select("video_id", "place", "keyword", "similarity")
+    keywords = keywords_by_meaning(titles, Vocabulary.read(spark, data_dir))
+    return keywords.select("video_id", "place", "keyword", "similarity")
 
 
 @job
 def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each word is used in titles, and by how many videos and channels."""
-    return word_frequencies(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return word_frequencies(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
 def keyword_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five videos that trend most for each title word."""
-    return top_videos_by_word(score_videos(read_valid_videos(spark, data_dir)), read_table(spark, data_dir, "stop_words"))
+    return top_videos_by_word(score_videos(read_valid_videos(spark, data_dir)), read_stop_words(spark, data_dir))
 
 
 @job
 def niche_hashtag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten hashtags per niche: the title keywords whose videos draw the most views."""
-    return hashtags_by_niche(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return hashtags_by_niche(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
 def rising_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each upload day the ten title words that rose most against the week before."""
-    return rising_words(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return rising_words(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
 def niche_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten title words that set each niche apart from the others."""
-    return distinctive_words(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return distinctive_words(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))

@@ -12,28 +12,28 @@ from trendloom.operators.joins import lookup
 from trendloom.operators.quantiles import medians
 from trendloom.operators.running import group_sum, sum_before, with_running
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_snapshots, read_valid_videos
 
 
 def publish_slots(videos: DataFrame) -> DataFrame:
     """Median views per niche, weekday and hour of upload, against the median of the whole niche."""
-    slot = F.struct(utc_weekday("published_at").alias("publish_weekday"), utc_hour("published_at").alias("publish_hour"))
-    slotted = videos.where(F.isnotnull("niche")).select("niche", slot.alias("slot"), "views")
+    slot = {"publish_weekday": utc_weekday("published_at"), "publish_hour": utc_hour("published_at")}
+    slotted = videos.where(F.isnotnull("niche")).withColumns(slot)
     # Each video also counts under the null slot, so that one pass finds the medians at both grains.
-    both_grains = slotted.select("niche", F.inline(F.array("slot", F.lit(None))), "views")
-    middles = medians(both_grains, ["niche", "publish_weekday", "publish_hour"], "views", "median_views", count="videos")
+    both_grains = slotted.select("niche", F.inline(F.array(F.struct(*slot), F.lit(None))), "views")
+    middles = medians(both_grains, ["niche", *slot], "views", "median_views", count="videos")
 
     # The hours of a week bound these windows.
     niche = Window.partitionBy("niche")
     niche_median = F.max(F.when(F.isnull("publish_hour"), F.col("median_views"))).over(niche)
     slots = middles.withColumn("lift", F.try_divide("median_views", niche_median)).where(F.isnotnull("publish_hour"))
-    return slots.withColumn("place", F.row_number().over(niche.orderBy(F.desc("median_views"), "publish_weekday", "publish_hour")))
+    return slots.withColumn("place", F.row_number().over(niche.orderBy(F.desc("median_views"), *slot)))
 
 
 def concentration(videos: DataFrame) -> DataFrame:
     """How each niche's views divide among its channels."""
-    known = videos.where(F.isnotnull("niche") & F.isnotnull("channel"))
-    channels = known.groupBy("niche", "channel").agg(F.sum("views").alias("views")).withColumn("_descending", -F.col("views"))
+    known = videos.where(F.isnotnull("niche") & F.isnotnull("channel")).groupBy("niche", "channel")
+    channels = known.agg(F.sum("views").alias("views")).withColumn("_descending", -F.col("views"))
     order = ["_descending", "channel"]
     ranked = with_running(channels, ["niche"], order, ahead=sum_before("views"), total=group_sum("views"))
     share = F.col("views") / F.col("total")
@@ -58,8 +58,8 @@ def unusual_like_rates(videos: DataFrame, limit: float = 6, min_views: int = MIN
     centred = lookup(rates, medians(rates, ["niche"], "engagement_rate", "niche_median"), ["niche"])
     distance = F.col("engagement_rate") - F.col("niche_median")
     scaled = lookup(centred, medians(centred, ["niche"], F.abs(distance), "spread"), ["niche"])
-    deviations = scaled.select(*rates.columns, "niche_median", "spread", F.try_divide(distance, "spread").alias("deviation"))
-    return deviations.where(F.abs("deviation") > limit)
+    deviation = F.try_divide(distance, "spread").alias("deviation")
+    return scaled.select(*rates.columns, "niche_median", "spread", deviation).where(F.abs("deviation") > limit)
 
 
 def overlaps(snapshots: DataFrame) -> DataFrame:
@@ -68,9 +68,7 @@ def overlaps(snapshots: DataFrame) -> DataFrame:
     members = sightings.select("video_id", fold_text("niche").alias("niche"), F.lit(1).alias("videos")).distinct()
     pairs = co_occurrences(members, basket="video_id", item="niche", weight="videos")
     either = F.col("videos_a") + F.col("videos_b") - F.col("videos")
-    return pairs.select(
-        "niche_a", "niche_b", "videos_a", "videos_b", F.col("videos").alias("shared_videos"), (F.col("videos") / either).alias("overlap")
-    )
+    return pairs.withColumn("overlap", F.col("videos") / either).withColumnRenamed("videos", "shared_videos")
 
 
 @job
@@ -94,4 +92,4 @@ def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def niche_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find niches whose searches return the same videos: related audiences, or redundant pollers."""
-    return overlaps(read_table(spark, data_dir, "video_snapshots"))
+    return overlaps(read_snapshots(spark, data_dir))

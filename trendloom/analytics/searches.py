@@ -8,7 +8,7 @@ from trendloom.operators.polls import hit_ids, list_length, one_per_poll, search
 from trendloom.operators.ranking import first_per_key, last_per_key, top_per_group
 from trendloom.operators.running import as_of_join, group_sum, rows_before, with_running
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots, read_table
 
 RESULTS_PER_SEARCH = 10
 
@@ -35,7 +35,9 @@ def listing_streaks(searches: DataFrame) -> DataFrame:
     """
     listing = succeeded(searches).where(F.isnotnull("niche") & (list_length("hits") > 0))
     polls = one_per_poll(listing.select("niche", "poll_id", "polled_at", hit_ids().alias("ids")))
-    numbered = with_running(polls, ["niche"], ["polled_at", "poll_id"], poll_no=rows_before(), niche_polls=group_sum(F.lit(1)))
+    numbered = with_running(
+        polls, ["niche"], ["polled_at", "poll_id"], poll_no=rows_before(), niche_polls=group_sum(F.lit(1))
+    )
     listings = numbered.withColumn("video_id", F.explode(F.array_distinct("ids"))).where(F.isnotnull("video_id"))
     placed = listings.withColumn("position", F.array_position("ids", F.col("video_id")).cast("int")).drop("ids")
     counted = with_running(placed, ["niche", "video_id"], ["poll_no"], listed_before=rows_before())
@@ -59,19 +61,20 @@ def views_known_at_search(searches: DataFrame, snapshots: DataFrame) -> DataFram
     of_searched = lookup(counts, hits.select("video_id").distinct(), ["video_id"], "left_semi")
     known = last_per_key(of_searched, ["video_id", "known_at"], ["snapshot_id"])
     hit_key = ["poll_id", "list_position"]
-    return as_of_join(hits.select(*hit_key, "video_id", "polled_at"), known, "video_id", "polled_at", "known_at", hit_key)
+    probes = hits.select(*hit_key, "video_id", "polled_at")
+    return as_of_join(probes, known, "video_id", left_time="polled_at", right_time="known_at", left_id=hit_key)
 
 
 @job
 def top_videos_per_niche(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the pollers' search from landed data: the ten most viewed videos of each niche."""
-    return most_viewed_by_niche(read_table(spark, data_dir, "video_snapshots"))
+    return most_viewed_by_niche(read_snapshots(spark, data_dir))
 
 
 @job
 def lookup_searched_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored statistics of every video that any search returned."""
-    videos = read_table(spark, data_dir, "stored_videos").select("video_id", "title", "channel", "published_at", "views", "likes")
+    videos = read_table(spark, data_dir, "stored_videos").drop("niche", "ingestion_time", "processed_time")
     return searched_videos(videos, read_table(spark, data_dir, "search_responses"))
 
 
@@ -84,4 +87,4 @@ def search_chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def search_hits_known_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every search hit the view count that bronze knew at that moment, never a later one."""
-    return views_known_at_search(read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "video_snapshots"))
+    return views_known_at_search(read_table(spark, data_dir, "search_responses"), read_snapshots(spark, data_dir))

@@ -12,7 +12,7 @@ from trendloom.functions.times import utc_date
 from trendloom.operators.words import title_words
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_snapshots, read_stop_words, read_valid_videos
 from trendloom.sources.tables import ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 
@@ -53,7 +53,9 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 def viral_thresholds(scored: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Approximate percentiles of views, like rate and velocity in each niche."""
     metrics, shares = ("views", "engagement_rate", "view_velocity"), [percent / 100 for percent in percents]
-    quantiles = [F.percentile_approx(F.col(name).cast("double"), shares, _QUANTILE_ACCURACY).alias(name) for name in metrics]
+    quantiles = [
+        F.percentile_approx(F.col(name).cast("double"), shares, _QUANTILE_ACCURACY).alias(name) for name in metrics
+    ]
     niches = comparable_videos(scored).groupBy("niche").agg(F.count("*").alias("videos"), *quantiles)
     return niches.select(
         "niche",
@@ -65,7 +67,9 @@ def viral_thresholds(scored: DataFrame, percents: Sequence[int] = (50, 90, 99))
     )
 
 
-def heavy_words(snapshots: DataFrame, stop_words: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
+def heavy_words(
+    snapshots: DataFrame, stop_words: DataFrame, min_share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """The words in at least `min_share` of the titled rows, with counts off by at most `error` of those rows.
 
     No such word is missed, and none below `min_share - error` is returned. The sketch is sized for that
@@ -78,7 +82,7 @@ def heavy_words(snapshots: DataFrame, stop_words: DataFrame, min_share: float =
     worded = title_words(titled, stop_words)
     counts = _sketched_counts(worded, counters) if counters <= _MAX_COUNTERS else worded.groupBy("keyword").count()
     heavy = counts.where(F.col("count") >= (min_share - error / 2) * total)
-    return heavy.select("keyword", F.col("count").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
+    return heavy.withColumnRenamed("count", "estimated_rows").withColumn("total_rows", F.lit(total).cast("long"))
 
 
 def _sketched_counts(worded: DataFrame, counters: int) -> DataFrame:
@@ -87,10 +91,10 @@ def _sketched_counts(worded: DataFrame, counters: int) -> DataFrame:
 
 
 @job
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate distinct videos per niche for each day and trailing week from stored daily summaries."""
-    sketches = daily_reach_sketches(read_table(spark, data_dir, "video_snapshots"))
-    return rolling_reach(ReplaceTable(Warehouse.scratch(spark), REACH_TABLE).replace(sketches))
+    sketches = daily_reach_sketches(read_snapshots(spark, data_dir))
+    return rolling_reach(ReplaceTable(warehouse or Warehouse.scratch(spark), REACH_TABLE).replace(sketches))
 
 
 @job
@@ -102,4 +106,4 @@ def approx_viral_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the title words that dominate the raw snapshots, with estimated counts and bounded memory."""
-    return heavy_words(read_table(spark, data_dir, "video_snapshots"), read_table(spark, data_dir, "stop_words"))
+    return heavy_words(read_snapshots(spark, data_dir), read_stop_words(spark, data_dir))

@@ -1,15 +1,16 @@
-"""How titles are written, and how the videos do: phrases, hashtags and punctuation."""
+"""How titles are written, and how the videos do: phrases, hashtags, punctuation and copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import as_rows
 from trendloom.functions.scores import audience_averages, engagement_rate
-from trendloom.functions.text import adjacent_words, title_marks, written_hashtags
+from trendloom.functions.text import adjacent_words, title_marks, words, written_hashtags
 from trendloom.operators.quantiles import medians
 from trendloom.operators.words import without_stop_words
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_stop_words, read_valid_videos
+from trendloom.sources.scratch import materialize
 
 LONG_TITLE_CHARACTERS = 60
 
@@ -21,7 +22,9 @@ def keyphrases(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3) ->
     common = totals.where(F.col("videos") >= min_videos).withColumns(
         {"_first": F.substring_index("phrase", " ", 1), "_second": F.substring_index("phrase", " ", -1)}
     )
-    return without_stop_words(without_stop_words(common, stop_words, "_first"), stop_words, "_second").select(*totals.columns)
+    for word in ("_first", "_second"):
+        common = without_stop_words(common, stop_words, word)
+    return common.select(*totals.columns)
 
 
 def hashtag_performance(videos: DataFrame) -> DataFrame:
@@ -35,10 +38,15 @@ def hashtag_performance(videos: DataFrame) -> DataFrame:
 def pattern_performance(videos: DataFrame) -> DataFrame:
     """One row per title pattern that sets the videos with it against those without."""
     patterns = title_marks("title") | {"long": F.length("title") > LONG_TITLE_CHARACTERS}
-    keys = ["title_pattern", "matches"]
-    sides = videos.select(as_rows({"title_pattern": name, "matches": test} for name, test in patterns.items()), "views", "likes")
-    averages = sides.groupBy(*keys).agg(F.avg(engagement_rate()).alias("avg_engagement"))
-    figures = medians(sides, keys, "views", "median_views", count="videos").join(averages, keys)
+    rate, keys = engagement_rate(), ["title_pattern", "matches"]
+    # Videos that agree in patterns and views are counted before each is repeated for every pattern.
+    alike = videos.withColumns(patterns).groupBy(*patterns, "views")
+    tallies = materialize(
+        alike.agg(F.count("*").alias("ties"), F.sum(rate).alias("rates"), F.count(rate).alias("rated"))
+    )
+    sides = tallies.select("*", as_rows({"title_pattern": name, "matches": F.col(name)} for name in patterns))
+    averages = sides.groupBy(*keys).agg(F.try_divide(F.sum("rates"), F.sum("rated")).alias("avg_engagement"))
+    figures = medians(sides, keys, "views", "median_views", count="videos", weight="ties").join(averages, keys)
 
     all_patterns = videos.sparkSession.range(1).select(as_rows({"title_pattern": name} for name in patterns))
     columns = [
@@ -50,10 +58,38 @@ def pattern_performance(videos: DataFrame) -> DataFrame:
     return compared.fillna(0, ["videos_with", "videos_without"])
 
 
+def title_copies(videos: DataFrame, min_words: int = 3) -> DataFrame:
+    """The titles that other channels used after the first, with the share of the views that these copies drew.
+
+    Titles of fewer than `min_words` words are left out, since they can be equal by chance.
+    """
+    titled = videos.where(F.isnotnull("channel")).groupBy("title", "channel")
+    uses = titled.agg(
+        F.min(F.struct("published_at", "video_id")).alias("upload"),
+        F.count("*").alias("videos"),
+        F.sum(F.col("views").cast("double")).alias("views"),
+    )
+    titles = uses.groupBy("title").agg(
+        F.min(F.struct("upload", "channel", "videos", "views")).alias("first"),
+        F.count("*").alias("channels"),
+        F.sum("videos").alias("videos"),
+        F.sum("views").alias("views"),
+    )
+    return titles.where((F.col("channels") > 1) & (F.size(words("title")) >= min_words)).select(
+        "title",
+        F.col("first.upload.video_id").alias("first_video_id"),
+        F.col("first.channel").alias("first_channel"),
+        F.col("first.upload.published_at").alias("first_published_at"),
+        (F.col("videos") - F.col("first.videos")).alias("copies"),
+        (F.col("channels") - 1).alias("copying_channels"),
+        F.try_divide(F.col("views") - F.col("first.views"), "views").alias("copied_view_share"),
+    )
+
+
 @job
 def title_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find recurring two-word phrases in titles, with the views and engagement they draw."""
-    return keyphrases(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return keyphrases(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
@@ -66,3 +102,9 @@ def written_hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame
 def title_pattern_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare titles with and without questions, exclamations, numbers, brackets, hashtags and great length."""
     return pattern_performance(read_valid_videos(spark, data_dir))
+
+
+@job
+def copied_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find likely re-uploads: titles that other channels used later, and the share of the views that they took."""
+    return title_copies(read_valid_videos(spark, data_dir))

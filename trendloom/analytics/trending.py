@@ -16,7 +16,7 @@ from trendloom.operators.running import rows_before, with_running
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
 from trendloom.settings import AS_OF
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_snapshots, read_valid_videos
 
 CHART_SIZE = 20
 
@@ -109,7 +109,7 @@ def daily_charts(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
 @job
 def top_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline list: from raw snapshots to the twenty videos with the highest trend score."""
-    return top_trending(read_table(spark, data_dir, "video_snapshots"))
+    return top_trending(read_snapshots(spark, data_dir))
 
 
 @job
@@ -139,4 +139,4 @@ def niche_relative_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def daily_trending_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the top-20 chart of every past day, with each video's place the day before."""
-    return daily_charts(read_table(spark, data_dir, "video_snapshots"))
+    return daily_charts(read_snapshots(spark, data_dir))

@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import row_count
+from trendloom.functions.columns import as_rows, row_count
 from trendloom.operators.graphs import page_rank, with_components
 from trendloom.operators.itemsets import co_occurrences
 from trendloom.operators.joins import lookup
 from trendloom.operators.words import title_words
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_stop_words, read_valid_videos
 from trendloom.sources.scratch import materialize
 
 
 def word_pairs(videos: DataFrame, stop_words: DataFrame, min_videos: int) -> DataFrame:
     """The pairs of words that at least `min_videos` titles share. Equal titles are paired only once."""
-    titles = videos.groupBy("title").agg(F.count("*").alias("videos"), F.sum(F.col("views").cast("double")).alias("views"))
+    views = F.sum(F.col("views").cast("double")).alias("views")
+    titles = videos.groupBy("title").agg(F.count("*").alias("videos"), views)
     # The digest stands in for the title, which would otherwise be repeated for each of its words.
     members = title_words(titles.withColumn("digest", F.unhex(F.sha2("title", 256))), stop_words).drop("title")
-    return co_occurrences(members, basket="digest", item="keyword", weight="videos", min_weight=min_videos, summed=["views"])
+    return co_occurrences(members, "digest", "keyword", weight="videos", min_weight=min_videos, summed=["views"])
 
 
 def word_attraction(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3) -> DataFrame:
     """Word pairs with their mean views and their lift: how much more often they meet than by chance."""
+    avg_views = F.col("views") / F.col("videos")
     lift = F.col("videos").cast("double") * row_count(videos) / (F.col("videos_a").cast("double") * F.col("videos_b"))
-    return word_pairs(videos, stop_words, min_videos).select(
-        "keyword_a", "keyword_b", "videos", (F.col("views") / F.col("videos")).alias("avg_views"), lift.alias("lift")
-    )
+    pairs = word_pairs(videos, stop_words, min_videos)
+    return pairs.select("keyword_a", "keyword_b", "videos", avg_views.alias("avg_views"), lift.alias("lift"))
 
 
 def word_centrality(videos: DataFrame, stop_words: DataFrame, min_videos: int = 2) -> DataFrame:
@@ -38,10 +39,10 @@ def word_centrality(videos: DataFrame, stop_words: DataFrame, min_videos: int =
 def word_themes(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3, one_in: int = 20) -> DataFrame:
     """Connected groups of words; two are linked if at least one in `one_in` titles with either has both."""
     either = F.col("videos_a") + F.col("videos_b") - F.col("videos")
-    links = materialize(word_pairs(videos, stop_words, min_videos).where(one_in * F.col("videos") >= either).drop("views"))
-    ends = [F.struct(F.col(f"keyword_{side}").alias("keyword"), F.col(f"videos_{side}").alias("videos")) for side in "ab"]
-    linked_words = links.select(F.inline(F.array(*ends))).distinct()
-    grouped = with_components(linked_words, "keyword", links.select("keyword_a", "keyword_b"))
+    pairs = word_pairs(videos, stop_words, min_videos).drop("views")
+    links = materialize(pairs.where(one_in * F.col("videos") >= either))
+    ends = as_rows({"keyword": F.col(f"keyword_{side}"), "videos": F.col(f"videos_{side}")} for side in "ab")
+    grouped = with_components(links.select(ends).distinct(), "keyword", links.select("keyword_a", "keyword_b"))
     themes = grouped.groupBy("component").agg(F.min("keyword").alias("theme"), F.count("*").alias("theme_words"))
     return lookup(grouped, themes, ["component"]).select("keyword", "theme", "theme_words", "videos")
 
@@ -49,16 +50,16 @@ def word_themes(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3, o
 @job
 def keyword_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find word pairs that titles use together, how strongly they attract each other and the views they draw."""
-    return word_attraction(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return word_attraction(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
 def keyword_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank title words by how central they are in the network of words used together."""
-    return word_centrality(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return word_centrality(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 @job
 def keyword_theme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group title words into themes, usable as hashtag sets, by chains of strong co-occurrence."""
-    return word_themes(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return word_themes(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))

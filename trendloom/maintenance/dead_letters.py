@@ -1,19 +1,25 @@
-"""Keeping the topic messages that can't become usable events, so that they can be repaired and replayed."""
+"""Keeping the topic messages that can't become usable events, and repairing those that can be saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import first_label
-from trendloom.operators.messages import decode_events
+from trendloom.functions.columns import computed_once, first_label
+from trendloom.operators.cleaning import is_usable
+from trendloom.operators.messages import COUNT_FIELDS, decode_events
 from trendloom.registry import job
+from trendloom.schemas import EVENT_FIELDS
 from trendloom.sources.inputs import read_table
-from trendloom.sources.tables import AppendTable
+from trendloom.sources.tables import AppendTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 
 DEAD_LETTER_TABLE = "dead_letters"
+REPAIRED_TABLE = "repaired_events"
 
 _POSITION = ["partition_no", "msg_offset"]
 
+# A whole number, perhaps padded or with a fraction of zeros: "7", " 7 ", 7.0.
+_WHOLE_NUMBER = r"^ *([0-9]+)(?:\.0+)? *\z"
+
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The unusable messages with their position, the first reason that applies and their original bytes."""
@@ -41,7 +47,35 @@ def store_dead_letters(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def repaired_events(dead_letters: DataFrame) -> DataFrame:
+    """The usable events that dead letters give when read leniently, each with its position and old reason.
+
+    Two faults are forgiven, because nothing has to be guessed: field names in another case, and whole
+    counts written as text or with a fraction of zeros. `encode_events` makes the result ready to publish.
+    """
+    objects = dead_letters.where(~F.col("reject_reason").isin("empty_value", "not_json_object"))
+    entries = F.map_entries(F.from_json(F.col("msg_value").cast("string"), "map<string, variant>"))
+    fields = {name: _last_field_named(name) for name in EVENT_FIELDS}
+    for name in COUNT_FIELDS:
+        fields[name] = F.regexp_extract(fields[name], _WHOLE_NUMBER, 1).try_cast("long")
+    events = objects.withColumn("_entries", computed_once(entries)).withColumns(fields)
+    return events.where(is_usable()).select(*_POSITION, "reject_reason", *EVENT_FIELDS)
+
+
+def _last_field_named(name: str) -> Column:
+    named = F.filter("_entries", lambda entry: F.lower(entry["key"]) == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
+@job
+def dead_letter_messages(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep a copy of each unusable message in the dead-letter table, and list them with their reasons."""
+    messages, warehouse = read_table(spark, data_dir, "topic_messages"), warehouse or Warehouse.scratch(spark)
+    return store_dead_letters(messages, warehouse).drop("msg_key", "msg_value")
+
+
 @job
-def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a copy of each unusable message to the dead-letter table, and list them with their reasons."""
-    return store_dead_letters(read_table(spark, data_dir, "topic_messages"), Warehouse.scratch(spark)).drop("msg_key", "msg_value")
+def repair_dead_letters(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Recover the events of rejected messages whose only faults are the case of names or the form of counts."""
+    repaired = repaired_events(rejected_messages(read_table(spark, data_dir, "topic_messages")))
+    return ReplaceTable(warehouse or Warehouse.scratch(spark), REPAIRED_TABLE).replace(repaired)

@@ -3,19 +3,21 @@
 Loads are numbered from 0. Applying one again, under its own number or a new one, changes nothing.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import as_rows
-from trendloom.operators.cleaning import READING_ORDER, normalize, one_per_instant, readings
+from trendloom.operators.cleaning import READING_ORDER, latest_readings, normalize, one_per_instant, timed
 from trendloom.operators.joins import lookup
-from trendloom.operators.ranking import last_per_key
 from trendloom.operators.running import following, previous, rows_before, with_running
 from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.settings import HALF_MONTH_CUTS, TEN_DAY_CUTS
 from trendloom.sources.feeds import split_into_loads
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots, read_stop_words
 from trendloom.sources.scratch import materialize, scratch_scope, stage
 from trendloom.sources.tables import BatchTable, MergeTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
@@ -28,10 +30,14 @@ def title_versions(sightings: DataFrame) -> DataFrame:
     """One row per unbroken spell of one title on a video, with the time from and until which it held."""
     series = one_per_instant(sightings, "title")
     compared = with_running(series, ["video_id"], ["ingestion_time"], before=previous("title"))
-    starts = compared.where(~F.col("title").eqNullSafe(F.col("before"))).select("video_id", "title", F.col("ingestion_time").alias("valid_from"))
-    versions = with_running(starts, ["video_id"], ["valid_from"], earlier=rows_before(), valid_to=following("valid_from"))
+    changed = compared.where(~F.col("title").eqNullSafe(F.col("before")))
+    starts = changed.select("video_id", "title", F.col("ingestion_time").alias("valid_from"))
+    versions = with_running(
+        starts, ["video_id"], ["valid_from"], earlier=rows_before(), valid_to=following("valid_from")
+    )
     version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
-    return versions.select("video_id", version_no, "title", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"))
+    is_current = F.isnull("valid_to").alias("is_current")
+    return versions.select("video_id", version_no, "title", "valid_from", "valid_to", is_current)
 
 
 class TitleHistory:
@@ -49,7 +55,8 @@ class TitleHistory:
 
     def apply(self, snapshots: DataFrame, load_no: int) -> None:
         """Merge a load of snapshots into the history."""
-        self.sightings.write(normalize(snapshots).select("video_id", *READING_ORDER, "title").dropna(), load_no)
+        titled = snapshots.select("video_id", *READING_ORDER, "title").dropna()
+        self.sightings.write(normalize(timed(titled)), load_no)
         with scratch_scope():
             if not self.history.versions():
                 self.history.replace(title_versions(self.sightings.read()))
@@ -86,14 +93,14 @@ class KeywordTotals:
 
     def apply(self, snapshots: DataFrame, load_no: int) -> None:
         """Bring the totals up to date with a load of snapshots."""
-        latest = last_per_key(readings(snapshots).select("video_id", *READING_ORDER, "title", "views"), ["video_id"], READING_ORDER)
+        latest = latest_readings(snapshots.select("video_id", *READING_ORDER, "title", "views", "likes")).drop("likes")
         counted = self.counted.before(load_no).select(
-            "video_id", F.struct(*READING_ORDER).alias("old_order"), F.col("title").alias("old_title"), F.col("views").alias("old_views")
+            "video_id", F.struct(*READING_ORDER).alias("old_order"), F.struct("title", "views").alias("old")
         )
         is_newer = F.isnull("old_order") | (F.struct(*READING_ORDER) > F.col("old_order"))
         entries = [
             {"title": F.col("title"), "videos": 1, "total_views": F.col("views")},
-            {"title": F.col("old_title"), "videos": -1, "total_views": -F.col("old_views")},
+            {"title": F.col("old.title"), "videos": -1, "total_views": -F.col("old.views")},
         ]
         with scratch_scope():
             changed = materialize(latest.join(counted, "video_id", "left").where(is_newer))
@@ -107,18 +114,26 @@ class KeywordTotals:
 
 
 @job
-def title_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each video's title history from two loads, right even where snapshots arrive late."""
-    titles = TitleHistory(Warehouse.scratch(spark))
-    for load_no, load in enumerate(split_into_loads(read_table(spark, data_dir, "video_snapshots"), HALF_MONTH_CUTS)):
+def title_history_merge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    cuts: Sequence[datetime] = HALF_MONTH_CUTS,
+) -> DataFrame:
+    """Build each video's title history load by load, right even where snapshots arrive late."""
+    titles = TitleHistory(warehouse or Warehouse.scratch(spark))
+    for load_no, load in enumerate(split_into_loads(read_snapshots(spark, data_dir), cuts)):
         titles.apply(load, load_no)
     return titles.history.read()
 
 
 @job
-def keyword_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep keyword totals current over three loads as videos gain views or change titles, without rebuilding."""
-    totals = KeywordTotals(Warehouse.scratch(spark), read_table(spark, data_dir, "stop_words"))
-    for load_no, load in enumerate(split_into_loads(read_table(spark, data_dir, "video_snapshots"), TEN_DAY_CUTS)):
+def keyword_totals_incremental(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cuts: Sequence[datetime] = TEN_DAY_CUTS
+) -> DataFrame:
+    """Keep keyword totals current from load to load as videos gain views or change titles, without rebuilding."""
+    totals = KeywordTotals(warehouse or Warehouse.scratch(spark), read_stop_words(spark, data_dir))
+    for load_no, load in enumerate(split_into_loads(read_snapshots(spark, data_dir), cuts)):
         totals.apply(load, load_no)
     return totals.read()

@@ -13,7 +13,7 @@ from trendloom.operators.joins import lookup
 from trendloom.registry import job
 from trendloom.settings import MID_MONTH
 from trendloom.sources.files import OwnedFolder
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.scratch import materialize, scratch_scope
 from trendloom.sources.tables import PartitionedTable
 from trendloom.sources.warehouse import Warehouse
@@ -33,7 +33,8 @@ class DailyReadings:
 
     _SCHEMA = (
         "snapshot_id BIGINT, video_id STRING, title STRING, channel STRING, published_at TIMESTAMP, views BIGINT, "
-        "likes BIGINT, niche STRING, ingestion_time TIMESTAMP, received_at TIMESTAMP, backfilled BOOLEAN, ingestion_date DATE"
+        "likes BIGINT, niche STRING, ingestion_time TIMESTAMP, received_at TIMESTAMP, backfilled BOOLEAN, "
+        "ingestion_date DATE"
     )
 
     def __init__(self, warehouse: Warehouse):
@@ -62,7 +63,9 @@ class DailyReadings:
 def file_inventory(table: PartitionedTable) -> DataFrame:
     """The `files`, `bytes` and `rows` of each partition."""
     files = table.read().groupBy(table.column, "_metadata.file_path", "_metadata.file_size").count()
-    return files.groupBy(table.column).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
+    return files.groupBy(table.column).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
+    )
 
 
 def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -97,11 +100,12 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
 
 def _one_task_per_file(rows: DataFrame, label: Column, files: dict[str, int]) -> DataFrame:
     """Deal each partition's rows evenly over a range of tasks of its own, one task per wanted file."""
-    starts = dict(zip(files, accumulate(files.values(), initial=0), strict=False))
-    start, count = (F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[label] for numbers in (starts, files))
+    *starts, tasks = accumulate(files.values(), initial=0)
+    start = F.map_from_arrays(F.lit(list(files)), F.lit(starts))[label]
+    count = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[label]
     # The source file goes into the hash so that copies of one row are dealt out as well.
     task = start + F.pmod(F.hash("_metadata.file_path", *rows.columns), count)
-    return rows.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
 def land_by_day(snapshots: DataFrame, warehouse: Warehouse, writers: int = 4) -> PartitionedTable:
@@ -113,11 +117,13 @@ def land_by_day(snapshots: DataFrame, warehouse: Warehouse, writers: int = 4) ->
 
 
 @job
-def backfill_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load half a month of readings by day, backfill the days that later arrivals touch, and summarise each day."""
-    days, snapshots = DailyReadings(Warehouse.scratch(spark)), read_table(spark, data_dir, "video_snapshots")
-    days.load(snapshots.where(F.col("received_at") < F.lit(MID_MONTH)))
-    days.backfill(snapshots, since=MID_MONTH)
+def backfill_day_partitions(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, since: datetime = MID_MONTH
+) -> DataFrame:
+    """Load the early readings by day, backfill the days that later arrivals touch, and summarise each day."""
+    days, snapshots = DailyReadings(warehouse or Warehouse.scratch(spark)), read_snapshots(spark, data_dir)
+    days.load(snapshots.where(F.col("received_at") < F.lit(since)))
+    days.backfill(snapshots, since)
     by_date = days.table.read().groupBy("ingestion_date")
     return by_date.agg(
         F.count("*").alias("readings"),
@@ -128,9 +134,11 @@ def backfill_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def compact_bronze_folder(spark: SparkSession, data_dir: str, *, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_bronze_folder(
+    spark: SparkSession, data_dir: str, *, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Land bronze as small daily files, compact them without changing a row, and summarise each day."""
-    table = land_by_day(read_table(spark, data_dir, "video_snapshots"), Warehouse.scratch(spark))
+    table = land_by_day(read_snapshots(spark, data_dir), Warehouse.scratch(spark))
     before = compact(table, target_file_bytes).select("received_date", F.col("files").alias("files_before"))
     after = file_inventory(table).select("received_date", F.col("files").alias("files_after"))
     by_date = table.read().groupBy("received_date")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.operators.cleaning import READING_ORDER, readings
+from trendloom.operators.cleaning import latest_readings
 from trendloom.operators.joins import lookup
 from trendloom.operators.polls import answered_polls
-from trendloom.operators.ranking import last_per_key
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_responses, read_snapshots, read_table
 from trendloom.sources.scratch import materialize, scratch_scope, stage
 from trendloom.sources.tables import AppendTable, MergeTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
@@ -19,6 +18,7 @@ AVAILABLE_TABLE = "available_videos"
 DELETION_TABLE = "deleted_videos"
 
 _REFRESHED_FIELDS = ("views", "likes", "ingestion_time")
+_DELETION_SCHEMA = "video_id STRING, title STRING, misses BIGINT, missing_since TIMESTAMP"
 
 
 class CurrentVideos:
@@ -41,27 +41,32 @@ class CurrentVideos:
 
         Only the changed rows are written, and readers see them all at once when the write has finished.
         """
-        latest = last_per_key(readings(snapshots.select(*EVENT_FIELDS, "snapshot_id")), ["video_id"], READING_ORDER)
+        latest = latest_readings(snapshots.select(*EVENT_FIELDS, "snapshot_id"))
         stored = self.table.before(load_no).select("video_id", F.struct(*EVENT_FIELDS).alias("stored"))
         is_new, stored_time = F.isnull("stored"), F.col("stored.ingestion_time")
-        newer = latest.join(stored, "video_id", "left").where(stored_time.isNull() | (stored_time < F.col("ingestion_time")))
-        fields = [
-            name if name in _REFRESHED_FIELDS else F.when(is_new, F.col(name)).otherwise(F.col("stored")[name]).alias(name)
+        is_newer = stored_time.isNull() | (stored_time < F.col("ingestion_time"))
+        kept = {
+            name: F.when(is_new, F.col(name)).otherwise(F.col("stored")[name])
             for name in EVENT_FIELDS
-        ]
-        self.table.merge(newer.select(*fields, F.when(is_new, "inserted").otherwise("updated").alias("merge_action")), load_no)
+            if name not in _REFRESHED_FIELDS
+        }
+        action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
+        changes = latest.join(stored, "video_id", "left").where(is_newer).withColumns(kept)
+        self.table.merge(changes.select(*EVENT_FIELDS, action), load_no)
 
 
 def unavailable_videos(searches: DataFrame, statistics: DataFrame, min_misses: int = 2) -> DataFrame:
     """The videos that were searched out, but left out of the answer, in their last `misses` answered polls."""
     asked = answered_polls(searches, statistics).withColumn("video_id", F.explode(F.array_distinct("hit_ids")))
     listed = F.array_contains("videos.id", F.col("video_id")).eqNullSafe(True).alias("listed")
-    checks = materialize(asked.where(F.isnotnull("video_id")).select("video_id", F.struct("fetched_at", "poll_id").alias("check"), listed))
+    check = F.struct("fetched_at", "poll_id").alias("check")
+    checks = materialize(asked.where(F.isnotnull("video_id")).select("video_id", check, listed))
 
     last_listed = checks.where("listed").groupBy("video_id").agg(F.max("check").alias("last_listed"))
     missed = lookup(checks.where("NOT listed"), last_listed, ["video_id"], "left")
     ongoing = missed.where(F.isnull("last_listed") | (F.col("check") > F.col("last_listed")))
-    streaks = ongoing.groupBy("video_id").agg(F.count("*").alias("misses"), F.min("check.fetched_at").alias("missing_since"))
+    since = F.min("check.fetched_at").alias("missing_since")
+    streaks = ongoing.groupBy("video_id").agg(F.count("*").alias("misses"), since)
     return streaks.where(F.col("misses") >= min_misses)
 
 
@@ -70,7 +75,7 @@ def purge(videos: ReplaceTable, unavailable: DataFrame) -> DataFrame:
 
     The log is written first: after a stop in between, a rerun finds the same videos and finishes the job.
     """
-    log = AppendTable(videos.warehouse, DELETION_TABLE, "video_id STRING, title STRING, misses BIGINT, missing_since TIMESTAMP")
+    log = AppendTable(videos.warehouse, DELETION_TABLE, _DELETION_SCHEMA)
     with scratch_scope():
         doomed = stage(videos.read().select("video_id", "title").join(unavailable, "video_id"))
         if doomed.rows:
@@ -80,18 +85,17 @@ def purge(videos: ReplaceTable, unavailable: DataFrame) -> DataFrame:
 
 
 @job
-def latest_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_metrics_upsert(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the snapshots into a copy of silver, so that its counts are the latest known and not the first seen."""
-    current = CurrentVideos(Warehouse.scratch(spark))
+    current = CurrentVideos(warehouse or Warehouse.scratch(spark))
     current.load(read_table(spark, data_dir, "stored_videos"))
-    current.merge(read_table(spark, data_dir, "video_snapshots"), load_no=1)
+    current.merge(read_snapshots(spark, data_dir), load_no=1)
     return current.table.read()
 
 
 @job
-def purge_unavailable_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_unavailable_videos(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Delete from a copy of silver the videos that the statistics service stopped returning, and return the log."""
-    videos = ReplaceTable(Warehouse.scratch(spark), AVAILABLE_TABLE)
+    videos = ReplaceTable(warehouse or Warehouse.scratch(spark), AVAILABLE_TABLE)
     videos.replace(read_table(spark, data_dir, "stored_videos"))
-    searches, statistics = read_table(spark, data_dir, "search_responses"), read_table(spark, data_dir, "stats_responses")
-    return purge(videos, unavailable_videos(searches, statistics))
+    return purge(videos, unavailable_videos(*read_responses(spark, data_dir)))

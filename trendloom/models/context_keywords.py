@@ -22,7 +22,7 @@ from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary, best_ke
 from trendloom.operators.words import without_stop_words
 from trendloom.registry import job
 from trendloom.settings import SENTENCE_MODEL, shuffle_partitions
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_stop_words, read_valid_videos
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ def score_with_sentence_model(videos: DataFrame, model_folder: str, max_tokens:
     `model_folder` must be readable on every executor: a shared mount, or an archive shipped with the job.
     Each distinct title goes through the model once, and a long one in as many windows as it takes.
     """
-    titles = videos.select("title").distinct().repartition(shuffle_partitions(videos.sparkSession), "title")
+    worded = videos.select("title").where(F.col("title").rlike(WORD)).distinct()
+    titles = worded.repartition(shuffle_partitions(videos.sparkSession), "title")
     scored = titles.mapInArrow(_title_scorer(model_folder, max_tokens), "title string, scores map<string, double>")
     return lookup(videos, scored, ["title"]).select("video_id", F.explode("scores").alias("keyword", "similarity"))
 
@@ -65,7 +66,7 @@ def _title_scorer(folder: str, max_tokens: int) -> Callable[[Iterator[pa.RecordB
                 mask = np.arange(max(map(len, group))) < np.array([[len(window)] for window in group])
                 ids = np.zeros(mask.shape, np.int64)
                 ids[mask] = [token for window in group for token in window.ids]
-                inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+                inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}
                 states = model.run(None, {wanted.name: inputs[wanted.name] for wanted in model.get_inputs()})[0]
                 yield from (state[used] for state, used in zip(states, mask, strict=True))
 
@@ -80,14 +81,16 @@ def _title_scorer(folder: str, max_tokens: int) -> Callable[[Iterator[pa.RecordB
 
         for batch in batches:
             # Titles of like length share a call, which keeps padding short.
-            titles = sorted((title for title in batch["title"].to_pylist() if regex.search(word_pattern, title or "")), key=len)
-            encodings = [[first, *first.overflowing] for first in tokenizer.encode_batch([title.lower() for title in titles])]
+            titles = sorted(batch["title"].to_pylist(), key=len)
+            texts = [title.lower() for title in titles]
+            encodings = [[first, *first.overflowing] for first in tokenizer.encode_batch(texts)]
             states = token_vectors([window for windows in encodings for window in windows])
             scores = []
-            for title, windows in zip(titles, encodings, strict=True):
+            for text, windows in zip(texts, encodings, strict=True):
                 spans = np.array([span for window in windows for span in window.offsets])
-                scores.append(word_scores(title.lower(), spans, np.concatenate([next(states) for _ in windows], dtype=float)))
-            yield pa.record_batch({"title": pa.array(titles, pa.string()), "scores": pa.array(scores, pa.map_(pa.string(), pa.float64()))})
+                scores.append(word_scores(text, spans, np.concatenate([next(states) for _ in windows], dtype=float)))
+            columns = [pa.array(titles, pa.string()), pa.array(scores, pa.map_(pa.string(), pa.float64()))]
+            yield pa.record_batch(columns, names=["title", "scores"])
 
     return score
 
@@ -96,17 +99,20 @@ def score_with_neighbouring_words(videos: DataFrame, vocabulary: Vocabulary) ->
     """The stand-in for `score_with_sentence_model`. A word that the vocabulary lacks is known by its neighbours."""
     size = vocabulary.dimensions
     titles = with_title_vectors(videos.select("video_id", "title"), vocabulary).withColumn("words", words("title"))
-    known = lookup(titles.select("*", F.posexplode_outer("words").alias("position", "keyword")), vocabulary.table, ["keyword"])
-    lent = known.withColumn("alignment", vectors.dot("embedding", "vector", size)).select(
-        "video_id",
-        "embedding",
-        "alignment",
-        as_rows({"keyword": F.get("words", F.col("position") + step), "weight": weight} for step, weight in _CONTEXT_WEIGHTS.items()),
+    positioned = titles.select("*", F.posexplode_outer("words").alias("position", "keyword"))
+    known = lookup(positioned, vocabulary.table, ["keyword"])
+    borrowers = as_rows(
+        {"keyword": F.get("words", F.col("position") + step), "weight": weight}
+        for step, weight in _CONTEXT_WEIGHTS.items()
     )
-    blended = lent.where(F.isnotnull("keyword")).groupBy("video_id", "keyword").agg(
-        vectors.vector_sum("embedding", size, weight="weight").alias("vector"), F.sum(F.col("alignment") * F.col("weight")).alias("alignment")
+    aligned = known.withColumn("alignment", vectors.dot("embedding", "vector", size))
+    lent = aligned.select("video_id", "embedding", "alignment", borrowers).where(F.isnotnull("keyword"))
+    blended = lent.groupBy("video_id", "keyword").agg(
+        vectors.vector_sum("embedding", size, weight="weight").alias("vector"),
+        F.sum(F.col("alignment") * F.col("weight")).alias("alignment"),
     )
-    return blended.select("video_id", "keyword", F.zeroifnull(F.try_divide("alignment", vectors.length("vector", size))).alias("similarity"))
+    similarity = F.zeroifnull(F.try_divide("alignment", vectors.length("vector", size)))
+    return blended.select("video_id", "keyword", similarity.alias("similarity"))
 
 
 @job
@@ -118,5 +124,5 @@ def title_keywords_language_model(spark: SparkSession, data_dir: str, *, count:
     else:
         logger.warning("%s is not set; using blended word vectors in place of a sentence model.", SENTENCE_MODEL)
         scored, model = score_with_neighbouring_words(videos, Vocabulary.read(spark, data_dir)), "blended_word_vectors"
-    best = best_keywords(without_stop_words(scored, read_table(spark, data_dir, "stop_words")), "similarity", count)
+    best = best_keywords(without_stop_words(scored, read_stop_words(spark, data_dir)), "similarity", count)
     return best.select("video_id", "place", "keyword", "similarity", F.lit(model).alias("model"))

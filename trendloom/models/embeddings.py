@@ -12,7 +12,7 @@ from trendloom.operators.keywords import unit_vectors
 from trendloom.operators.neighbours import approximate_nearest
 from trendloom.operators.words import title_words
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table, read_valid_videos
+from trendloom.sources.inputs import read_stop_words, read_table, read_valid_videos
 from trendloom.sources.scratch import materialize, stage
 from trendloom.sources.tables import ReplaceTable
 from trendloom.sources.warehouse import Warehouse
@@ -31,14 +31,18 @@ def learn_word_vectors(videos: DataFrame, stop_words: DataFrame, dimensions: int
     has the shape of the table `word_vectors`, so `Vocabulary.of` takes it in place of the given model.
     """
     worded = title_words(videos.select("title").distinct(), stop_words)
-    uses = materialize(worded.select(F.xxhash64("title").alias("row"), F.col("keyword").alias("column"), F.lit(1.0).alias("weight")))
+    uses = materialize(worded.selectExpr("xxhash64(title) AS row", "keyword AS column", "1d AS weight"))
     basis = SparseMatrix(balanced(uses, _TITLE_COUNT_SMOOTHING), dimensions).column_basis()
     learned = unit_vectors(basis, dimensions).join(uses.groupBy("column").agg(F.count("*").alias("titles")), "column")
-    return learned.select(F.col("column").alias("word"), F.col("vector").cast("array<float>").alias("embedding"), "titles")
+    return learned.selectExpr("column AS word", "cast(vector AS array<float>) AS embedding", "titles")
 
 
 def recommend_words(
-    videos: DataFrame, stop_words: DataFrame, count: int = 10, min_channels: int = 2, dimensions: int = vectors.DIMENSIONS
+    videos: DataFrame,
+    stop_words: DataFrame,
+    count: int = 10,
+    min_channels: int = 2,
+    dimensions: int = vectors.DIMENSIONS,
 ) -> DataFrame:
     """For each channel, the words it hasn't used that a low-rank model of channels and words rates highest.
 
@@ -49,7 +53,9 @@ def recommend_words(
     worded = title_words(videos.where(F.isnotnull("channel")), stop_words)
     uses = materialize(
         worded.groupBy(F.col("channel").alias("row"), F.col("keyword").alias("column")).agg(
-            F.sum(1 + log_views()).alias("weight"), F.count("*").alias("videos"), F.sum(F.col("views").cast("double")).alias("views")
+            F.sum(1 + log_views()).alias("weight"),
+            F.count("*").alias("videos"),
+            F.sum(F.col("views").cast("double")).alias("views"),
         )
     )
     matrix = SparseMatrix(balanced(uses, _CHANNEL_WEIGHT_SMOOTHING), dimensions)
@@ -57,31 +63,38 @@ def recommend_words(
     totals = uses.groupBy("column").agg(
         F.count("*").alias("channels"),
         (F.sum("views") / F.sum("videos")).alias("avg_views"),
-        F.pow(F.sum("weight") + _CHANNEL_WEIGHT_SMOOTHING, 0.5).alias("balance"),
+        F.sqrt(F.sum("weight") + _CHANNEL_WEIGHT_SMOOTHING).alias("popularity"),
     )
     shared = stage(totals.where(F.col("channels") >= min_channels))
 
-    # Channels and words share one space of ids, told apart by a leading mark. Undoing the balancing of a
-    # word's vector gives a popular word its weight back.
-    channel_id, word_id = F.concat(F.lit("@"), "row"), hashtag("column")
-    channels = unit_vectors(matrix.project_rows(basis), dimensions).select(channel_id.alias("id"), "vector")
-    candidates = basis.frame.join(shared.frame, "column").select(word_id, vectors.scaled("vector", "balance", dimensions))
-    points = channels.union(candidates).withColumns({"is_query": F.col("id").startswith("@"), "is_member": F.col("id").startswith("#")})
-    best = approximate_nearest(materialize(points), count, barred=uses.select(channel_id.alias("query"), word_id.alias("member")))
+    # Undoing the balancing of a word's vector gives a popular word its weight back.
+    weighted = vectors.scaled("vector", "popularity", dimensions)
+    words = basis.frame.join(shared.frame, "column").withColumn("vector", weighted)
+    best = _best_unused(unit_vectors(matrix.project_rows(basis), dimensions), words, uses, count)
+    described = lookup(best, shared.renamed(column="keyword"), ["keyword"])
+    return described.select("channel", "place", "keyword", "score", "channels", "avg_views")
+
 
-    named = best.withColumns({"channel": F.substr("query", F.lit(2)), "keyword": F.substr("member", F.lit(2))})
-    described = lookup(named, shared.renamed(column="keyword"), ["keyword"])
-    return described.select("channel", "place", "keyword", F.col("similarity").alias("score"), "channels", "avg_views")
+def _best_unused(channels: DataFrame, words: DataFrame, uses: DataFrame, count: int) -> DataFrame:
+    """Search words for channels. The two share one space of ids, in which a leading mark tells them apart."""
+    channel_id, word_id = F.concat(F.lit("@"), "row"), hashtag("column")
+    queries = channels.select(channel_id.alias("id"), "vector", F.lit(True).alias("is_query"))
+    points = queries.union(words.select(word_id, "vector", F.lit(False))).withColumn("is_member", ~F.col("is_query"))
+    used = uses.select(channel_id.alias("query"), word_id.alias("member"))
+    best = approximate_nearest(materialize(points), count, barred=used)
+    return best.selectExpr(
+        "substr(query, 2) AS channel", "place", "substr(member, 2) AS keyword", "similarity AS score"
+    )
 
 
 @job
-def learn_title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_title_word_vectors(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Train and store word vectors on the titles, to cover the new names and slang that the given model lacks."""
-    learned = learn_word_vectors(read_table(spark, data_dir, "stored_videos"), read_table(spark, data_dir, "stop_words"))
-    return ReplaceTable(Warehouse.scratch(spark), LEARNED_VECTOR_TABLE).replace(learned)
+    learned = learn_word_vectors(read_table(spark, data_dir, "stored_videos"), read_stop_words(spark, data_dir))
+    return ReplaceTable(warehouse or Warehouse.scratch(spark), LEARNED_VECTOR_TABLE).replace(learned)
 
 
 @job
 def recommend_channel_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each channel ten title words that it hasn't used, and that draw views for similar channels."""
-    return recommend_words(read_valid_videos(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return recommend_words(read_valid_videos(spark, data_dir), read_stop_words(spark, data_dir))

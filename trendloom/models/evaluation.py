@@ -15,7 +15,9 @@ logger = logging.getLogger(__name__)
 
 REPORT_TABLE = "model_reports"
 
-_REPORT_SCHEMA = "model STRING, metric STRING, test_videos BIGINT, model_value DOUBLE, baseline_value DOUBLE, reported_at TIMESTAMP"
+_REPORT_SCHEMA = (
+    "model STRING, metric STRING, test_videos BIGINT, model_value DOUBLE, baseline_value DOUBLE, reported_at TIMESTAMP"
+)
 
 FittedModel = TypeVar("FittedModel", bound=Model)
 

@@ -13,7 +13,7 @@ from trendloom.models.evaluation import report, save_and_reload, split_by_upload
 from trendloom.operators.cleaning import READING_ORDER, readings
 from trendloom.operators.quantiles import medians
 from trendloom.registry import job
-from trendloom.sources.inputs import read_table
+from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.scratch import stage
 from trendloom.sources.warehouse import Warehouse
 
@@ -33,7 +33,8 @@ _MAX_LOG_GROWTH = 44.0
 def launches(snapshots: DataFrame, first_test_upload: datetime = FIRST_TEST_UPLOAD) -> DataFrame:
     """One row per video that has both a first-day reading and one at three days or later: the first of each."""
     age, order = F.col("age"), F.struct(*READING_ORDER)
-    aged = readings(snapshots).where(F.col("views") > 0).withColumn("age", hours_between("published_at", "ingestion_time"))
+    viewed = readings(snapshots).where(F.col("views") > 0)
+    aged = viewed.withColumn("age", hours_between("published_at", "ingestion_time"))
     early = F.struct("published_at", *(F.col(name).alias(f"early_{name}") for name in ("views", "likes", "age")))
     outcome = F.struct(*(F.col(name).alias(f"outcome_{name}") for name in ("views", "age")))
     videos = aged.groupBy("video_id").agg(
@@ -54,7 +55,8 @@ def _early_features() -> list[Column]:
 def predict_virality(videos: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit a logistic regression to the training launches, and give every launch its probability of going viral."""
     went_viral, is_train = F.col("outcome_views") >= VIRAL_VIEWS, F.col("data_split") == "train"
-    labelled = stage(videos.withColumn("label", went_viral.cast("double")), share=F.avg(F.when(is_train, F.col("label"))))
+    train_share = F.avg(F.when(is_train, F.col("label")))
+    labelled = stage(videos.withColumn("label", went_viral.cast("double")), share=train_share)
     share = 0.5 if labelled.metrics["share"] is None else labelled.metrics["share"]
     if labelled.metrics["share"] in (None, 0.0, 1.0):
         # Without examples of both outcomes there is nothing to learn.
@@ -91,12 +93,12 @@ def forecast_views(videos: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def predict_viral_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_viral_videos(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn from a video's first-day snapshot whether it will have 100,000 views after three days."""
-    return predict_virality(launches(read_table(spark, data_dir, "video_snapshots")), Warehouse.scratch(spark))
+    return predict_virality(launches(read_snapshots(spark, data_dir)), warehouse or Warehouse.scratch(spark))
 
 
 @job
-def forecast_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_view_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Forecast a video's views at three days or later from its first-day snapshot."""
-    return forecast_views(launches(read_table(spark, data_dir, "video_snapshots")), Warehouse.scratch(spark))
+    return forecast_views(launches(read_snapshots(spark, data_dir)), warehouse or Warehouse.scratch(spark))

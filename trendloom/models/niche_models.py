@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.text import fold_text, title_marks, words
+from trendloom.functions.text import distinct_words, fold_text, title_marks
 from trendloom.functions.times import utc_weekday
 from trendloom.models.evaluation import report, split_by_upload
 from trendloom.operators.joins import lookup
+from trendloom.operators.keywords import by_video
 from trendloom.operators.ranking import top_per_group
 from trendloom.registry import job
-from trendloom.settings import shuffle_partitions
 from trendloom.sources.inputs import read_valid_videos
 from trendloom.sources.scratch import materialize
 from trendloom.sources.tables import ReplaceTable
@@ -36,7 +36,7 @@ class NicheClassifier:
 
     def fit(self, labelled: DataFrame, smoothing: float = 1.0) -> None:
         """Learn from rows of `title` and `niche`, and save the model."""
-        uses = labelled.select("niche", F.explode(F.array_distinct(words("title"))).alias("word"))
+        uses = labelled.select("niche", F.explode(distinct_words("title")).alias("word"))
         counts = materialize(uses.groupBy("word", "niche").count())
         totals = counts.groupBy("word").agg((F.sum("count") + smoothing).alias("total"))
         vote = F.pow(F.col("count") / F.col("total"), 2).alias("vote")
@@ -49,12 +49,14 @@ class NicheClassifier:
 
     def predict(self, videos: DataFrame) -> DataFrame:
         """Add `predicted_niche` from the saved model. A title without known words gets the commonest niche."""
-        by_video = videos.repartition(shuffle_partitions(videos.sparkSession), "video_id")
-        worded = by_video.withColumn("word", F.explode_outer(F.array_distinct(words("title"))))
-        ballots = lookup(worded, self.votes.read().withColumnRenamed("niche", "predicted_niche"), ["word"], "left")
-        tallies = ballots.groupBy(*videos.columns, "predicted_niche").agg(F.sum(F.col("vote").cast("decimal(8, 7)")).alias("votes"))
-        winners = top_per_group(tallies, ["video_id"], [F.desc("votes"), "predicted_niche"], 1)
-        return winners.select(*videos.columns, F.coalesce("predicted_niche", F.lit(self.commonest_niche())).alias("predicted_niche"))
+        worded = by_video(videos).withColumn("word", F.explode_outer(distinct_words("title")))
+        ballots = lookup(worded, self.votes.read().withColumnRenamed("niche", "candidate"), ["word"], "left")
+        # Decimals add up the same in any order, so equal titles get equal predictions.
+        votes = F.sum(F.col("vote").cast("decimal(8, 7)")).alias("votes")
+        tallies = ballots.groupBy(*videos.columns, "candidate").agg(votes)
+        winners = top_per_group(tallies, ["video_id"], [F.desc("votes"), "candidate"], 1)
+        predicted = F.coalesce("candidate", F.lit(self.commonest_niche()))
+        return winners.select(*videos.columns, predicted.alias("predicted_niche"))
 
 
 def infer_niches(videos: DataFrame, warehouse: Warehouse, first_test_upload: datetime = FIRST_TEST_UPLOAD) -> DataFrame:
@@ -64,7 +66,8 @@ def infer_niches(videos: DataFrame, warehouse: Warehouse, first_test_upload: dat
     classifier = NicheClassifier(warehouse)
     classifier.fit(split.where(F.col("data_split") == "train").withColumnRenamed("known_niche", "niche"))
     scored = materialize(classifier.predict(split).drop("title"))
-    hits = [(F.col("known_niche") == guess).cast("int") for guess in (F.col("predicted_niche"), classifier.commonest_niche())]
+    guesses = (F.col("predicted_niche"), classifier.commonest_niche())
+    hits = [(F.col("known_niche") == guess).cast("int") for guess in guesses]
     report(scored, warehouse, "niche_classifier", "accuracy", *hits)
     return scored
 
@@ -86,19 +89,20 @@ def like_rate_models(videos: DataFrame, min_videos: int = 30, penalty: float = 1
         slopes = np.linalg.solve((centred.T * counts) @ centred + penalty * np.eye(len(names)), centred.T @ sums)
         slopes[np.ptp(flags, axis=0) == 0] = 0.0
         coefficients = [sums.sum() / total - means @ slopes, *slopes]
-        return pd.DataFrame({"niche": cells["niche"].iloc[0], "term": ["intercept", *names], "coefficient": coefficients, "videos": total})
+        terms = pd.DataFrame({"term": ["intercept", *names], "coefficient": coefficients})
+        return terms.assign(niche=cells["niche"].iloc[0], videos=total)
 
     target = F.log((F.col("likes") + 1.0) / (F.col("views") + 1.0))
     flagged = videos.where(F.isnotnull("niche")).withColumns(features)
     combinations = flagged.groupBy("niche", *names).agg(F.count("*").alias("videos"), F.sum(target).alias("target_sum"))
-    models = combinations.groupBy("niche").applyInPandas(fit, "niche string, term string, coefficient double, videos long")
-    return models.where(F.col("videos") >= min_videos)
+    schema = "niche string, term string, coefficient double, videos long"
+    return combinations.groupBy("niche").applyInPandas(fit, schema).where(F.col("videos") >= min_videos)
 
 
 @job
-def infer_video_niche(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_video_niche(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn niches from titles, and fill in the niche of videos that arrived without one."""
-    return infer_niches(read_valid_videos(spark, data_dir), Warehouse.scratch(spark))
+    return infer_niches(read_valid_videos(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 @job

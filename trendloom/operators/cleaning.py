@@ -32,7 +32,8 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """The raw events whose ingestion time is readable, with that time read and all else as it was."""
-    return events.withColumn("ingestion_time", computed_once(iso_time("ingestion_time"))).dropna(subset="ingestion_time")
+    read = events.withColumn("ingestion_time", computed_once(iso_time("ingestion_time")))
+    return read.where(F.isnotnull("ingestion_time"))
 
 
 def readings(snapshots: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def one_per_instant(rows: DataFrame, *values: str) -> DataFrame:
     Rows with the same snapshot id are copies, so the values can be picked one by one. Unlike a struct,
     that leaves the aggregation free to use a hash table.
     """
-    return rows.groupBy("video_id", "ingestion_time").agg(*(F.max_by(name, "snapshot_id").alias(name) for name in values))
+    picks = [F.max_by(name, "snapshot_id").alias(name) for name in values]
+    return rows.groupBy("video_id", "ingestion_time").agg(*picks)
 
 
 def first_seen(snapshots: DataFrame) -> DataFrame:

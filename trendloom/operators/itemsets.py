@@ -30,12 +30,14 @@ def co_occurrences(
     items = F.sort_array(F.collect_list(F.struct(item, "_support"))).alias("_items")
     baskets = lookup(members, supports, [item]).groupBy(basket, weight, *summed).agg(items).where(F.size("_items") > 1)
 
-    starts = F.sequence(F.lit(1), F.size("_items") - 1, F.lit(_STRIPE))
-    stripes = baskets.withColumn("_start", F.explode(starts)).repartition(shuffle_partitions(members.sparkSession), basket, "_start")
+    starts = F.explode(F.sequence(F.lit(1), F.size("_items") - 1, F.lit(_STRIPE)))
+    tasks = shuffle_partitions(members.sparkSession)
+    stripes = baskets.withColumn("_start", starts).repartition(tasks, basket, "_start")
     firsts = stripes.select("*", F.posexplode(F.slice("_items", F.col("_start"), _STRIPE)).alias("_offset", "_a"))
     later = F.slice("_items", F.col("_start") + F.col("_offset") + 1, F.size("_items"))
     pairs = firsts.select("_a", F.explode(later).alias("_b"), weight, *summed)
 
-    sides = [F.col(f"_{side}")[field].alias(f"{name}_{side}") for field, name in ((item, item), ("_support", weight)) for side in "ab"]
-    totals = pairs.groupBy(*sides).agg(*(F.sum(name).alias(name) for name in (weight, *summed)))
+    names = [F.col(f"_{side}")[item].alias(f"{item}_{side}") for side in "ab"]
+    own_weights = [F.col(f"_{side}._support").alias(f"{weight}_{side}") for side in "ab"]
+    totals = pairs.groupBy(*names, *own_weights).agg(*(F.sum(name).alias(name) for name in (weight, *summed)))
     return totals.where(F.col(weight) >= min_weight)

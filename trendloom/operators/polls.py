@@ -52,7 +52,8 @@ def listed_videos(statistics: DataFrame, *carry: str) -> DataFrame:
 
 def answered_polls(searches: DataFrame, statistics: DataFrame) -> DataFrame:
     """One row per poll whose two calls both succeeded and listed something, with `hit_ids` and `videos`."""
-    asked = succeeded(searches).where(list_length("hits") > 0).select("poll_id", "run_id", "niche", hit_ids().alias("hit_ids"))
+    listing = succeeded(searches).where(list_length("hits") > 0)
+    asked = listing.select("poll_id", "run_id", "niche", hit_ids().alias("hit_ids"))
     answers = succeeded(statistics).where(list_length("videos") > 0).select("poll_id", "fetched_at", "videos")
     return one_per_poll(asked).join(one_per_poll(answers), "poll_id")
 
@@ -60,7 +61,9 @@ def answered_polls(searches: DataFrame, statistics: DataFrame) -> DataFrame:
 def poll_outcomes(searches: DataFrame, statistics: DataFrame) -> DataFrame:
     """One row per poll in either table, with its `poll_time`, `outcome` and the lengths of its lists."""
     failed = F.col("error_text").isNotNull()
-    asked = searches.select("poll_id", "polled_at", failed.alias("search_failed"), list_length("hits").alias("hit_entries"))
+    asked = searches.select(
+        "poll_id", "polled_at", failed.alias("search_failed"), list_length("hits").alias("hit_entries")
+    )
     answers = statistics.select(
         "poll_id", "fetched_at", failed.alias("stats_failed"), list_length("videos").alias("video_entries")
     )

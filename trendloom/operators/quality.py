@@ -66,7 +66,8 @@ def evaluate(rows: DataFrame, expectations: Sequence[Expectation] = VIDEO_EXPECT
 def require_success(results: DataFrame) -> None:
     """Raise `ExpectationError` if any of the results of `evaluate` is a failure."""
     if failures := results.where(~F.col("success")).collect():
-        raise ExpectationError("; ".join(f"{row.check_name}({row.column_name}): {row.unexpected} rows" for row in failures))
+        described = [f"{row.check_name}({row.column_name}): {row.unexpected} rows" for row in failures]
+        raise ExpectationError("; ".join(described))
 
 
 def validation_error(published_at: ColumnOrName = "published_at") -> Column:

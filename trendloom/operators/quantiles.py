@@ -20,17 +20,21 @@ def nearest_rank(percent: int) -> Rank:
     return lambda count: F.ceil(count * percent / 100)
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, ranks: Mapping[str, Rank]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, ranks: Mapping[str, Rank], weight: str | None = None
+) -> DataFrame:
     """For each group, its `count` of non-null values and those at given positions in ascending order.
 
     A rank turns the group's number of values into a position counted from 1. Spark's `percentile` holds
     all values of a group in one task. Here the slices of a large group are only counted, and just the
-    slices that hold a wanted position are shuffled and sorted. Equal values travel as one row.
+    slices that hold a wanted position are shuffled and sorted. Equal values travel as one row. If the
+    rows have been counted already, `weight` names the column that tells how many each stands for.
     """
-    values = rows.select(*keys, as_column(value).alias("_value")).where(F.isnotnull("_value"))
+    ties = F.col(weight) if weight else F.lit(1)
+    values = rows.select(*keys, as_column(value).alias("_value"), ties.alias("_ties")).where(F.isnotnull("_value"))
     groups = slice_groups(values, keys, ["_value"])
     candidates = _slices_holding(groups, ranks.values())
-    tallies = candidates.groupBy(*groups.slice_keys, "_skipped", "_total", "_value").agg(F.count("*").alias("_ties"))
+    tallies = candidates.groupBy(*groups.slice_keys, "_skipped", "_total", "_value").agg(F.sum("_ties").alias("_ties"))
 
     in_slice = Window.partitionBy(*groups.slice_keys)
     placed = tallies.withColumns(
@@ -52,7 +56,7 @@ def _slices_holding(groups: SlicedGroups, ranks: Iterable[Rank]) -> DataFrame:
     if not groups.cuts:
         return groups.rows.withColumns(dict.fromkeys(("_skipped", "_total"), F.lit(None).cast("long")))
     group = Window.partitionBy(*groups.keys)
-    sizes = groups.large_groups().groupBy(*groups.slice_keys).agg(F.count("*").alias("_size"))
+    sizes = groups.large_groups().groupBy(*groups.slice_keys).agg(F.sum("_ties").alias("_size"))
     spans = sizes.withColumns(
         {"_skipped": F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size"), "_total": F.sum("_size").over(group)}
     )
@@ -61,11 +65,16 @@ def _slices_holding(groups: SlicedGroups, ranks: Iterable[Rank]) -> DataFrame:
 
 
 def medians(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, alias: str, count: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    alias: str,
+    count: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The exact median of each group that has a non-null value, and their number if `count` names a column."""
     middle_ranks = {"_low": nearest_rank(50), "_high": lambda size: F.floor(size / 2) + 1}
-    middle = order_statistics(rows, keys, value, middle_ranks)
+    middle = order_statistics(rows, keys, value, middle_ranks, weight)
     size = [F.col("count").alias(count)] if count else []
     return middle.select(*keys, *size, ((F.col("_low").cast("double") + F.col("_high")) / 2).alias(alias))
 

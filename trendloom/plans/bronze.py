@@ -8,7 +8,7 @@ from trendloom.operators.messages import decode_events
 from trendloom.registry import job
 from trendloom.schemas import EVENT, MESSAGE
 from trendloom.sources.tables import AppendTable
-from trendloom.sources.topics import FolderTopic
+from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
 
@@ -34,13 +34,18 @@ def bronze_stream(warehouse: Warehouse) -> DataFrame:
 
 @job
 def bronze_ingest_stream(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, keep_reading: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: Topic | None = None,
+    warehouse: Warehouse | None = None,
+    keep_reading: bool = False,
 ) -> DataFrame:
-    """Stream the topic's messages into the bronze table, each exactly once, and return the table.
+    """Stream a topic, by default the recorded one, into the bronze table exactly once, and return the table.
 
     Called again with the same warehouse, it resumes where it stopped. With `keep_reading` it returns at
     once and goes on reading every 60 seconds.
     """
     runner = StreamRunner(warehouse or Warehouse.scratch(spark), POLL_INTERVAL if keep_reading else None)
-    ingest(FolderTopic.recorded(spark, data_dir).read_stream(), runner)
+    ingest((topic or FolderTopic.recorded(spark, data_dir)).read_stream(), runner)
     return runner.warehouse.read(BRONZE_TABLE).drop("received_at")

@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 RUNS_TABLE = "pipeline_runs"
 
+STAGES = ("bronze", "silver", "validation", "gold")
+
 
 @dataclass(frozen=True)
 class PipelineSettings:
@@ -57,10 +59,9 @@ class Pipeline:
 
     def run(self, stop_after: str = "gold") -> None:
         """Run the stages in order, each only after the one before has succeeded."""
-        stages = {"bronze": self.ingest, "silver": self.clean, "validation": self.validate, "gold": self.publish}
-        if stop_after not in stages:
-            raise ValueError(f"The stages are {', '.join(stages)}; there is no {stop_after!r}.")
-        for name, stage in stages.items():
+        if stop_after not in STAGES:
+            raise ValueError(f"The stages are {', '.join(STAGES)}; there is no {stop_after!r}.")
+        for name, stage in zip(STAGES, (self.ingest, self.clean, self.validate, self.publish), strict=True):
             self._with_retries(name, stage)
             if name == stop_after:
                 return

@@ -65,13 +65,13 @@ def _not_on_topic(events: DataFrame, topic: Topic) -> DataFrame:
 
 def publish_stored(videos: DataFrame, topic: Topic) -> None:
     """Publish cleaned rows as events again, with their times in the forms that pollers write."""
-    events = videos.withColumns({"published_at": iso_text("published_at"), "ingestion_time": utc_text("ingestion_time")})
-    topic.publish(encode_events(events))
+    times = {"published_at": iso_text("published_at"), "ingestion_time": utc_text("ingestion_time")}
+    topic.publish(encode_events(videos.withColumns(times)))
 
 
 def never_published(statistics: DataFrame, messages: DataFrame) -> DataFrame:
     """The fetched videos whose id is no message's key, each with its first fetch and its number of polls."""
-    entries = listed_videos(succeeded(statistics), "poll_id", "fetched_at").where(F.col("video_id").isNotNull())
+    entries = listed_videos(succeeded(statistics), "poll_id", "fetched_at").where(F.isnotnull("video_id"))
     fetched = entries.groupBy("video_id").agg(
         F.min_by(F.struct("poll_id", "fetched_at", "title"), F.struct(*_FETCH_ORDER)).alias("first"),
         F.count_distinct("poll_id").alias("polls"),

@@ -32,6 +32,8 @@ LEDGER_TABLE = "silver_batches"
 
 LATE_AFTER = timedelta(hours=1)
 
+_LEDGER_SCHEMA = "passing_rows BIGINT, late_rows BIGINT, newest_upload TIMESTAMP"
+
 
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed_time", F.current_timestamp())
@@ -60,7 +62,7 @@ class OrderedSilver:
         self.order = order
         self.late_after = late_after
         self.videos = BatchTable(warehouse, SILVER_TABLE, INPUT_TABLES["stored_videos"])
-        self.ledger = BatchTable(warehouse, LEDGER_TABLE, "passing_rows BIGINT, late_rows BIGINT, newest_upload TIMESTAMP")
+        self.ledger = BatchTable(warehouse, LEDGER_TABLE, _LEDGER_SCHEMA)
 
     def run(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Process a stream of bronze rows."""

@@ -37,7 +37,10 @@ def all_jobs() -> dict[str, Job]:
 def definition_sql(function: Job) -> str | None:
     """A self-contained DuckDB query that gives the job's result, or None if the job has none."""
     file = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
-    if not file.exists():
-        return None
+    return with_shared_definitions(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def with_shared_definitions(query: str) -> str:
+    """A DuckDB query with the shared terms, such as `readings` and `valid_videos`, defined ahead of it."""
     shared = (_ROOT / "sql" / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{query})"

@@ -40,7 +40,9 @@ _LISTED_VIDEO = _struct(
     stats=_struct(view_count=_TEXT, like_count=_TEXT),
 )
 
-MESSAGE = _struct(msg_offset=_LONG, partition_no=_LONG, topic=_TEXT, received_at=_TIME, msg_key=_BYTES, msg_value=_BYTES)
+MESSAGE = _struct(
+    msg_offset=_LONG, partition_no=_LONG, topic=_TEXT, received_at=_TIME, msg_key=_BYTES, msg_value=_BYTES
+)
 MESSAGE_WITH_HEADERS = StructType([*MESSAGE, StructField("headers", ArrayType(_struct(key=_TEXT, value=_BYTES)))])
 
 INPUT_TABLES = {

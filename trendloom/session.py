@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
