@@ -27,13 +27,10 @@ def iso_time(text: ColumnOrName) -> Column:
     The shape is checked first because a plain cast also accepts '2024', '10:15' and the like.
     """
     text = as_column(text)
-    wall_clock = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
-    in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
-    return F.when(text.rlike(_TIME_IN_UTC), in_utc).when(text.rlike(_TIME_WITH_OFFSET), text.try_cast("timestamp"))
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    bare = F.rtrim(text, F.lit("Z"))
+    # Reading a zone doubles the cost of the cast. This test is settled when the query is planned.
+    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), bare).otherwise(F.concat(bare, F.lit("Z")))
+    return F.when(text.rlike(_TIME_IN_UTC), in_utc).when(text.rlike(_TIME_WITH_OFFSET), text).try_cast("timestamp")
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -78,7 +75,7 @@ def end_of_day(date: ColumnOrName) -> Column:
 
 def utc_text(time: ColumnOrName) -> Column:
     """Text like '2024-01-05 09:30:00'; fractions of a second are dropped."""
-    return F.timestamp_add("SECOND", F.unix_seconds(time), _epoch()).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
 
 
 def iso_text(time: ColumnOrName) -> Column:

@@ -2,4 +2,8 @@
 
 Each processes the input that is available and stops. Called again with the same `warehouse`, it resumes
 from its checkpoint there and takes only the files that have landed since.
+
+The jobs that depend on the order of arrival write a result only once later rows show that it is final.
+Their setting `last_run` declares the input complete, so that everything still open is written as well.
+A call without a warehouse is always the last run.
 """

@@ -62,7 +62,7 @@ def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta =
         blocks = blocked.unionByName(due.frame.select("video_id", (arrival + micros(gap)).alias("blocked_until")))
         recent.write(blocks.where(F.col("blocked_until") >= due.metrics["newest"]) if due.rows else blocks, batch_id)
 
-    return runner.for_each_batch(usable, THINNED_TABLE, write_due)
+    return runner.for_each_settled_batch(usable, THINNED_TABLE, write_due, "received_at")
 
 
 def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hours") -> StreamingQuery:
@@ -103,8 +103,8 @@ def alert_on_milestones(
         alerts.write(candidates.where("previous_peak < milestone AND milestone <= views"), batch_id)
         peaks.merge(batch_peaks, batch_id)
 
-    viewed = snapshots.where(F.isnotnull("video_id") & (F.col("views") > 0))
-    return runner.for_each_batch(viewed.select("video_id", "views", *_ARRIVAL_ORDER), ALERT_TABLE, raise_alerts)
+    viewed = snapshots.where("video_id IS NOT NULL AND views > 0").select("video_id", "views", *_ARRIVAL_ORDER)
+    return runner.for_each_settled_batch(viewed, ALERT_TABLE, raise_alerts, "received_at")
 
 
 def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -121,7 +121,7 @@ def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunne
         discovered.write(described.withColumnRenamed("received_at", "discovered_at").drop("snapshot_id"), batch_id)
 
     sightings = clean_events(snapshots).select("video_id", "niche", "channel", "views", *_ARRIVAL_ORDER)
-    return runner.for_each_batch(sightings, DISCOVERY_TABLE, announce)
+    return runner.for_each_settled_batch(sightings, DISCOVERY_TABLE, announce, "received_at")
 
 
 def _arriving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,39 +129,40 @@ def _arriving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def silver_arrival_dedup_stream(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_arrival_dedup_stream(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
     """Clean the bronze stream with bounded memory: each video at most once an hour, and no upload too old."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    thin_sightings(_arriving_snapshots(spark, data_dir), StreamRunner(warehouse))
-    return warehouse.read(THINNED_TABLE).drop(BATCH_ID)
+    runner = StreamRunner.for_ordered_stream(spark, THINNED_TABLE, warehouse, last_run)
+    thin_sightings(_arriving_snapshots(spark, data_dir), runner)
+    return runner.warehouse.read(THINNED_TABLE).drop(BATCH_ID)
 
 
 @job
 def stream_visibility_sessions(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
-    """Group each video's sightings into spells of visibility that end after six hours without one.
-
-    Spells that are still open are written by the `last_run`. A run without a warehouse is always the last.
-    """
-    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
-    if last_run or warehouse is None:
-        Clock(runner.warehouse, SESSION_TABLE).advance()
+    """Group each video's sightings into spells of visibility that end after six hours without one."""
+    runner = StreamRunner.for_ordered_stream(spark, SESSION_TABLE, warehouse, last_run)
     track_sessions(_arriving_snapshots(spark, data_dir), runner)
     return runner.warehouse.read(SESSION_TABLE)
 
 
 @job
-def stream_milestone_alerts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_milestone_alerts(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
     """Alert once when a tracked video crosses ten thousand views, and at every further power of ten."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    alert_on_milestones(_arriving_snapshots(spark, data_dir), StreamRunner(warehouse))
-    return warehouse.read(ALERT_TABLE).drop(BATCH_ID)
+    runner = StreamRunner.for_ordered_stream(spark, ALERT_TABLE, warehouse, last_run)
+    alert_on_milestones(_arriving_snapshots(spark, data_dir), runner)
+    return runner.warehouse.read(ALERT_TABLE).drop(BATCH_ID)
 
 
 @job
-def stream_new_video_discovery(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_new_video_discovery(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+) -> DataFrame:
     """Announce videos on the stream that the silver table doesn't hold yet, with their channel's record."""
-    warehouse, stored = warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "stored_videos")
-    discover_videos(_arriving_snapshots(spark, data_dir), stored, StreamRunner(warehouse))
-    return warehouse.read(DISCOVERY_TABLE).drop(BATCH_ID)
+    runner = StreamRunner.for_ordered_stream(spark, DISCOVERY_TABLE, warehouse, last_run)
+    discover_videos(_arriving_snapshots(spark, data_dir), read_table(spark, data_dir, "stored_videos"), runner)
+    return runner.warehouse.read(DISCOVERY_TABLE).drop(BATCH_ID)

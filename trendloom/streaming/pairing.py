@@ -51,13 +51,8 @@ def pair_polls(
 def stream_poll_pairing(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
-    """Pair the streams of search and statistics responses, and report searches unanswered within a minute.
-
-    Searches that are still waiting are written by the `last_run`. A run without a warehouse is always the last.
-    """
-    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
-    if last_run or warehouse is None:
-        Clock(runner.warehouse, PAIRING_TABLE).advance()
+    """Pair the streams of search and statistics responses, and report searches unanswered within a minute."""
+    runner = StreamRunner.for_ordered_stream(spark, PAIRING_TABLE, warehouse, last_run)
     searches = stream_table(spark, data_dir, "search_responses", in_order=True)
     pair_polls(searches, stream_table(spark, data_dir, "stats_responses", in_order=True), runner)
     return runner.warehouse.read(PAIRING_TABLE).drop(BATCH_ID)

@@ -127,13 +127,8 @@ def stream_niche_activity(spark: SparkSession, data_dir: str, *, warehouse: Ware
 def stream_keyword_windows(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
-    """Track which title words are current: distinct videos per word over 24 hours, every six hours.
-
-    Windows that are still open are written by the `last_run`. A run without a warehouse is always the last.
-    """
-    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
-    if last_run or warehouse is None:
-        Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).advance()
+    """Track which title words are current: distinct videos per word over 24 hours, every six hours."""
+    runner = StreamRunner.for_ordered_stream(spark, KEYWORD_WINDOW_TABLE, warehouse, last_run)
     snapshots = stream_table(spark, data_dir, "video_snapshots", in_order=True)
     track_current_words(snapshots, read_stop_words(spark, data_dir), runner)
     return runner.warehouse.read(KEYWORD_WINDOW_TABLE).drop(BATCH_ID)
