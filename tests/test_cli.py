@@ -14,6 +14,7 @@ from trendloom.functions.scores import TrendWeights
 from trendloom.plans import gold
 from trendloom.plans.pipeline import PipelineSettings
 from trendloom.registry import all_jobs
+from trendloom.sources.tables import ReplaceTable
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,14 @@ def test_run_takes_settings_and_keeps_tables_and_result(spark, awkward_dir, tmp_
     assert any((tmp_path / "warehouse" / gold.TRENDING_TABLE).rglob("*.parquet"))
 
 
+def test_a_replaced_version_is_listed_as_superseded(spark, tmp_path, capsys):
+    path = deployment_file(tmp_path)
+    table = ReplaceTable(Deployment.load(spark, path).warehouse, "numbers")
+    table.replace(table.replace(spark.range(1)))
+    cli.main(["superseded", str(path)])
+    assert capsys.readouterr().out.splitlines() == table.versions()[:1]
+
+
 def test_run_refuses_a_setting_that_the_job_lacks(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "keyword_frequency", "--data", awkward_dir, "--set", "colour=1"])

@@ -3,8 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import ask, assert_same_table, bag, defined_result
+from tests.conftest import reopened
 from tests.faults import Stopped, stop_at
 from trendloom.maintenance import dead_letters, incremental, partitions, upserts
 from trendloom.settings import AS_OF, TEN_DAY_CUTS
@@ -112,6 +114,23 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(snapshots, warehouse, mon
     assert partitions.file_inventory(table).where("files > 1").isEmpty()
 
 
+def test_compacted_partitions_take_later_writes_and_are_found_without_the_catalog(spark, warehouse):
+    def opened() -> PartitionedTable:
+        return PartitionedTable(reopened(warehouse), "numbers", "id long, part string", "part")
+
+    def numbers(start: int, end: int, part: str):
+        return spark.range(start, end).withColumn("part", F.lit(part))
+
+    opened().append(numbers(0, 4, "a: b").union(numbers(4, 8, "c")).union(numbers(8, 9, "d")))
+    partitions.compact(opened())
+    opened().append(numbers(10, 12, "a: b"))
+    opened().replace_partitions(numbers(20, 21, "c"))
+    partitions.compact(opened())
+    rows = opened().read()
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2, 3, 8, 10, 11, 20]
+    assert len(rows.inputFiles()) == len(warehouse.superseded()) == 3
+
+
 def test_compacted_files_with_rows_missing_never_take_over(snapshots, warehouse, monkeypatch):
     table = partitions.land_by_day(snapshots, warehouse)
     monkeypatch.setattr(partitions, "_one_task_per_file", lambda rows, *_: rows.distinct())

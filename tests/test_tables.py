@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag
 from tests.conftest import reopened
 from trendloom.sources import scratch
-from trendloom.sources.tables import AppendTable, BatchTable, MergeTable, ReplaceTable, TableKindError
+from trendloom.sources.tables import AppendTable, BatchTable, CarryTable, MergeTable, ReplaceTable, TableKindError
 from trendloom.sources.warehouse import Warehouse
 
 
@@ -68,6 +68,17 @@ def test_a_fold_that_leaves_no_keys_empties_the_table(spark, warehouse):
     assert table.read().isEmpty()
 
 
+def test_only_folders_that_no_rerun_needs_are_superseded(spark, warehouse):
+    replaced, carried = ReplaceTable(warehouse, "replaced"), CarryTable(warehouse, "carried", "id long")
+    merged = MergeTable(warehouse, "merged", "id long, note string", ["id"], fold_every=2)
+    for batch_id in range(5):
+        merged.merge(spark.createDataFrame([(batch_id, "")], "id long, note string"), batch_id)
+    for batch_id in range(3):
+        carried.write(replaced.replace(spark.range(1)), batch_id)
+    batches = ["carried/batch_id=0", "merged_changes/batch_id=0", "merged_changes/batch_id=1"]
+    assert warehouse.superseded() == [*map(warehouse.table_path, batches), *replaced.versions()[:2]]
+
+
 def test_a_name_is_not_shared_between_kinds_of_table(warehouse):
     BatchTable(warehouse, "videos", "id long")
     with pytest.raises(TableKindError):

@@ -1,5 +1,7 @@
 """Title words: which ones describe a video, how often they are used, and where and when they stand out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from trendloom.operators.ranking import top_per_group
 from trendloom.operators.words import counted_title_words, title_words
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
+from trendloom.settings import AS_OF
 from trendloom.sources.inputs import read_stop_words, read_valid_videos
 from trendloom.sources.scratch import materialize
 
@@ -101,9 +104,10 @@ def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def keyword_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_top_videos(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show the five videos that trend most for each title word."""
-    return top_videos_by_word(score_videos(read_valid_videos(spark, data_dir)), read_stop_words(spark, data_dir))
+    scored = score_videos(read_valid_videos(spark, data_dir), as_of)
+    return top_videos_by_word(scored, read_stop_words(spark, data_dir))
 
 
 @job

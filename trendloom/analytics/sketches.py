@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from trendloom.functions.times import utc_date
 from trendloom.operators.words import title_words
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
+from trendloom.settings import AS_OF, shuffle_partitions
 from trendloom.sources.inputs import read_snapshots, read_stop_words, read_valid_videos
 from trendloom.sources.tables import ReplaceTable
 from trendloom.sources.warehouse import Warehouse
@@ -86,8 +88,11 @@ def heavy_words(
 
 
 def _sketched_counts(worded: DataFrame, counters: int) -> DataFrame:
-    sketch = worded.agg(F.expr(f"approx_top_k(keyword, {counters}, {counters})").alias("counts"))
-    return sketch.select(F.inline("counts")).withColumnRenamed("item", "keyword")
+    """One sketch per shard of the input, so that no task merges all. Their errors add up to that of one."""
+    shards = worded.withColumn("shard", F.spark_partition_id() % shuffle_partitions(worded.sparkSession))
+    sketches = shards.groupBy("shard").agg(F.expr(f"approx_top_k(keyword, {counters}, {counters}) AS counts"))
+    counts = sketches.select(F.inline("counts")).withColumnRenamed("item", "keyword")
+    return counts.groupBy("keyword").agg(F.sum("count").alias("count"))
 
 
 @job
@@ -98,9 +103,9 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, *, warehouse: Wareh
 
 
 @job
-def approx_viral_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_viral_thresholds(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Estimate per niche the views, like rate and velocity that put a video in the top half, tenth or hundredth."""
-    return viral_thresholds(score_videos(read_valid_videos(spark, data_dir)))
+    return viral_thresholds(score_videos(read_valid_videos(spark, data_dir), as_of))
 
 
 @job

@@ -107,33 +107,33 @@ def daily_charts(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
 
 
 @job
-def top_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_trending_videos(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The headline list: from raw snapshots to the twenty videos with the highest trend score."""
-    return top_trending(read_snapshots(spark, data_dir))
+    return top_trending(read_snapshots(spark, data_dir), as_of)
 
 
 @job
-def top_engagement_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_engagement_videos(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the twenty highest like rates in each age bucket."""
-    return top_engagement(score_videos(read_valid_videos(spark, data_dir)))
+    return top_engagement(score_videos(read_valid_videos(spark, data_dir), as_of))
 
 
 @job
-def viral_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def viral_metrics_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Summarise views and trend scores by niche and age bucket, with subtotals and a grand total."""
-    return roll_up(score_videos(read_valid_videos(spark, data_dir)))
+    return roll_up(score_videos(read_valid_videos(spark, data_dir), as_of))
 
 
 @job
-def trend_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_weight_comparison(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Rank all videos with and without the reach term, to see whom a change of weights would move."""
-    return compare_weights(score_videos(read_valid_videos(spark, data_dir)))
+    return compare_weights(score_videos(read_valid_videos(spark, data_dir), as_of))
 
 
 @job
-def niche_relative_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def niche_relative_trend_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Score videos by their standing in their niche, so that raw velocity doesn't drown the other terms."""
-    return score_within_niche(score_videos(read_valid_videos(spark, data_dir)))
+    return score_within_niche(score_videos(read_valid_videos(spark, data_dir), as_of))
 
 
 @job

@@ -1,4 +1,4 @@
-"""The command line: list the named jobs, run one, or run the pipeline of a deployment."""
+"""The command line: list the named jobs, run one, or run and look after the pipeline of a deployment."""
 
 import argparse
 import inspect
@@ -46,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("deployment", type=Path, help="a deployment file")
     pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     pipeline.set_defaults(handle=_run_pipeline)
+
+    superseded = commands.add_parser("superseded", help="list the warehouse's folders that may be cleared away")
+    superseded.add_argument("deployment", type=Path, help="a deployment file")
+    superseded.set_defaults(handle=_list_superseded)
     return parser
 
 
@@ -91,5 +95,10 @@ def _run_pipeline(command: argparse.Namespace) -> None:
             pipeline.totals().show()
 
 
+def _list_superseded(command: argparse.Namespace) -> None:
+    for folder in Deployment.load(build_session(), command.deployment).warehouse.superseded():
+        print(folder)
+
+
 def _setting_names(job: Job) -> list[str]:
     return inspect.getfullargspec(job).kwonlyargs

@@ -28,7 +28,7 @@ TOTALS_TABLE = "keyword_totals"
 
 def title_versions(sightings: DataFrame) -> DataFrame:
     """One row per unbroken spell of one title on a video, with the time from and until which it held."""
-    series = one_per_instant(sightings, "title")
+    series = one_per_instant(_telling_sightings(sightings), "title")
     compared = with_running(series, ["video_id"], ["ingestion_time"], before=previous("title"))
     changed = compared.where(~F.col("title").eqNullSafe(F.col("before")))
     starts = changed.select("video_id", "title", F.col("ingestion_time").alias("valid_from"))
@@ -40,6 +40,15 @@ def title_versions(sightings: DataFrame) -> DataFrame:
     return versions.select("video_id", version_no, "title", "valid_from", "valid_to", is_current)
 
 
+def _telling_sightings(sightings: DataFrame) -> DataFrame:
+    """All sightings of the videos with several titles. Most have just one, and their first sighting tells all."""
+    titles = sightings.groupBy("video_id", "title").agg(F.min("ingestion_time").alias("ingestion_time"))
+    firsts = [F.min(name).alias(name) for name in ("title", "ingestion_time")]
+    videos = materialize(titles.groupBy("video_id").agg(F.count("*").alias("titles"), *firsts))
+    of_edited = lookup(sightings, videos.where("titles > 1").select("video_id"), ["video_id"], "left_semi")
+    return of_edited.unionByName(videos.where("titles = 1").drop("titles").withColumn("snapshot_id", F.lit(0)))
+
+
 class TitleHistory:
     """Every title that each video has had, with its period of validity.
 

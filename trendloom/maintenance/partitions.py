@@ -12,10 +12,9 @@ from trendloom.operators.cleaning import readings
 from trendloom.operators.joins import lookup
 from trendloom.registry import job
 from trendloom.settings import MID_MONTH
-from trendloom.sources.files import OwnedFolder
 from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.scratch import materialize, scratch_scope
-from trendloom.sources.tables import PartitionedTable
+from trendloom.sources.tables import SELF_DESCRIBING_FORMATS, PartitionedTable
 from trendloom.sources.warehouse import Warehouse
 
 DAILY_READINGS_TABLE = "daily_readings"
@@ -25,7 +24,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 class CompactionError(Exception):
-    """The compacted files don't hold as many rows as the files that they were to replace."""
+    """The table was left as it was, because compacting it would not have been safe."""
 
 
 class DailyReadings:
@@ -75,6 +74,8 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     catalog step, so a reader of the table gets every row exactly once wherever the job stops. The old
     files stay for running readers. No one may append to a partition while it is being compacted.
     """
+    if table.format in SELF_DESCRIBING_FORMATS:
+        raise CompactionError(f"A {table.format} table tracks its own files; use its OPTIMIZE command.")
     inventory = materialize(file_inventory(table))
     label = F.col(table.column).cast("string")
     # One row per partition, that is per day.
@@ -84,7 +85,7 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     if not expected_rows:
         return inventory
 
-    folder = OwnedFolder(table.spark, f"{table.path}_compacted", "files")
+    folder = table.rewrite_folder()
     crowded = table.read().where(label.isin(*expected_rows))
     regrouped = _one_task_per_file(crowded, label, {name: wanted_files[name] for name in expected_rows})
     regrouped.write.format(table.format).partitionBy(table.column).save(folder.path)
@@ -93,8 +94,8 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     if (written_rows := dict(written.groupBy(label).count().collect())) != expected_rows:
         folder.remove()
         raise CompactionError(f"Expected rows per partition: {expected_rows}; written: {written_rows}.")
-    for name in expected_rows:
-        table.move_partition(name, f"{folder.path}/{table.column}={name}")
+    for location in folder.find(f"{table.column}=*"):
+        table.move_partition(location)
     return inventory
 
 
@@ -109,10 +110,10 @@ def _one_task_per_file(rows: DataFrame, label: Column, files: dict[str, int]) ->
 
 
 def land_by_day(snapshots: DataFrame, warehouse: Warehouse, writers: int = 4) -> PartitionedTable:
-    """Append snapshots unchanged to a table partitioned by arrival date; each writer leaves a file per date."""
+    """Append snapshots unchanged to a table partitioned by arrival date, each task leaving a file per date."""
     dated = snapshots.withColumn("received_date", utc_date("received_at"))
     table = PartitionedTable(warehouse, DAILY_BRONZE_TABLE, dated.schema, "received_date")
-    table.append(dated.repartition(max(writers, snapshots.rdd.getNumPartitions())))
+    table.append(dated if snapshots.rdd.getNumPartitions() > writers else dated.repartition(writers))
     return table
 
 

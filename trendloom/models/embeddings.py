@@ -9,7 +9,7 @@ from trendloom.functions.text import hashtag
 from trendloom.operators.factorization import SparseMatrix, balanced
 from trendloom.operators.joins import lookup
 from trendloom.operators.keywords import unit_vectors
-from trendloom.operators.neighbours import approximate_nearest
+from trendloom.operators.neighbours import SearchSettings, approximate_nearest
 from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, read_table, read_valid_videos
@@ -23,6 +23,9 @@ LEARNED_VECTOR_TABLE = "learned_word_vectors"
 _TITLE_COUNT_SMOOTHING = 10
 _CHANNEL_WEIGHT_SMOOTHING = 100
 
+# A channel lies far from any one word, so an index needs a wide beam, and pays only for a large vocabulary.
+_WORD_SEARCH = SearchSettings(tile_rows=2**16, beam=12)
+
 
 def learn_word_vectors(videos: DataFrame, stop_words: DataFrame, dimensions: int = vectors.DIMENSIONS) -> DataFrame:
     """A unit `embedding` for every title `word`, however rare, with its number of distinct `titles`.
@@ -81,7 +84,7 @@ def _best_unused(channels: DataFrame, words: DataFrame, uses: DataFrame, count:
     queries = channels.select(channel_id.alias("id"), "vector", F.lit(True).alias("is_query"))
     points = queries.union(words.select(word_id, "vector", F.lit(False))).withColumn("is_member", ~F.col("is_query"))
     used = uses.select(channel_id.alias("query"), word_id.alias("member"))
-    best = approximate_nearest(materialize(points), count, barred=used)
+    best = approximate_nearest(materialize(points), count, barred=used, settings=_WORD_SEARCH)
     return best.selectExpr(
         "substr(query, 2) AS channel", "place", "substr(member, 2) AS keyword", "similarity AS score"
     )

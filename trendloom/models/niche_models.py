@@ -21,26 +21,31 @@ from trendloom.sources.warehouse import Warehouse
 
 FIRST_TEST_UPLOAD = datetime(2024, 1, 21, tzinfo=UTC)
 
+# Votes are integers, which add up the same in any order, so that equal titles get equal predictions.
+_FULL_VOTE = 10**9
+
 
 class NicheClassifier:
     """Tells a video's niche from its title. The model is two tables, so its vocabulary can have any size.
 
-    A word votes for each niche that has used it, with the square of the share of its titles that lie in
-    that niche. A word typical of one niche thus outweighs many that all niches use. `smoothing` unseen
-    titles are added to every word, so that a word seen once counts for less than one seen often.
+    A word votes for each niche that has at least `min_share` of its titles, with the square of that share.
+    A word typical of one niche thus outweighs many vague ones, and no word has more than a few votes
+    however many niches there are. `smoothing` unseen titles are added to every word, so that a word seen
+    once counts for less than one seen often.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.votes = ReplaceTable(warehouse, "niche_model_votes")
         self.sizes = ReplaceTable(warehouse, "niche_model_sizes")
 
-    def fit(self, labelled: DataFrame, smoothing: float = 1.0) -> None:
+    def fit(self, labelled: DataFrame, smoothing: float = 1.0, min_share: float = 0.15) -> None:
         """Learn from rows of `title` and `niche`, and save the model."""
         uses = labelled.select("niche", F.explode(distinct_words("title")).alias("word"))
         counts = materialize(uses.groupBy("word", "niche").count())
         totals = counts.groupBy("word").agg((F.sum("count") + smoothing).alias("total"))
-        vote = F.pow(F.col("count") / F.col("total"), 2).alias("vote")
-        self.votes.replace(lookup(counts, totals, ["word"]).select("word", "niche", vote))
+        share = F.col("count") / F.col("total")
+        telling = lookup(counts, totals, ["word"]).where(share >= min_share)
+        self.votes.replace(telling.select("word", "niche", F.round(_FULL_VOTE * share**2).cast("long").alias("vote")))
         self.sizes.replace(labelled.groupBy("niche").agg(F.count("*").alias("videos")))
 
     def commonest_niche(self) -> str | None:
@@ -51,9 +56,7 @@ class NicheClassifier:
         """Add `predicted_niche` from the saved model. A title without known words gets the commonest niche."""
         worded = by_video(videos).withColumn("word", F.explode_outer(distinct_words("title")))
         ballots = lookup(worded, self.votes.read().withColumnRenamed("niche", "candidate"), ["word"], "left")
-        # Decimals add up the same in any order, so equal titles get equal predictions.
-        votes = F.sum(F.col("vote").cast("decimal(8, 7)")).alias("votes")
-        tallies = ballots.groupBy(*videos.columns, "candidate").agg(votes)
+        tallies = ballots.groupBy(*videos.columns, "candidate").agg(F.sum("vote").alias("votes"))
         winners = top_per_group(tallies, ["video_id"], [F.desc("votes"), "candidate"], 1)
         predicted = F.coalesce("candidate", F.lit(self.commonest_niche()))
         return winners.select(*videos.columns, predicted.alias("predicted_niche"))

@@ -218,7 +218,7 @@ def _tile_scorer(count: int, by_direction: bool) -> TileScorer:
     def best_columns(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Per row of `left` the best rows of `right` but for the given pairs, or -1 where they run out."""
         best = np.full((len(left), min(count, len(right))), -1)
-        step = max(1, block_scores // len(right))
+        step = max(16, block_scores // len(right))
         for start in range(0, len(left), step):
             scores = (left[start : start + step] * scale) @ right.T
             np.rint(scores, out=scores)

@@ -16,7 +16,7 @@ from trendloom.settings import slice_rows
 from trendloom.sources.scratch import materialize, stage
 
 # A bare time takes eight bytes, so a task can hold this many for every whole row that it may get.
-_TIMES_PER_ROW = 10
+_TIMES_PER_ROW = 40
 
 
 def thin_locally(rows: DataFrame, keys: Sequence[str], prefer_greatest: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from trendloom.operators.ranking import first_per_key
 from trendloom.operators.thinning import thin_locally
 from trendloom.registry import job
 from trendloom.schemas import EVENT, EVENT_FIELDS, INPUT_TABLES
+from trendloom.session import session_settings
 from trendloom.settings import TEN_DAY_CUTS
 from trendloom.sources.feeds import Feed, split_into_loads
 from trendloom.sources.inputs import read_snapshots
@@ -32,6 +33,13 @@ LEDGER_TABLE = "silver_batches"
 
 LATE_AFTER = timedelta(hours=1)
 
+# By default Spark judges lateness by the watermark of one batch earlier, and runs an empty batch to catch
+# up. A stop between the two would let late rows through. With one stateful step, neither is needed.
+_IMMEDIATE_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 _LEDGER_SCHEMA = "passing_rows BIGINT, late_rows BIGINT, newest_upload TIMESTAMP"
 
 
@@ -48,7 +56,8 @@ def stream_with_state(events: DataFrame, runner: StreamRunner, late_after: timed
     clean = clean_events(events).withColumn("_undated", F.isnull("published_at"))
     thinned = thin_locally(clean, ["video_id", "_undated"], prefer_greatest="published_at").drop("_undated")
     unseen = thinned.withWatermark("published_at", f"{micros(late_after)} microseconds").dropDuplicates(["video_id"])
-    return runner.append_to_table(_stamped(unseen), SILVER_TABLE)
+    with session_settings(events.sparkSession, _IMMEDIATE_WATERMARK):
+        return runner.append_to_table(_stamped(unseen), SILVER_TABLE)
 
 
 class OrderedSilver:

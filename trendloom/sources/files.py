@@ -22,7 +22,7 @@ class Folder:
         return self
 
     def touch(self, name: str) -> None:
-        """Create an empty file in the folder."""
+        """Create an empty file, named in full or relative to the folder."""
         self._store.create(self._new_path(self._location, name)).close()
 
     def find(self, pattern: str) -> list[str]:
@@ -30,6 +30,10 @@ class Folder:
         matches = self._store.globStatus(self._new_path(self._location, pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def marked(self, pattern: str, marker: str) -> list[str]:
+        """The sorted folders that match a glob pattern and hold a file named `marker`."""
+        return [path.removesuffix(f"/{marker}") for path in self.find(f"{pattern}/{marker}")]
+
     def size(self) -> int:
         """The total size of its files in bytes."""
         return self._store.getContentSummary(self._location).getLength()

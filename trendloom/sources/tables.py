@@ -4,10 +4,14 @@
 * `ReplaceTable` is replaced whole, and readers see the old or the new rows, never a mix.
 * `PartitionedTable` has single partitions replaced.
 * `BatchTable` has one partition per batch, so a replayed batch replaces its own rows.
+* `CarryTable` holds what one batch hands to the next.
 * `MergeTable` takes upserts by key at the cost of the batch, not of the table.
+
+All of them can be registered again from their folders alone, so the catalog need not outlast a run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +28,26 @@ SELF_DESCRIBING_FORMATS = ("delta",)
 BATCH_ID = "batch_id"
 
 _KIND_PROPERTY = "trendloom.kind"
+_PUBLISHED = "_PUBLISHED"
 
 
 class TableKindError(Exception):
     """The name is taken by a table whose folder is laid out in another way."""
 
 
+def _columns(schema: StructType | str) -> str:
+    return schema if isinstance(schema, str) else schema.toNullable().toDDL()
+
+
+def _next_version(folders: Sequence[str]) -> str:
+    """The start of a name that sorts after those of the given, sorted folders of versions."""
+    last = int(folders[-1].rpartition("/v")[2].partition("_")[0]) if folders else 0
+    return f"v{last + 1:09d}"
+
+
 class Table:
     """A folder of the warehouse that the catalog knows by name."""
 
-    partition_by: Sequence[str] = ()
-
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -48,16 +61,14 @@ class Table:
         """The current rows, read by table name."""
         return self.warehouse.read(self.name)
 
-    def _create(self, schema: StructType | str, location: str) -> bool:
+    def _create(self, schema: StructType | str, location: str, layout: str = "") -> bool:
         """Register a folder under the table's name, unless the name is taken. Tells whether it did."""
         if self.spark.catalog.tableExists(self.qualified):
             return False
         Folder(self.spark, location).create()
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified} ({columns}) "
-            f"USING {self.format} {partitions} LOCATION {sql_text(location)} {self._kind_clause()}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified} ({_columns(schema)}) "
+            f"USING {self.format} {layout} LOCATION {sql_text(location)} {self._kind_clause()}"
         )
         return True
 
@@ -99,12 +110,9 @@ class ReplaceTable(Table):
     The new rows may therefore be computed from the old ones, and a stop leaves one version whole.
     """
 
-    _MARKER = "_PUBLISHED"
-
     def versions(self) -> list[str]:
-        """The folders of the finished versions, oldest first. All but the last may be cleared away."""
-        markers = Folder(self.spark, self.path).find(f"v*/{self._MARKER}")
-        return [marker.removesuffix(f"/{self._MARKER}") for marker in markers]
+        """The folders of the finished versions, oldest first."""
+        return self.warehouse.folder.marked(f"{self.name}/v*", _PUBLISHED)
 
     def read(self) -> DataFrame:
         """The current rows, read by table name. A catalog that lacks the name learns it again."""
@@ -114,15 +122,17 @@ class ReplaceTable(Table):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as read back."""
-        version = OwnedFolder(self.spark, self.path, f"v{self._last_version_no() + 1:09d}")
+        current = self.versions()[-1:]
+        version = OwnedFolder(self.spark, self.path, _next_version(current))
         try:
             rows.write.format(self.format).save(version.path)
         except Exception:
             version.remove()
             raise
-        version.touch(self._MARKER)
+        version.touch(_PUBLISHED)
         if not self._create(rows.schema, version.path):
             self._point_at(version.path, rows)
+        self.warehouse.mark_superseded(current)
         return super().read()
 
     def _point_at(self, location: str, rows: DataFrame) -> None:
@@ -133,10 +143,6 @@ class ReplaceTable(Table):
             self.spark.sql(f"DROP TABLE {self.qualified}")
             self._create(rows.schema, location)
 
-    def _last_version_no(self) -> int:
-        versions = self.versions()
-        return int(versions[-1].rpartition("/v")[2].partition("_")[0]) if versions else 0
-
 
 class PartitionedTable(Table):
     """A table with one folder per value of a column. It is registered on construction if absent."""
@@ -144,9 +150,9 @@ class PartitionedTable(Table):
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, column: str):
         super().__init__(warehouse, name)
         self.column = column
-        self.partition_by = (column,)
-        if self._create(schema, self.path) and Folder(self.spark, self.path).find(f"{column}=*"):
-            self._alter_partitions("RECOVER PARTITIONS")
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({column})"
+        if self._create(schema, self.path, layout):
+            self._recover_partitions()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
@@ -154,16 +160,39 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`. The files of all others stay as they are."""
-        self._overwrite(rows.hint("rebalance", self.column))
-        self._alter_partitions("RECOVER PARTITIONS")
+        writer = rows.select(*self.read().columns).hint("rebalance", self.column).write
+        writer.option("partitionOverwriteMode", "dynamic").insertInto(self.qualified, overwrite=True)
+
+    def rewrite_folder(self) -> OwnedFolder:
+        """A new folder to write partitions to, unseen by readers until each is passed to `move_partition`."""
+        earlier = self.warehouse.folder.find(f"{self.name}_rewritten/v*")
+        return OwnedFolder(self.spark, f"{self.path}_rewritten", _next_version(earlier))
+
+    def move_partition(self, location: str) -> None:
+        """Have readers of the table take one partition from its rewritten folder, in a single step."""
+        partition = location.rpartition("/")[2]
+        replaced = self.warehouse.folder.find(f"{self.name}/{partition}") + self._rewritten(partition)
+        self._point_at(location)
+        # The marker lies beside the folder, because replacing the partition empties that.
+        self.warehouse.folder.touch(location + _PUBLISHED)
+        self.warehouse.mark_superseded(replaced[-1:])
+
+    def _rewritten(self, partition: str) -> list[str]:
+        markers = self.warehouse.folder.find(f"{self.name}_rewritten/v*/{partition}{_PUBLISHED}")
+        return [marker.removesuffix(_PUBLISHED) for marker in markers]
+
+    def _recover_partitions(self) -> None:
+        if self.warehouse.folder.find(f"{self.name}/{self.column}=*"):
+            self._alter_partitions("RECOVER PARTITIONS")
+        for location in self._rewritten(f"{self.column}=*"):
+            self._alter_partitions(f"ADD IF NOT EXISTS {self._partition_in(location)} LOCATION {sql_text(location)}")
+            self._point_at(location)
 
-    def move_partition(self, value: str, location: str) -> None:
-        """Have readers of the table take one partition from another folder, in a single step."""
-        self._alter_partitions(f"PARTITION ({self.column} = {sql_text(value)}) SET LOCATION {sql_text(location)}")
+    def _point_at(self, location: str) -> None:
+        self._alter_partitions(f"{self._partition_in(location)} SET LOCATION {sql_text(location)}")
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.format(self.format).partitionBy(self.column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def _partition_in(self, location: str) -> str:
+        return f"PARTITION ({self.column} = {sql_text(unquote(location.rpartition('=')[2]))})"
 
     def _alter_partitions(self, clause: str) -> None:
         if self.format not in SELF_DESCRIBING_FORMATS:
@@ -174,14 +203,20 @@ class BatchTable(PartitionedTable):
     """The exactly-once sink of a stream's batch function, or of numbered loads."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        super().__init__(warehouse, name, f"{columns}, {BATCH_ID} BIGINT", BATCH_ID)
+        super().__init__(warehouse, name, f"{_columns(schema)}, {BATCH_ID} BIGINT", BATCH_ID)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, in place of any that an earlier attempt at it left."""
-        self._overwrite(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
+        # Written by path, since an insert by name would first list the partitions of all earlier batches.
+        writer = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.format(self.format).partitionBy(BATCH_ID)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self._alter_partitions(f"ADD IF NOT EXISTS PARTITION ({BATCH_ID} = {batch_id})")
 
+    def retire(self, batch_ids: Iterable[int]) -> None:
+        """Mark the folders of batches that will never be read again."""
+        for batch_id in batch_ids:
+            self.warehouse.mark_superseded(self.warehouse.folder.find(f"{self.name}/{BATCH_ID}={batch_id}"))
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return super().read().drop(BATCH_ID)
@@ -199,6 +234,19 @@ class BatchTable(PartitionedTable):
         return self.batches(0, batch_id - 1).drop(BATCH_ID)
 
 
+class CarryTable(BatchTable):
+    """The rows that each batch hands to the next. Only those of the last two batches are ever needed."""
+
+    def carried_into(self, batch_id: int) -> DataFrame:
+        """What the batch before this one handed on; no rows if it handed on nothing."""
+        return self.batch(batch_id - 1)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what a batch hands on."""
+        super().write(rows, batch_id)
+        self.retire([batch_id - 2])
+
+
 class MergeTable(Table):
     """One current row per key, kept as a view that folds the changes of numbered batches.
 
@@ -235,6 +283,9 @@ class MergeTable(Table):
             stored = self._fold(self._log(batch_id - 1).unionByName(stored))
         self._changes.write(stored, batch_id)
         self._publish_view()
+        # Once the batch after a fold is under way, the fold can't be replayed and its sources are obsolete.
+        if (fold := batch_id - 1) > 0 and fold % self.fold_every == 0:
+            self._changes.retire(range(fold - self.fold_every, fold))
 
     def read(self) -> DataFrame:
         """The current rows, read by name."""
@@ -254,7 +305,7 @@ class MergeTable(Table):
         return log.groupBy(*self.keys).agg(*map(F.expr, self._values)).where(self._keep)
 
     def _publish_view(self) -> None:
-        folders = Folder(self.spark, self._changes.path).find(f"{BATCH_ID}=*")
+        folders = self.warehouse.folder.find(f"{self._changes.name}/{BATCH_ID}=*")
         last = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
         keys = ", ".join(self.keys)
         self.spark.sql(

@@ -1,6 +1,7 @@
 """A database of named tables under one root folder."""
 
 import re
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from trendloom.sources.scratch import at_end_of_scope, scratch_folder
 
 DEFAULT_DATABASE = "video_analytics"
 
+_SUPERSEDED = "_SUPERSEDED"
+
 
 def sql_text(text: str) -> str:
     """Text as a SQL literal, for the DDL clauses that take no parameters."""
@@ -32,7 +35,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"):
         self.spark = spark
-        self.root = Folder(spark, root).path
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
         self.database = _identifier(database)
         self.table_format = _identifier(table_format).lower()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.root)}")
@@ -61,6 +65,15 @@ class Warehouse:
         name = self.qualified(table)
         self.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
 
+    def mark_superseded(self, folders: Iterable[str]) -> None:
+        """Note that no job will read these folders again. They stay, since a query may still be running on them."""
+        for folder in folders:
+            self.folder.touch(f"{folder}/{_SUPERSEDED}")
+
+    def superseded(self) -> list[str]:
+        """The folders that may be cleared away."""
+        return sorted(self.folder.marked("*/*", _SUPERSEDED) + self.folder.marked("*/*/*", _SUPERSEDED))
+
     def table_path(self, table: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{table}"

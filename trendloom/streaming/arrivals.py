@@ -20,7 +20,7 @@ from trendloom.operators.thinning import spaced_times, thin_locally
 from trendloom.registry import job
 from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.scratch import materialize, stage
-from trendloom.sources.tables import BATCH_ID, BatchTable, MergeTable
+from trendloom.sources.tables import BATCH_ID, BatchTable, CarryTable, MergeTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import Clock, StreamRunner
 
@@ -48,11 +48,11 @@ def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta =
     """
     usable = snapshots.where(is_usable()).drop("niche", "ingestion_time")
     silver = BatchTable(runner.warehouse, THINNED_TABLE, normalize(usable).schema)
-    recent = BatchTable(runner.warehouse, f"{THINNED_TABLE}_recent", "video_id STRING, blocked_until BIGINT")
+    recent = CarryTable(runner.warehouse, f"{THINNED_TABLE}_recent", "video_id STRING, blocked_until BIGINT")
     arrival, instant = F.unix_micros("received_at"), ["video_id", "received_at"]
 
     def write_due(batch: DataFrame, batch_id: int) -> None:
-        blocked = recent.batch(batch_id - 1)
+        blocked = recent.carried_into(batch_id)
         times = lookup(batch.select(*instant), blocked, ["video_id"], "left")
         free = times.where(F.isnull("blocked_until") | (arrival > F.col("blocked_until")))
         due = stage(spaced_times(free, *instant, gap), newest=F.max(arrival))

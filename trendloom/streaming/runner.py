@@ -13,7 +13,7 @@ from trendloom.settings import is_single_machine, shuffle_partitions
 from trendloom.sources.feeds import Feed
 from trendloom.sources.files import Folder
 from trendloom.sources.scratch import scratch_scope
-from trendloom.sources.tables import AppendTable, BatchTable
+from trendloom.sources.tables import AppendTable, CarryTable
 from trendloom.sources.warehouse import Warehouse
 
 BatchFunction = Callable[[DataFrame, int], None]
@@ -32,6 +32,8 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping the metric of the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -82,10 +84,10 @@ class StreamRunner:
         More may yet arrive for the newest instant of a batch, so its rows are held over until the data or
         the stream's clock shows a later time.
         """
-        held, instant = BatchTable(self.warehouse, f"{name}_held", rows.schema), F.unix_micros(time)
+        held, instant = CarryTable(self.warehouse, f"{name}_held", rows.schema), F.unix_micros(time)
 
         def settle(batch: DataFrame, batch_id: int) -> None:
-            arrived = batch.unionByName(held.batch(batch_id - 1), allowMissingColumns=True)
+            arrived = batch.unionByName(held.carried_into(batch_id), allowMissingColumns=True)
             newest, last_tick = arrived.agg(F.max(instant), F.max(F.unix_micros("tick"))).first()
             waiting = arrived.where(F.isnull("tick")).drop("tick")
             if newest != last_tick:

@@ -12,7 +12,7 @@ from trendloom.operators.ranking import top_per_group
 from trendloom.registry import job
 from trendloom.sources.inputs import stream_table
 from trendloom.sources.scratch import materialize, stage
-from trendloom.sources.tables import BatchTable, MergeTable, ReplaceTable
+from trendloom.sources.tables import CarryTable, MergeTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
 
@@ -54,7 +54,7 @@ class Leaderboard:
     def __init__(self, runner: StreamRunner, size: int = 10, depth: int = 200):
         self.runner, self.size, self.depth = runner, size, max(size, depth)
         self.scores = MergeTable(runner.warehouse, f"{LEADERBOARD_TABLE}_scores", self._SCHEMA, self._KEY)
-        self.heads = BatchTable(runner.warehouse, f"{LEADERBOARD_TABLE}_heads", f"{self._SCHEMA}, place INT")
+        self.heads = CarryTable(runner.warehouse, f"{LEADERBOARD_TABLE}_heads", f"{self._SCHEMA}, place INT")
         self.board = ReplaceTable(runner.warehouse, LEADERBOARD_TABLE)
 
     def run(self, snapshots: DataFrame) -> StreamingQuery:
@@ -79,7 +79,7 @@ class Leaderboard:
     def _contenders(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Per niche, videos that all rank ahead of all others, and that are at least `size` if it has as many."""
         rank = F.struct((-F.col("trend_score")).alias("descending"), "video_id")
-        head = self.heads.batch(batch_id - 1).drop("place")
+        head = self.heads.carried_into(batch_id).drop("place")
         tails = head.groupBy("niche").agg(F.max(rank).alias("tail"))
         promoted = lookup(changed, tails, ["niche"]).where(rank <= F.col("tail")).drop("tail")
         certain = head.join(changed, list(self._KEY), "left_anti").unionByName(promoted)

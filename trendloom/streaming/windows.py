@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendloom.functions.times import iso_time, slot_start
+from trendloom.functions.times import HOUR_SECONDS, iso_time, slot_number, slot_start
 from trendloom.operators.cleaning import readings
 from trendloom.operators.joins import join_null_safe
 from trendloom.operators.words import title_words
@@ -23,6 +23,8 @@ ACTIVITY_TABLE = "niche_activity"
 KEYWORD_WINDOW_TABLE = "keyword_windows"
 QUALITY_TABLE = "hourly_quality"
 
+_WORD_WINDOW_STEP = 6 * HOUR_SECONDS
+
 _ACTIVITY_SCHEMA = "window_start TIMESTAMP, niche STRING, readings BIGINT, videos BIGINT, max_views BIGINT"
 _COUNTED_SCHEMA = "window_start TIMESTAMP, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT"
 
@@ -73,18 +75,28 @@ def track_current_words(
     table = BatchTable(runner.warehouse, KEYWORD_WINDOW_TABLE, "window_start TIMESTAMP, keyword STRING, videos BIGINT")
 
     def count_words(closed: DataFrame, batch_id: int) -> None:
-        by_word = title_words(closed, stop_words).groupBy("window_start", "keyword")
-        counts = by_word.agg(F.count_distinct("video_id").alias("videos"))
-        table.write(counts.where(F.col("videos") >= min_videos), batch_id)
+        table.write(_videos_per_word(closed, stop_words).where(F.col("videos") >= min_videos), batch_id)
 
     titled = snapshots.select("video_id", "title", "received_at").dropna()
     timed = Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).watermarked(titled, "received_at")
     # An aggregation rather than dropDuplicates, because it reduces a hot video before the shuffle.
-    titles = timed.groupBy(F.window("received_at", "24 hours", "6 hours"), "video_id", "title").count()
-    closed_windows = titles.select(F.col("window.start").alias("window_start"), "video_id", "title")
+    window = F.window("received_at", "24 hours", f"{_WORD_WINDOW_STEP} seconds")
+    titles = timed.groupBy(window, "video_id", "title").count()
+    closed_windows = titles.select(slot_number("window.start", _WORD_WINDOW_STEP).alias("step"), "video_id", "title")
     return runner.for_each_batch(closed_windows, KEYWORD_WINDOW_TABLE, count_words)
 
 
+def _videos_per_word(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """A backlog closes many windows at once. They are packed into bitmaps of 32, so that a title is split once."""
+    packed = titles.groupBy("video_id", "title", F.shiftright("step", 5).alias("block")).agg(
+        F.expr("bit_or(shiftleft(1, int(step & 31))) AS steps")
+    )
+    uses = title_words(packed, stop_words).groupBy("video_id", "keyword", "block").agg(F.bit_or("steps").alias("steps"))
+    unpacked = uses.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31)))).where("getbit(steps, bit) = 1")
+    start = F.timestamp_seconds((32 * F.col("block") + F.col("bit")) * _WORD_WINDOW_STEP)
+    return unpacked.groupBy(start.alias("window_start"), "keyword").agg(F.count("*").alias("videos"))
+
+
 def monitor_quality(snapshots: DataFrame, runner: StreamRunner, one_in: int = 10) -> StreamingQuery:
     """Keep the failures of the five checks per hour of arrival; alert if more than one row in `one_in` fails.
 
