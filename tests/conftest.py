@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Queries on a few hundred rows end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import ask, bag
+from tests.conftest import AS_IF_LARGE
 from trendloom.analytics.word_graph import keyword_graph_rank
 from trendloom.operators.graphs import page_rank, with_components
 from trendloom.operators.itemsets import co_occurrences
@@ -42,13 +43,15 @@ def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
     assert not fits_broadcast(stage(spark.range(2_000_000).select(F.lit(0).alias("same"))))
 
 
-def test_pairs_are_counted_in_baskets_of_any_length(spark):
-    draw = random.Random(3)
-    baskets = [sorted(draw.sample(range(160), size)) for size in (0, 1, 2, 5, 64, 65, 66, 129, 150)]
-    members = [(number, item, 1) for number, basket in enumerate(baskets) for item in basket]
-    pairs = co_occurrences(spark.createDataFrame(members, "basket int, item int, n int"), "basket", "item", "n", 2)
-    expected = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    assert bag(pairs.select("item_a", "item_b", "n")) == {(*pair, n): 1 for pair, n in expected.items() if n >= 2}
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "joined"])
+def test_pairs_are_counted_in_baskets_of_any_length(spark, settings):
+    draw, items = random.Random(3), [str(number) for number in range(160)]
+    baskets = [draw.sample(items, size) for size in (0, 1, 2, 5, 64, 65, 66, 129, 150)]
+    rows = spark.createDataFrame([(basket, 1) for basket in [*baskets, None]], "items array<string>, n int")
+    with session_settings(spark, settings):
+        pairs = bag(co_occurrences(rows, "item", "n", 2).select("item_a", "item_b", "n"))
+    expected = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert pairs == {(*pair, n): 1 for pair, n in expected.items() if n >= 2}
 
 
 @pytest.mark.parametrize("edges_per_batch", [10, 10_000])

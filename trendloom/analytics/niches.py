@@ -65,8 +65,10 @@ def unusual_like_rates(videos: DataFrame, limit: float = 6, min_views: int = MIN
 def overlaps(snapshots: DataFrame) -> DataFrame:
     """The pairs of niches that found the same videos, with the Jaccard index of their sets of videos."""
     sightings = snapshots.where(F.isnotnull("video_id") & F.isnotnull("niche"))
-    members = sightings.select("video_id", fold_text("niche").alias("niche"), F.lit(1).alias("videos")).distinct()
-    pairs = co_occurrences(members, basket="video_id", item="niche", weight="videos")
+    members = sightings.select("video_id", fold_text("niche").alias("niche")).distinct()
+    # However often a video is seen, its list is no longer than that of the pollers' search terms.
+    found_by = members.groupBy("video_id").agg(F.sort_array(F.collect_list("niche")).alias("items"))
+    pairs = co_occurrences(found_by.groupBy("items").agg(F.count("*").alias("videos")), "niche", "videos")
     either = F.col("videos_a") + F.col("videos_b") - F.col("videos")
     return pairs.withColumn("overlap", F.col("videos") / either).withColumnRenamed("videos", "shared_videos")
 

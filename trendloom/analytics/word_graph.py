@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import as_rows, row_count
+from trendloom.functions.text import distinct_words
 from trendloom.operators.graphs import page_rank, with_components
 from trendloom.operators.itemsets import co_occurrences
 from trendloom.operators.joins import lookup
-from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, read_valid_videos
 from trendloom.sources.scratch import materialize
@@ -17,9 +17,8 @@ def word_pairs(videos: DataFrame, stop_words: DataFrame, min_videos: int) -> Dat
     """The pairs of words that at least `min_videos` titles share. Equal titles are paired only once."""
     views = F.sum(F.col("views").cast("double")).alias("views")
     titles = videos.groupBy("title").agg(F.count("*").alias("videos"), views)
-    # The digest stands in for the title, which would otherwise be repeated for each of its words.
-    members = title_words(titles.withColumn("digest", F.unhex(F.sha2("title", 256))), stop_words).drop("title")
-    return co_occurrences(members, "digest", "keyword", weight="videos", min_weight=min_videos, summed=["views"])
+    baskets = titles.withColumn("items", distinct_words("title"))
+    return co_occurrences(baskets, "keyword", "videos", min_weight=min_videos, summed=["views"], ignored=stop_words)
 
 
 def word_attraction(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import ColumnOrName, first_label
+from trendloom.functions.columns import ColumnOrName, as_column, first_label
 from trendloom.functions.times import whole_second_hours
 
 # Age buckets with the greatest age, in hours, that each one takes.
@@ -58,6 +58,11 @@ def comparable(score: ColumnOrName) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
+def snapped(score: ColumnOrName) -> Column:
+    """Like `comparable` but for exact halves, which cosines and logarithms don't hit, and many times cheaper."""
+    return F.rint(as_column(score) * 10.0**SCORE_DECIMALS) / 10.0**SCORE_DECIMALS
+
+
 def time_bucket(hours: Column) -> Column:
     """The first age bucket that fits, else 'older'."""
     return first_label({name: hours <= limit for name, limit in AGE_BUCKETS.items()}, otherwise="older")

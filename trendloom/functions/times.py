@@ -27,10 +27,10 @@ def iso_time(text: ColumnOrName) -> Column:
     The shape is checked first because a plain cast also accepts '2024', '10:15' and the like.
     """
     text = as_column(text)
-    bare = F.rtrim(text, F.lit("Z"))
+    bare = F.substring_index(text, "Z", 1)
     # Reading a zone doubles the cost of the cast. This test is settled when the query is planned.
     in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), bare).otherwise(F.concat(bare, F.lit("Z")))
-    return F.when(text.rlike(_TIME_IN_UTC), in_utc).when(text.rlike(_TIME_WITH_OFFSET), text).try_cast("timestamp")
+    return F.try_to_timestamp(F.when(text.rlike(_TIME_IN_UTC), in_utc).when(text.rlike(_TIME_WITH_OFFSET), text))
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -35,7 +35,7 @@ def learn_word_vectors(videos: DataFrame, stop_words: DataFrame, dimensions: int
     """
     worded = title_words(videos.select("title").distinct(), stop_words)
     uses = materialize(worded.selectExpr("xxhash64(title) AS row", "keyword AS column", "1d AS weight"))
-    basis = SparseMatrix(balanced(uses, _TITLE_COUNT_SMOOTHING), dimensions).column_basis()
+    basis = SparseMatrix(balanced(uses, _TITLE_COUNT_SMOOTHING), dimensions, short_rows=True).column_basis()
     learned = unit_vectors(basis, dimensions).join(uses.groupBy("column").agg(F.count("*").alias("titles")), "column")
     return learned.selectExpr("column AS word", "cast(vector AS array<float>) AS embedding", "titles")
 

@@ -53,13 +53,14 @@ class NicheClassifier:
         return self.sizes.read().agg(F.min_by("niche", F.struct(-F.col("videos"), "niche"))).first()[0]
 
     def predict(self, videos: DataFrame) -> DataFrame:
-        """Add `predicted_niche` from the saved model. A title without known words gets the commonest niche."""
+        """Replace `title` by the saved model's `predicted_niche`; the commonest niche if no word is known."""
+        kept = videos.drop("title").columns
         worded = by_video(videos).withColumn("word", F.explode_outer(distinct_words("title")))
         ballots = lookup(worded, self.votes.read().withColumnRenamed("niche", "candidate"), ["word"], "left")
-        tallies = ballots.groupBy(*videos.columns, "candidate").agg(F.sum("vote").alias("votes"))
+        tallies = ballots.groupBy(*kept, "candidate").agg(F.sum("vote").alias("votes"))
         winners = top_per_group(tallies, ["video_id"], [F.desc("votes"), "candidate"], 1)
         predicted = F.coalesce("candidate", F.lit(self.commonest_niche()))
-        return winners.select(*videos.columns, predicted.alias("predicted_niche"))
+        return winners.select(*kept, predicted.alias("predicted_niche"))
 
 
 def infer_niches(videos: DataFrame, warehouse: Warehouse, first_test_upload: datetime = FIRST_TEST_UPLOAD) -> DataFrame:
@@ -68,7 +69,7 @@ def infer_niches(videos: DataFrame, warehouse: Warehouse, first_test_upload: dat
     split = videos.select("video_id", "title", data_split.alias("data_split"), fold_text("niche").alias("known_niche"))
     classifier = NicheClassifier(warehouse)
     classifier.fit(split.where(F.col("data_split") == "train").withColumnRenamed("known_niche", "niche"))
-    scored = materialize(classifier.predict(split).drop("title"))
+    scored = materialize(classifier.predict(split))
     guesses = (F.col("predicted_niche"), classifier.commonest_niche())
     hits = [(F.col("known_niche") == guess).cast("int") for guess in guesses]
     report(scored, warehouse, "niche_classifier", "accuracy", *hits)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
-from trendloom.functions.scores import comparable
+from trendloom.functions.scores import snapped
 from trendloom.functions.text import distinct_words, hashtag
 from trendloom.operators.joins import lookup
 from trendloom.operators.keywords import Vocabulary, with_title_vectors
@@ -44,7 +44,7 @@ def related_videos(
     points = titles.where(~is_surplus).selectExpr(
         "video_id AS id", "vector", "array(video_id) AS excluded", "true AS is_query", "true AS is_member"
     )
-    found = approximate_nearest(points, count, settings=search).withColumn("similarity", comparable("similarity"))
+    found = approximate_nearest(points, count, settings=search).withColumn("similarity", snapped("similarity"))
     searched = found.selectExpr("query AS video_id", "place", "member AS related_video_id", "similarity")
     first_twins = F.posexplode(F.slice("twins", 1, count)).alias("place", "related_video_id")
     given = titles.where(is_surplus).select("video_id", first_twins)

@@ -1,6 +1,6 @@
 """Low-rank factorisation of a sparse matrix of any size, by joins and aggregations."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.vectors import vector_sum
 from trendloom.operators.joins import lookup
+from trendloom.settings import shuffle_partitions
 from trendloom.sources.scratch import Staged, materialize
 
 # Directions weaker than this share of the strongest are rounding noise.
@@ -17,10 +18,15 @@ _NEGLIGIBLE_VARIANCE = 1e-13
 
 @dataclass(frozen=True)
 class SparseMatrix:
-    """A table of `row`, `column` and `weight`, and the number of dimensions to describe it in."""
+    """A table of `row`, `column` and `weight`, and the number of dimensions to describe it in.
+
+    `short_rows` promises that every row fits a task, as the words of a title do. The vectors of rows are
+    then made and used in the same task, and never written or shuffled.
+    """
 
     entries: DataFrame
     dimensions: int
+    short_rows: bool = False
 
     def column_basis(self, passes: int = 3) -> DataFrame:
         """A `vector` per `column`: an orthonormal basis of about the leading right singular vectors.
@@ -33,13 +39,19 @@ class SparseMatrix:
         bits = {f"_bits_{word}": F.xxhash64("row", F.lit(word)) for word in range(self.dimensions // 64 + 1)}
         columns = self._summed(self.entries.withColumns(bits).withColumn("vector", F.expr(f"array({signs})")), "column")
         for _ in range(passes):
-            columns = self._summed(lookup(self.entries, self.project_rows(columns), ["row"]), "column")
+            columns = self._summed(self._with_row_vectors(columns), "column")
         return _orthonormal(materialize(columns), self.dimensions)
 
     def project_rows(self, columns: DataFrame | Staged) -> DataFrame:
         """A `vector` per `row`: the weighted sum of the vectors of its columns."""
         return self._summed(lookup(self.entries, columns, ["column"]), "row")
 
+    def _with_row_vectors(self, columns: DataFrame) -> DataFrame:
+        if not self.short_rows:
+            return lookup(self.entries, self.project_rows(columns), ["row"])
+        by_row = self.entries.repartition(shuffle_partitions(self.entries.sparkSession), "row")
+        return by_row.join(replace(self, entries=by_row).project_rows(columns).hint("merge"), "row")
+
     def _summed(self, entries: DataFrame, key: str) -> DataFrame:
         return entries.groupBy(key).agg(vector_sum("vector", self.dimensions, weight="weight").alias("vector"))
 

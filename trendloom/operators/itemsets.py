@@ -1,43 +1,69 @@
-"""Counting which items occur together, such as the words of titles or the niches of videos."""
+"""Counting which texts occur together, such as the words of titles or the niches of videos."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import lookup
+from trendloom.operators.joins import fits_broadcast, lookup
+from trendloom.operators.word_lists import word_codes
 from trendloom.settings import shuffle_partitions
-from trendloom.sources.scratch import materialize
+from trendloom.sources.scratch import Staged, materialize, stage
 
 # One task pairs at most this many items of a basket with the items after them.
 _STRIPE = 64
 
 
 def co_occurrences(
-    members: DataFrame, basket: str, item: str, weight: str, min_weight: int = 1, summed: Sequence[str] = ()
+    baskets: DataFrame,
+    item: str,
+    weight: str,
+    min_weight: int = 1,
+    summed: Sequence[str] = (),
+    ignored: DataFrame | None = None,
 ) -> DataFrame:
     """The pairs of items whose shared baskets weigh at least `min_weight`; the counts are exact.
 
-    `members` has one row per basket and item, and repeats the basket's `weight` and `summed` columns.
-    A pair comes as `<item>_a` < `<item>_b`, with the total weight of each item in `<weight>_a` and
-    `<weight>_b`, and with the totals of `weight` and `summed` over the baskets that have both.
+    A basket has an array of distinct texts in `items`, a `weight` and the `summed` columns. The texts in
+    the one column of `ignored` don't count. A pair comes as `<item>_a` < `<item>_b`, with the total weight
+    of each item in `<weight>_a` and `<weight>_b`, and with the totals over the baskets that have both.
 
-    There is no self-join. Items too rare for any pair are dropped first, a long basket is dealt over
-    tasks in stripes, and pairs are summed in the task that forms them, before they are shuffled.
+    There is no self-join. Items too rare for any pair are dropped first and the others are numbered, so a
+    pair is two integers until it has proved frequent. A long basket is dealt over tasks in stripes, and
+    pairs are summed in the task that forms them, before they are shuffled.
     """
-    members = materialize(members)
-    supports = members.groupBy(item).agg(F.sum(weight).alias("_support")).where(F.col("_support") >= min_weight)
-    items = F.sort_array(F.collect_list(F.struct(item, "_support"))).alias("_items")
-    baskets = lookup(members, supports, [item]).groupBy(basket, weight, *summed).agg(items).where(F.size("_items") > 1)
-
-    starts = F.explode(F.sequence(F.lit(1), F.size("_items") - 1, F.lit(_STRIPE)))
-    tasks = shuffle_partitions(members.sparkSession)
-    stripes = baskets.withColumn("_start", starts).repartition(tasks, basket, "_start")
-    firsts = stripes.select("*", F.posexplode(F.slice("_items", F.col("_start"), _STRIPE)).alias("_offset", "_a"))
-    later = F.slice("_items", F.col("_start") + F.col("_offset") + 1, F.size("_items"))
-    pairs = firsts.select("_a", F.explode(later).alias("_b"), weight, *summed)
-
-    names = [F.col(f"_{side}")[item].alias(f"{item}_{side}") for side in "ab"]
-    own_weights = [F.col(f"_{side}._support").alias(f"{weight}_{side}") for side in "ab"]
-    totals = pairs.groupBy(*names, *own_weights).agg(*(F.sum(name).alias(name) for name in (weight, *summed)))
-    return totals.where(F.col(weight) >= min_weight)
+    amounts = [weight, *summed]
+    baskets = materialize(baskets.select(F.monotonically_increasing_id().alias("_basket"), "items", *amounts))
+    supports = baskets.select(F.explode("items").alias("_item"), weight).groupBy("_item").sum(weight)
+    common = supports.toDF("_item", "_support").where(F.col("_support") >= min_weight)
+    counted = common if ignored is None else common.join(ignored.toDF("_item"), "_item", "left_anti")
+    frequent = stage(counted.withColumn("_code", F.monotonically_increasing_id()))
+
+    totals = _pairs(_coded(baskets, frequent)).groupBy("_a", "_b").agg(*(F.sum(name).alias(name) for name in amounts))
+    pairs = totals.where(F.col(weight) >= min_weight)
+    for side in "ab":
+        names = frequent.renamed(_code=f"_{side}", _item=f"{item}_{side}", _support=f"{weight}_{side}")
+        # A lookup in a large table reads its rows twice, and the pairs should be counted only once.
+        pairs = lookup(pairs if fits_broadcast(names) else materialize(pairs), names, [f"_{side}"])
+    return pairs.select(f"{item}_a", f"{item}_b", f"{weight}_a", f"{weight}_b", *amounts)
+
+
+def _coded(baskets: DataFrame, frequent: Staged) -> DataFrame:
+    """Replace `items` by `_codes`: the numbers of the frequent ones, in the order of their texts."""
+    others = baskets.drop("items").columns
+    if fits_broadcast(frequent):
+        codes = word_codes(F.col("items"), frequent.renamed(_item="keyword", _code="code"))
+        return baskets.select(*others, codes.alias("_codes"))
+    members = lookup(baskets.select(*others, F.explode("items").alias("_item")), frequent, ["_item"])
+    codes = F.sort_array(F.collect_list(F.struct("_item", "_code")))["_code"]
+    return members.groupBy(*others).agg(codes.alias("_codes"))
+
+
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """Each basket's row once per two of its `_codes`, the earlier in `_a` and the later in `_b`."""
+    starts = F.when(F.size("_codes") > 1, F.sequence(F.lit(1), F.size("_codes") - 1, F.lit(_STRIPE)))
+    tasks = shuffle_partitions(baskets.sparkSession)
+    stripes = baskets.withColumn("_start", F.explode(starts)).repartition(tasks, "_basket", "_start")
+    firsts = stripes.select("*", F.posexplode(F.slice("_codes", F.col("_start"), _STRIPE)).alias("_offset", "_a"))
+    later = F.slice("_codes", F.col("_start") + F.col("_offset") + 1, F.size("_codes"))
+    return firsts.select("_a", F.explode(later).alias("_b"), *baskets.drop("_codes").columns)

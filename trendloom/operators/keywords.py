@@ -1,16 +1,21 @@
-"""Picking the keywords of titles, by rarity or by meaning."""
+"""Picking the keywords of titles, by rarity or by meaning.
+
+The table of words is measured first. While it fits a broadcast, titles are scored where they lie and
+nothing is shuffled. A larger one is joined to the titles' words, with the same result.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
 from trendloom.functions.columns import computed_once, row_count
-from trendloom.functions.scores import comparable
-from trendloom.functions.text import distinct_words
-from trendloom.operators.joins import lookup
+from trendloom.functions.scores import snapped
+from trendloom.functions.text import distinct_words, words
+from trendloom.operators.joins import fits_broadcast, lookup
 from trendloom.operators.ranking import top_per_group
+from trendloom.operators.word_lists import central_words, heaviest_words, mean_direction
 from trendloom.operators.words import counted_title_words, title_words, without_stop_words
 from trendloom.settings import shuffle_partitions
 from trendloom.sources.inputs import read_table
@@ -53,16 +58,20 @@ def by_video(videos: DataFrame) -> DataFrame:
 
 def best_keywords(scored: DataFrame, score: str, count: int) -> DataFrame:
     """Each video's `count` highest-scoring words, ties to the lower word, numbered in `place`."""
-    return top_per_group(scored, ["video_id"], [comparable(score).desc(), "keyword"], count)
+    return top_per_group(scored, ["video_id"], [snapped(score).desc(), "keyword"], count)
 
 
 def keywords_by_rarity(videos: DataFrame, stop_words: DataFrame, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
     """Each video's row once per keyword, chosen by TF-IDF, with `keyword`, `score` and `place`."""
     titles_with_word = title_words(videos.select("title"), stop_words).groupBy("keyword").count()
-    rarity = titles_with_word.select("keyword", F.log((1 + row_count(videos)) / (1 + F.col("count"))).alias("_rarity"))
-    terms = lookup(counted_title_words(by_video(videos), stop_words).drop("title"), rarity, ["keyword"])
-    scored = terms.withColumn("score", F.col("occurrences") * F.col("_rarity")).drop("occurrences", "_rarity")
-    return best_keywords(scored, "score", count)
+    weight = F.log((1 + row_count(videos)) / (1 + F.col("count"))).alias("weight")
+    rarity = stage(titles_with_word.select("keyword", weight))
+    if fits_broadcast(rarity):
+        return _row_per_keyword(videos, heaviest_words(words("title"), rarity, count), "score")
+    uses = counted_title_words(by_video(videos), stop_words).drop("title")
+    terms = lookup(uses, rarity.renamed(weight="_rarity"), ["keyword"])
+    score = (F.col("occurrences") * F.col("_rarity")).alias("score")
+    return best_keywords(terms.select(*videos.drop("title").columns, "keyword", score), "score", count)
 
 
 def keywords_by_meaning(videos: DataFrame, vocabulary: Vocabulary, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
@@ -70,6 +79,8 @@ def keywords_by_meaning(videos: DataFrame, vocabulary: Vocabulary, count: int =
 
     The keywords are the title's words whose embeddings have the highest cosine to the title's vector.
     """
+    if fits_broadcast(vocabulary.table):
+        return _row_per_keyword(videos, central_words(words("title"), vocabulary.table, count), "similarity")
     titles, total = _summed_embeddings(videos, vocabulary)
     cosine = vectors.dot("embedding", total, vocabulary.dimensions) * F.col("_scale") / F.col("embedding_length")
     scored = vocabulary.candidates(titles).select(*videos.drop("title").columns, "keyword", cosine.alias("similarity"))
@@ -81,6 +92,9 @@ def with_title_vectors(videos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Videos whose titles have no known word, or whose embeddings cancel out, are left out.
     """
+    if fits_broadcast(vocabulary.table):
+        direction = computed_once(mean_direction(words("title"), vocabulary.table))
+        return videos.withColumn("vector", direction).where(F.isnotnull("vector"))
     titles, total = _summed_embeddings(videos, vocabulary)
     return titles.select(*videos.columns, vectors.scaled(total, "_scale", vocabulary.dimensions).alias("vector"))
 
@@ -91,6 +105,10 @@ def unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     return measured.withColumn("vector", vectors.scaled("vector", "_scale", dimensions)).drop("_scale")
 
 
+def _row_per_keyword(videos: DataFrame, ranked_words: Column, score: str) -> DataFrame:
+    return videos.select(*videos.drop("title").columns, F.inline(ranked_words).alias("keyword", score, "place"))
+
+
 def _summed_embeddings(videos: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, list[str]]:
     """The videos with the non-zero sum of their words' embeddings and its `_scale`, and the sum's columns.
 

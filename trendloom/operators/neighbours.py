@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.functions.scores import SCORE_DECIMALS, comparable
+from trendloom.functions.scores import SCORE_DECIMALS, snapped
 from trendloom.operators.joins import lookup
 from trendloom.operators.ranking import top_per_group
 from trendloom.settings import shuffle_partitions
@@ -94,8 +94,8 @@ def approximate_nearest(
 
     levels = math.ceil(math.log(member_count / settings.tile_rows, settings.fan_out))
     audited = queries.orderBy(F.hash("query"), "query").limit(_AUDITED_QUERIES)
-    bars = stage(exact(audited).groupBy("query").agg(comparable(F.min("similarity")).alias("bar")))
-    reaches_bar = (comparable("similarity") >= F.col("bar")).cast("int")
+    bars = stage(exact(audited).groupBy("query").agg(snapped(F.min("similarity")).alias("bar")))
+    reaches_bar = (snapped("similarity") >= F.col("bar")).cast("int")
     while True:
         found = stage(_search_index(points, count, barred, levels, settings))
         recall = lookup(found.frame, bars, ["query"]).agg(F.avg(reaches_bar)).first()[0]
@@ -171,7 +171,9 @@ def _search_tiles(
         queries = _with_exclusions(queries, members.select("member", "cell", "_member_shard"), barred)
     tiles = _by_tile(queries).cogroup(_by_tile(members.select("*", _every_shard("query"))))
     best = tiles.applyInArrow(scorer, _result_schema(queries, members)).drop("place")
-    return top_per_group(best, ["query"], [comparable("similarity").desc(), "member"], count)
+    # The tiles of a query lie in different tasks, so ranking ahead of the shuffle would drop nothing.
+    gathered = best.repartition(shuffle_partitions(best.sparkSession), "query")
+    return top_per_group(gathered, ["query"], [snapped("similarity").desc(), "member"], count)
 
 
 def _with_exclusions(queries: DataFrame, placed_members: DataFrame, barred: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+
+# On a local disk, Spark's default way to commit a checkpoint file starts several processes for every rename.
+_PLAIN_RENAMES = {
+    _FILE_MANAGER: "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -110,6 +117,8 @@ class StreamRunner:
         spark, settings = self.warehouse.spark, dict(_MERGE_SESSIONS_EARLY)
         if not spark.conf.get(_STATE_PROVIDER, None):
             settings |= _STATE_ON_DISK
+        if self.warehouse.root.startswith("file:") and not spark.conf.get(_FILE_MANAGER, None):
+            settings |= _PLAIN_RENAMES
         if is_single_machine(spark):
             # Every partition commits its state in every batch, so more partitions than cores only add files.
             cores = spark.sparkContext.defaultParallelism
