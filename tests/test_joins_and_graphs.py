@@ -13,7 +13,7 @@ from tests.conftest import AS_IF_LARGE
 from trendloom.analytics.word_graph import keyword_graph_rank
 from trendloom.operators.graphs import page_rank, with_components
 from trendloom.operators.itemsets import co_occurrences
-from trendloom.operators.joins import fits_broadcast, lookup, salted_join
+from trendloom.operators.joins import fits_broadcast, lookup, not_yet_in, salted_join
 from trendloom.session import session_settings
 from trendloom.sources.scratch import stage
 
@@ -38,6 +38,13 @@ def test_salting_deals_a_hot_key_over_tasks(spark):
     assert max(loads.values()) < loads.total() / 10
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small batch", "large batch"])
+def test_a_batch_keeps_the_keys_that_history_lacks(spark, settings):
+    with session_settings(spark, settings):
+        new = not_yet_in(spark.range(4990, 5010), spark.range(0, 5000, 2), ["id"])
+        assert bag(new) == {(key,): 1 for key in range(4990, 5010) if key % 2 or key >= 5000}
+
+
 def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
     assert fits_broadcast(stage(spark.range(1000)))
     assert not fits_broadcast(stage(spark.range(2_000_000).select(F.lit(0).alias("same"))))

@@ -18,7 +18,7 @@ from trendloom.functions import vectors
 from trendloom.functions.columns import as_rows
 from trendloom.functions.text import WORD, words
 from trendloom.operators.joins import lookup
-from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary, best_keywords, with_title_vectors
+from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary, best_keywords, by_video, with_title_vectors
 from trendloom.operators.words import without_stop_words
 from trendloom.registry import job
 from trendloom.settings import SENTENCE_MODEL, shuffle_partitions
@@ -98,8 +98,9 @@ def _title_scorer(folder: str, max_tokens: int) -> Callable[[Iterator[pa.RecordB
 def score_with_neighbouring_words(videos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The stand-in for `score_with_sentence_model`. A word that the vocabulary lacks is known by its neighbours."""
     size = vocabulary.dimensions
-    titles = with_title_vectors(videos.select("video_id", "title"), vocabulary).withColumn("words", words("title"))
-    positioned = titles.select("*", F.posexplode_outer("words").alias("position", "keyword"))
+    titles = with_title_vectors(by_video(videos.select("video_id", "title")), vocabulary)
+    split = titles.withColumn("words", words("title"))
+    positioned = split.select("*", F.posexplode_outer("words").alias("position", "keyword"))
     known = lookup(positioned, vocabulary.table, ["keyword"])
     borrowers = as_rows(
         {"keyword": F.get("words", F.col("position") + step), "weight": weight}

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.times import micros
 from trendloom.operators.cleaning import clean_events, first_seen
+from trendloom.operators.joins import not_yet_in
 from trendloom.operators.ranking import first_per_key
 from trendloom.operators.thinning import thin_locally
 from trendloom.registry import job
@@ -81,7 +82,7 @@ class OrderedSilver:
         """Process one batch of bronze rows. Doing so again replaces what the first attempt wrote."""
         clean, is_late = clean_events(events), self._is_late(batch_id)
         firsts = first_per_key(clean.where(~is_late), ["video_id"], self.order).select(*EVENT_FIELDS)
-        unseen = firsts.join(self.videos.before(batch_id).select("video_id"), "video_id", "left_anti")
+        unseen = not_yet_in(firsts, self.videos.before(batch_id), ["video_id"]) if batch_id else firsts
         self.videos.write(_stamped(unseen), batch_id)
         entry = clean.agg(
             F.count("*").alias("passing_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.times import micros
 from trendloom.operators.cleaning import clean_events, is_usable, normalize
-from trendloom.operators.joins import lookup
+from trendloom.operators.joins import lookup, not_yet_in
 from trendloom.operators.ranking import first_per_key
 from trendloom.operators.running import max_before, with_running
 from trendloom.operators.thinning import spaced_times, thin_locally
@@ -116,7 +116,7 @@ def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunne
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         known = stored.select("video_id").union(discovered.before(batch_id).select("video_id"))
-        new = first_per_key(batch, ["video_id"], _ARRIVAL_ORDER).join(known, "video_id", "left_anti")
+        new = not_yet_in(first_per_key(batch, ["video_id"], _ARRIVAL_ORDER), known, ["video_id"])
         described = lookup(new, records, ["channel"], "left").fillna(0, ["channel_videos"])
         discovered.write(described.withColumnRenamed("received_at", "discovered_at").drop("snapshot_id"), batch_id)
 
