@@ -12,9 +12,11 @@ from tests.conftest import reopened
 from tests.faults import stop_at
 from tests.samples import in_order_of_arrival, land, utc
 from trendloom.plans.bronze import bronze_ingest_stream
+from trendloom.plans.validation import validate_and_quarantine
 from trendloom.registry import all_jobs
 from trendloom.session import session_settings
 from trendloom.settings import BATCH_BYTES, MID_MONTH, TEN_DAY_CUTS
+from trendloom.sources.inputs import MissingInputError
 from trendloom.sources.tables import BatchTable
 from trendloom.streaming import arrivals, pairing, windows
 from trendloom.streaming.runner import StreamRunner
@@ -48,6 +50,29 @@ def test_a_backlog_in_any_order_is_taken_in_bounded_batches(spark, awkward_table
     assert len(list(tmp_path.glob("warehouse/checkpoints/*/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize("job", [*STREAMS, validate_and_quarantine], ids=lambda job: job.__name__)
+def test_a_mistyped_data_folder_is_refused_before_anything_is_written(spark, warehouse, tmp_path, job):
+    closing = {"last_run": True} if "last_run" in inspect.signature(job).parameters else {}
+    with pytest.raises(MissingInputError):
+        job(spark, str(tmp_path / "mistyped"), warehouse=warehouse, **closing)
+    assert not any(tmp_path.glob("warehouse/*"))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_niche_activity", "stream_latest_metrics", "stream_live_leaderboard", "stream_quality_monitor"]
+)
+def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, name):
+    for table in ("video_snapshots", "topic_messages"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert all_jobs()[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_a_new_application_without_new_input_returns_the_stored_result(spark, awkward_dir, warehouse):
+    windows.stream_quality_monitor(spark, awkward_dir, warehouse=warehouse)
+    again = windows.stream_quality_monitor(spark, awkward_dir, warehouse=reopened(warehouse))
+    assert_same_table(again.toArrow(), defined_result(windows.stream_quality_monitor, awkward_dir))
+
+
 def snapshot(snapshot_id: int, video_id: str, hour: int) -> dict:
     counts = {"views": 1, "likes": 1}
     return {"snapshot_id": snapshot_id, "video_id": video_id, **counts, "received_at": utc(2024, 1, 1, hour)}

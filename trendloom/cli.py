@@ -14,6 +14,7 @@ from trendloom.deployment import Deployment, DeploymentError, typed_settings
 from trendloom.plans.pipeline import STAGES
 from trendloom.registry import Job, all_jobs
 from trendloom.session import build_session
+from trendloom.sources.inputs import MissingInputError
 from trendloom.sources.scratch import scratch_scope
 
 
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         command.handle(command)
-    except (DeploymentError, tomllib.TOMLDecodeError) as error:
+    except (DeploymentError, MissingInputError, tomllib.TOMLDecodeError) as error:
         parser.error(str(error))
 
 

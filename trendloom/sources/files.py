@@ -21,6 +21,10 @@ class Folder:
         self._store.mkdirs(self._location)
         return self
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._store.exists(self._location)
+
     def touch(self, name: str) -> None:
         """Create an empty file, named in full or relative to the folder."""
         self._store.create(self._new_path(self._location, name)).close()

@@ -6,6 +6,11 @@ from trendloom.operators.quality import valid_videos
 from trendloom.schemas import INPUT_TABLES
 from trendloom.settings import batch_bytes
 from trendloom.sources.feeds import Feed
+from trendloom.sources.files import Folder
+
+
+class MissingInputError(FileNotFoundError):
+    """The data folder lacks a table that the job reads."""
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -13,9 +18,18 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def input_pattern(data_dir: str, name: str) -> str:
-    """The same place as a glob. Only in that form does a stream take a single file as well as a folder."""
-    return f"{data_dir}/{{{name}.parquet}}"
+def require_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The full path of an input table. Streams and the catalog would take a missing one for an empty one."""
+    table = Folder(spark, input_path(data_dir, name))
+    if not table.exists():
+        raise MissingInputError(f"There is no input table at {table.path}.")
+    return table.path
+
+
+def input_pattern(spark: SparkSession, data_dir: str, name: str) -> str:
+    """An input table's path as a glob. Only in that form does a stream take a single file as well as a folder."""
+    parent, _, table = require_input(spark, data_dir, name).rpartition("/")
+    return f"{parent}/{{{table}}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool =
     a stream that must be `in_order` takes all that have landed since its last batch at once.
     """
     limit = None if in_order else batch_bytes(spark)
-    return Feed(spark, input_pattern(data_dir, name), INPUT_TABLES[name], limit).read_stream()
+    return Feed(spark, input_pattern(spark, data_dir, name), INPUT_TABLES[name], limit).read_stream()
 
 
 def read_valid_videos(spark: SparkSession, data_dir: str) -> DataFrame:

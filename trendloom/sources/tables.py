@@ -254,6 +254,7 @@ class MergeTable(Table):
     "max". A key disappears when its row fails the SQL condition `keep`. Every `fold_every`-th batch is
     stored together with everything before it, so a read never covers more batches than that. Batches
     are numbered from 0 without gaps, and `fold_every` must stay the same over the life of the table.
+    It is registered on construction if the catalog lacks it.
     """
 
     def __init__(
@@ -275,6 +276,8 @@ class MergeTable(Table):
         aggregates |= {column: f"{function}({column})" for column, function in (folds or {}).items()}
         self._values = [f"{aggregate} AS {column}" for column, aggregate in aggregates.items()]
         self._keep = keep
+        if not self.spark.catalog.tableExists(self.qualified):
+            self._publish_view()
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch that holds at most one change per key. Applying it again changes nothing."""
@@ -287,12 +290,6 @@ class MergeTable(Table):
         if (fold := batch_id - 1) > 0 and fold % self.fold_every == 0:
             self._changes.retire(range(fold - self.fold_every, fold))
 
-    def read(self) -> DataFrame:
-        """The current rows, read by name."""
-        if not self.spark.catalog.tableExists(self.qualified):
-            self._publish_view()
-        return super().read()
-
     def before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they were before a batch: all, or those of the keys, or parts of keys, in `matching`."""
         log = self._log(batch_id - 1)

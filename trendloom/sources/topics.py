@@ -63,7 +63,7 @@ class FolderTopic:
     @classmethod
     def recorded(cls, spark: SparkSession, data_dir: str) -> "FolderTopic":
         """The input table `topic_messages`, read in place."""
-        return cls(spark, input_pattern(data_dir, "topic_messages"))
+        return cls(spark, input_pattern(spark, data_dir, "topic_messages"))
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""

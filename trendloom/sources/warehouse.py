@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.schemas import INPUT_TABLES
 from trendloom.sources.files import Folder
-from trendloom.sources.inputs import input_path
+from trendloom.sources.inputs import require_input
 from trendloom.sources.scratch import at_end_of_scope, scratch_folder
 
 DEFAULT_DATABASE = "video_analytics"
@@ -60,7 +60,7 @@ class Warehouse:
 
     def attach_input(self, data_dir: str, source: str, table: str) -> None:
         """Make an input table readable under a name of this warehouse, without copying it."""
-        location = sql_text(Folder(self.spark, input_path(data_dir, source)).path)
+        location = sql_text(require_input(self.spark, data_dir, source))
         columns = INPUT_TABLES[source].toDDL()
         name = self.qualified(table)
         self.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")

@@ -133,8 +133,9 @@ def silver_arrival_dedup_stream(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Clean the bronze stream with bounded memory: each video at most once an hour, and no upload too old."""
+    snapshots = _arriving_snapshots(spark, data_dir)
     runner = StreamRunner.for_ordered_stream(spark, THINNED_TABLE, warehouse, last_run)
-    thin_sightings(_arriving_snapshots(spark, data_dir), runner)
+    thin_sightings(snapshots, runner)
     return runner.warehouse.read(THINNED_TABLE).drop(BATCH_ID)
 
 
@@ -143,8 +144,9 @@ def stream_visibility_sessions(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Group each video's sightings into spells of visibility that end after six hours without one."""
+    snapshots = _arriving_snapshots(spark, data_dir)
     runner = StreamRunner.for_ordered_stream(spark, SESSION_TABLE, warehouse, last_run)
-    track_sessions(_arriving_snapshots(spark, data_dir), runner)
+    track_sessions(snapshots, runner)
     return runner.warehouse.read(SESSION_TABLE)
 
 
@@ -153,8 +155,9 @@ def stream_milestone_alerts(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Alert once when a tracked video crosses ten thousand views, and at every further power of ten."""
+    snapshots = _arriving_snapshots(spark, data_dir)
     runner = StreamRunner.for_ordered_stream(spark, ALERT_TABLE, warehouse, last_run)
-    alert_on_milestones(_arriving_snapshots(spark, data_dir), runner)
+    alert_on_milestones(snapshots, runner)
     return runner.warehouse.read(ALERT_TABLE).drop(BATCH_ID)
 
 
@@ -163,6 +166,7 @@ def stream_new_video_discovery(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Announce videos on the stream that the silver table doesn't hold yet, with their channel's record."""
+    snapshots, stored = _arriving_snapshots(spark, data_dir), read_table(spark, data_dir, "stored_videos")
     runner = StreamRunner.for_ordered_stream(spark, DISCOVERY_TABLE, warehouse, last_run)
-    discover_videos(_arriving_snapshots(spark, data_dir), read_table(spark, data_dir, "stored_videos"), runner)
+    discover_videos(snapshots, stored, runner)
     return runner.warehouse.read(DISCOVERY_TABLE).drop(BATCH_ID)

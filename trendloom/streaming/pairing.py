@@ -52,7 +52,8 @@ def stream_poll_pairing(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Pair the streams of search and statistics responses, and report searches unanswered within a minute."""
-    runner = StreamRunner.for_ordered_stream(spark, PAIRING_TABLE, warehouse, last_run)
     searches = stream_table(spark, data_dir, "search_responses", in_order=True)
-    pair_polls(searches, stream_table(spark, data_dir, "stats_responses", in_order=True), runner)
+    statistics = stream_table(spark, data_dir, "stats_responses", in_order=True)
+    runner = StreamRunner.for_ordered_stream(spark, PAIRING_TABLE, warehouse, last_run)
+    pair_polls(searches, statistics, runner)
     return runner.warehouse.read(PAIRING_TABLE).drop(BATCH_ID)

@@ -73,8 +73,15 @@ class Leaderboard:
         contenders = self._contenders(changed, batch_id) if batch_id else changed
         head = top_per_group(contenders, ["niche"], [F.desc("trend_score"), "video_id"], self.depth)
         self.heads.write(head, batch_id)
+        self.board.replace(self._leaders(batch_id))
+
+    def read(self) -> DataFrame:
+        """The current leaderboard, which is empty until the first batch has come."""
+        return self.board.read() if self.board.versions() else self._leaders(0)
+
+    def _leaders(self, batch_id: int) -> DataFrame:
         leaders = self.heads.batch(batch_id).where(F.col("place") <= self.size)
-        self.board.replace(leaders.select("niche", "place", "video_id", "ingestion_time", "views", "trend_score"))
+        return leaders.select("niche", "place", "video_id", "ingestion_time", "views", "trend_score")
 
     def _contenders(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Per niche, videos that all rank ahead of all others, and that are at least `size` if it has as many."""
@@ -103,6 +110,7 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str, *, warehouse: Ware
 @job
 def stream_live_leaderboard(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a live top ten per niche by trend score, with each video judged by its newest snapshot."""
+    snapshots = stream_table(spark, data_dir, "video_snapshots")
     leaderboard = Leaderboard(StreamRunner(warehouse or Warehouse.scratch(spark)))
-    leaderboard.run(stream_table(spark, data_dir, "video_snapshots"))
-    return leaderboard.board.read()
+    leaderboard.run(snapshots)
+    return leaderboard.read()

@@ -140,9 +140,10 @@ def stream_keyword_windows(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
 ) -> DataFrame:
     """Track which title words are current: distinct videos per word over 24 hours, every six hours."""
-    runner = StreamRunner.for_ordered_stream(spark, KEYWORD_WINDOW_TABLE, warehouse, last_run)
     snapshots = stream_table(spark, data_dir, "video_snapshots", in_order=True)
-    track_current_words(snapshots, read_stop_words(spark, data_dir), runner)
+    stop_words = read_stop_words(spark, data_dir)
+    runner = StreamRunner.for_ordered_stream(spark, KEYWORD_WINDOW_TABLE, warehouse, last_run)
+    track_current_words(snapshots, stop_words, runner)
     return runner.warehouse.read(KEYWORD_WINDOW_TABLE).drop(BATCH_ID)
 
 
