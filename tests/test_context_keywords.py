@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.comparison import ask, bag
+from tests.comparison import ask, assert_same_table, bag
+from tests.conftest import AS_IF_LARGE
 from tests.samples import WORDS
 from trendloom.models import context_keywords
 from trendloom.operators.keywords import Vocabulary
@@ -90,6 +91,12 @@ def test_the_stand_in_knows_a_word_by_its_neighbours(spark):
     assert dict(scored.select("keyword", "similarity").collect()) == pytest.approx(expected)
 
 
+def test_the_stand_in_picks_the_same_words_with_and_without_a_broadcast(spark, data_dir):
+    broadcast = context_keywords.title_keywords_language_model(spark, data_dir).toArrow()
+    with session_settings(spark, AS_IF_LARGE):
+        assert_same_table(broadcast, context_keywords.title_keywords_language_model(spark, data_dir).toArrow())
+
+
 def test_the_result_tells_when_the_stand_in_was_used(spark, awkward_dir, caplog):
     keywords = context_keywords.title_keywords_language_model(spark, awkward_dir)
     assert set(bag(keywords.select("model"))) == {("blended_word_vectors",)}

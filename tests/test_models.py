@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 
 from tests.comparison import ask, bag
+from tests.conftest import AS_IF_LARGE
 from trendloom.models import embeddings, launches, niche_models, similarity
 from trendloom.models.evaluation import REPORT_TABLE
 from trendloom.operators.keywords import Vocabulary, keywords_by_meaning
 from trendloom.operators.neighbours import DEFAULT_SEARCH, SearchSettings
+from trendloom.session import session_settings
 from trendloom.sources.inputs import read_stop_words, read_valid_videos
 
 LAUNCHES = """
@@ -77,6 +79,12 @@ def test_every_title_gets_one_niche_that_was_trained_on(spark, awkward_dir):
     assert predicted.groupby("title").predicted_niche.nunique().max() == 1
 
 
+def test_niches_are_the_same_with_and_without_a_broadcast(spark, awkward_dir):
+    broadcast = bag(niche_models.infer_video_niche(spark, awkward_dir))
+    with session_settings(spark, AS_IF_LARGE):
+        assert bag(niche_models.infer_video_niche(spark, awkward_dir)) == broadcast
+
+
 def test_like_rate_models_equal_a_ridge_fit_to_all_rows(spark, data_dir):
     videos = ask(
         data_dir,

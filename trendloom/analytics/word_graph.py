@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.columns import as_rows, row_count
 from trendloom.functions.text import distinct_words
 from trendloom.operators.graphs import page_rank, with_components
-from trendloom.operators.itemsets import co_occurrences
+from trendloom.operators.itemsets import co_occurrences, numbered_pairs
 from trendloom.operators.joins import lookup
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, read_valid_videos
@@ -14,11 +14,15 @@ from trendloom.sources.scratch import materialize
 
 
 def word_pairs(videos: DataFrame, stop_words: DataFrame, min_videos: int) -> DataFrame:
-    """The pairs of words that at least `min_videos` titles share. Equal titles are paired only once."""
+    """The pairs of words that at least `min_videos` titles share."""
+    return co_occurrences(_titles(videos), "keyword", "videos", min_videos, summed=["views"], ignored=stop_words)
+
+
+def _titles(videos: DataFrame) -> DataFrame:
+    """The distinct titles as baskets of words, so that equal titles are paired only once."""
     views = F.sum(F.col("views").cast("double")).alias("views")
     titles = videos.groupBy("title").agg(F.count("*").alias("videos"), views)
-    baskets = titles.withColumn("items", distinct_words("title"))
-    return co_occurrences(baskets, "keyword", "videos", min_weight=min_videos, summed=["views"], ignored=stop_words)
+    return titles.withColumn("items", distinct_words("title"))
 
 
 def word_attraction(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3) -> DataFrame:
@@ -31,8 +35,9 @@ def word_attraction(videos: DataFrame, stop_words: DataFrame, min_videos: int =
 
 def word_centrality(videos: DataFrame, stop_words: DataFrame, min_videos: int = 2) -> DataFrame:
     """The PageRank of words, with links weighted by the number of titles that two words share."""
-    links = word_pairs(videos, stop_words, min_videos).select("keyword_a", "keyword_b", "videos")
-    return page_rank(links).withColumnRenamed("node", "keyword")
+    links, words = numbered_pairs(_titles(videos), "videos", min_videos, ignored=stop_words)
+    ranks = lookup(page_rank(links), words.renamed(code="node", item="keyword"), ["node"])
+    return ranks.select("keyword", "links", "strength", "centrality")
 
 
 def word_themes(videos: DataFrame, stop_words: DataFrame, min_videos: int = 3, one_in: int = 20) -> DataFrame:

@@ -27,7 +27,7 @@ def length(vector: Vector, size: int = DIMENSIONS) -> Column:
 
 def squared_distance(left: Vector, right: Vector, size: int = DIMENSIONS) -> Column:
     """The squared Euclidean distance between two vectors."""
-    return F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in _pairs(left, right, size)))
+    return F.expr(" + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in _pairs(left, right, size)))
 
 
 def scaled(vector: Vector, factor: str, size: int = DIMENSIONS) -> Column:

@@ -17,19 +17,28 @@ from pyspark.sql import functions as F
 from trendloom.functions import vectors
 from trendloom.functions.columns import as_rows
 from trendloom.functions.text import WORD, words
-from trendloom.operators.joins import lookup
-from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary, best_keywords, by_video, with_title_vectors
+from trendloom.operators.joins import fits_broadcast, lookup
+from trendloom.operators.keywords import (
+    KEYWORDS_PER_TITLE,
+    Vocabulary,
+    best_keywords,
+    by_video,
+    row_per_keyword,
+    with_title_vectors,
+)
+from trendloom.operators.word_lists import context_words
 from trendloom.operators.words import without_stop_words
 from trendloom.registry import job
 from trendloom.settings import SENTENCE_MODEL, shuffle_partitions
 from trendloom.sources.inputs import read_stop_words, read_valid_videos
+from trendloom.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
 _WINDOWS_PER_CALL = 64
 
-# How much a word's own vector and those of the words before and after it count in the stand-in.
-_CONTEXT_WEIGHTS = {-1: 0.5, 0: 1.0, 1: 0.5}
+# How much the words before and after a word count in the stand-in, against 1 for the word itself.
+_NEIGHBOUR_SHARE = 0.5
 
 
 def score_with_sentence_model(videos: DataFrame, model_folder: str, max_tokens: int = 256) -> DataFrame:
@@ -104,7 +113,7 @@ def score_with_neighbouring_words(videos: DataFrame, vocabulary: Vocabulary) ->
     known = lookup(positioned, vocabulary.table, ["keyword"])
     borrowers = as_rows(
         {"keyword": F.get("words", F.col("position") + step), "weight": weight}
-        for step, weight in _CONTEXT_WEIGHTS.items()
+        for step, weight in ((-1, _NEIGHBOUR_SHARE), (0, 1.0), (1, _NEIGHBOUR_SHARE))
     )
     aligned = known.withColumn("alignment", vectors.dot("embedding", "vector", size))
     lent = aligned.select("video_id", "embedding", "alignment", borrowers).where(F.isnotnull("keyword"))
@@ -116,14 +125,30 @@ def score_with_neighbouring_words(videos: DataFrame, vocabulary: Vocabulary) ->
     return blended.select("video_id", "keyword", similarity.alias("similarity"))
 
 
+def keywords_by_neighbours(
+    videos: DataFrame, vocabulary: Vocabulary, stop_words: DataFrame, count: int = KEYWORDS_PER_TITLE
+) -> DataFrame:
+    """Each title's best words under the stand-in. While the words fit a broadcast, nothing is shuffled."""
+    zero = {"embedding": F.array_repeat(F.lit(0.0), vocabulary.dimensions), "embedding_length": F.lit(0.0)}
+    barred = stop_words.select(F.col("word").alias("keyword")).withColumns(zero)
+    table = stage(vocabulary.table.frame.unionByName(barred))
+    if fits_broadcast(table):
+        ranked = context_words(words("title"), table, _NEIGHBOUR_SHARE, count)
+        return row_per_keyword(videos.select("video_id", "title"), ranked, "similarity")
+    scored = score_with_neighbouring_words(videos, vocabulary)
+    return best_keywords(without_stop_words(scored, stop_words), "similarity", count)
+
+
 @job
 def title_keywords_language_model(spark: SparkSession, data_dir: str, *, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
     """Extract three keywords per title with the session's sentence model, or with a stand-in if none is set."""
     videos = read_valid_videos(spark, data_dir).select("video_id", "title")
+    stop_words = read_stop_words(spark, data_dir)
     if model := spark.conf.get(SENTENCE_MODEL, None):
-        scored = score_with_sentence_model(videos, model)
+        scored = without_stop_words(score_with_sentence_model(videos, model), stop_words)
+        best = best_keywords(scored, "similarity", count)
     else:
         logger.warning("%s is not set; using blended word vectors in place of a sentence model.", SENTENCE_MODEL)
-        scored, model = score_with_neighbouring_words(videos, Vocabulary.read(spark, data_dir)), "blended_word_vectors"
-    best = best_keywords(without_stop_words(scored, read_stop_words(spark, data_dir)), "similarity", count)
+        best = keywords_by_neighbours(videos, Vocabulary.read(spark, data_dir), stop_words, count)
+        model = "blended_word_vectors"
     return best.select("video_id", "place", "keyword", "similarity", F.lit(model).alias("model"))

@@ -7,15 +7,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.text import distinct_words, fold_text, title_marks
+from trendloom.functions.text import distinct_words, fold_text, title_marks, words
 from trendloom.functions.times import utc_weekday
 from trendloom.models.evaluation import report, split_by_upload
-from trendloom.operators.joins import lookup
+from trendloom.operators.joins import fits_broadcast, lookup
 from trendloom.operators.keywords import by_video
 from trendloom.operators.ranking import top_per_group
+from trendloom.operators.word_lists import winning_label
 from trendloom.registry import job
 from trendloom.sources.inputs import read_valid_videos
-from trendloom.sources.scratch import materialize
+from trendloom.sources.scratch import Staged, materialize, stage
 from trendloom.sources.tables import ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 
@@ -54,13 +55,21 @@ class NicheClassifier:
 
     def predict(self, videos: DataFrame) -> DataFrame:
         """Replace `title` by the saved model's `predicted_niche`; the commonest niche if no word is known."""
-        kept = videos.drop("title").columns
-        worded = by_video(videos).withColumn("word", F.explode_outer(distinct_words("title")))
-        ballots = lookup(worded, self.votes.read().withColumnRenamed("niche", "candidate"), ["word"], "left")
-        tallies = ballots.groupBy(*kept, "candidate").agg(F.sum("vote").alias("votes"))
-        winners = top_per_group(tallies, ["video_id"], [F.desc("votes"), "candidate"], 1)
-        predicted = F.coalesce("candidate", F.lit(self.commonest_niche()))
-        return winners.select(*kept, predicted.alias("predicted_niche"))
+        votes = F.collect_list(F.struct(F.col("niche").alias("label"), "vote")).alias("votes")
+        ballots = stage(self.votes.read().groupBy(F.col("word").alias("keyword")).agg(votes))
+        predicted = F.coalesce("label", F.lit(self.commonest_niche())).alias("predicted_niche")
+        return _with_winners(videos, ballots).select(*videos.drop("title").columns, predicted)
+
+
+def _with_winners(videos: DataFrame, ballots: Staged) -> DataFrame:
+    """Add the `label` that the title's words vote for. A model that fits a broadcast needs no shuffle."""
+    if fits_broadcast(ballots):
+        return videos.withColumn("label", winning_label(words("title"), ballots))
+    kept = videos.drop("title").columns
+    worded = by_video(videos).withColumn("keyword", F.explode_outer(distinct_words("title")))
+    votes = lookup(worded, ballots, ["keyword"], "left").select(*kept, F.inline_outer("votes"))
+    tallies = votes.groupBy(*kept, "label").agg(F.sum("vote").alias("votes"))
+    return top_per_group(tallies, ["video_id"], [F.desc("votes"), "label"], 1)
 
 
 def infer_niches(videos: DataFrame, warehouse: Warehouse, first_test_upload: datetime = FIRST_TEST_UPLOAD) -> DataFrame:

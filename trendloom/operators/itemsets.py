@@ -27,10 +27,23 @@ def co_occurrences(
     A basket has an array of distinct texts in `items`, a `weight` and the `summed` columns. The texts in
     the one column of `ignored` don't count. A pair comes as `<item>_a` < `<item>_b`, with the total weight
     of each item in `<weight>_a` and `<weight>_b`, and with the totals over the baskets that have both.
+    """
+    pairs, items = numbered_pairs(baskets, weight, min_weight, summed, ignored)
+    for side in "ab":
+        names = items.renamed(code=f"code_{side}", item=f"{item}_{side}", support=f"{weight}_{side}")
+        # A lookup in a large table reads its rows twice, and the pairs should be counted only once.
+        pairs = lookup(pairs if fits_broadcast(names) else materialize(pairs), names, [f"code_{side}"])
+    return pairs.select(f"{item}_a", f"{item}_b", f"{weight}_a", f"{weight}_b", weight, *summed)
+
+
+def numbered_pairs(
+    baskets: DataFrame, weight: str, min_weight: int = 1, summed: Sequence[str] = (), ignored: DataFrame | None = None
+) -> tuple[DataFrame, Staged]:
+    """The pairs of `co_occurrences` as `code_a` and `code_b`, and each `code` with its `item` and `support`.
 
     There is no self-join. Items too rare for any pair are dropped first and the others are numbered, so a
-    pair is two integers until it has proved frequent. A long basket is dealt over tasks in stripes, and
-    pairs are summed in the task that forms them, before they are shuffled.
+    pair is two integers. A long basket is dealt over tasks in stripes, and pairs are summed in the task
+    that forms them, before they are shuffled.
     """
     amounts = [weight, *summed]
     baskets = materialize(baskets.select(F.monotonically_increasing_id().alias("_basket"), "items", *amounts))
@@ -40,12 +53,8 @@ def co_occurrences(
     frequent = stage(counted.withColumn("_code", F.monotonically_increasing_id()))
 
     totals = _pairs(_coded(baskets, frequent)).groupBy("_a", "_b").agg(*(F.sum(name).alias(name) for name in amounts))
-    pairs = totals.where(F.col(weight) >= min_weight)
-    for side in "ab":
-        names = frequent.renamed(_code=f"_{side}", _item=f"{item}_{side}", _support=f"{weight}_{side}")
-        # A lookup in a large table reads its rows twice, and the pairs should be counted only once.
-        pairs = lookup(pairs if fits_broadcast(names) else materialize(pairs), names, [f"_{side}"])
-    return pairs.select(f"{item}_a", f"{item}_b", f"{weight}_a", f"{weight}_b", *amounts)
+    pairs = totals.where(F.col(weight) >= min_weight).toDF("code_a", "code_b", *amounts)
+    return pairs, frequent.renamed(_code="code", _item="item", _support="support")
 
 
 def _coded(baskets: DataFrame, frequent: Staged) -> DataFrame:

@@ -67,7 +67,7 @@ def keywords_by_rarity(videos: DataFrame, stop_words: DataFrame, count: int = KE
     weight = F.log((1 + row_count(videos)) / (1 + F.col("count"))).alias("weight")
     rarity = stage(titles_with_word.select("keyword", weight))
     if fits_broadcast(rarity):
-        return _row_per_keyword(videos, heaviest_words(words("title"), rarity, count), "score")
+        return row_per_keyword(videos, heaviest_words(words("title"), rarity, count), "score")
     uses = counted_title_words(by_video(videos), stop_words).drop("title")
     terms = lookup(uses, rarity.renamed(weight="_rarity"), ["keyword"])
     score = (F.col("occurrences") * F.col("_rarity")).alias("score")
@@ -80,7 +80,7 @@ def keywords_by_meaning(videos: DataFrame, vocabulary: Vocabulary, count: int =
     The keywords are the title's words whose embeddings have the highest cosine to the title's vector.
     """
     if fits_broadcast(vocabulary.table):
-        return _row_per_keyword(videos, central_words(words("title"), vocabulary.table, count), "similarity")
+        return row_per_keyword(videos, central_words(words("title"), vocabulary.table, count), "similarity")
     titles, total = _summed_embeddings(videos, vocabulary)
     cosine = vectors.dot("embedding", total, vocabulary.dimensions) * F.col("_scale") / F.col("embedding_length")
     scored = vocabulary.candidates(titles).select(*videos.drop("title").columns, "keyword", cosine.alias("similarity"))
@@ -105,7 +105,8 @@ def unit_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     return measured.withColumn("vector", vectors.scaled("vector", "_scale", dimensions)).drop("_scale")
 
 
-def _row_per_keyword(videos: DataFrame, ranked_words: Column, score: str) -> DataFrame:
+def row_per_keyword(videos: DataFrame, ranked_words: Column, score: str) -> DataFrame:
+    """Each video's row, without its title, once per ranked word, with `keyword`, the `score` and `place`."""
     return videos.select(*videos.drop("title").columns, F.inline(ranked_words).alias("keyword", score, "place"))
 
 

@@ -36,6 +36,19 @@ def central_words(words: Column, embeddings: Staged, count: int) -> Column:
     return _per_title(words, embeddings, partial(_central, count=count), _RANKED_WORDS)
 
 
+def context_words(words: Column, embeddings: Staged, neighbour_share: float, count: int) -> Column:
+    """Like `central_words`, with a share of the embeddings of the words before and after each word added to its own.
+
+    An unknown word can thus be picked as well. A word whose `embedding` in the table is zero never is.
+    """
+    return _per_title(words, embeddings, partial(_in_context, share=neighbour_share, count=count), _RANKED_WORDS)
+
+
+def winning_label(words: Column, ballots: Staged) -> Column:
+    """The `label` with the highest sum of `vote` in the `votes` of the distinct known words, ties to the lower."""
+    return _per_title(words, ballots, _winners, "string")
+
+
 def mean_direction(words: Column, embeddings: Staged) -> Column:
     """The mean `embedding` of the distinct known words, scaled to length 1; null if there is none or it is zero."""
     return _per_title(words, embeddings, _direction_lists, "array<double>")
@@ -50,12 +63,21 @@ class _Uses:
     """The distinct known words of a batch of titles, as positions of `title` and `word`, ordered by both."""
 
     def __init__(self, words: pa.ListArray, table: pa.Table):
-        self.table, self.title_count = table, len(words)
+        self.words, self.table, self.title_count = words, table, len(words)
         found = pc.index_in(pc.list_flatten(words), value_set=table["keyword"].combine_chunks())
-        titles, size = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy(), max(len(table), 1)
-        cells, self.occurrences = np.unique(titles * size + found.drop_null().to_numpy(), return_counts=True)
+        self._positions = pc.indices_nonzero(found.is_valid()).to_numpy().astype(int)
+        titles, size = pc.list_parent_indices(words).to_numpy()[self._positions], max(len(table), 1)
+        self._cells = titles * size + found.drop_null().to_numpy()
+        cells, self.occurrences = np.unique(self._cells, return_counts=True)
         self.title, self.word = np.divmod(cells, size)
 
+    def in_reading_order(self) -> np.ndarray:
+        """The use that each word of the batch belongs to; -1 for unknown words and for a gap around each title."""
+        uses = np.unique(self._cells, return_inverse=True)[1]
+        line = np.full(len(pc.list_flatten(self.words)) + self.title_count + 1, -1)
+        line[self._positions + self.title[uses] + 1] = uses
+        return line
+
     def values(self, column: str) -> np.ndarray:
         """A number column of the table, for each use."""
         return self.table[column].to_numpy()[self.word]
@@ -107,6 +129,42 @@ def _central(uses: _Uses, count: int) -> pa.ListArray:
     return uses.best(products / uses.values("embedding_length"), count)
 
 
+def _in_context(known: _Uses, share: float, count: int) -> pa.ListArray:
+    barred = known.table.filter(pc.field("embedding_length") == 0)["keyword"].combine_chunks()
+    texts = pc.unique(pc.list_flatten(known.words)).sort()
+    candidates = _Uses(known.words, pa.table({"keyword": texts.filter(pc.invert(pc.is_in(texts, barred)))}))
+    borrower, word, weight = _loans(known, candidates, share)
+
+    axes, size = known.axes(), len(candidates.word)
+    products, squares = np.zeros((2, size))
+    for axis, direction in zip(axes, _directions(known, axes), strict=True):
+        blend = np.bincount(borrower, weight * axis[word], size)
+        products += blend * direction[candidates.title]
+        squares += blend * blend
+    cosines = products / np.sqrt(np.where(squares > 0, squares, 1))
+    return candidates.best(np.where(np.bincount(borrower, minlength=size) > 0, cosines, np.nan), count)
+
+
+def _loans(known: _Uses, candidates: _Uses, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which candidate gets the embedding of which word of the table, and with what weight."""
+    lenders = known.in_reading_order()
+    at = np.flatnonzero(lenders >= 0)
+    at = at[known.values("embedding_length")[lenders[at]] > 0]
+    around = candidates.in_reading_order()[at[:, None] + [-1, 0, 1]]
+    loans, sides = np.nonzero(around >= 0)
+    return around[loans, sides], known.word[lenders[at[loans]]], np.array([share, 1, share])[sides]
+
+
+def _winners(uses: _Uses) -> pa.Array:
+    ballots = uses.table["votes"].combine_chunks().take(uses.word)
+    labels, votes = ballots.flatten().flatten()
+    cast = pa.table({"title": uses.title[pc.list_parent_indices(ballots).to_numpy()], "label": labels, "vote": votes})
+    tallies = cast.group_by(["title", "label"], use_threads=False).aggregate([("vote", "sum")])
+    ranked = tallies.sort_by([("vote_sum", "descending"), ("label", "ascending")])
+    firsts = pc.index_in(np.arange(uses.title_count), ranked["title"].combine_chunks())
+    return ranked["label"].combine_chunks().take(firsts)
+
+
 def _direction_lists(uses: _Uses) -> pa.ListArray:
     directions = _directions(uses, uses.axes())
     starts = len(directions) * np.arange(uses.title_count + 1, dtype=np.int32)
