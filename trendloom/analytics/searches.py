@@ -1,13 +1,17 @@
 """What the pollers' searches return, and what was known about it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions.times import hours_between
 from trendloom.operators.joins import lookup
 from trendloom.operators.polls import hit_ids, list_length, one_per_poll, search_hits, succeeded
 from trendloom.operators.ranking import first_per_key, last_per_key, top_per_group
-from trendloom.operators.running import as_of_join, group_sum, rows_before, with_running
+from trendloom.operators.running import as_of_join, following, group_sum, rows_before, sum_before, with_running
 from trendloom.registry import job
+from trendloom.settings import AS_OF
 from trendloom.sources.inputs import read_snapshots, read_table
 
 RESULTS_PER_SEARCH = 10
@@ -65,6 +69,27 @@ def views_known_at_search(searches: DataFrame, snapshots: DataFrame) -> DataFram
     return as_of_join(probes, known, "video_id", left_time="polled_at", right_time="known_at", left_id=hit_key)
 
 
+def outages(searches: DataFrame, as_of: datetime = AS_OF, min_hours: float = 6) -> DataFrame:
+    """The spells of more than `min_hours` up to `as_of` in which a niche had no successful search.
+
+    A spell starts at a success or at the niche's first poll, and has no `ended_at` while it lasts. Its
+    `failed_polls` tell a service that refused the calls from a poller that made none.
+    """
+    made = searches.where(F.isnotnull("niche") & (F.col("polled_at") <= F.lit(as_of)))
+    order, failed = ["polled_at", "poll_id"], F.isnotnull("error_text").cast("int").alias("failed")
+    tallies = {"poll_no": rows_before(), "failures": sum_before("failed"), "all_failures": group_sum("failed")}
+    polls = with_running(one_per_poll(made.select("niche", *order, failed)), ["niche"], order, **tallies)
+    starts = polls.where("failed = 0 OR poll_no = 0").drop("failed", "poll_no")
+    spells = with_running(starts, ["niche"], order, success=following(F.struct("polled_at", "failures"))).select(
+        "niche",
+        F.col("polled_at").alias("started_at"),
+        F.col("success.polled_at").alias("ended_at"),
+        hours_between("polled_at", F.coalesce("success.polled_at", F.lit(as_of))).alias("hours"),
+        (F.coalesce("success.failures", "all_failures") - F.col("failures")).alias("failed_polls"),
+    )
+    return spells.where(F.col("hours") > min_hours)
+
+
 @job
 def top_videos_per_niche(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the pollers' search from landed data: the ten most viewed videos of each niche."""
@@ -88,3 +113,9 @@ def search_chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hits_known_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every search hit the view count that bronze knew at that moment, never a later one."""
     return views_known_at_search(read_table(spark, data_dir, "search_responses"), read_snapshots(spark, data_dir))
+
+
+@job
+def poller_outages(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, min_hours: float = 6) -> DataFrame:
+    """Find the spells of over six hours in which a niche went unwatched, those that still last included."""
+    return outages(read_table(spark, data_dir, "search_responses"), as_of, min_hours)

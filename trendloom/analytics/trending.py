@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import first_label
+from trendloom.functions.columns import as_rows, first_label
 from trendloom.functions.scores import DEFAULT_WEIGHTS, TrendWeights, comparable, hours_since_publish, trend_score
 from trendloom.functions.times import end_of_day, utc_date
 from trendloom.operators.cleaning import READING_ORDER, first_seen, readings
@@ -90,14 +90,19 @@ def comparable_videos(scored: DataFrame) -> DataFrame:
     return scored.where(F.isnotnull("niche") & (F.col("views") > 0) & (F.col("hours_since_publish") > 0))
 
 
-def daily_charts(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
-    """The chart of every day, scored at the midnight that ends it, with each video's place the day before."""
+def _daily_scores(snapshots: DataFrame, weights: TrendWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Each video's last reading of a day, scored at the midnight that ends it; null if unviewed or not yet out."""
     dated = readings(snapshots).select(
         utc_date("ingestion_time").alias("chart_date"), "video_id", "published_at", "views", "likes", *READING_ORDER
     )
     closing = last_per_key(dated, ["chart_date", "video_id"], READING_ORDER)
     hours = hours_since_publish(end_of_day("chart_date"))
-    scored = closing.where((hours > 0) & (F.col("views") > 0)).withColumn("trend_score", trend_score(hours))
+    return closing.withColumn("trend_score", F.when(hours > 0, trend_score(hours, weights)))
+
+
+def daily_charts(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
+    """The chart of every day, scored at the midnight that ends it, with each video's place the day before."""
+    scored = _daily_scores(snapshots).where(F.isnotnull("trend_score"))
     charts = top_per_group(scored, ["chart_date"], [F.desc("trend_score"), "video_id"], count)
 
     # A video has at most one chart row per day, so the calendar bounds this window.
@@ -106,6 +111,27 @@ def daily_charts(snapshots: DataFrame, count: int = CHART_SIZE) -> DataFrame:
     return charts.select("chart_date", "place", "video_id", "views", "trend_score", previous_place)
 
 
+def backtest(snapshots: DataFrame, weights: TrendWeights = DEFAULT_WEIGHTS, count: int = CHART_SIZE) -> DataFrame:
+    """Per day, the views that its top videos went on to gain the next day, for three ways of choosing them.
+
+    `score_gain` is that of the trend score's chart, `views_gain` that of simply taking the most viewed, and
+    `best_gain` that of hindsight. Only scored videos that were read again the next day take part, and a
+    counter that fell has gained nothing.
+    """
+    # A video has one row per day, so the calendar bounds this window.
+    by_date = Window.partitionBy("video_id").orderBy("chart_date")
+    read_next_day = F.datediff(F.lead("chart_date").over(by_date), "chart_date") == 1
+    gain = F.when(read_next_day, F.greatest(F.lead("views").over(by_date) - F.col("views"), F.lit(0)))
+    followed = _daily_scores(snapshots, weights).withColumn("gain", gain).dropna(subset=["gain", "trend_score"])
+
+    rankings = {"score_gain": "trend_score", "views_gain": "views", "best_gain": "gain"}
+    merits = as_rows({"ranking": name, "merit": F.col(column).cast("double")} for name, column in rankings.items())
+    entries = followed.select("chart_date", "video_id", "gain", merits)
+    charts = top_per_group(entries, ["chart_date", "ranking"], [F.desc("merit"), "video_id"], count)
+    days = charts.groupBy("chart_date").pivot("ranking", list(rankings)).sum("gain")
+    return days.withColumn("captured_share", F.try_divide("score_gain", "best_gain"))
+
+
 @job
 def top_trending_videos(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The headline list: from raw snapshots to the twenty videos with the highest trend score."""
@@ -140,3 +166,9 @@ def niche_relative_trend_scores(spark: SparkSession, data_dir: str, *, as_of: da
 def daily_trending_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the top-20 chart of every past day, with each video's place the day before."""
     return daily_charts(read_snapshots(spark, data_dir))
+
+
+@job
+def trend_score_backtest(spark: SparkSession, data_dir: str, *, weights: TrendWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Test per day how much of the next day's growth the trend chart foresaw, to choose weights on evidence."""
+    return backtest(read_snapshots(spark, data_dir), weights)
