@@ -38,6 +38,17 @@ def test_salting_deals_a_hot_key_over_tasks(spark):
     assert max(loads.values()) < loads.total() / 10
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_deals_out_copies_of_one_row_even_with_a_null_key(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 6000, 1, numPartitions=32).select(key)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}):
+        loads = bag(salted_join(rows, spark.range(400).toDF("key"), ["key"], "left").select(F.spark_partition_id()))
+    assert loads.total() == 6000
+    assert max(loads.values()) < loads.total() / 10
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small batch", "large batch"])
 def test_a_batch_keeps_the_keys_that_history_lacks(spark, settings):
     with session_settings(spark, settings):

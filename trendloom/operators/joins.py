@@ -58,7 +58,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Shuffle join that deals the rows of each hot key over many tasks and copies its table row to them.
 
     Hot keys are found in a sample; a key that it misses is joined all the same, in one task. The salt is
-    a hash of the row, so a recomputed task sends every row where it sent it before.
+    a hash of the row plus its partition's number. Copies of one row are thus dealt out as well, and a
+    recomputed task sends every row where it sent it before. A hot null key is dealt out like any other.
     """
     spark, keys = rows.sparkSession, list(keys)
     fraction = min(1.0, _SAMPLES_PER_TASK / slice_rows(spark))
@@ -67,7 +68,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hottest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot_keys = F.broadcast(stage(hottest.select(*keys, ways.alias("_ways"))).frame)
 
-    salts = F.coalesce("_ways", F.lit(1))
-    dealt = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    own_salt = F.zeroifnull(F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), "_ways"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_ways") - 1)))
+    dealt = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", own_salt)
+    copied = table.join(hot_keys, keys, "left").withColumn("_salt", every_salt)
     return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
