@@ -7,7 +7,7 @@ All of them expect batches in order of `received_at`. None groups a video's rows
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,6 @@ from trendloom.functions.times import micros
 from trendloom.operators.cleaning import clean_events, is_usable, normalize
 from trendloom.operators.joins import lookup, not_yet_in
 from trendloom.operators.ranking import first_per_key
-from trendloom.operators.running import max_before, with_running
 from trendloom.operators.thinning import spaced_times, thin_locally
 from trendloom.registry import job
 from trendloom.sources.inputs import read_table, stream_table
@@ -88,25 +87,52 @@ def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hou
 def alert_on_milestones(
     snapshots: DataFrame, runner: StreamRunner, milestones: Sequence[int] = MILESTONES
 ) -> StreamingQuery:
-    """Append an alert whenever a snapshot takes a video's peak views past a milestone."""
+    """Append an alert whenever a snapshot takes a video's peak views past a milestone.
+
+    No video's snapshots are put in order. One aggregation finds the first to reach each milestone, and a
+    second, over just the videos that passed one, finds the peak before it.
+    """
     alerts = BatchTable(runner.warehouse, ALERT_TABLE, _ALERT_SCHEMA)
     peaks = MergeTable(runner.warehouse, "peak_views", "video_id STRING, views BIGINT", ["video_id"], {"views": "max"})
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        batch_peaks = materialize(batch.groupBy("video_id").agg(F.max("views").alias("views")))
-        earlier_peaks = peaks.before(batch_id, batch_peaks.select("video_id"))
-        # An earlier peak has no time, and so comes before all rows of the batch.
-        history = batch.distinct().unionByName(earlier_peaks, allowMissingColumns=True)
-        ordered = with_running(history, ["video_id"], _ARRIVAL_ORDER, previous_peak=max_before("views"))
-        records = ordered.where(F.col("views") > F.col("previous_peak"))
-        candidates = records.withColumn("milestone", F.explode(F.lit(list(milestones)).cast("array<long>")))
-        alerts.write(candidates.where("previous_peak < milestone AND milestone <= views"), batch_id)
-        peaks.merge(batch_peaks, batch_id)
+        videos = materialize(_milestones_reached(batch, milestones))
+        earlier = peaks.before(batch_id, videos.select("video_id")).withColumnRenamed("views", "earlier_peak")
+        reached = videos.join(earlier, "video_id", "left").select("*", F.inline("reached"))
+        crossed = reached.where("coalesce(earlier_peak, first_views) < milestone AND milestone <= views")
+        alerts.write(_alerts(batch, crossed.select("video_id", "milestone", "crossing", "earlier_peak")), batch_id)
+        peaks.merge(videos.select("video_id", "views"), batch_id)
 
     viewed = snapshots.where("video_id IS NOT NULL AND views > 0").select("video_id", "views", *_ARRIVAL_ORDER)
     return runner.for_each_settled_batch(viewed, ALERT_TABLE, raise_alerts, "received_at")
 
 
+def _sighting() -> Column:
+    return F.struct(*_ARRIVAL_ORDER, "views")
+
+
+def _milestones_reached(batch: DataFrame, milestones: Sequence[int]) -> DataFrame:
+    """Per video: its peak `views`, its `first_views`, and for each milestone the first sighting that `reached` it."""
+    sighting, views = _sighting(), F.col("views")
+    reached = [
+        F.struct(level.cast("long").alias("milestone"), F.min(F.when(views >= level, sighting)).alias("crossing"))
+        for level in map(F.lit, milestones)
+    ]
+    return batch.groupBy("video_id").agg(
+        F.max(views).alias("views"), F.min(sighting)["views"].alias("first_views"), F.array(*reached).alias("reached")
+    )
+
+
+def _alerts(batch: DataFrame, crossed: DataFrame) -> DataFrame:
+    """Each crossing with the greatest views before it, in this batch or an earlier one."""
+    views_before = F.greatest("earlier_peak", F.when(_sighting() < F.col("crossing"), F.col("views")))
+    crossings = lookup(batch, crossed, ["video_id"]).groupBy("video_id", "milestone", "crossing")
+    alerts = crossings.agg(F.max(views_before).alias("previous_peak"))
+    return alerts.select(
+        "video_id", "milestone", "crossing.snapshot_id", "crossing.received_at", "crossing.views", "previous_peak"
+    )
+
+
 def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Append each video that `stored` lacks, once, with the record that its channel has there."""
     discovered = BatchTable(runner.warehouse, DISCOVERY_TABLE, _DISCOVERY_SCHEMA)
