@@ -1,6 +1,7 @@
 """How the views of videos grow over time, from their irregular snapshots."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from trendloom.operators.joins import lookup
 from trendloom.operators.ranking import top_per_group
 from trendloom.operators.running import following, previous, with_running
 from trendloom.registry import job
+from trendloom.settings import AS_OF
 from trendloom.sources.inputs import read_snapshots
 from trendloom.sources.scratch import materialize
 
 LAUNCH_AGES_HOURS = (1, 6, 24, 168)
+REFRESHES_PER_NICHE = 50
 
 
 def growth_intervals(snapshots: DataFrame) -> DataFrame:
@@ -51,6 +54,27 @@ def title_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stalest_counts(snapshots: DataFrame, as_of: datetime = AS_OF, count: int = REFRESHES_PER_NICHE) -> DataFrame:
+    """Per niche, the videos with the most `unseen_views`: their last known pace times the hours since they were read.
+
+    The pace is that between a video's last two readings up to `as_of`, and its niche that of the last.
+    """
+    series = one_per_instant(readings(snapshots).where(F.col("ingestion_time") <= F.lit(as_of)), "views", "niche")
+    last_two = top_per_group(series, ["video_id"], [F.desc("ingestion_time")], 2)
+    reading = F.struct("ingestion_time", "views", "niche")
+    videos = last_two.groupBy("video_id").agg(F.min(reading).alias("before"), F.max(reading).alias("latest"))
+    pace = _views_per_hour(F.col("before"), F.col("latest"))
+    growing = videos.where(F.isnotnull("latest.niche") & (F.col("latest.views") > F.col("before.views"))).select(
+        "latest.niche",
+        "video_id",
+        F.col("latest.ingestion_time").alias("last_read"),
+        "latest.views",
+        pace.alias("views_per_hour"),
+        (pace * hours_between("latest.ingestion_time", F.lit(as_of))).alias("unseen_views"),
+    )
+    return top_per_group(growing, ["niche"], [F.desc("unseen_views"), "video_id"], count)
+
+
 def _views_per_hour(start: Column, end: Column) -> Column:
     return (end["views"] - start["views"]) / hours_between(start["ingestion_time"], end["ingestion_time"])
 
@@ -177,3 +201,11 @@ def views_at_fixed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a power law to every tracked video, to tell those still climbing from those that levelled off."""
     return growth_curves(read_snapshots(spark, data_dir))
+
+
+@job
+def refresh_priorities(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, count: int = REFRESHES_PER_NICHE
+) -> DataFrame:
+    """Tell each niche's poller which fifty videos to read again first: those whose counts are most out of date."""
+    return stalest_counts(read_snapshots(spark, data_dir), as_of, count)
