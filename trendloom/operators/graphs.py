@@ -1,12 +1,12 @@
 """Algorithms on undirected graphs. Progress is written to shared storage, so a lost executor costs little."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.columns import as_rows
 from trendloom.operators.joins import fits_broadcast, lookup
 from trendloom.sources.scratch import Staged, materialize, stage
 
@@ -44,33 +44,15 @@ def _simplified(edges: DataFrame) -> Staged:
 
 
 def _first_nearby(edges: DataFrame, seed: int) -> Staged:
-    """Each node as `_old`, with the first node in hash order that one batch of edges links it to as `_new`."""
-    hashed = edges.select(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
-    ).toDF("_old", "_offer")
-    offers = hashed.mapInArrow(_batch_merger(), hashed.schema.toNullable())
-    return stage(offers.groupBy(F.col("_old.node").alias("_old")).agg(F.min("_offer")["node"].alias("_new")))
-
-
-def _batch_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The map-side step: union-find within each Arrow batch, which gives every node of it with its root."""
-
-    def root(parents: dict, node: tuple) -> tuple:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parents: dict[tuple, tuple] = {}
-            for edge in batch.to_pylist():
-                first, second = sorted(root(parents, (end["hash"], end["node"])) for end in edge.values())
-                parents[second] = first
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root(parents, node) for node in nodes]], schema=batch.schema)
-
-    return merge
+    """Each node as `_old`, with the first of its neighbours in hash order as `_new`.
+
+    Under an even seed a node counts as its own neighbour, which ends a lone edge. Under an odd one it
+    doesn't, so that all leaves of a hub take one name at once, wherever the hub stands in the order.
+    """
+    ends = [("_a", "_b"), ("_b", "_a")] + ([] if seed % 2 else [("_a", "_a"), ("_b", "_b")])
+    offers = edges.select(as_rows({"_old": F.col(node), "_offer": F.col(near)} for node, near in ends))
+    first = F.min(F.struct(F.xxhash64(F.lit(seed), "_offer"), "_offer"))["_offer"]
+    return stage(offers.groupBy("_old").agg(first.alias("_new")))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: Staged) -> DataFrame:
