@@ -1,5 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any store that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,13 @@ class Folder:
         """Create an empty file, named in full or relative to the folder."""
         self._store.create(self._new_path(self._location, name)).close()
 
+    def write(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder, and return its full path."""
+        file = self._new_path(self._location, name)
+        with closing(self._store.create(file)) as stream:
+            stream.write(content)
+        return file.toString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths under the folder that match a glob pattern."""
         matches = self._store.globStatus(self._new_path(self._location, pattern)) or []
