@@ -22,6 +22,9 @@ FEATURES = 2**14
 # This bounds the model that is sent to the executors at 64 MB.
 MAX_CENTROIDS = 1000
 
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
+
 _LONGEST_GRAM = 4
 _TEXTS_PER_MATRIX = 32
 _EXAMPLES_PER_CENTROID = 25
@@ -37,12 +40,12 @@ def term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
         some = pc.utf8_lower(texts.slice(first, _TEXTS_PER_MATRIX))
         content, offsets = utf8(pc.binary_join_element_wise(" ", some, " " * _LONGEST_GRAM, ""))
         letter = alphanumeric(content) & ~is_one_of(content, digits)
-        content, rows = content * letter, owners(offsets) * FEATURES
+        content, rows = np.where(letter, content, ord(" ")), owners(offsets) * FEATURES
         starts = np.flatnonzero(letter[1:])
         grams, cells = content[starts].astype(np.uint32), []
         for step in range(1, _LONGEST_GRAM):
             grams = grams << np.uint32(8) | content[starts + step]
-            features = ((grams + np.uint32(step)) * np.uint32(0x9E3779B1)) // np.uint32(2**32 // FEATURES)
+            features = grams * _GOLDEN_RATIO // np.uint32(2**32 // FEATURES)
             cells.append(rows[starts] + features)
             within_word = letter[starts + step]
             starts, grams = starts[within_word], grams[within_word]
