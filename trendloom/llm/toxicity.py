@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm import toxic_terms
-from trendloom.llm.arrays import lists, owners, positions_in, records, sorted_distinct
+from trendloom.llm.arrays import lists, odd_multipliers, offsets_of, owners, positions_in, records, sorted_distinct
 from trendloom.llm.fitting import bounded_sample, bounded_total, most_probable_weights, sigmoid
 from trendloom.llm.levenshtein import LevenshteinTrie
 from trendloom.llm.tasks import SLICE_BYTES, Columns, map_batches, slices, whole_text, with_computed
@@ -27,13 +27,20 @@ CONTEXT_WORDS = 5
 # What each feature of a mention adds to its log-odds of abuse, until the labels say otherwise.
 _CONTEXT_PRIORS = {"quoted": -4.0, "reported": -2.5, "negated": -2.5, "addressed": 1.5, "disguised": 1.5}
 
+# The same for a mention whose text spells out no other.
+_ALONE_PRIOR = 0.0
+
 # The same for terms as spelled and misspelled. Short words have many innocent neighbours.
-_LISTED_PRIOR, _SHORT_LISTED_PRIOR, _LEARNED_PRIOR = (-0.3, -0.5), (-0.3, -2.0), (-3.0, -4.0)
+_LISTED_PRIOR, _SHORT_LISTED_PRIOR, _LEARNED_MISSPELLING_PRIOR = (-0.3, -0.5), (-0.3, -2.0), -4.0
+
+# The log-odds that some word of a language is abusive, before its texts are looked at.
+_ABUSIVE_WORD_LOG_ODDS = -8.0
 
 _SHORTEST_WITH_EDITS = (5, 9)
 _TERM_SPREAD, _CONTEXT_SPREAD = 2.5, 1.0
 _BACKGROUND_PRIOR = -4.0
 _MIN_TOXIC_TEXTS = 3
+_SKETCHES = 4
 _MIN_LEARNED_LOG_ODDS = -2.0
 _FITTING_STEPS = 80
 
@@ -69,6 +76,8 @@ class Lexicon:
         def cues(listed: Sequence[str]) -> np.ndarray:
             return positions_in(neighbours, pa.array(listed)).reshape(around.shape) >= 0
 
+        matched, uses = np.unique(codes, return_inverse=True)
+        disguised = [_is_disguise(spellings[code].as_py(), self.trie.terms[terms[code]]) for code in matched]
         mentions = records(
             word=spellings.take(codes),
             term=terms[codes],
@@ -79,7 +88,7 @@ class Lexicon:
             reported=cues(toxic_terms.REPORTING_WORDS).any(axis=1),
             negated=cues(toxic_terms.NEGATING_WORDS)[:, CONTEXT_WORDS - 3 : CONTEXT_WORDS].any(axis=1),
             addressed=cues(toxic_terms.ADDRESSING_WORDS).any(axis=1),
-            disguised=pc.match_substring_regex(spellings.take(codes), r"\pL[0-9!$*@]+\pL"),
+            disguised=np.array(disguised, bool)[uses],
         )
         return {"mentions": lists(np.searchsorted(at, words.offsets), mentions)}
 
@@ -94,15 +103,15 @@ class _Evidence:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, mentions: pa.ListArray) -> "_Evidence":
-        found, text = mentions.flatten(), owners(mentions.offsets.to_numpy())
+    def of(cls, found: pa.StructArray, text: np.ndarray) -> "_Evidence":
         context = np.column_stack([found.field(name).to_numpy(zero_copy_only=False) for name in _CONTEXT_PRIORS])
         spelling = found.field("word").dictionary_encode().indices.to_numpy()
         keys = (text * len(found) + spelling) * 2 ** context.shape[1] + context @ 2 ** np.arange(context.shape[1])
         counts = np.zeros(len(found), bool)
         counts[np.unique(keys, return_index=True)[1]] = True
-        cell = 2 * found.field("term").to_numpy() + (found.field("edits").to_numpy() > 0)
-        return cls(text, cell, context.astype(np.float64), counts)
+        exact = found.field("edits").to_numpy() == 0
+        cell, alone = 2 * found.field("term").to_numpy() + ~exact, np.bincount(text, exact)[text] == exact
+        return cls(text, cell, np.column_stack([context, alone]).astype(np.float64), counts)
 
     def hazards(self, log_odds: np.ndarray, background: float, texts: int) -> np.ndarray:
         """For each text, minus the logarithm of the probability that nothing in it is abusive."""
@@ -121,7 +130,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> Columns:
         """The probability that each text is toxic, and its mentions with their own probabilities."""
         mentions = self.lexicon.mentions(texts)["mentions"]
-        evidence, found = _Evidence.of(mentions), mentions.flatten()
+        found = mentions.flatten()
+        evidence = _Evidence.of(found, owners(mentions.offsets.to_numpy()))
         log_odds = self.term_weights.ravel()[evidence.cell] + evidence.context @ self.context_weights
         judged = records(
             term=pa.array(self.lexicon.trie.terms, pa.string()).take(found.field("term")),
@@ -160,20 +170,29 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     sample = lookup(texts, bounded_sample(known, "doc_id", max_examples), ["doc_id"])
-    sketched = with_computed(sample, F.col("text"), _least_shingles, "sketch long")
-    examples = sketched.groupBy("sketch", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    examples = materialize(examples.select("toxic", "first.*"))
+    examples = _without_copies(sample)
 
     listed = list(dict.fromkeys(term.lower() for term in listed))
-    learned = [term for term in _telling_words(examples, max_terms) if term not in listed]
+    learned = {term: prior for term, prior in _telling_words(examples, max_terms).items() if term not in listed}
     fields = f"mentions array<struct<word: string, term: int, edits: int, {_MENTION_FIELDS}>>"
     mentioned = with_computed(examples, F.col("text"), Lexicon.of(listed, learned).mentions, fields).drop("text")
     table = bounded_total(mentioned, "doc_id", F.size("mentions"), max_mentions).toArrow().sort_by("doc_id")
     return _fitted(table["mentions"].combine_chunks(), table["toxic"].to_numpy() == 1, listed, learned)
 
 
-def _telling_words(examples: DataFrame, limit: int) -> list[str]:
-    """The words whose texts are mostly toxic, ordered by how unlikely that is at the overall share of toxic texts."""
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The texts that share none of a few min-hashes with an earlier one.
+
+    Otherwise every rare word of a toxic text with many copies would look abusive.
+    """
+    sketched = materialize(with_computed(sample, F.col("text"), _least_shingles, "sketches array<long>"))
+    postings = sketched.select("doc_id", F.explode("sketches").alias("sketch"))
+    firsts = postings.groupBy("sketch").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    return lookup(sketched, firsts.where(F.col("count") >= _SKETCHES), ["doc_id"], "left_semi").drop("sketches")
+
+
+def _telling_words(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The words whose texts are mostly toxic, with log-odds of abuse that allow for this being mere chance."""
     share = examples.agg((F.zeroifnull(F.sum("toxic")) + 1) / (F.count("*") + 2)).first()[0]
     counts = map_batches(examples.select("text", "toxic"), _word_counts, "word string, toxic long, texts long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
@@ -181,25 +200,26 @@ def _telling_words(examples: DataFrame, limit: int) -> list[str]:
     own_share = (toxic + share) / (toxic + clean + 1)
     surprise = toxic * F.log(own_share / share) + clean * F.log((1 - own_share) / (1 - share))
     telling = counts.where((toxic >= _MIN_TOXIC_TEXTS) & (own_share > (1 + share) / 2))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").limit(limit).collect()]
+    abuse = own_share / (1 + F.exp(-surprise - _ABUSIVE_WORD_LOG_ODDS))
+    return dict(telling.orderBy(surprise.desc(), "word").limit(limit).select("word", F.log(abuse / (1 - abuse))).collect())
 
 
-def _fitted(mentions: pa.ListArray, toxic: np.ndarray, listed: list[str], learned: list[str]) -> ToxicityModel:
-    evidence, spellings = _Evidence.of(mentions), mentions.flatten().field("word").dictionary_encode()
+def _fitted(mentions: pa.ListArray, toxic: np.ndarray, listed: list[str], learned: dict[str, float]) -> ToxicityModel:
+    found, text = mentions.flatten(), owners(mentions.offsets.to_numpy())
+    evidence, spellings = _Evidence.of(found, text), found.field("word").dictionary_encode()
     codes, misspelled = spellings.indices.to_numpy(), evidence.counts & (evidence.cell % 2 == 1)
     in_clean, in_toxic = (
-        np.bincount(codes[misspelled & (toxic[evidence.text] == label)], minlength=len(spellings.dictionary))
+        np.bincount(codes[misspelled & (toxic[text] == label)], minlength=len(spellings.dictionary))
         for label in (False, True)
     )
     ordinary = (in_clean > 1) & (in_clean > in_toxic)
-    used = evidence.counts & ~ordinary[codes]
-    evidence = _Evidence(evidence.text[used], evidence.cell[used], evidence.context[used], evidence.counts[used])
+    evidence = _Evidence.of(found.filter(~ordinary[codes]), text[~ordinary[codes]])
 
     priors = [_LISTED_PRIOR if len(term) > _SHORTEST_WITH_EDITS[0] else _SHORT_LISTED_PRIOR for term in listed]
-    term_priors = np.array(priors + [_LEARNED_PRIOR] * len(learned)).ravel()
+    term_priors = np.array(priors + [(prior, _LEARNED_MISSPELLING_PRIOR) for prior in learned.values()]).ravel()
     terms, context, background = _noisy_or_weights(evidence, toxic, term_priors)
     kept = np.flatnonzero(terms[len(listed) :, 0] > _MIN_LEARNED_LOG_ODDS)
-    lexicon = Lexicon.of(listed, [learned[index] for index in kept], spellings.dictionary.filter(ordinary).to_pylist())
+    lexicon = Lexicon.of(listed, np.array(list(learned), object)[kept], spellings.dictionary.filter(ordinary).to_pylist())
     return ToxicityModel(lexicon, np.vstack([terms[: len(listed)], terms[len(listed) + kept]]), context, background)
 
 
@@ -212,11 +232,11 @@ def _noisy_or_weights(
         log_odds = weights[evidence.cell] + evidence.context @ weights[cells:-1]
         hazards = evidence.hazards(log_odds, weights[-1], len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / -np.expm1(-hazards), -1.0)
-        by_mention = by_hazard[evidence.text] * sigmoid(log_odds)
+        by_mention = by_hazard[evidence.text] * sigmoid(log_odds) * evidence.counts
         by_background = by_hazard.sum() * sigmoid(weights[-1:])
         return np.hstack([np.bincount(evidence.cell, by_mention, cells), by_mention @ evidence.context, by_background])
 
-    prior = np.hstack([term_priors, list(_CONTEXT_PRIORS.values()), _BACKGROUND_PRIOR])
+    prior = np.hstack([term_priors, list(_CONTEXT_PRIORS.values()), _ALONE_PRIOR, _BACKGROUND_PRIOR])
     spread = np.where(np.arange(len(prior)) < cells, _TERM_SPREAD, _CONTEXT_SPREAD)
     weights = most_probable_weights(gradient, prior, spread, _FITTING_STEPS)
     return weights[:cells].reshape(-1, 2), weights[cells:-1], float(weights[-1])
@@ -228,11 +248,16 @@ def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_lower(words.vocabulary)
 
 
+def _is_disguise(word: str, term: str) -> bool:
+    """Whether a word departs from its term as innocent words seldom do: by signs, or by a plural, doubling or swap."""
+    return word != term and (not word.replace("'", "").isalpha() or set(word + "s") == set(term + "s"))
+
+
 def _least_shingles(texts: pa.Array) -> Columns:
     words = Words(texts, alphanumeric)
-    least, filled = np.zeros(len(texts), np.int64), words.counts > 0
-    least[filled] = np.minimum.reduceat(words.gram_hashes(8).view(np.int64), words.offsets[:-1][filled])
-    return {"sketch": least}
+    hashes, starts = words.gram_hashes(5), words.offsets[:-1][words.counts > 0]
+    least = np.column_stack([np.minimum.reduceat(hashes * own, starts) for own in odd_multipliers(_SKETCHES, seed=3)])
+    return {"sketches": lists(offsets_of((words.counts > 0) * _SKETCHES), least.view(np.int64).ravel())}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
