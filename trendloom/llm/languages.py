@@ -41,7 +41,7 @@ def term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
         content, offsets = utf8(pc.binary_join_element_wise(" ", some, " " * _LONGEST_GRAM, ""))
         letter = alphanumeric(content) & ~is_one_of(content, digits)
         content, rows = np.where(letter, content, ord(" ")), owners(offsets) * FEATURES
-        starts = np.flatnonzero(letter[1:])
+        starts = np.flatnonzero(letter[:-1] | letter[1:])
         grams, cells = content[starts].astype(np.uint32), []
         for step in range(1, _LONGEST_GRAM):
             grams = grams << np.uint32(8) | content[starts + step]
