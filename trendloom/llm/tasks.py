@@ -7,7 +7,6 @@ from typing import Any, TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +20,25 @@ from trendloom.sources.scratch import shared_root
 # Array code needs some forty times its input in memory, and is fastest while that stays near the processor's cache.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for the operators: ship their code, and bound Arrow batches unless the session does.
+
+    By default a batch has up to 64 MB. The JVM and the worker each hold it and its results more than once.
+    """
+    if not spark.conf.get(_BATCH_BYTES_SETTING, None):
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, once per application, so that it need not be installed there."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -62,7 +73,7 @@ def with_computed(rows: DataFrame, source: Column, function: Callable[[pa.Array]
     The function is broadcast with the model that it is bound to, so a worker unpacks it once for all its tasks.
     Only `source` goes to Python. Other columns stay in the JVM, or are not read if nothing uses them.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema, shared = to_arrow_schema(struct), rows.sparkSession.sparkContext.broadcast(function)
 
@@ -81,7 +92,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that a function makes of each partition's batches."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (batch_of(columns, schema) for columns in function(batches)), struct)
