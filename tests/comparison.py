@@ -38,6 +38,20 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(_tuples(without_zones(rows.toArrow() if isinstance(rows, DataFrame) else rows)))
 
 
+def shuffled_rows(executed: DataFrame) -> int:
+    """How many rows the shuffles of a frame that has been collected wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(executed._jdf.queryExecution().executedPlan())
+
+
 def without_zones(table: pa.Table) -> pa.Table:
     """The table with every timestamp column as plain UTC microseconds."""
     columns = [part.cast(pa.timestamp("us")) if pa.types.is_timestamp(part.type) else part for part in table.columns]

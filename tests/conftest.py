@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.samples import AwkwardTables, Tables, land
+from tests.samples import AwkwardTables, Tables, land, sentence_encoder
 from trendloom.session import build_session, session_settings
 from trendloom.settings import BROADCAST_BYTES, SLICE_ROWS
 from trendloom.sources.warehouse import Warehouse
@@ -56,7 +56,7 @@ def awkward_dir(awkward_tables, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return land(tmp_path_factory.mktemp("empty"), {})
+    return land(tmp_path_factory.mktemp("empty"), {"sentence_encoder": sentence_encoder()})
 
 
 @pytest.fixture(params=["recorded_dir", "awkward_dir"])

@@ -1,5 +1,7 @@
 """Making a step fail on purpose, to see what a stop at that point leaves behind."""
 
+from itertools import count
+
 import pytest
 
 
@@ -7,15 +9,20 @@ class Stopped(Exception):
     """Stands for a job that was killed."""
 
 
-def stop_at(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, times: int = 1, after: bool = False) -> None:
-    """Have the next `times` calls of a function raise `Stopped`, before it does its work or `after`."""
-    original, stops_left = getattr(owner, name), times
+def stop_at(
+    monkeypatch: pytest.MonkeyPatch,
+    owner: object,
+    name: str,
+    times: int = 1,
+    after: bool = False,
+    calls_before: int = 0,
+) -> None:
+    """Let some calls of a function pass, then have `times` calls raise `Stopped`, before their work or `after`."""
+    original, calls = getattr(owner, name), count()
 
     def stopping(*arguments, **keywords):
-        nonlocal stops_left
-        if not stops_left:
+        if not calls_before <= next(calls) < calls_before + times:
             return original(*arguments, **keywords)
-        stops_left -= 1
         if after:
             original(*arguments, **keywords)
         raise Stopped

@@ -5,6 +5,7 @@ from short lists, so that ties and exact boundaries are common, and nearly any f
 """
 
 import json
+import os
 import random
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
@@ -55,6 +56,31 @@ def land(folder: Path, tables: Tables, part: int = 0) -> str:
     return str(folder)
 
 
+def sentence_encoder() -> list[dict]:
+    """The rows of the recorded sentence model."""
+    return pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.001", "sentence_encoder.parquet")).to_pylist()
+
+
+def reading(snapshot_id: int, video_id: str, hour: int, **fields: object) -> dict:
+    """A usable snapshot that was taken, and arrived, some hours into January."""
+    time = utc(2024, 1, 1) + timedelta(hours=hour)
+    times = {"ingestion_time": f"{time:%Y-%m-%d %H:%M:%S}", "received_at": time}
+    return {"snapshot_id": snapshot_id, "video_id": video_id, "views": 1, "likes": 1, **times, **fields}
+
+
+def stored(video_id: str, **fields: object) -> dict:
+    """A valid silver row."""
+    times = dict.fromkeys(("published_at", "ingestion_time", "processed_time"), utc(2024, 1, 1))
+    return {"video_id": video_id, "title": "guitar", "views": 1, "likes": 1, **times, **fields}
+
+
+def recorded(values: list[bytes | dict], day: int = 1, first_offset: int = 0) -> list[dict]:
+    """Messages of one partition that arrived on a day of January, given as bytes or as JSON objects."""
+    encoded = (value if isinstance(value, bytes) else json.dumps(value).encode() for value in values)
+    envelope = {"partition_no": 0, "topic": "videos", "received_at": utc(2024, 1, day)}
+    return [{**envelope, "msg_offset": at, "msg_value": value} for at, value in enumerate(encoded, first_offset)]
+
+
 def in_order_of_arrival(tables: Tables, cuts: list[datetime]) -> list[Tables]:
     """Divide the tables into loads. Rows that arrived exactly at a cut, even copies, fall on either side of it."""
     loads: list[Tables] = [{} for _ in range(len(cuts) + 1)]
@@ -80,6 +106,7 @@ class AwkwardTables(random.Random):
             "stored_videos": [self._stored(name) for name in [*_VIDEO_IDS[::2], *(f"old{n}" for n in range(400))]],
             "word_vectors": self._word_vectors(),
             "stop_words": [{"word": word} for word in STOP_WORDS],
+            "sentence_encoder": sentence_encoder(),
         }
 
     def _skewed(self, values: list):

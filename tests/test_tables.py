@@ -49,6 +49,25 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, warehouse):
     assert ids(table.before(1)) == [0, 1]
 
 
+def test_a_repeated_batch_without_rows_empties_its_partition(spark, warehouse):
+    table = BatchTable(warehouse, "batches", "id long")
+    for batch_id, rows in [(0, spark.range(2)), (1, spark.range(5, 9)), (1, spark.range(0)), (2, spark.range(0))]:
+        table.write(rows, batch_id)
+    assert ids(table.read()) == ids(BatchTable(reopened(warehouse), "batches", "id long").read()) == [0, 1]
+    assert table.next_id() == 3
+
+
+def test_rows_from_the_same_source_are_not_written_again(spark, warehouse):
+    table = ReplaceTable(warehouse, "numbers")
+    assert [ids(table.replace(spark.range(n), source)) for n, source in [(1, "a"), (2, "a"), (3, ""), (1, "a")]] == [
+        [0],
+        [0],
+        [0, 1, 2],
+        [0],
+    ]
+    assert len(table.versions()) == 3
+
+
 def test_merges_count_once_across_folds_and_replays(spark, warehouse):
     schema = "key string, note string, total long"
     batches = [[("a", "first", 1), ("b", "gone", 2)], [("a", None, 2)], [("b", "gone", -2), (None, "odd", 1)], [], []]

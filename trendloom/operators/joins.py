@@ -42,16 +42,16 @@ def lookup(rows: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how:
     return salted_join(rows, table.frame, keys, how)
 
 
-def not_yet_in(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys a much larger table lacks. Neither side repeats a key, and none is null.
+def not_yet_in(rows: DataFrame | Staged, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a much larger table lacks. Neither side repeats a key; nulls match each other.
 
     An anti-join can broadcast only its right side, and so would shuffle all of history for every batch.
     The keys of a small batch are sent to the history instead, which is then only scanned.
     """
-    batch, known = stage(rows), history.select(*keys)
+    batch, known = rows if isinstance(rows, Staged) else stage(rows), history.select(*keys)
     if fits_broadcast(batch):
-        known = known.join(F.broadcast(batch.frame.select(*keys)), list(keys), "left_semi")
-    return batch.frame.join(known, list(keys), "left_anti")
+        known = join_null_safe(known, F.broadcast(batch.frame.select(*keys)), keys, "left_semi")
+    return join_null_safe(batch.frame, known, keys, "left_anti")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -55,4 +55,5 @@ INPUT_TABLES = {
     "stored_videos": _struct(**_EVENT_TYPES | {"published_at": _TIME, "ingestion_time": _TIME}, processed_time=_TIME),
     "word_vectors": _struct(word=_TEXT, embedding=ArrayType(FloatType())),
     "stop_words": _struct(word=_TEXT),
+    "sentence_encoder": _struct(file_name=_TEXT, content=_BYTES),
 }

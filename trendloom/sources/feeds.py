@@ -4,7 +4,7 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ class Feed:
         """An empty feed in scratch space."""
         return cls(spark, scratch_folder(spark, "feed").path, schema)
 
+    @classmethod
+    def growing(cls, rows: DataFrame, cuts: Sequence[datetime], schema: StructType) -> list["Feed"]:
+        """A feed in scratch space as it stands after each load of `split_into_loads`. The rows are written once."""
+        folder = scratch_folder(rows.sparkSession, "feed").path
+        load = sum(((F.col("received_at") >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
+        rows.select(*schema.names, load.alias("load")).write.partitionBy("load").mode("append").parquet(folder)
+        landed = accumulate(map(str, range(len(cuts) + 1)), "{},{}".format)
+        return [cls(rows.sparkSession, f"{folder}/load={{{numbers}}}/*.parquet", schema) for numbers in landed]
+
     def append(self, rows: DataFrame) -> None:
         """Land more rows."""
         append_files(rows, self.path)

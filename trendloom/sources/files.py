@@ -46,6 +46,11 @@ class Folder:
         """The sorted folders that match a glob pattern and hold a file named `marker`."""
         return [path.removesuffix(f"/{marker}") for path in self.find(f"{pattern}/{marker}")]
 
+    def stamp(self) -> tuple[int, int]:
+        """The size and the time of the last change of the file at the path."""
+        status = self._store.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
     def size(self) -> int:
         """The total size of its files in bytes."""
         return self._store.getContentSummary(self._location).getLength()

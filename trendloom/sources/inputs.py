@@ -1,5 +1,9 @@
 """Reading the input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.operators.quality import valid_videos
@@ -8,6 +12,8 @@ from trendloom.settings import batch_bytes
 from trendloom.sources.feeds import Feed
 from trendloom.sources.files import Folder
 
+_stand_ins: ContextVar[Mapping[str, DataFrame]] = ContextVar("stand_ins")
+
 
 class MissingInputError(FileNotFoundError):
     """The data folder lacks a table that the job reads."""
@@ -32,8 +38,20 @@ def input_pattern(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{parent}/{{{table}}}"
 
 
+@contextmanager
+def inputs_from(tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Inside the block, batch jobs read these frames in place of the input tables of the same names."""
+    earlier = _stand_ins.set(tables)
+    try:
+        yield
+    finally:
+        _stand_ins.reset(earlier)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its fixed schema."""
+    if (rows := _stand_ins.get({}).get(name)) is not None:
+        return rows.select(*INPUT_TABLES[name].names)
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 

@@ -5,22 +5,25 @@
 * `PartitionedTable` has single partitions replaced.
 * `BatchTable` has one partition per batch, so a replayed batch replaces its own rows.
 * `CarryTable` holds what one batch hands to the next.
+* `RebuildableTable` grows by batches, and can have all its rows replaced in between.
 * `MergeTable` takes upserts by key at the cost of the batch, not of the table.
 
 All of them can be registered again from their folders alone, so the catalog need not outlast a run.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendloom.operators.joins import join_null_safe
 from trendloom.sources.feeds import append_files
 from trendloom.sources.files import Folder, OwnedFolder
-from trendloom.sources.warehouse import Warehouse, sql_text
+from trendloom.sources.warehouse import TableKindError, Warehouse, sql_text
 
 # Formats that track their own partitions, so that the catalog must not be told about them.
 SELF_DESCRIBING_FORMATS = ("delta",)
@@ -29,10 +32,23 @@ BATCH_ID = "batch_id"
 
 _KIND_PROPERTY = "trendloom.kind"
 _PUBLISHED = "_PUBLISHED"
+_SOURCE = "_SOURCE_"
+_SPARK_FILE = re.compile(r"/part-[0-9]+-[0-9a-f-]{36}[^/]*$")
 
+# The batch that holds the rows of a rebuild. It comes before all batches of a stream.
+_BASE_BATCH = -1
 
-class TableKindError(Exception):
-    """The name is taken by a table whose folder is laid out in another way."""
+
+def fingerprint(rows: DataFrame, *settings: object) -> str:
+    """A digest of the files behind some rows, and of settings, to tell whether a job's input has changed.
+
+    Spark never gives two files the same name. A file from elsewhere counts with its size and time as well.
+    """
+    files = [
+        path if _SPARK_FILE.search(path) else (path, Folder(rows.sparkSession, unquote(path)).stamp())
+        for path in sorted(rows.inputFiles())
+    ]
+    return sha256(repr((files, settings)).encode()).hexdigest()[:32]
 
 
 def _columns(schema: StructType | str) -> str:
@@ -72,6 +88,10 @@ class Table:
         )
         return True
 
+    def _define_view(self, query: str) -> None:
+        """Make the name stand for a query, in a single step."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} {self._kind_clause()} AS {query}")
+
     def _kind_clause(self) -> str:
         return f"TBLPROPERTIES ('{_KIND_PROPERTY}' = '{type(self).__name__}')"
 
@@ -85,9 +105,10 @@ class Table:
 class AppendTable(Table):
     """A table that only grows. It is registered on construction if the catalog lacks it."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, path: str | None = None):
         super().__init__(warehouse, name)
         self.schema = schema
+        self.path = path or self.path
         self._create(schema, self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -107,21 +128,41 @@ class AppendTable(Table):
 class ReplaceTable(Table):
     """A table that is replaced by writing a new folder and then pointing the name at it.
 
-    The new rows may therefore be computed from the old ones, and a stop leaves one version whole.
+    The new rows may therefore be computed from the old ones, and a stop leaves one version whole. A format
+    with transactions gives the same by itself, and is overwritten in place.
     """
 
     def versions(self) -> list[str]:
         """The folders of the finished versions, oldest first."""
+        if self.format in SELF_DESCRIBING_FORMATS:
+            return self.warehouse.folder.marked(self.name, "_delta_log")
         return self.warehouse.folder.marked(f"{self.name}/v*", _PUBLISHED)
 
+    def source(self) -> str:
+        """What the current rows were made from, as told to `replace`. A job that finds its input here can stop."""
+        if not (versions := self.versions()):
+            return ""
+        if self.format in SELF_DESCRIBING_FORMATS:
+            return self.spark.sql(f"DESCRIBE HISTORY {sql_text(self.path)} LIMIT 1").first().userMetadata or ""
+        return "".join(path.rpartition(_SOURCE)[2] for path in Folder(self.spark, versions[-1]).find(f"{_SOURCE}*"))
+
     def read(self) -> DataFrame:
         """The current rows, read by table name. A catalog that lacks the name learns it again."""
         if not self.spark.catalog.tableExists(self.qualified) and (versions := self.versions()):
             self._create(self.spark.read.format(self.format).load(versions[-1]).schema, versions[-1])
         return super().read()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of the table, and return them as read back."""
+    def replace(self, rows: DataFrame, source: str = "") -> DataFrame:
+        """Make `rows` the whole content of the table, and return them as read back.
+
+        `source` names what they are made from. If the current rows have the same, nothing is written.
+        """
+        if source and source == self.source():
+            return self.read()
+        if self.format in SELF_DESCRIBING_FORMATS:
+            writer = rows.write.format(self.format).options(overwriteSchema=True, userMetadata=source)
+            writer.mode("overwrite").save(self.path)
+            return self.read()
         current = self.versions()[-1:]
         version = OwnedFolder(self.spark, self.path, _next_version(current))
         try:
@@ -129,6 +170,8 @@ class ReplaceTable(Table):
         except Exception:
             version.remove()
             raise
+        if source:
+            version.touch(_SOURCE + source)
         version.touch(_PUBLISHED)
         if not self._create(rows.schema, version.path):
             self._point_at(version.path, rows)
@@ -205,11 +248,26 @@ class BatchTable(PartitionedTable):
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
         super().__init__(warehouse, name, f"{_columns(schema)}, {BATCH_ID} BIGINT", BATCH_ID)
 
+    def next_id(self) -> int:
+        """The number after that of the last batch written; 0 for a new table."""
+        folders = self.warehouse.folder.find(f"{self.name}/{BATCH_ID}=*")
+        return max((int(folder.rpartition("=")[2]) + 1 for folder in folders), default=0)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, in place of any that an earlier attempt at it left."""
+        """Store the rows of a batch, even none, in place of any that an earlier attempt at it left."""
+        folder, written = Folder(self.spark, f"{self.path}/{BATCH_ID}={batch_id}"), Observation()
+        if attempted := folder.exists():
+            rows = rows.observe(written, F.count("*").alias("rows"))
         # Written by path, since an insert by name would first list the partitions of all earlier batches.
         writer = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.format(self.format).partitionBy(BATCH_ID)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        if self.format in SELF_DESCRIBING_FORMATS:
+            writer.mode("overwrite").option("replaceWhere", f"{BATCH_ID} = {batch_id}").save(self.path)
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+            # A dynamic overwrite touches only the partitions that it has rows for.
+            if attempted and not written.get["rows"]:
+                self.read().limit(0).write.format(self.format).mode("overwrite").save(folder.path)
+        folder.create()
         self._alter_partitions(f"ADD IF NOT EXISTS PARTITION ({BATCH_ID} = {batch_id})")
 
     def retire(self, batch_ids: Iterable[int]) -> None:
@@ -231,7 +289,7 @@ class BatchTable(PartitionedTable):
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as they were before a batch, whether or not it has been attempted."""
-        return self.batches(0, batch_id - 1).drop(BATCH_ID)
+        return self.batches(_BASE_BATCH, batch_id - 1).drop(BATCH_ID)
 
 
 class CarryTable(BatchTable):
@@ -247,6 +305,39 @@ class CarryTable(BatchTable):
         self.retire([batch_id - 2])
 
 
+class RebuildableTable(Table):
+    """A view of the newest generation of a `BatchTable`. It is registered on construction.
+
+    A rebuild starts the next generation, and readers see the old one until that is complete.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        super().__init__(warehouse, name)
+        self.schema = schema
+        published = warehouse.folder.marked(f"{name}_g[0-9]*", _PUBLISHED)
+        self._switch_to(max((int(folder.rpartition("_g")[2]) for folder in published), default=0))
+
+    @staticmethod
+    def exists(warehouse: Warehouse, name: str) -> bool:
+        """Whether the warehouse has a table of this kind under the name."""
+        return bool(warehouse.folder.find(f"{name}_g[0-9]*"))
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the rows of all batches so far. Later batches are added to the new rows."""
+        replaced, following = self.batches, self._generation(self.generation + 1)
+        following.write(rows, _BASE_BATCH)
+        Folder(self.spark, following.path).touch(_PUBLISHED)
+        self._switch_to(self.generation + 1)
+        self.warehouse.mark_superseded(self.warehouse.folder.find(f"{replaced.name}/{BATCH_ID}=*"))
+
+    def _generation(self, number: int) -> BatchTable:
+        return BatchTable(self.warehouse, f"{self.name}_g{number}", self.schema)
+
+    def _switch_to(self, generation: int) -> None:
+        self.generation, self.batches = generation, self._generation(generation)
+        self._define_view(f"SELECT {', '.join(self.schema.names)} FROM {self.batches.qualified}")
+
+
 class MergeTable(Table):
     """One current row per key, kept as a view that folds the changes of numbered batches.
 
@@ -279,6 +370,10 @@ class MergeTable(Table):
         if not self.spark.catalog.tableExists(self.qualified):
             self._publish_view()
 
+    def next_id(self) -> int:
+        """The number of the next batch; 0 for a new table."""
+        return self._changes.next_id()
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch that holds at most one change per key. Applying it again changes nothing."""
         stored = changes.withColumn(BATCH_ID, F.lit(batch_id))
@@ -302,12 +397,8 @@ class MergeTable(Table):
         return log.groupBy(*self.keys).agg(*map(F.expr, self._values)).where(self._keep)
 
     def _publish_view(self) -> None:
-        folders = self.warehouse.folder.find(f"{self._changes.name}/{BATCH_ID}=*")
-        last = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
-        keys = ", ".join(self.keys)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified} {self._kind_clause()} AS SELECT * FROM ("
-            f"SELECT {keys}, {', '.join(self._values)} FROM {self._changes.qualified} "
-            f"WHERE {BATCH_ID} BETWEEN {last - last % self.fold_every} AND {last} GROUP BY {keys}"
-            f") WHERE {self._keep}"
+        last, keys = max(self.next_id() - 1, 0), ", ".join(self.keys)
+        self._define_view(
+            f"SELECT * FROM (SELECT {keys}, {', '.join(self._values)} FROM {self._changes.qualified} "
+            f"WHERE {BATCH_ID} BETWEEN {last - last % self.fold_every} AND {last} GROUP BY {keys}) WHERE {self._keep}"
         )

@@ -73,6 +73,11 @@ class FolderTopic:
         """The messages as a stream, from the earliest position."""
         return self.feed.read_stream()
 
+    def land(self, recorded: DataFrame) -> None:
+        """Add recorded messages at their own positions, except those that the topic has already."""
+        position = ["partition_no", "msg_offset"]
+        self.feed.append(recorded.join(self.read().select(*position), position, "left_anti"))
+
     def publish(self, messages: DataFrame) -> None:
         """Write messages without a shuffle: each task is a partition, numbered on from the highest offset."""
         next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]

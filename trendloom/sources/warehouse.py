@@ -14,6 +14,11 @@ from trendloom.sources.scratch import at_end_of_scope, scratch_folder
 DEFAULT_DATABASE = "video_analytics"
 
 _SUPERSEDED = "_SUPERSEDED"
+_ATTACHED = "An attached input"
+
+
+class TableKindError(Exception):
+    """The name is taken by a table whose folder is laid out in another way."""
 
 
 def sql_text(text: str) -> str:
@@ -59,11 +64,18 @@ class Warehouse:
         return self.spark.table(self.qualified(table))
 
     def attach_input(self, data_dir: str, source: str, table: str) -> None:
-        """Make an input table readable under a name of this warehouse, without copying it."""
-        location = sql_text(require_input(self.spark, data_dir, source))
-        columns = INPUT_TABLES[source].toDDL()
-        name = self.qualified(table)
-        self.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+        """Make an input table readable under a name of this warehouse, without copying it.
+
+        The name moves on from an input that was attached earlier, but is never taken from any other table.
+        """
+        location, name = sql_text(require_input(self.spark, data_dir, source)), self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            definition = f"({INPUT_TABLES[source].toDDL()}) USING parquet COMMENT '{_ATTACHED}'"
+            self.spark.sql(f"CREATE EXTERNAL TABLE {name} {definition} LOCATION {location}")
+        elif self.spark.catalog.getTable(name).description == _ATTACHED:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        else:
+            raise TableKindError(f"{name} is a table of the warehouse, so the input {source} can't take its name.")
 
     def mark_superseded(self, folders: Iterable[str]) -> None:
         """Note that no job will read these folders again. They stay, since a query may still be running on them."""
