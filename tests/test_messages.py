@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from tests.comparison import ask, bag
-from tests.samples import utc
+from tests.samples import land, recorded, utc
+from trendloom.analytics.audits import message_schema_drift
+from trendloom.maintenance.dead_letters import dead_letter_messages, repair_dead_letters
 from trendloom.operators.messages import decode_events, top_level_fields
+from trendloom.plans.bronze import bronze_ingest_stream
 from trendloom.plans.publishing import replay_stored_to_topic
 from trendloom.schemas import MESSAGE_WITH_HEADERS
 from trendloom.sources.topics import KafkaTopic, from_kafka_records, header, sasl_plain_options
@@ -24,6 +27,12 @@ NOT_ONE_OBJECT = [
     b'{"video_id":"a","views":NaN}',
     b'{"video_id":"a","title":"\\u12","views":1}',
     b'{"video_id":"\xff"}',
+    b'{"video_id":"a",1:2}',
+    b'{"video_id":"a","views":01}',
+    b'{"video_id":"a","views":1.}',
+    b'{"video_id":"a","views":+1}',
+    b'{"video_id":"a","views":1 2}',
+    b'{"video_id":"a","extra":[1,]}',
 ]
 
 
@@ -58,6 +67,42 @@ def test_fields_are_typed_by_how_they_are_written(spark):
     assert sorted(fields.collect()) == list(zip("abcdefghi", types, strict=True))
 
 
+def test_no_value_voids_a_well_formed_message(spark, tmp_path):
+    values = [
+        b'{"video_id":"a","views":{"x":1,"x":2},"likes":1}',
+        b'{"video_id":"b","views":' + b"9" * 1200 + b',"likes":1}',
+        b'{"video_id":20240105.5,"title":12345678901234567890.123,"views":1,"likes":1}',
+        b'{"video_id":"c 1, \\"2\\": 3}\\\\","title":[1.50, {"k": -2E+3}, "4"],"views":-0,"likes":1}',
+        {"video_id": "long", "title": '1, "' * 100_000, "views": 1, "likes": 1},
+        b'{"message": "hello"}',
+    ]
+    data_dir = land(tmp_path, {"topic_messages": recorded(values)})
+    events = bronze_ingest_stream(spark, data_dir).orderBy("msg_offset")
+    assert events.select("video_id", "title", "views", "likes").collect() == [
+        ("a", None, None, 1),
+        ("b", None, None, 1),
+        ("20240105.5", "12345678901234567890.123", 1, 1),
+        ('c 1, "2": 3}\\', '[1.50,{"k":-2E+3},"4"]', 0, 1),
+        ("long", '1, "' * 100_000, 1, 1),
+        (None, None, None, None),
+    ]
+    reasons = dead_letter_messages(spark, data_dir).select("msg_offset", "reject_reason")
+    assert dict(reasons.collect()) == {0: "bad_views", 1: "bad_views", 5: "missing_video_id"}
+
+
+def test_a_repeated_key_inside_one_field_spoils_no_other(spark, tmp_path):
+    value = b'{"video_id":"{}","title":"true","views":"7","likes":1,"extra":{"x":1,"x":2}}'
+    data_dir = land(tmp_path, {"topic_messages": recorded([value])})
+    assert sorted(message_schema_drift(spark, data_dir).select("field_name", "json_type", "expected").collect()) == [
+        ("extra", "object", False),
+        ("likes", "integer", True),
+        ("title", "string", True),
+        ("video_id", "string", True),
+        ("views", "string", False),
+    ]
+    assert repair_dead_letters(spark, data_dir).select("video_id", "title", "views").collect() == [("{}", "true", 7)]
+
+
 def test_stored_videos_survive_a_trip_through_the_topic(spark, data_dir):
     expected = ask(
         data_dir,

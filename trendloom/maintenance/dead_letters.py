@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import computed_once, first_label
+from trendloom.functions.columns import first_label
+from trendloom.functions.json_values import as_text
 from trendloom.operators.cleaning import is_usable
-from trendloom.operators.messages import COUNT_FIELDS, decode_events
+from trendloom.operators.messages import COUNT_FIELDS, decode_events, with_entries
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
 from trendloom.sources.inputs import read_table
@@ -54,17 +55,16 @@ def repaired_events(dead_letters: DataFrame) -> DataFrame:
     counts written as text or with a fraction of zeros. `encode_events` makes the result ready to publish.
     """
     objects = dead_letters.where(~F.col("reject_reason").isin("empty_value", "not_json_object"))
-    entries = F.map_entries(F.from_json(F.col("msg_value").cast("string"), "map<string, variant>"))
     fields = {name: _last_field_named(name) for name in EVENT_FIELDS}
     for name in COUNT_FIELDS:
         fields[name] = F.regexp_extract(fields[name], _WHOLE_NUMBER, 1).try_cast("long")
-    events = objects.withColumn("_entries", computed_once(entries)).withColumns(fields)
+    events = with_entries(objects).withColumns(fields)
     return events.where(is_usable()).select(*_POSITION, "reject_reason", *EVENT_FIELDS)
 
 
 def _last_field_named(name: str) -> Column:
-    named = F.filter("_entries", lambda entry: F.lower(entry["key"]) == name)
-    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+    named = F.filter("entries", lambda entry: F.lower(entry["key"]) == name)
+    return as_text(F.try_element_at(named, F.lit(-1))["value"])
 
 
 @job

@@ -1,56 +1,71 @@
 """Turning events into JSON messages and back."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import computed_once, first_label
+from trendloom.functions import json_values
+from trendloom.functions.columns import computed_once
+from trendloom.functions.json_values import object_body, parsed_object
 from trendloom.schemas import EVENT_FIELDS
 
 COUNT_FIELDS = ("views", "likes")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end-of-message-5f0c7d1e"
+_READERS = {
+    "string": json_values.as_text,
+    "bigint": json_values.as_long,
+    "double": json_values.as_double,
+    "boolean": json_values.as_boolean,
+}
 
 
-def _parse_with_end_mark(element_type: str) -> Column:
-    """Parse `msg_value` as the first element of a JSON array that a known object ends.
+@dataclass(frozen=True)
+class Field:
+    """A column that is read from messages: its name, its SQL type, and its place in the JSON, as in `poller.region`."""
 
-    `from_json` stops after the first value and ignores whatever follows it. Inside the array, trailing
-    text is a syntax error, or at least displaces the end mark. Bytes that aren't UTF-8 give null.
-    """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"video_id":"{_END_MARK}"}}]}}'))
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
-    return F.from_json(wrapped, f"`values` array<{element_type}>, malformed string", options)
+    name: str
+    type: str
+    path: str
 
+    def __post_init__(self) -> None:
+        if self.type not in _READERS:
+            raise ValueError(f"The type of {self.name} must be one of {', '.join(_READERS)}, not {self.type!r}.")
+        if not re.fullmatch(r"[a-z_][a-z0-9_]*", self.name) or not re.fullmatch(r"[^.`]+(\.[^.`]+)*", self.path):
+            raise ValueError(f"{self.name!r} must be a lower-case column name, and {self.path!r} a path of JSON names.")
 
-def _body(parsed: str) -> Column:
-    return F.get(f"{parsed}.values", 0)
+    def value(self, body: Column) -> Column:
+        """The field in a parsed object; null if it is missing or has another type."""
+        outermost, *inner = self.path.split(".")
+        return _READERS[self.type](reduce(json_values.member, inner, body[outermost])).alias(self.name)
 
 
-def _is_one_object(parsed: str) -> Column:
-    ends_at_mark = (F.size(f"{parsed}.values") == 2) & (F.get(f"{parsed}.values", 1)["video_id"] == _END_MARK)
-    return F.coalesce(F.isnull(f"{parsed}.malformed") & ends_at_mark & _body(parsed).isNotNull(), F.lit(False))
+_EVENT = [Field(name, "bigint" if name in COUNT_FIELDS else "string", name) for name in EVENT_FIELDS]
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """Add the eight event fields, and `is_json_object`, to every message.
+def decode_events(messages: DataFrame, added: Sequence[Field] = ()) -> DataFrame:
+    """Add the eight event fields, any `added` ones and `is_json_object` to every message.
 
-    Anything but one well-formed JSON object gives eight nulls. Unknown fields are ignored and a repeated
+    Anything but one well-formed JSON object gives nulls. Unknown fields are ignored and a repeated
     field takes its last value. Counts take only 64-bit JSON integers; text fields take the JSON text of
     values that aren't strings.
     """
-    types = ", ".join(f"{name} {'variant' if name in COUNT_FIELDS else 'string'}" for name in EVENT_FIELDS)
-    parsed = messages.withColumn("_parsed", _parse_with_end_mark(f"struct<{types}>"))
+    fields = [*_EVENT, *added]
+    names = list(dict.fromkeys(field.path.partition(".")[0] for field in fields))
+    parsed = parsed_object(F.col("msg_value"), names, mark_strings=bool(added))
+    # Generators keep later filters from being pushed below the parse, where each would repeat it.
+    bodies = messages.withColumn("_parsed", parsed).withColumn("_body", computed_once(object_body("_parsed")))
+    values = [field.value(F.col("_body")) for field in fields]
+    return bodies.select(*messages.columns, *values, F.isnotnull("_body").alias("is_json_object"))
 
-    fields = {name: _body("_parsed")[name] for name in EVENT_FIELDS}
-    for name in COUNT_FIELDS:
-        fields[name] = F.when(F.schema_of_variant(fields[name]) == "BIGINT", fields[name].try_cast("long"))
-    event = F.struct(*(value.alias(name) for name, value in fields.items()), F.lit(True).alias("is_json_object"))
 
-    # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    decoded = parsed.select(*messages.columns, F.inline_outer(F.when(_is_one_object("_parsed"), F.array(event))))
-    return decoded.withColumn("is_json_object", F.col("is_json_object").isNotNull())
+def with_entries(messages: DataFrame) -> DataFrame:
+    """Add `entries`: the `key` and marked `value` of every top-level field; null unless the message is one object."""
+    parsed = messages.withColumn("_parsed", parsed_object(F.col("msg_value"), mark_strings=True))
+    return parsed.select(*messages.columns, computed_once(F.map_entries(object_body("_parsed"))).alias("entries"))
 
 
 def encode_events(events: DataFrame, *extra: Column) -> DataFrame:
@@ -60,36 +75,10 @@ def encode_events(events: DataFrame, *extra: Column) -> DataFrame:
 
 
 def top_level_fields(messages: DataFrame, *carry: str) -> DataFrame:
-    """One row per field of each message that is a JSON object, with `field_name` and `json_type`.
-
-    Values are read twice. As variants they tell "7" from 7, and as text they tell 1 from 1.0 at any size.
-    """
-    parsed = messages.select(
-        *carry,
-        computed_once(_parse_with_end_mark("map<string, string>")).alias("_texts"),
-        F.from_json(F.col("msg_value").cast("string"), "map<string, variant>", _STRICT_JSON).alias("_variants"),
-    )
-    objects = parsed.where(_is_one_object("_texts")).select(
-        *carry,
-        F.map_keys(_body("_texts")).alias("_names"),
-        F.map_values(_body("_texts")).alias("_texts"),
-        F.map_values("_variants").alias("_variants"),
-    )
-    checked = objects.withColumn("_has_repeats", F.size(F.array_distinct("_names")) < F.size("_names"))
-    fields = checked.select("*", F.posexplode("_names").alias("_at", "field_name"))
-    repeated_later = F.array_contains(F.slice("_names", F.col("_at") + 2, F.size("_names")), F.col("field_name"))
-
-    text = F.get("_texts", F.col("_at"))
-    json_type = first_label(
-        {
-            "null": text.isNull(),
-            "string": F.schema_of_variant(F.get("_variants", F.col("_at"))) == "STRING",
-            "object": text.startswith("{"),
-            "array": text.startswith("["),
-            "boolean": text.isin("true", "false"),
-            "integer": text.rlike(r"^-?[0-9]+\z"),
-        },
-        otherwise="decimal",
-    )
-    last_of_name = fields.where(~(F.col("_has_repeats") & repeated_later))
-    return last_of_name.select(*carry, "field_name", json_type.alias("json_type"))
+    """One row per distinct field of each message that is a JSON object, with `field_name` and its last `json_type`."""
+    entries, names = F.col("entries"), F.col("entries.key")
+    lasts = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
+    distinct = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(lasts)
+    fields = with_entries(messages).select(*carry, F.inline(distinct))
+    json_type = json_values.json_type(F.col("value"))
+    return fields.select(*carry, F.col("key").alias("field_name"), json_type.alias("json_type"))
