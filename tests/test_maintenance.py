@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.comparison import ask, assert_same_table, bag, defined_result
 from tests.conftest import reopened
 from tests.faults import Stopped, stop_at
+from tests.samples import land, reading, stored, utc
 from trendloom.maintenance import dead_letters, incremental, partitions, upserts
+from trendloom.plans.validation import validate_and_quarantine
 from trendloom.settings import AS_OF, TEN_DAY_CUTS
 from trendloom.sources.feeds import split_into_loads
 from trendloom.sources.inputs import read_responses, read_snapshots, read_stop_words, read_table
-from trendloom.sources.tables import PartitionedTable, ReplaceTable
+from trendloom.sources.tables import MergeTable, PartitionedTable, ReplaceTable
 
 
 @pytest.fixture
@@ -20,33 +22,92 @@ def snapshots(spark, awkward_dir):
     return read_snapshots(spark, awkward_dir)
 
 
-def loads_with_repeats(snapshots) -> list[tuple]:
-    """Loads out of order, one repeated under its own number and one under a new number."""
+def loads_with_repeats(snapshots) -> list:
+    """Loads out of order, each of them twice."""
     early, late = split_into_loads(snapshots, TEN_DAY_CUTS[1:])
-    return [(late, 0), (early, 1), (early, 1), (late, 2)]
+    return [late, early, early, late]
 
 
 def test_title_history_ends_as_if_built_at_once(snapshots, awkward_dir, warehouse):
     titles = incremental.TitleHistory(warehouse)
-    for load, load_no in loads_with_repeats(snapshots):
-        titles.apply(load, load_no)
+    for load in loads_with_repeats(snapshots):
+        titles.apply(load)
     assert_same_table(titles.history.read().toArrow(), defined_result(incremental.title_history_merge, awkward_dir))
 
 
 def test_keyword_totals_end_as_if_built_at_once(spark, snapshots, awkward_dir, warehouse):
     totals = incremental.KeywordTotals(warehouse, read_stop_words(spark, awkward_dir))
-    for load, load_no in loads_with_repeats(snapshots):
-        totals.apply(load, load_no)
+    for load in loads_with_repeats(snapshots):
+        totals.apply(load)
     assert_same_table(totals.read().toArrow(), defined_result(incremental.keyword_totals_incremental, awkward_dir))
 
 
 def test_merging_the_same_readings_again_changes_nothing(spark, snapshots, awkward_dir, warehouse):
     merged = bag(upserts.latest_metrics_upsert(spark, awkward_dir, warehouse=warehouse))
     current = upserts.CurrentVideos(warehouse)
-    current.merge(snapshots, load_no=2)
+    current.merge(snapshots)
     assert bag(current.table.read()) == merged
 
 
+def test_a_second_delivery_is_merged_into_the_first(spark, warehouse, tmp_path):
+    silver = [stored("known", views=5), stored("fresh", views=900, ingestion_time=utc(2024, 1, 2))]
+    first = [reading(1, "known", 1, views=100), reading(2, "added", 1, views=7)]
+    second = [reading(3, "later", 2, views=8), reading(4, "fresh", 2, views=100)]
+    for name, snapshots in (("first", first), ("second", second), ("empty", [])):
+        data_dir = land(tmp_path / name, {"stored_videos": silver, "video_snapshots": snapshots})
+        merged = upserts.latest_metrics_upsert(spark, data_dir, warehouse=reopened(warehouse))
+    assert sorted(merged.select("video_id", "views", "merge_action").collect()) == [
+        ("added", 7, "inserted"),
+        ("fresh", 900, "unchanged"),
+        ("known", 100, "updated"),
+        ("later", 8, "inserted"),
+    ]
+
+
+def test_keyword_totals_go_on_from_an_earlier_or_stopped_delivery(spark, warehouse, tmp_path, monkeypatch):
+    def deliver(name: str, *snapshots: dict):
+        data_dir = land(tmp_path / name, {"video_snapshots": list(snapshots)})
+        return incremental.keyword_totals_incremental(spark, data_dir, warehouse=reopened(warehouse), cuts=())
+
+    deliver("first", reading(1, "a", 1, title="guitar", views=10), reading(2, "b", 1, title="pasta", views=1))
+    second = reading(3, "b", 2, title="guitar rocket", views=30)
+    stop_at(monkeypatch, MergeTable, "merge", after=True)
+    with pytest.raises(Stopped):
+        deliver("stopped", second)
+    assert sorted(deliver("second", second).collect()) == [("guitar", 2, 40, 20.0), ("rocket", 1, 30, 30.0)]
+
+
+def test_title_history_goes_on_from_an_earlier_delivery_and_writes_only_changes(spark, warehouse, tmp_path):
+    first = [reading(1, "a", 1, title="old"), reading(2, "idle", 1, title="same")]
+    first += [reading(3, "b", 1, title="kept"), reading(4, "b", 2, title="overruled")]
+    second = [reading(5, "a", 3, title="new"), reading(6, "b", 2, title="kept")]
+    for name, snapshots in (("first", first), ("second", second)):
+        data_dir = land(tmp_path / name, {"video_snapshots": snapshots})
+        history = incremental.title_history_merge(spark, data_dir, warehouse=warehouse, cuts=())
+    assert sorted(history.select("video_id", "version_no", "title", "is_current").collect()) == [
+        ("a", 1, "old", False),
+        ("a", 2, "new", True),
+        ("b", 1, "kept", True),
+        ("idle", 1, "same", True),
+    ]
+    written = warehouse.read(f"{incremental.HISTORY_TABLE}_changes").where("batch_id = 1")
+    assert sorted(written.select("video_id", "version_no").collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+
+
+def test_a_second_purge_writes_nothing(spark, awkward_dir, warehouse, tmp_path):
+    log = bag(upserts.purge_unavailable_videos(spark, awkward_dir, warehouse=warehouse))
+    files = set(tmp_path.rglob("*.parquet"))
+    assert bag(upserts.purge_unavailable_videos(spark, awkward_dir, warehouse=reopened(warehouse))) == log
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_validation_reads_the_folder_that_it_is_given_as_it_is_now(spark, warehouse, tmp_path):
+    for folder, video_id in [("first", "a"), ("second", "b"), ("second", "written over")]:
+        data_dir = land(tmp_path / folder, {"stored_videos": [stored(video_id)]})
+        judged = validate_and_quarantine(spark, data_dir, warehouse=warehouse)
+        assert judged.select("video_id", "destination").collect() == [(video_id, "valid")]
+
+
 def test_a_stopped_purge_is_finished_by_the_next(spark, awkward_dir, warehouse, monkeypatch):
     stored, videos = read_table(spark, awkward_dir, "stored_videos"), ReplaceTable(warehouse, "videos")
     videos.replace(stored)

@@ -1,6 +1,7 @@
 """Tables that are brought up to date load by load, and end as if they had been built at once.
 
-Loads are numbered from 0. Applying one again, under its own number or a new one, changes nothing.
+A load takes the next number of the table that is written last, so one that was stopped is replaced by the
+next. Applying a load again changes nothing.
 """
 
 from collections.abc import Sequence
@@ -19,12 +20,17 @@ from trendloom.settings import HALF_MONTH_CUTS, TEN_DAY_CUTS
 from trendloom.sources.feeds import split_into_loads
 from trendloom.sources.inputs import read_snapshots, read_stop_words
 from trendloom.sources.scratch import materialize, scratch_scope, stage
-from trendloom.sources.tables import BatchTable, MergeTable, ReplaceTable
+from trendloom.sources.tables import BatchTable, MergeTable
 from trendloom.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "title_history"
 TOTALS_TABLE = "keyword_totals"
 
+_VERSION_KEY = ["video_id", "version_no"]
+_VERSION_SCHEMA = (
+    "video_id STRING, version_no INT, title STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, is_current BOOLEAN"
+)
+
 
 def title_versions(sightings: DataFrame) -> DataFrame:
     """One row per unbroken spell of one title on a video, with the time from and until which it held."""
@@ -53,27 +59,30 @@ class TitleHistory:
     """Every title that each video has had, with its period of validity.
 
     A late snapshot can split a version, and where the old title then resumes is known only from the
-    sightings. So these are kept too, and the videos of a load have their versions worked out again.
+    sightings. So these are kept too, and the videos of a load have their versions worked out again. Only
+    the versions that this changes are written.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.history = ReplaceTable(warehouse, HISTORY_TABLE)
+        self.history = MergeTable(warehouse, HISTORY_TABLE, _VERSION_SCHEMA, _VERSION_KEY, keep="title IS NOT NULL")
         self.sightings = BatchTable(
             warehouse, "title_sightings", "video_id STRING, ingestion_time TIMESTAMP, snapshot_id BIGINT, title STRING"
         )
 
-    def apply(self, snapshots: DataFrame, load_no: int) -> None:
+    def apply(self, snapshots: DataFrame) -> None:
         """Merge a load of snapshots into the history."""
-        titled = snapshots.select("video_id", *READING_ORDER, "title").dropna()
+        load_no, titled = self.history.next_id(), snapshots.select("video_id", *READING_ORDER, "title").dropna()
         self.sightings.write(normalize(timed(titled)), load_no)
         with scratch_scope():
-            if not self.history.versions():
-                self.history.replace(title_versions(self.sightings.read()))
-                return
-            touched = stage(self.sightings.batch(load_no).select("video_id").distinct())
-            untouched = lookup(self.history.read(), touched, ["video_id"], "left_anti")
-            redone = title_versions(lookup(self.sightings.read(), touched, ["video_id"], "left_semi"))
-            self.history.replace(untouched.unionByName(redone))
+            self.history.merge(self._changes(load_no) if load_no else title_versions(self.sightings.read()), load_no)
+
+    def _changes(self, load_no: int) -> DataFrame:
+        """The versions that are new or different, and those that have vanished as rows without a title."""
+        touched = stage(self.sightings.batch(load_no).select("video_id").distinct())
+        redone = title_versions(lookup(self.sightings.read(), touched, ["video_id"], "left_semi"))
+        version = F.struct(*redone.drop(*_VERSION_KEY).columns)
+        stored = self.history.before(load_no, touched.frame).select(*_VERSION_KEY, version.alias("stored"))
+        return redone.join(stored, _VERSION_KEY, "full").where(~version.eqNullSafe(F.col("stored"))).drop("stored")
 
 
 class KeywordTotals:
@@ -100,8 +109,9 @@ class KeywordTotals:
             keep="videos > 0",
         )
 
-    def apply(self, snapshots: DataFrame, load_no: int) -> None:
+    def apply(self, snapshots: DataFrame) -> None:
         """Bring the totals up to date with a load of snapshots."""
+        load_no = self.counted.next_id()
         latest = latest_readings(snapshots.select("video_id", *READING_ORDER, "title", "views", "likes")).drop("likes")
         counted = self.counted.before(load_no).select(
             "video_id", F.struct(*READING_ORDER).alias("old_order"), F.struct("title", "views").alias("old")
@@ -132,8 +142,8 @@ def title_history_merge(
 ) -> DataFrame:
     """Build each video's title history load by load, right even where snapshots arrive late."""
     titles = TitleHistory(warehouse or Warehouse.scratch(spark))
-    for load_no, load in enumerate(split_into_loads(read_snapshots(spark, data_dir), cuts)):
-        titles.apply(load, load_no)
+    for load in split_into_loads(read_snapshots(spark, data_dir), cuts):
+        titles.apply(load)
     return titles.history.read()
 
 
@@ -143,6 +153,6 @@ def keyword_totals_incremental(
 ) -> DataFrame:
     """Keep keyword totals current from load to load as videos gain views or change titles, without rebuilding."""
     totals = KeywordTotals(warehouse or Warehouse.scratch(spark), read_stop_words(spark, data_dir))
-    for load_no, load in enumerate(split_into_loads(read_snapshots(spark, data_dir), cuts)):
-        totals.apply(load, load_no)
+    for load in split_into_loads(read_snapshots(spark, data_dir), cuts):
+        totals.apply(load)
     return totals.read()

@@ -33,15 +33,16 @@ class CurrentVideos:
         self.table = MergeTable(warehouse, CURRENT_TABLE, self._SCHEMA, keys=["video_id"])
 
     def load(self, videos: DataFrame) -> None:
-        """Fill the table from silver, as load 0."""
-        self.table.merge(videos.select(*EVENT_FIELDS, F.lit("unchanged").alias("merge_action")), 0)
+        """Fill the table from silver, unless it has been filled before."""
+        if not self.table.next_id():
+            self.table.merge(videos.select(*EVENT_FIELDS, F.lit("unchanged").alias("merge_action")), 0)
 
-    def merge(self, snapshots: DataFrame, load_no: int) -> None:
+    def merge(self, snapshots: DataFrame) -> None:
         """Insert unknown videos, and update the counts of known ones that have a newer reading.
 
         Only the changed rows are written, and readers see them all at once when the write has finished.
         """
-        latest = latest_readings(snapshots.select(*EVENT_FIELDS, "snapshot_id"))
+        latest, load_no = latest_readings(snapshots.select(*EVENT_FIELDS, "snapshot_id")), self.table.next_id()
         stored = self.table.before(load_no).select("video_id", F.struct(*EVENT_FIELDS).alias("stored"))
         is_new, stored_time = F.isnull("stored"), F.col("stored.ingestion_time")
         is_newer = stored_time.isNull() | (stored_time < F.col("ingestion_time"))
@@ -86,16 +87,23 @@ def purge(videos: ReplaceTable, unavailable: DataFrame) -> DataFrame:
 
 @job
 def latest_metrics_upsert(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the snapshots into a copy of silver, so that its counts are the latest known and not the first seen."""
+    """Merge the snapshots into a copy of silver, so that its counts are the latest known and not the first seen.
+
+    A warehouse gets its copy on the first call. Later calls merge their snapshots into it.
+    """
     current = CurrentVideos(warehouse or Warehouse.scratch(spark))
     current.load(read_table(spark, data_dir, "stored_videos"))
-    current.merge(read_snapshots(spark, data_dir), load_no=1)
+    current.merge(read_snapshots(spark, data_dir))
     return current.table.read()
 
 
 @job
 def purge_unavailable_videos(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Delete from a copy of silver the videos that the statistics service stopped returning, and return the log."""
+    """Delete from a copy of silver the videos that the statistics service stopped returning, and return the log.
+
+    A warehouse gets its copy on the first call, so a deleted video never comes back.
+    """
     videos = ReplaceTable(warehouse or Warehouse.scratch(spark), AVAILABLE_TABLE)
-    videos.replace(read_table(spark, data_dir, "stored_videos"))
+    if not videos.versions():
+        videos.replace(read_table(spark, data_dir, "stored_videos"))
     return purge(videos, unavailable_videos(*read_responses(spark, data_dir)))
