@@ -1,16 +1,16 @@
 """Batch boundaries, restarts and stops in the middle of a batch change no stream's result."""
 
 import inspect
-from contextlib import suppress
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table, defined_result
+from tests.comparison import assert_same_table, bag, defined_result, shuffled_rows
 from tests.conftest import reopened
 from tests.faults import stop_at
-from tests.samples import in_order_of_arrival, land, utc
+from tests.samples import in_order_of_arrival, land, reading, utc
 from trendloom.plans.bronze import bronze_ingest_stream
 from trendloom.plans.validation import validate_and_quarantine
 from trendloom.registry import all_jobs
@@ -19,10 +19,17 @@ from trendloom.settings import BATCH_BYTES, MID_MONTH, TEN_DAY_CUTS
 from trendloom.sources.inputs import MissingInputError
 from trendloom.sources.tables import BatchTable
 from trendloom.streaming import arrivals, pairing, windows
+from trendloom.streaming.ordered import Lateness
 from trendloom.streaming.runner import StreamRunner
 from trendloom.streaming.standings import Leaderboard
 
 STREAMS = [bronze_ingest_stream, *(job for job in all_jobs().values() if ".streaming." in job.__module__)]
+ORDERED_STREAMS = [job for job in STREAMS if "last_run" in inspect.signature(job).parameters]
+
+
+def append_until_stopped(runner, rows, *where, append=StreamRunner.append_to_table):
+    """A file sink whose tasks fail at about every fifth row, with the rows before it written."""
+    return append(runner, rows.where(F.assert_true(F.rand(1) > 0.2, "Stopped").isNull()), *where)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -30,8 +37,9 @@ def test_stream_resumes_to_the_same_result(spark, awkward_tables, awkward_dir, w
     first, second, third = in_order_of_arrival(awkward_tables, [MID_MONTH, TEN_DAY_CUTS[1] + timedelta(seconds=1)])
     job(spark, land(tmp_path, first), warehouse=warehouse)
 
-    stop_at(monkeypatch, BatchTable, "write", after=True)
-    with suppress(StreamingQueryException):
+    with monkeypatch.context() as faults, pytest.raises(StreamingQueryException, match="Stopped"):
+        stop_at(faults, BatchTable, "write", after=True)
+        faults.setattr(StreamRunner, "append_to_table", append_until_stopped)
         job(spark, land(tmp_path, second, part=1), warehouse=warehouse)
 
     closing = {"last_run": True} if "last_run" in inspect.signature(job).parameters else {}
@@ -78,6 +86,54 @@ def snapshot(snapshot_id: int, video_id: str, hour: int) -> dict:
     return {"snapshot_id": snapshot_id, "video_id": video_id, **counts, "received_at": utc(2024, 1, 1, hour)}
 
 
+def arrivals_at(*hours: int) -> dict:
+    """Input for every ordered stream: per hour, three videos of their own that pass a milestone, and a poll."""
+    snapshots = [
+        reading(100 * hour + 10 * video + step, f"{hour}-{video}", hour, title="guitar", views=views)
+        for hour in hours
+        for video in range(3)
+        for step, views in enumerate([1, 20_000])
+    ]
+    searches = [{"poll_id": hour, "run_id": 1, "polled_at": utc(2024, 1, 1, hour), "hits": [None]} for hour in hours]
+    answers = [{"poll_id": hour, "fetched_at": utc(2024, 1, 1, hour)} for hour in hours]
+    return {"video_snapshots": snapshots, "search_responses": searches, "stats_responses": answers}
+
+
+@pytest.mark.parametrize("job", ORDERED_STREAMS, ids=lambda job: job.__name__)
+def test_a_closed_stream_refuses_new_rows(spark, warehouse, tmp_path, job):
+    assert not job(spark, land(tmp_path, arrivals_at(1)), warehouse=warehouse, last_run=True).isEmpty()
+    with pytest.raises(StreamingQueryException, match="was closed"):
+        job(spark, land(tmp_path, arrivals_at(5), 1), warehouse=warehouse, lateness=Lateness(skip=True))
+
+
+@pytest.mark.parametrize("job", [arrivals.stream_visibility_sessions, arrivals.stream_new_video_discovery])
+def test_a_row_behind_the_clock_fails_its_batch_until_it_is_skipped(spark, warehouse, tmp_path, caplog, job):
+    job(spark, land(tmp_path, arrivals_at(5)), warehouse=warehouse)
+    with pytest.raises(StreamingQueryException, match="late row has landed for 2024-01-01 04:00:00"):
+        job(spark, land(tmp_path, arrivals_at(4, 6), 1), warehouse=warehouse)
+    rows = job(spark, str(tmp_path), warehouse=warehouse, lateness=Lateness(skip=True), last_run=True)
+    assert bag(rows.select(F.substring("video_id", 1, 1))) == {("5",): 3, ("6",): 3}
+    assert "skipped 6 late rows" in caplog.text
+
+
+@pytest.mark.parametrize("job", [arrivals.stream_visibility_sessions, arrivals.stream_new_video_discovery])
+def test_rows_may_land_as_late_as_the_setting_allows(spark, warehouse, tmp_path, job):
+    job(spark, land(tmp_path, arrivals_at(5)), warehouse=warehouse, lateness=Lateness(90))
+    rows = job(spark, land(tmp_path, arrivals_at(4), 1), warehouse=warehouse, lateness=Lateness(90), last_run=True)
+    assert bag(rows.select(F.substring("video_id", 1, 1))) == {("4",): 3, ("5",): 3}
+
+
+def test_niche_activity_shuffles_only_a_batchs_own_keys_of_the_history(spark):
+    facts = spark.range(5000).selectExpr(
+        "timestamp_seconds(600 * id) AS window_start", "'n' AS niche", "id AS snapshot_id", "string(NULL) AS video_id"
+    )
+    facts = facts.withColumn("day", F.expr("snapshot_id DIV 144"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        new = windows.uncounted(facts.where("snapshot_id IN (0, 4998, 4999)"), facts.where("snapshot_id < 4999"))
+        assert [row.snapshot_id for row in new.collect()] == [4999]
+        assert shuffled_rows(new) == 3 + 2
+
+
 def test_thinning_forgets_a_video_once_its_hour_has_passed(spark, warehouse, tmp_path):
     for part, row in enumerate([snapshot(1, "early", 0), snapshot(2, "later", 2), snapshot(3, "held over", 3)]):
         data_dir = land(tmp_path, {"video_snapshots": [row]}, part)

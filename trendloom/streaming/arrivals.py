@@ -21,7 +21,7 @@ from trendloom.sources.inputs import read_table, stream_table
 from trendloom.sources.scratch import materialize, stage
 from trendloom.sources.tables import BATCH_ID, BatchTable, CarryTable, MergeTable
 from trendloom.sources.warehouse import Warehouse
-from trendloom.streaming.runner import Clock, StreamRunner
+from trendloom.streaming.ordered import DEFAULT_LATENESS, Lateness, OrderedRunner
 
 THINNED_TABLE = "silver_sightings"
 SESSION_TABLE = "visibility_sessions"
@@ -40,7 +40,7 @@ _DISCOVERY_SCHEMA = (
 )
 
 
-def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta = timedelta(hours=1)) -> StreamingQuery:
+def thin_sightings(snapshots: DataFrame, runner: OrderedRunner, gap: timedelta = timedelta(hours=1)) -> StreamingQuery:
     """Append a video's clean snapshot to silver only if more than `gap` has passed since its last one there.
 
     All that one batch hands to the next is the videos written within the last gap.
@@ -64,14 +64,13 @@ def thin_sightings(snapshots: DataFrame, runner: StreamRunner, gap: timedelta =
     return runner.for_each_settled_batch(usable, THINNED_TABLE, write_due, "received_at")
 
 
-def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hours") -> StreamingQuery:
+def track_sessions(snapshots: DataFrame, runner: OrderedRunner, gap: str = "6 hours") -> StreamingQuery:
     """Append each spell of a video's sightings once more than `gap` has passed without another."""
     counted = snapshots.where(F.isnotnull("video_id") & (F.col("views") >= 0))
     sightings = thin_locally(counted.select("video_id", "views", *_ARRIVAL_ORDER), ["snapshot_id"])
     order = F.struct(*_ARRIVAL_ORDER)
     sessions = (
-        Clock(runner.warehouse, SESSION_TABLE)
-        .watermarked(sightings, "received_at")
+        runner.watermarked(sightings, SESSION_TABLE, "received_at")
         .dropDuplicates(list(_ARRIVAL_ORDER))
         .groupBy("video_id", F.session_window("received_at", gap))
         .agg(
@@ -85,7 +84,7 @@ def track_sessions(snapshots: DataFrame, runner: StreamRunner, gap: str = "6 hou
 
 
 def alert_on_milestones(
-    snapshots: DataFrame, runner: StreamRunner, milestones: Sequence[int] = MILESTONES
+    snapshots: DataFrame, runner: OrderedRunner, milestones: Sequence[int] = MILESTONES
 ) -> StreamingQuery:
     """Append an alert whenever a snapshot takes a video's peak views past a milestone.
 
@@ -133,7 +132,7 @@ def _alerts(batch: DataFrame, crossed: DataFrame) -> DataFrame:
     )
 
 
-def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: StreamRunner) -> StreamingQuery:
+def discover_videos(snapshots: DataFrame, stored: DataFrame, runner: OrderedRunner) -> StreamingQuery:
     """Append each video that `stored` lacks, once, with the record that its channel has there."""
     discovered = BatchTable(runner.warehouse, DISCOVERY_TABLE, _DISCOVERY_SCHEMA)
     records = stage(
@@ -156,43 +155,63 @@ def _arriving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def silver_arrival_dedup_stream(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Clean the bronze stream with bounded memory: each video at most once an hour, and no upload too old."""
     snapshots = _arriving_snapshots(spark, data_dir)
-    runner = StreamRunner.for_ordered_stream(spark, THINNED_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     thin_sightings(snapshots, runner)
     return runner.warehouse.read(THINNED_TABLE).drop(BATCH_ID)
 
 
 @job
 def stream_visibility_sessions(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Group each video's sightings into spells of visibility that end after six hours without one."""
     snapshots = _arriving_snapshots(spark, data_dir)
-    runner = StreamRunner.for_ordered_stream(spark, SESSION_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     track_sessions(snapshots, runner)
     return runner.warehouse.read(SESSION_TABLE)
 
 
 @job
 def stream_milestone_alerts(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Alert once when a tracked video crosses ten thousand views, and at every further power of ten."""
     snapshots = _arriving_snapshots(spark, data_dir)
-    runner = StreamRunner.for_ordered_stream(spark, ALERT_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     alert_on_milestones(snapshots, runner)
     return runner.warehouse.read(ALERT_TABLE).drop(BATCH_ID)
 
 
 @job
 def stream_new_video_discovery(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Announce videos on the stream that the silver table doesn't hold yet, with their channel's record."""
     snapshots, stored = _arriving_snapshots(spark, data_dir), read_table(spark, data_dir, "stored_videos")
-    runner = StreamRunner.for_ordered_stream(spark, DISCOVERY_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     discover_videos(snapshots, stored, runner)
     return runner.warehouse.read(DISCOVERY_TABLE).drop(BATCH_ID)

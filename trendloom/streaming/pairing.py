@@ -10,23 +10,23 @@ from trendloom.registry import job
 from trendloom.sources.inputs import stream_table
 from trendloom.sources.tables import BATCH_ID, BatchTable
 from trendloom.sources.warehouse import Warehouse
-from trendloom.streaming.runner import Clock, StreamRunner
+from trendloom.streaming.ordered import DEFAULT_LATENESS, Lateness, OrderedRunner
 
 PAIRING_TABLE = "poll_pairs"
 
 
 def pair_polls(
-    searches: DataFrame, statistics: DataFrame, runner: StreamRunner, wait_seconds: int = 60
+    searches: DataFrame, statistics: DataFrame, runner: OrderedRunner, wait_seconds: int = 60
 ) -> StreamingQuery:
     """Append each successful search with its answer, or as unanswered once `wait_seconds` are over.
 
     Watermarks on both streams and the time bound of the join let Spark drop every row from its state
     soon after its minute has passed. Only the lengths of the lists enter that state.
     """
-    clock = Clock(runner.warehouse, PAIRING_TABLE)
 
     def once_each(responses: DataFrame, time: str) -> DataFrame:
-        return clock.watermarked(thin_locally(responses, ["poll_id"]), time).dropDuplicates(["poll_id", time])
+        thinned = thin_locally(responses, ["poll_id"])
+        return runner.watermarked(thinned, PAIRING_TABLE, time).dropDuplicates(["poll_id", time])
 
     listing = succeeded(searches).select("poll_id", "niche", "polled_at", list_length("hits").alias("hit_entries"))
     asked = once_each(listing.where(F.col("hit_entries") > 0), "polled_at")
@@ -49,11 +49,16 @@ def pair_polls(
 
 @job
 def stream_poll_pairing(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Pair the streams of search and statistics responses, and report searches unanswered within a minute."""
     searches = stream_table(spark, data_dir, "search_responses", in_order=True)
     statistics = stream_table(spark, data_dir, "stats_responses", in_order=True)
-    runner = StreamRunner.for_ordered_stream(spark, PAIRING_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     pair_polls(searches, statistics, runner)
     return runner.warehouse.read(PAIRING_TABLE).drop(BATCH_ID)

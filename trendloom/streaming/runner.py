@@ -1,28 +1,19 @@
-"""Starting streams: triggers, state settings, checkpoints, sinks and the end of a feed."""
+"""Starting streams: triggers, state settings, checkpoints and sinks."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendloom.session import session_settings
 from trendloom.settings import is_single_machine, shuffle_partitions
-from trendloom.sources.feeds import Feed
-from trendloom.sources.files import Folder
 from trendloom.sources.scratch import scratch_scope
-from trendloom.sources.tables import AppendTable, CarryTable
+from trendloom.sources.tables import AppendTable
 from trendloom.sources.warehouse import Warehouse
 
 BatchFunction = Callable[[DataFrame, int], None]
 
-END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
-
-# How far out of order rows may land in a feed that is meant to be in order of arrival.
-ARRIVAL_DISORDER = "10 minutes"
-
 # Sessions are merged on the map side first, so that a hot key reaches its task as a few rows.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -56,23 +47,10 @@ class StreamRunner:
     warehouse: Warehouse
     interval: str | None = None
 
-    @classmethod
-    def for_ordered_stream(
-        cls, spark: SparkSession, name: str, warehouse: Warehouse | None, last_run: bool
-    ) -> "StreamRunner":
-        """A runner for a stream that waits for time to pass. In the last run, its clock says that all time has.
-
-        A run without a warehouse can't be resumed, and so is always the last.
-        """
-        runner = cls(warehouse or Warehouse.scratch(spark))
-        if last_run or warehouse is None:
-            Clock(runner.warehouse, name).advance()
-        return runner
-
-    def append_to_table(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append a stream to the named table exactly once, registering the table if it is absent."""
-        table = AppendTable(self.warehouse, name, rows.schema)
-        return self._start(rows.writeStream.format(table.format).option("path", table.path), name)
+    def append_to_table(self, rows: DataFrame, name: str, table: AppendTable | None = None) -> StreamingQuery:
+        """Append the named stream to a table exactly once: by default to that of its name, registered if absent."""
+        table = table or AppendTable(self.warehouse, name, rows.schema)
+        return self._start(rows.writeStream.format(table.format).options(path=table.path, mergeSchema=True), name)
 
     def for_each_batch(
         self, rows: DataFrame, name: str, function: BatchFunction, mode: str = "append"
@@ -85,24 +63,6 @@ class StreamRunner:
 
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(apply_and_clean_up), name)
 
-    def for_each_settled_batch(self, rows: DataFrame, name: str, function: BatchFunction, time: str) -> StreamingQuery:
-        """Like `for_each_batch` for rows in order of `time`, but those of one instant always come together.
-
-        More may yet arrive for the newest instant of a batch, so its rows are held over until the data or
-        the stream's clock shows a later time.
-        """
-        held, instant = CarryTable(self.warehouse, f"{name}_held", rows.schema), F.unix_micros(time)
-
-        def settle(batch: DataFrame, batch_id: int) -> None:
-            arrived = batch.unionByName(held.carried_into(batch_id), allowMissingColumns=True)
-            newest, last_tick = arrived.agg(F.max(instant), F.max(F.unix_micros("tick"))).first()
-            waiting = arrived.where(F.isnull("tick")).drop("tick")
-            if newest != last_tick:
-                held.write(waiting.where(instant == newest), batch_id)
-            function(waiting.where(instant < newest), batch_id)
-
-        return self.for_each_batch(Clock(self.warehouse, name).with_ticks(rows, time), name, settle)
-
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.warehouse.checkpoint_path(name))
@@ -124,27 +84,3 @@ class StreamRunner:
             cores = spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
         return settings
-
-
-class Clock:
-    """Tells a stream that time has passed although no rows came.
-
-    A watermark moves only with the data, so the last windows of a quiet or finished feed would stay open
-    for ever. A tick is a row that has a time and nothing else; a job drops what it makes of one.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        folder = Folder(warehouse.spark, warehouse.checkpoint_path(f"{name}_clock")).create()
-        self._ticks = Feed(warehouse.spark, folder.path, "tick timestamp")
-
-    def advance(self, time: datetime = END_OF_TIME) -> None:
-        """Declare the feed complete up to a time, by default for good. The stream's next batch acts on it."""
-        self._ticks.append(self._ticks.spark.range(0, 1, 1, 1).select(F.lit(time).alias("tick")))
-
-    def with_ticks(self, rows: DataFrame, time: str) -> DataFrame:
-        """The stream together with the ticks, which have their time in its column `time` and in `tick`."""
-        return rows.unionByName(self._ticks.read_stream().withColumn(time, F.col("tick")), allowMissingColumns=True)
-
-    def watermarked(self, rows: DataFrame, time: str, delay: str = ARRIVAL_DISORDER) -> DataFrame:
-        """The stream together with the ticks, under a watermark on its column `time`."""
-        return self.with_ticks(rows, time).drop("tick").withWatermark(time, delay)

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.times import HOUR_SECONDS, iso_time, slot_number, slot_start
 from trendloom.operators.cleaning import readings
-from trendloom.operators.joins import join_null_safe
+from trendloom.operators.joins import fits_broadcast, lookup, not_yet_in
 from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, stream_table
 from trendloom.sources.scratch import stage
 from trendloom.sources.tables import BATCH_ID, BatchTable, MergeTable
 from trendloom.sources.warehouse import Warehouse
-from trendloom.streaming.runner import Clock, StreamRunner
+from trendloom.streaming.ordered import DEFAULT_LATENESS, Lateness, OrderedRunner
+from trendloom.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +27,8 @@ QUALITY_TABLE = "hourly_quality"
 _WORD_WINDOW_STEP = 6 * HOUR_SECONDS
 
 _ACTIVITY_SCHEMA = "window_start TIMESTAMP, niche STRING, readings BIGINT, videos BIGINT, max_views BIGINT"
-_COUNTED_SCHEMA = "window_start TIMESTAMP, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT"
+_COUNTED_SCHEMA = "window_start TIMESTAMP, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT, day BIGINT"
+_WINDOW = ["window_start", "niche"]
 
 
 def track_niche_activity(snapshots: DataFrame, runner: StreamRunner, window_seconds: int = 600) -> StreamingQuery:
@@ -34,38 +36,45 @@ def track_niche_activity(snapshots: DataFrame, runner: StreamRunner, window_seco
 
     A reading counts however late it is, so what has been counted can never be forgotten. That memory
     grows with the data and is therefore a table and not executor state. A batch checks its snapshots and
-    videos against the stretch of time that it touches, and adds what is new to the totals.
+    videos against the windows that it touches, and adds what is new to the totals.
     """
-    window = ["window_start", "niche"]
-    fact = [*window, "snapshot_id", "video_id"]
     counted = BatchTable(runner.warehouse, f"{ACTIVITY_TABLE}_counted", _COUNTED_SCHEMA)
     folds = {"readings": "sum", "videos": "sum", "max_views": "max"}
-    totals = MergeTable(runner.warehouse, ACTIVITY_TABLE, _ACTIVITY_SCHEMA, window, folds)
-
-    def uncounted(facts: DataFrame, batch_id: int) -> DataFrame:
-        stretch = facts.agg(F.unix_seconds(F.min("window_start")), F.unix_seconds(F.max("window_start"))).first()
-        touched = F.col("window_start").between(*(F.timestamp_seconds(F.lit(end).cast("long")) for end in stretch))
-        known = counted.before(batch_id).where(touched).select(*fact)
-        return join_null_safe(facts.distinct(), known, fact, "left_anti")
+    totals = MergeTable(runner.warehouse, ACTIVITY_TABLE, _ACTIVITY_SCHEMA, _WINDOW, folds)
 
     def count_new(facts: DataFrame, batch_id: int) -> None:
-        counted.write(uncounted(facts, batch_id) if batch_id else facts.distinct(), batch_id)
+        new = uncounted(facts.distinct(), counted.before(batch_id)) if batch_id else facts.distinct()
+        counted.write(new.sortWithinPartitions("day"), batch_id)
         gains = [
             F.count("snapshot_id").alias("readings"),
             F.count("video_id").alias("videos"),
             F.max("views").alias("max_views"),
         ]
-        totals.merge(counted.batch(batch_id).groupBy(*window).agg(*gains), batch_id)
+        totals.merge(counted.batch(batch_id).groupBy(*_WINDOW).agg(*gains), batch_id)
 
     # Each reading states two facts: that its snapshot occurred in the window, and that its video did.
     two_facts = F.expr("stack(2, snapshot_id, NULL, views, NULL, video_id, NULL) AS (snapshot_id, video_id, views)")
     start = slot_start("ingestion_time", window_seconds).alias("window_start")
     facts = readings(snapshots).where(F.isnotnull("niche")).select(start, "niche", two_facts)
-    return runner.for_each_batch(facts, ACTIVITY_TABLE, count_new)
+    dated = facts.withColumn("day", slot_number("window_start", 24 * HOUR_SECONDS))
+    return runner.for_each_batch(dated, ACTIVITY_TABLE, count_new)
+
+
+def uncounted(facts: DataFrame, counted: DataFrame) -> DataFrame:
+    """The facts of a batch that haven't been counted. Of the history, only the batch's own keys are shuffled.
+
+    Files are sorted by `day`, so the scan skips the days that the batch doesn't touch. If the batch is too large
+    to broadcast, the history is still cut down to the batch's windows.
+    """
+    batch = stage(facts, days=F.collect_set("day"))
+    history = counted.where(F.col("day").isin(batch.metrics["days"]))
+    if not fits_broadcast(batch):
+        history = lookup(history, batch.frame.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+    return not_yet_in(batch, history, [*_WINDOW, "snapshot_id", "video_id"])
 
 
 def track_current_words(
-    snapshots: DataFrame, stop_words: DataFrame, runner: StreamRunner, min_videos: int = 3
+    snapshots: DataFrame, stop_words: DataFrame, runner: OrderedRunner, min_videos: int = 3
 ) -> StreamingQuery:
     """Every six hours, write the number of distinct videos per title word over the last 24 hours.
 
@@ -78,7 +87,7 @@ def track_current_words(
         table.write(_videos_per_word(closed, stop_words).where(F.col("videos") >= min_videos), batch_id)
 
     titled = snapshots.select("video_id", "title", "received_at").dropna()
-    timed = Clock(runner.warehouse, KEYWORD_WINDOW_TABLE).watermarked(titled, "received_at")
+    timed = runner.watermarked(titled, KEYWORD_WINDOW_TABLE, "received_at")
     # An aggregation rather than dropDuplicates, because it reduces a hot video before the shuffle.
     window = F.window("received_at", "24 hours", f"{_WORD_WINDOW_STEP} seconds")
     titles = timed.groupBy(window, "video_id", "title").count()
@@ -137,12 +146,17 @@ def stream_niche_activity(spark: SparkSession, data_dir: str, *, warehouse: Ware
 
 @job
 def stream_keyword_windows(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, last_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    lateness: Lateness = DEFAULT_LATENESS,
+    last_run: bool = False,
 ) -> DataFrame:
     """Track which title words are current: distinct videos per word over 24 hours, every six hours."""
     snapshots = stream_table(spark, data_dir, "video_snapshots", in_order=True)
     stop_words = read_stop_words(spark, data_dir)
-    runner = StreamRunner.for_ordered_stream(spark, KEYWORD_WINDOW_TABLE, warehouse, last_run)
+    runner = OrderedRunner.of(spark, warehouse, lateness, last_run)
     track_current_words(snapshots, stop_words, runner)
     return runner.warehouse.read(KEYWORD_WINDOW_TABLE).drop(BATCH_ID)
 
