@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from trendloom.operators.neighbours import SearchSettings, approximate_nearest, exact_nearest
+from trendloom.operators import neighbours
+from trendloom.operators.neighbours import SearchSettings, approximate_nearest, exact_nearest, nearest_by_length
 
 _draw = np.random.default_rng(5)
 _points = _draw.normal(size=(12, 8))[_draw.integers(12, size=900)] + 0.4 * _draw.normal(size=(900, 8))
@@ -34,14 +35,42 @@ def test_exact_search_skips_barred_pairs_and_breaks_ties_by_member(spark, points
     assert sorted(found.select("query", "place", "member").collect()) == expected
 
 
+def test_search_by_length_is_exact_and_spares_the_short_members(spark, points, monkeypatch):
+    bands = []
+
+    def recording(queries, members, *arguments):
+        bands.append(queries.count() * members.count())
+        return exact_nearest(queries, members, *arguments)
+
+    monkeypatch.setattr(neighbours, "exact_nearest", recording)
+    vectors = VECTORS / np.arange(1, len(VECTORS) + 1)[:, None] ** 0.3
+    members = spark.createDataFrame(list(enumerate(vectors.tolist())), "member long, vector array<double>")
+    barred = points.selectExpr("id AS query", "id % 5 AS member")
+    found = nearest_by_length(points.toDF("query", "vector"), members, 3, barred, SearchSettings(tile_rows=40))
+
+    scores = np.round(VECTORS @ vectors.T, 9)
+    scores[np.arange(900), np.arange(900) % 5] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert [row.member for row in found.orderBy("query", "place").collect()] == best.ravel().tolist()
+    assert len(bands) > 1 and sum(bands) < scores.size / 4
+
+
 @pytest.mark.parametrize(
     "settings",
     [SearchSettings(100, fan_out=16, beam=1), SearchSettings(30, fan_out=8, beam=4), SearchSettings(500, 2, 2, 0.0)],
     ids=["beam must widen", "two levels", "cells too small"],
 )
-def test_the_index_fills_every_list_with_true_similarities(points, settings):
-    roles = points.selectExpr("*", "array(id) AS excluded", "true AS is_query", "true AS is_member")
-    found = approximate_nearest(roles, 5, settings=settings).toPandas()
+def test_the_index_fills_every_list_with_true_similarities(points, settings, monkeypatch):
+    searched, search = [], neighbours._Index.search
+
+    def counting(index, queries, *arguments):
+        searched.append(queries.count())
+        return search(index, queries, *arguments)
+
+    monkeypatch.setattr(neighbours._Index, "search", counting)
+    queries = points.selectExpr("id AS query", "vector", "array(id) AS excluded")
+    found = approximate_nearest(queries, points.toDF("member", "vector"), 5, settings).toPandas()
+    assert searched.count(len(VECTORS)) == 1
     scores = VECTORS @ VECTORS.T
     np.fill_diagonal(scores, -np.inf)
     fifth_best = np.sort(scores, axis=1)[:, -5]

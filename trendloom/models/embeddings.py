@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
 from trendloom.functions.scores import log_views
-from trendloom.functions.text import hashtag
 from trendloom.operators.factorization import SparseMatrix, balanced
 from trendloom.operators.joins import lookup
 from trendloom.operators.keywords import unit_vectors
-from trendloom.operators.neighbours import SearchSettings, approximate_nearest
+from trendloom.operators.neighbours import nearest_by_length
 from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, read_table, read_valid_videos
@@ -23,9 +22,6 @@ LEARNED_VECTOR_TABLE = "learned_word_vectors"
 _TITLE_COUNT_SMOOTHING = 10
 _CHANNEL_WEIGHT_SMOOTHING = 100
 
-# A channel lies far from any one word, so an index needs a wide beam, and pays only for a large vocabulary.
-_WORD_SEARCH = SearchSettings(tile_rows=2**16, beam=12)
-
 
 def learn_word_vectors(videos: DataFrame, stop_words: DataFrame, dimensions: int = vectors.DIMENSIONS) -> DataFrame:
     """A unit `embedding` for every title `word`, however rare, with its number of distinct `titles`.
@@ -52,6 +48,7 @@ def recommend_words(
     A channel's weight on a word is the summed logarithm of the views of its videos with that word. The
     model fills in the missing weights from channels that use similar words, so a word scores high if
     such channels use it often and draw views with it. Words of one channel alone are never recommended.
+    The search for the best words is exact, whatever the size of the vocabulary.
     """
     worded = title_words(videos.where(F.isnotnull("channel")), stop_words)
     uses = materialize(
@@ -79,15 +76,9 @@ def recommend_words(
 
 
 def _best_unused(channels: DataFrame, words: DataFrame, uses: DataFrame, count: int) -> DataFrame:
-    """Search words for channels. The two share one space of ids, in which a leading mark tells them apart."""
-    channel_id, word_id = F.concat(F.lit("@"), "row"), hashtag("column")
-    queries = channels.select(channel_id.alias("id"), "vector", F.lit(True).alias("is_query"))
-    points = queries.union(words.select(word_id, "vector", F.lit(False))).withColumn("is_member", ~F.col("is_query"))
-    used = uses.select(channel_id.alias("query"), word_id.alias("member"))
-    best = approximate_nearest(materialize(points), count, barred=used, settings=_WORD_SEARCH)
-    return best.selectExpr(
-        "substr(query, 2) AS channel", "place", "substr(member, 2) AS keyword", "similarity AS score"
-    )
+    queries, members = channels.selectExpr("row AS query", "vector"), words.selectExpr("column AS member", "vector")
+    best = nearest_by_length(queries, members, count, barred=uses.selectExpr("row AS query", "column AS member"))
+    return best.selectExpr("query AS channel", "place", "member AS keyword", "similarity AS score")
 
 
 @job

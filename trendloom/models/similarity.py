@@ -41,10 +41,9 @@ def related_videos(
     """
     titles = _with_twins(with_title_vectors(videos.select("video_id", "title"), vocabulary).drop("title"), count + 1)
     is_surplus = F.isnotnull("twins") & ~F.array_contains("twins", F.col("video_id"))
-    points = titles.where(~is_surplus).selectExpr(
-        "video_id AS id", "vector", "array(video_id) AS excluded", "true AS is_query", "true AS is_member"
-    )
-    found = approximate_nearest(points, count, settings=search).withColumn("similarity", snapped("similarity"))
+    members = titles.where(~is_surplus).selectExpr("video_id AS member", "vector")
+    queries = members.selectExpr("member AS query", "vector", "array(member) AS excluded")
+    found = approximate_nearest(queries, members, count, search).withColumn("similarity", snapped("similarity"))
     searched = found.selectExpr("query AS video_id", "place", "member AS related_video_id", "similarity")
     first_twins = F.posexplode(F.slice("twins", 1, count)).alias("place", "related_video_id")
     given = titles.where(is_surplus).select("video_id", first_twins)

@@ -11,8 +11,8 @@ and keeps only each query's best members, so pairs never become rows.
 import logging
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ logger = logging.getLogger(__name__)
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
 
 _TILE = ["cell", "_query_shard", "_member_shard"]
-_AUDITED_QUERIES = 400
+_QUANTILE_ERROR = 1e-4
+
+# The most that `top_per_group` ranks by default.
+_WIDEST_BEAM = 1000
 
 
 @dataclass(frozen=True)
@@ -41,13 +44,14 @@ class SearchSettings:
 
     A tile has about `tile_rows` queries and members at the most. Each level of the index is a sample of
     one in `fan_out` of the level below, up to a top level of at most `tile_rows`. A query follows its
-    `beam` nearest entries down, and the beam is doubled until an audit finds `target_recall` reached.
+    `beam` nearest entries down, and the beam is doubled until `audited_queries` reach `target_recall`.
     """
 
     tile_rows: int = 8192
     fan_out: int = 512
     beam: int = 6
     target_recall: float = 0.88
+    audited_queries: int = 400
 
 
 DEFAULT_SEARCH = SearchSettings()
@@ -77,76 +81,108 @@ def exact_nearest(
     return _search_tiles(staged.frame.withColumns(layout), members.withColumns(layout), scorer, count, barred)
 
 
+def nearest_by_length(
+    queries: DataFrame, members: DataFrame, count: int, barred: DataFrame, settings: SearchSettings = DEFAULT_SEARCH
+) -> DataFrame:
+    """The result of `exact_nearest` for unit queries, and members whose lengths differ widely.
+
+    No member scores more than its length. So the longest are searched first, in bands that grow fourfold,
+    and a query drops out once its last result beats the length of all that remain (Teflioudi et al., 2015).
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    measured, band_rows = stage(members.withColumn("length", length)), settings.tile_rows
+    remaining, waiting, found = measured.frame, materialize(queries), None
+    while True:
+        floor = -1.0
+        if band_rows < measured.rows:
+            (floor,) = measured.frame.approxQuantile("length", [1 - band_rows / measured.rows], _QUANTILE_ERROR)
+        band, remaining = remaining.where(F.col("length") > floor), remaining.where(F.col("length") <= floor)
+        nearest = exact_nearest(waiting, band.drop("length"), count, barred, settings)
+        found = materialize(nearest if found is None else _best_of(nearest.unionByName(found).drop("place"), count))
+        settled = found.where((F.col("place") == count) & (snapped("similarity") > snapped(F.lit(floor))))
+        if floor < 0 or (waiting := materialize(waiting.join(settled, "query", "left_anti"))).isEmpty():
+            return found
+        band_rows *= 4
+
+
 def approximate_nearest(
-    points: DataFrame, count: int, barred: DataFrame | None = None, settings: SearchSettings = DEFAULT_SEARCH
+    queries: DataFrame, members: DataFrame, count: int, settings: SearchSettings = DEFAULT_SEARCH
 ) -> DataFrame:
-    """Each query's `count` best members as far as an index finds them, in time about linear in the points.
+    """Each query's `count` best members as far as an index finds them, in time about linear in both.
 
-    Points have `id`, `vector`, `is_query`, `is_member` and perhaps `excluded`, and are read several times.
-    Few members are searched exactly, and so are the queries for which the index comes up short.
-    Similarities are the true ones.
+    The beam is tuned on a few audited queries, and then all are searched once. Only those that come up short
+    are searched again, with wider beams. Similarities are the true ones. An index of members that fit one
+    tile is just its top level, and so is exact. Both inputs are read several times.
     """
-    query_count, member_count = points.agg(F.count_if("is_query"), F.count_if("is_member")).first()
-    queries = _as_queries(points)
-    exact = partial(exact_nearest, members=_as_members(points), count=count, barred=barred, settings=settings)
+    member_count = members.count()
     if member_count <= settings.tile_rows:
-        return exact(queries)
-
-    levels = math.ceil(math.log(member_count / settings.tile_rows, settings.fan_out))
-    audited = queries.orderBy(F.hash("query"), "query").limit(_AUDITED_QUERIES)
-    bars = stage(exact(audited).groupBy("query").agg(snapped(F.min("similarity")).alias("bar")))
-    reaches_bar = (snapped("similarity") >= F.col("bar")).cast("int")
-    while True:
-        found = stage(_search_index(points, count, barred, levels, settings))
-        recall = lookup(found.frame, bars, ["query"]).agg(F.avg(reaches_bar)).first()[0]
-        logger.info("Recall with a beam of %d: %s", settings.beam, recall)
-        if recall is None or recall >= settings.target_recall:
+        return exact_nearest(queries, members, count, settings=settings)
+
+    index = _Index(members, math.ceil(math.log(member_count / settings.tile_rows, settings.fan_out)), settings)
+    beam, results = _tuned_beam(index, queries, members, count), []
+    while beam < _WIDEST_BEAM:
+        found = materialize(index.search(queries, count, beam))
+        queries = materialize(queries.join(found.where(F.col("place") == count), "query", "left_anti"))
+        if queries.isEmpty():
+            return reduce(DataFrame.unionByName, results, found)
+        results.append(found.join(queries, "query", "left_anti"))
+        beam *= 4
+    return reduce(DataFrame.unionByName, results, index.search(queries, count, _WIDEST_BEAM))
+
+
+def _tuned_beam(index: "_Index", queries: DataFrame, members: DataFrame, count: int) -> int:
+    settings = index.settings
+    audited = materialize(queries.orderBy(F.hash("query"), "query").limit(settings.audited_queries))
+    exact = exact_nearest(audited, members, count, settings=settings).groupBy("query")
+    bars = stage(exact.agg(snapped(F.min("similarity")).alias("bar"), F.count("*").alias("due")), due=F.sum("due"))
+    beam = settings.beam
+    while beam < _WIDEST_BEAM and bars.rows:
+        found = lookup(index.search(audited, count, beam), bars, ["query"])
+        recall = found.where(snapped("similarity") >= F.col("bar")).count() / bars.metrics["due"]
+        logger.info("Recall with a beam of %d: %s", beam, recall)
+        if recall >= settings.target_recall:
             break
-        settings = replace(settings, beam=2 * settings.beam)
+        beam *= 2
+    return beam
 
-    if found.rows == query_count * count:
-        return found.frame
-    short = materialize(queries.join(found.frame.where(F.col("place") == count), "query", "left_anti"))
-    return found.frame.join(short, "query", "left_anti").unionByName(exact(short))
 
+class _Index:
+    """Levels of ever denser samples of the members. An entry lies in the cell of its nearest entry one level up."""
 
-def _as_queries(points: DataFrame) -> DataFrame:
-    return points.where("is_query").withColumnRenamed("id", "query").drop("is_query", "is_member")
+    def __init__(self, members: DataFrame, levels: int, settings: SearchSettings):
+        def sample(level: int) -> DataFrame:
+            return members.where(F.pmod(F.xxhash64("member"), F.lit(settings.fan_out**level)) == 0)
 
+        self.settings = settings
+        self._top, self._levels = materialize(sample(levels)), []
+        for level in reversed(range(levels)):
+            beams = self._beams(sample(level).withColumnRenamed("member", "query"), settings.beam)
+            homes = beams.where("place = 1").selectExpr("query AS member", "member AS cell")
+            self._levels.append(materialize(sample(level).join(homes, "member")))
 
-def _as_members(points: DataFrame, one_in: int = 1) -> DataFrame:
-    sampled = F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0
-    return points.where(F.col("is_member") & sampled).select(F.col("id").alias("member"), "vector")
+    def search(self, queries: DataFrame, count: int, beam: int) -> DataFrame:
+        """Each query's best members in the `beam` cells that it reaches."""
+        sides = self._in_cells(queries, self._beams(queries, beam, len(self._levels) - 1), self._levels[-1])
+        return _search_tiles(*sides, _tile_scorer(count, by_direction=False), count)
 
+    def _beams(self, queries: DataFrame, beam: int, depth: int | None = None) -> DataFrame:
+        """Walk queries down `depth` levels, by default all that are built, and give their nearest entries there."""
+        travellers = queries.select("query", "vector")
+        beams = exact_nearest(travellers, self._top, beam, settings=self.settings, by_direction=True)
+        for residents in self._levels[:depth]:
+            sides = self._in_cells(travellers, beams, residents)
+            beams = _search_tiles(*sides, _tile_scorer(beam, by_direction=True), beam)
+        return beams
 
-def _search_index(
-    points: DataFrame, count: int, barred: DataFrame | None, levels: int, settings: SearchSettings
-) -> DataFrame:
-    """Walk all points down the levels. An entry lies in the cell of its nearest entry one level up."""
-    travellers = points.select(F.col("id").alias("query"), "vector")
-    top_level = _as_members(points, settings.fan_out**levels)
-    beams = exact_nearest(travellers, top_level, settings.beam, settings=settings, by_direction=True)
-    for level in range(levels - 1, 0, -1):
-        sides = _in_cells(travellers, points, beams, settings.fan_out**level, settings.tile_rows)
-        beams = _search_tiles(*sides, _tile_scorer(settings.beam, by_direction=True), settings.beam)
-    sides = _in_cells(_as_queries(points), points, beams, 1, settings.tile_rows)
-    return _search_tiles(*sides, _tile_scorer(count, by_direction=False), count, barred)
-
-
-def _in_cells(
-    queries: DataFrame, points: DataFrame, beams: DataFrame, one_in: int, tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Queries in every cell of their beam, and a level's entries in their own. A crowded cell has many shards."""
-    cells = materialize(beams.select("query", F.col("member").alias("cell"), (F.col("place") == 1).alias("is_home")))
-    layout = stage(
-        cells.groupBy("cell").agg(
-            F.ceil(F.count("*") / tile_rows).alias("_query_shards"),
-            (F.floor(F.count_if("is_home") / one_in / tile_rows) + 1).alias("_member_shards"),
-        )
-    )
-    visitors = queries.join(cells.drop("is_home"), "query")
-    residents = _as_members(points, one_in).join(cells.where("is_home").selectExpr("query AS member", "cell"), "member")
-    return lookup(visitors, layout, ["cell"]), lookup(residents, layout, ["cell"])
+    def _in_cells(self, queries: DataFrame, beams: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Queries in every cell of their beam, and the residents of these cells. A crowded cell has many shards."""
+
+        def shards(rows: DataFrame, side: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.settings.tile_rows).alias(f"_{side}_shards"))
+
+        cells = materialize(beams.select("query", F.col("member").alias("cell")))
+        layout = stage(shards(cells, "query").join(shards(residents, "member"), "cell"))
+        return lookup(queries.join(cells, "query"), layout, ["cell"]), lookup(residents, layout, ["cell"])
 
 
 def _search_one_tile(queries: DataFrame, members: DataFrame, scorer: TileScorer, barred: DataFrame | None) -> DataFrame:
@@ -170,9 +206,12 @@ def _search_tiles(
     if barred is not None:
         queries = _with_exclusions(queries, members.select("member", "cell", "_member_shard"), barred)
     tiles = _by_tile(queries).cogroup(_by_tile(members.select("*", _every_shard("query"))))
-    best = tiles.applyInArrow(scorer, _result_schema(queries, members)).drop("place")
-    # The tiles of a query lie in different tasks, so ranking ahead of the shuffle would drop nothing.
-    gathered = best.repartition(shuffle_partitions(best.sparkSession), "query")
+    return _best_of(tiles.applyInArrow(scorer, _result_schema(queries, members)).drop("place"), count)
+
+
+def _best_of(partial_results: DataFrame, count: int) -> DataFrame:
+    # The results of a query lie in different tasks, so ranking ahead of the shuffle would drop nothing.
+    gathered = partial_results.repartition(shuffle_partitions(partial_results.sparkSession), "query")
     return top_per_group(gathered, ["query"], [snapped("similarity").desc(), "member"], count)
 
 
