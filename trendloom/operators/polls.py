@@ -7,6 +7,8 @@ from trendloom.functions.columns import first_label
 from trendloom.functions.text import reported_count
 from trendloom.functions.times import utc_text
 
+OUTCOMES = ("search_missing", "search_error", "search_empty", "stats_missing", "stats_error", "stats_empty", "ok")
+
 
 def succeeded(responses: DataFrame) -> DataFrame:
     """The responses without an error."""
@@ -58,15 +60,14 @@ def answered_polls(searches: DataFrame, statistics: DataFrame) -> DataFrame:
     return one_per_poll(asked).join(one_per_poll(answers), "poll_id")
 
 
-def poll_outcomes(searches: DataFrame, statistics: DataFrame) -> DataFrame:
-    """One row per poll in either table, with its `poll_time`, `outcome` and the lengths of its lists."""
+def poll_outcomes(searches: DataFrame, statistics: DataFrame, *carry: str) -> DataFrame:
+    """One row per poll in either table, with its `poll_time`, `outcome` and the lengths of its lists.
+
+    `carry` may name further columns, those of `answered_polls`.
+    """
     failed = F.col("error_text").isNotNull()
-    asked = searches.select(
-        "poll_id", "polled_at", failed.alias("search_failed"), list_length("hits").alias("hit_entries")
-    )
-    answers = statistics.select(
-        "poll_id", "fetched_at", failed.alias("stats_failed"), list_length("videos").alias("video_entries")
-    )
+    asked = searches.withColumns({"search_failed": failed, "hit_entries": list_length("hits"), "hit_ids": hit_ids()})
+    answers = statistics.withColumns({"stats_failed": failed, "video_entries": list_length("videos")})
     outcome = first_label(
         {
             "search_missing": F.isnull("polled_at"),
@@ -85,4 +86,5 @@ def poll_outcomes(searches: DataFrame, statistics: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.zeroifnull("hit_entries").alias("hit_entries"),
         F.zeroifnull("video_entries").alias("video_entries"),
+        *carry,
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.times import iso_text, utc_text
 from trendloom.operators.messages import decode_events, encode_events
-from trendloom.operators.polls import answered_polls, listed_videos, one_per_poll, poll_outcomes, succeeded
+from trendloom.operators.polls import OUTCOMES, listed_videos, one_per_poll, poll_outcomes, succeeded
 from trendloom.operators.ranking import first_per_key
 from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
@@ -26,9 +26,9 @@ _SENT_KEY = ["run_id", "video_id"]
 _FETCH_ORDER = ["fetched_at", "poll_id", "list_position"]
 
 
-def poll_events(searches: DataFrame, statistics: DataFrame) -> DataFrame:
-    """The event that each poller run has for each video it found: the one it fetched first."""
-    entries = listed_videos(answered_polls(searches, statistics), "run_id", "niche", "poll_id", "fetched_at", "hit_ids")
+def poll_events(answered: DataFrame) -> DataFrame:
+    """The event that each poller run has for each video that its answered polls found: the one it fetched first."""
+    entries = listed_videos(answered, "run_id", "niche", "poll_id", "fetched_at", "hit_ids")
     found = entries.where(F.array_contains("hit_ids", F.col("video_id")))
     events = found.select("run_id", *EVENT_FIELDS, *_FETCH_ORDER)
     return first_per_key(events, _SENT_KEY, _FETCH_ORDER).drop(*_FETCH_ORDER)
@@ -41,14 +41,16 @@ def publish_polls(searches: DataFrame, statistics: DataFrame, topic: Topic, ware
     attempt was stopped. Only then is the topic read, to recognise by key and run header the events that
     were written but not marked, so that none is published twice.
     """
-    outcomes = dict(poll_outcomes(searches, statistics).groupBy("outcome").count().collect())
-    logger.info("Polls by outcome; all but 'ok' are skipped: %s", outcomes)
-
     sent = AppendTable(warehouse, SENT_TABLE, "run_id BIGINT, video_id STRING")
     journal = Folder(warehouse.spark, warehouse.checkpoint_path(SENT_TABLE)).create()
     attempt = len(journal.find("*.finished"))
     with scratch_scope():
-        pending = stage(poll_events(searches, statistics).join(sent.read(), _SENT_KEY, "left_anti"))
+        paired = poll_outcomes(searches, statistics, "run_id", "niche", "fetched_at", "hit_ids", "videos")
+        polls = stage(paired, **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES})
+        outcomes = {outcome: count for outcome, count in polls.metrics.items() if count}
+        logger.info("Polls by outcome; all but 'ok' are skipped: %s", outcomes)
+
+        pending = stage(poll_events(polls.frame.where("outcome = 'ok'")).join(sent.read(), _SENT_KEY, "left_anti"))
         if pending.rows:
             unwritten = _not_on_topic(pending.frame, topic) if journal.find(f"{attempt}.started") else pending.frame
             journal.touch(f"{attempt}.started")
