@@ -40,8 +40,8 @@ def test_thresholds_stand_near_their_percentile(spark, data_dir):
         assert bisect_right(values, threshold) >= position - slack
 
 
-@pytest.mark.parametrize("error", [0.001, 1e-6], ids=["sketched", "counted"])
-def test_heavy_words_are_all_found_and_light_ones_never(spark, data_dir, error):
+@pytest.mark.parametrize("counters", [sketches.SKETCH_COUNTERS, 64], ids=["one sketch", "many sketches"])
+def test_heavy_words_are_all_found_and_light_ones_never(spark, data_dir, counters):
     counts = ask(
         data_dir,
         r"""SELECT word, count(*)
@@ -51,8 +51,5 @@ def test_heavy_words_are_all_found_and_light_ones_never(spark, data_dir, error):
     exact = dict(bag(counts).keys())
     ((total,),) = bag(ask(data_dir, "SELECT count(title) FROM snapshots"))
     snapshots, stop_words = read_snapshots(spark, data_dir), read_stop_words(spark, data_dir)
-    heavy = sketches.heavy_words(snapshots, stop_words, error=error).collect()
-    assert {row.keyword for row in heavy} >= {word for word, count in exact.items() if count >= 0.005 * total}
-    for word, estimate, total_rows in heavy:
-        assert exact[word] >= (0.005 - error) * total
-        assert (estimate, total_rows) == (pytest.approx(exact[word], abs=error * total), total)
+    heavy = sketches.heavy_words(snapshots, stop_words, counters=counters)
+    assert set(bag(heavy)) == {(word, count, total) for word, count in exact.items() if 200 * count >= total}

@@ -40,17 +40,30 @@ def growth_intervals(snapshots: DataFrame) -> DataFrame:
 
 
 def title_changes(snapshots: DataFrame) -> DataFrame:
-    """Each reading that shows a new title, with the views per hour since the reading before and until the next."""
+    """Each reading that shows a new title, with the views per hour before and after the change.
+
+    The title changed at some time since the reading before, so that interval belongs to neither side. Before
+    is the last interval wholly under the old title, and after the first wholly under the new; null if none.
+    """
     series = one_per_instant(readings(snapshots.where(F.isnotnull("title"))), "views", "title")
-    reading = F.struct("ingestion_time", "views", "title")
+    reading, before, after = F.struct("ingestion_time", "views", "title"), F.col("before"), F.col("after")
     framed = with_running(series, ["video_id"], ["ingestion_time"], before=previous(reading), after=following(reading))
-    return framed.where(F.col("title") != F.col("before.title")).select(
-        "video_id",
-        F.col("ingestion_time").alias("seen_at"),
-        F.col("before.title").alias("old_title"),
-        F.col("title").alias("new_title"),
-        _views_per_hour(F.col("before"), reading).alias("views_per_hour_before"),
-        _views_per_hour(reading, F.col("after")).alias("views_per_hour_after"),
+
+    def side(start: Column, end: Column, is_old: bool, pace: Column) -> dict[str, object]:
+        changed_at = F.when(start["title"] != end["title"], end["ingestion_time"])
+        return {"seen_at": changed_at, "is_old": is_old, "pace": pace}
+
+    def steady_pace(start: Column, end: Column) -> Column:
+        return F.when(start["title"] == end["title"], _views_per_hour(start, end))
+
+    ending = side(reading, after, True, steady_pace(before, reading))
+    beginning = side(before, reading, False, steady_pace(reading, after))
+    sides = framed.select("video_id", "title", as_rows([ending, beginning])).where(F.isnotnull("seen_at"))
+    return sides.groupBy("video_id", "seen_at").agg(
+        F.max_by("title", "is_old").alias("old_title"),
+        F.min_by("title", "is_old").alias("new_title"),
+        F.max_by("pace", "is_old").alias("views_per_hour_before"),
+        F.min_by("pace", "is_old").alias("views_per_hour_after"),
     )
 
 

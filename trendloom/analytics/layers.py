@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.columns import as_rows, first_label
 from trendloom.functions.times import utc_date
-from trendloom.operators.cleaning import READING_ORDER, first_seen
+from trendloom.operators.cleaning import first_seen
 from trendloom.registry import job
+from trendloom.schemas import EVENT_FIELDS
 from trendloom.sources.inputs import read_snapshots, read_table
 
 
@@ -46,10 +47,10 @@ def reconcile(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
 
     Silver should hold the first usable snapshot. A video that is `missing_in_silver` or `stored_later` lost
     rows on the way, usually as late. One that is `missing_in_bronze` or `stored_earlier` would not come
-    back as it is if silver were rebuilt.
+    back as it is if silver were rebuilt. Rows are `equal` only if all event fields are, nulls included.
     """
-    reading = F.struct("ingestion_time", "views", "likes")
-    firsts = first_seen(snapshots.select("video_id", "views", "likes", *READING_ORDER))
+    reading = F.struct(*EVENT_FIELDS)
+    firsts = first_seen(snapshots.select(*EVENT_FIELDS, "snapshot_id"))
     layers = firsts.select("video_id", reading.alias("raw")).join(
         stored.select("video_id", reading.alias("kept")), "video_id", "full"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendloom.analytics.trending import comparable_videos
 from trendloom.functions.columns import as_rows
 from trendloom.functions.times import utc_date
+from trendloom.operators.joins import lookup
 from trendloom.operators.words import title_words
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
@@ -28,7 +29,7 @@ _QUANTILE_ACCURACY = 10_000
 
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of all that it has counted.
 _FREQUENT_ITEMS_ERROR = 3.5
-_MAX_COUNTERS = 1_000_000
+SKETCH_COUNTERS = 40_000
 
 
 def daily_reach_sketches(snapshots: DataFrame) -> DataFrame:
@@ -70,29 +71,30 @@ def viral_thresholds(scored: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
 
 def heavy_words(
-    snapshots: DataFrame, stop_words: DataFrame, min_share: float = 0.005, error: float = 0.001
+    snapshots: DataFrame, stop_words: DataFrame, min_share: float = 0.005, counters: int = SKETCH_COUNTERS
 ) -> DataFrame:
-    """The words in at least `min_share` of the titled rows, with counts off by at most `error` of those rows.
+    """The words in at least `min_share` of the titled rows, with their counts.
 
-    No such word is missed, and none below `min_share - error` is returned. The sketch is sized for that
-    from the length of the titles. If they are too long for any sketch, the words are counted exactly.
+    Sketches of `counters` words each propose every word that may reach the share, and only those are counted
+    exactly. Longer titles take more sketches, each for its own part of the vocabulary.
     """
     titled = snapshots.where(F.isnotnull("title")).select("title")
     # A word takes at least two letters and a separator.
     total, most_words_per_row = titled.agg(F.count("*"), F.avg((F.length("title") + 1) / 3)).first()
-    counters = math.ceil(_FREQUENT_ITEMS_ERROR * (most_words_per_row or 1) / (error / 2))
-    worded = title_words(titled, stop_words)
-    counts = _sketched_counts(worded, counters) if counters <= _MAX_COUNTERS else worded.groupBy("keyword").count()
-    heavy = counts.where(F.col("count") >= (min_share - error / 2) * total)
+    parts = math.ceil(_FREQUENT_ITEMS_ERROR * (most_words_per_row or 1) / (min_share / 2) / counters)
+    worded = title_words(titled, stop_words).select("keyword")
+    proposed = _sketched_counts(worded, parts, counters).where(F.col("count") >= min_share / 2 * total)
+    counts = lookup(worded, proposed.select("keyword"), ["keyword"], "left_semi").groupBy("keyword").count()
+    heavy = counts.where(F.col("count") / total >= min_share)
     return heavy.withColumnRenamed("count", "estimated_rows").withColumn("total_rows", F.lit(total).cast("long"))
 
 
-def _sketched_counts(worded: DataFrame, counters: int) -> DataFrame:
-    """One sketch per shard of the input, so that no task merges all. Their errors add up to that of one."""
+def _sketched_counts(worded: DataFrame, parts: int, counters: int) -> DataFrame:
+    """One sketch per part and shard of the input, so that no task merges all. Their errors add up to that of one."""
     shards = worded.withColumn("shard", F.spark_partition_id() % shuffle_partitions(worded.sparkSession))
-    sketches = shards.groupBy("shard").agg(F.expr(f"approx_top_k(keyword, {counters}, {counters}) AS counts"))
-    counts = sketches.select(F.inline("counts")).withColumnRenamed("item", "keyword")
-    return counts.groupBy("keyword").agg(F.sum("count").alias("count"))
+    sketches = shards.groupBy("shard", F.pmod(F.xxhash64("keyword"), F.lit(parts)))
+    counts = sketches.agg(F.expr(f"approx_top_k(keyword, {counters}, {counters}) AS counts")).select(F.inline("counts"))
+    return counts.groupBy(F.col("item").alias("keyword")).agg(F.sum("count").alias("count"))
 
 
 @job

@@ -1,5 +1,6 @@
 """Which videos trend: top lists, summaries and comparisons of scores."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from trendloom.operators.ranking import last_per_key, top_per_group
 from trendloom.operators.running import rows_before, with_running
 from trendloom.plans.gold import score_videos
 from trendloom.registry import job
+from trendloom.schemas import EVENT_FIELDS
 from trendloom.settings import AS_OF
 from trendloom.sources.inputs import read_snapshots, read_valid_videos
 
@@ -26,9 +28,16 @@ MIN_VIEWS_FOR_RATE = 100
 WEIGHTS_WITHOUT_REACH = TrendWeights(velocity=0.6, engagement=0.4, reach=0.0)
 
 
-def top_trending(snapshots: DataFrame, as_of: datetime = AS_OF, count: int = CHART_SIZE) -> DataFrame:
-    """The videos with the highest trend score, each judged by its first-seen snapshot."""
-    scored = score_videos(valid_videos(first_seen(snapshots.drop("channel", "received_at"))), as_of)
+def top_trending(
+    snapshots: DataFrame,
+    as_of: datetime = AS_OF,
+    count: int = CHART_SIZE,
+    weights: TrendWeights = DEFAULT_WEIGHTS,
+    ties: Sequence[str] = ("snapshot_id",),
+) -> DataFrame:
+    """The videos with the highest trend score, each judged by its first-seen snapshot; `ties` orders equal times."""
+    events = snapshots.select(*EVENT_FIELDS, *ties).drop("channel")
+    scored = score_videos(valid_videos(first_seen(events, ties)), as_of, weights)
     best = top_per_group(scored.where(F.isnotnull("trend_score")), [], [F.desc("trend_score"), "video_id"], count)
     return best.select("place", "video_id", "title", "niche", "views", "likes", "trend_score")
 

@@ -1,5 +1,7 @@
 """The rules that turn raw events into clean rows. They apply to batches and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,10 @@ def one_per_instant(rows: DataFrame, *values: str) -> DataFrame:
     return rows.groupBy("video_id", "ingestion_time").agg(*picks)
 
 
-def first_seen(snapshots: DataFrame) -> DataFrame:
+def first_seen(snapshots: DataFrame, ties: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Each video's usable snapshot with the earliest ingestion time, unknown times last. Only these are cleaned."""
     usable = snapshots.where(is_usable()).withColumn("ingestion_time", iso_time("ingestion_time"))
-    return normalize(first_per_key(usable, ["video_id"], [F.isnull("ingestion_time"), *READING_ORDER]))
+    return normalize(first_per_key(usable, ["video_id"], [F.isnull("ingestion_time"), "ingestion_time", *ties]))
 
 
 def latest_readings(snapshots: DataFrame) -> DataFrame:

@@ -21,10 +21,15 @@ def title_words(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def counted_title_words(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Like `title_words`, with the word's `occurrences` in that title, counted without a shuffle."""
-    # Unlike explode, explode_outer adds no emptiness filter, which would split the title a second time.
-    split = videos.withColumn("_words", words("title"))
-    exploded = split.withColumn("keyword", F.explode_outer(F.array_distinct("_words")))
-    occurrences = F.size("_words") - F.size(F.array_remove("_words", F.col("keyword")))
-    counted = exploded.where(F.col("keyword").isNotNull()).withColumn("occurrences", occurrences)
-    return without_stop_words(counted.drop("_words"), stop_words)
+    """Like `title_words`, with the word's `occurrences` in that title, counted without a shuffle.
+
+    The words are sorted and their runs measured. Most titles repeat no word and skip the measuring.
+    """
+    ordered, count = F.col("_words"), F.size("_words")
+    bounds = F.filter(F.sequence(F.lit(0), count), lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+    split = videos.withColumn("_words", F.sort_array(words("title"))).withColumn("_distinct", F.array_distinct(ordered))
+    runs = split.withColumn("_bounds", F.when(F.size("_distinct") < count, bounds))
+    # Unlike posexplode, posexplode_outer adds no emptiness filter, which would split the title a second time.
+    exploded = runs.select("*", F.posexplode_outer("_distinct").alias("_run", "keyword")).where(F.isnotnull("keyword"))
+    occurrences = F.coalesce(F.get("_bounds", F.col("_run") + 1) - F.get("_bounds", "_run"), F.lit(1))
+    return without_stop_words(exploded.select(*videos.columns, "keyword", occurrences.alias("occurrences")), stop_words)
