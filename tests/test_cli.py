@@ -11,7 +11,7 @@ from tests.samples import utc
 from trendloom import cli
 from trendloom.deployment import Deployment, DeploymentError
 from trendloom.functions.scores import TrendWeights
-from trendloom.plans import gold
+from trendloom.plans import bronze, gold, reports
 from trendloom.plans.pipeline import PipelineSettings
 from trendloom.registry import all_jobs
 from trendloom.sources.tables import ReplaceTable
@@ -63,6 +63,18 @@ def test_pipeline_fills_the_warehouse_and_shows_its_totals(awkward_dir, tmp_path
     assert any((tmp_path / "warehouse" / gold.HASHTAG_TABLE).rglob("*.parquet"))
 
 
+def test_a_deployment_is_looked_after_and_reported_on_without_input_tables(spark, awkward_dir, tmp_path):
+    topic = f'[topic]\nfolder = "{awkward_dir}/topic_messages.parquet"\n'
+    path = str(deployment_file(tmp_path, f'{topic}[vocabulary]\nfolder = "{awkward_dir}"\nsentence_model = true'))
+    for command in (["pipeline", path], ["widen", path, "extra:string:extra.a"], ["recover", path], ["reports", path]):
+        cli.main(command)
+    cli.main(["run", "top_trending_videos", "--deployment", path, "--output", f"{tmp_path}/chart"])
+    warehouse = Deployment.load(spark, Path(path)).warehouse
+    assert spark.read.parquet(f"{tmp_path}/chart").count() == warehouse.read(reports.TRENDING_REPORT).count() == 20
+    assert "extra" in warehouse.read(bronze.BRONZE_TABLE).columns
+    assert not warehouse.read(gold.HASHTAG_TABLE).where("hashtag = '#review'").isEmpty()
+
+
 def test_the_example_file_states_the_defaults(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("TOPIC_PASSWORD", "made-up")

@@ -1,103 +1,133 @@
-"""Keywords in context: through a tiny ONNX encoder that is made up for the test, and through the stand-in."""
+"""Keywords from the recorded sentence model, against running that model on one text at a time."""
+
+from functools import cache
+from heapq import nlargest
+from itertools import permutations
 
 import numpy as np
+import onnxruntime
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+import regex
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.comparison import ask, assert_same_table, bag
-from tests.conftest import AS_IF_LARGE
-from tests.samples import WORDS
-from trendloom.models import context_keywords
-from trendloom.operators.keywords import Vocabulary
+from tests.conftest import AS_IF_LARGE, reopened
+from tests.faults import Stopped, stop_at
+from tests.samples import STOP_WORDS, land, sentence_encoder, stored, utc
+from trendloom.functions.scores import audience_averages
+from trendloom.models.context_keywords import ModelError, SentenceModel, title_keywords_language_model
+from trendloom.plans import gold
 from trendloom.session import session_settings
-from trendloom.settings import SENTENCE_MODEL
-
-TOKENS = ["[UNK]", *WORDS]
-WEIGHTS = np.random.default_rng(7).normal(size=(len(TOKENS), 6)).astype(np.float32)
-VECTORS = dict(zip(TOKENS, WEIGHTS.astype(float), strict=True))
-
-_FLOAT, _INT64 = 1, 7
-
-
-def varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
-
-
-def protobuf(*fields: tuple[int, int | bytes]) -> bytes:
-    """A protocol-buffer message from its field numbers and values."""
-    return b"".join(
-        varint(8 * number) + varint(value) if isinstance(value, int) else varint(8 * number + 2) + sized(value)
-        for number, value in fields
-    )
-
-
-def sized(value: bytes) -> bytes:
-    return varint(len(value)) + value
-
-
-def lookup_model() -> bytes:
-    """An ONNX graph whose only node gathers each token's row of `WEIGHTS`."""
-
-    def tensor_named(name: bytes, element_type: int) -> bytes:
-        return protobuf((1, name), (2, protobuf((1, protobuf((1, element_type))))))
-
-    node = protobuf((1, b"weights"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
-    weights = protobuf(*((1, size) for size in WEIGHTS.shape), (2, _FLOAT), (8, b"weights"), (9, WEIGHTS.tobytes()))
-    ends = (11, tensor_named(b"input_ids", _INT64)), (12, tensor_named(b"states", _FLOAT))
-    return protobuf((1, 8), (7, protobuf((1, node), (2, b"lookup"), (5, weights), *ends)), (8, protobuf((2, 13))))
-
-
-def cosine(left: np.ndarray, right: np.ndarray) -> float:
-    return left @ right / np.linalg.norm(left) / np.linalg.norm(right)
+from trendloom.sources.tables import ReplaceTable
 
 
 @pytest.fixture(scope="module")
-def model_folder(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("model")
-    tokenizer = Tokenizer(models.WordLevel({token: at for at, token in enumerate(TOKENS)}, "[UNK]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.save(str(folder / "tokenizer.json"))
-    (folder / "model.onnx").write_bytes(lookup_model())
-    return str(folder)
-
-
-def test_the_model_reads_a_long_title_to_its_end(spark, model_folder):
-    words = [*["guitar", "pasta"] * 30, "rocket"]
-    rows = [("long", " ".join(words).upper()), ("wordless", "1 2"), ("untitled", None)]
-    videos = spark.createDataFrame(rows, "video_id string, title string")
-    scored = context_keywords.score_with_sentence_model(videos, model_folder, max_tokens=8)
-    whole = sum(VECTORS[word] for word in words)
-    expected = {("long", word): cosine(VECTORS[word], whole) for word in words}
-    assert {row[:2]: row.similarity for row in scored.collect()} == pytest.approx(expected)
-
-
-def test_with_a_model_every_worded_title_gets_its_keywords(spark, awkward_dir, model_folder):
-    with session_settings(spark, {SENTENCE_MODEL: model_folder}):
-        keywords = context_keywords.title_keywords_language_model(spark, awkward_dir)
-    counts = ask(awkward_dir, "SELECT video_id, least(count(*), 3) FROM video_words GROUP BY video_id")
-    assert bag(keywords.groupBy("video_id").count()) == bag(counts)
-    candidates = ask(awkward_dir, "SELECT video_id, keyword FROM video_words")
-    assert bag(keywords.select("video_id", "keyword")) <= bag(candidates)
-
-
-def test_the_stand_in_knows_a_word_by_its_neighbours(spark):
-    known = [(word, VECTORS[word].tolist()) for word in ("cat", "dog")]
-    word_vectors = spark.createDataFrame(known, "word string, embedding array<float>")
-    vocabulary = Vocabulary.of(word_vectors, word_vectors.limit(0), dimensions=6)
-    videos = spark.createDataFrame([("a", "cat newslang dog dog")], "video_id string, title string")
-    scored = context_keywords.score_with_neighbouring_words(videos, vocabulary)
-    whole = VECTORS["cat"] + VECTORS["dog"]
-    expected = {"newslang": 1, "cat": cosine(VECTORS["cat"], whole), "dog": cosine(VECTORS["dog"], whole)}
-    assert dict(scored.select("keyword", "similarity").collect()) == pytest.approx(expected)
-
-
-def test_the_stand_in_picks_the_same_words_with_and_without_a_broadcast(spark, data_dir):
-    broadcast = context_keywords.title_keywords_language_model(spark, data_dir).toArrow()
-    with session_settings(spark, AS_IF_LARGE):
-        assert_same_table(broadcast, context_keywords.title_keywords_language_model(spark, data_dir).toArrow())
-
-
-def test_the_result_tells_when_the_stand_in_was_used(spark, awkward_dir, caplog):
-    keywords = context_keywords.title_keywords_language_model(spark, awkward_dir)
-    assert set(bag(keywords.select("model"))) == {("blended_word_vectors",)}
-    assert SENTENCE_MODEL in caplog.text
+def cosines():
+    """A function that gives the cosine between a title and each of its words."""
+    files = {row["file_name"]: row["content"] for row in sentence_encoder()}
+    model, tokenizer = onnxruntime.InferenceSession(files["model.onnx"]), Tokenizer.from_buffer(files["tokenizer.json"])
+
+    @cache
+    def direction(text: str) -> np.ndarray:
+        ids = np.array([tokenizer.encode(text).ids])
+        mean = model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0].mean(axis=0, dtype=float)
+        return mean / np.linalg.norm(mean)
+
+    def of_title(title: str) -> dict[str, float]:
+        words = set(regex.findall(r"\p{L}{2,}", title.lower())) - set(STOP_WORDS)
+        return {word: direction(word) @ direction(title) for word in words}
+
+    return of_title
+
+
+def with_model(folder, videos: list[dict]) -> str:
+    stop_words = [{"word": word} for word in STOP_WORDS]
+    return land(folder, {"stored_videos": videos, "stop_words": stop_words, "sentence_encoder": sentence_encoder()})
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "joined"])
+def test_every_title_gets_its_closest_words(spark, awkward_dir, cosines, settings):
+    with session_settings(spark, settings):
+        picked = title_keywords_language_model(spark, awkward_dir).orderBy("place").collect()
+    for video_id, title in bag(ask(awkward_dir, "SELECT video_id, title FROM valid_videos")):
+        true, own = cosines(title), [row for row in picked if row.video_id == video_id]
+        assert [row.place for row in own] == [1, 2, 3][: len(true)]
+        assert [row.similarity for row in own] == pytest.approx(sorted(true.values(), reverse=True)[:3], abs=1e-5)
+        assert [row.similarity for row in own] == pytest.approx([true[row.keyword] for row in own], abs=1e-5)
+
+
+def test_word_order_and_the_end_of_a_long_title_matter(spark, tmp_path, cosines):
+    titles = [" ".join(order) for order in permutations(["guitar", "pasta", "goal"])]
+    titles.append("the " * 3000 + "zyxnewname")
+    data_dir = with_model(tmp_path, [stored(title, title=title) for title in titles])
+    picked = title_keywords_language_model(spark, data_dir).orderBy("place").collect()
+    best = {title: tuple(row.keyword for row in picked if row.video_id == title) for title in titles}
+    assert best == {title: tuple(nlargest(3, cosines(title), key=cosines(title).get)) for title in titles}
+    assert len({best[title] for title in titles[:-1]}) > 1
+
+
+def test_the_model_can_be_a_folder_of_files(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    for row in sentence_encoder():
+        (tmp_path / "model" / row["file_name"]).write_bytes(row["content"])
+    data_dir = land(tmp_path, {"stored_videos": [stored("a")]})
+    assert title_keywords_language_model(spark, data_dir, model_dir=f"{tmp_path}/model").first().keyword == "guitar"
+
+
+def test_nothing_stands_in_for_a_missing_or_broken_model(spark, tmp_path):
+    # The files are deliberately corrupted for the test.
+    broken = [row | {"content": row["content"][:100]} for row in sentence_encoder()]
+    for files, complaint in [([], "has no model.onnx"), (broken, "can't be loaded")]:
+        with pytest.raises(ModelError, match=complaint):
+            title_keywords_language_model(spark, land(tmp_path, {"sentence_encoder": files}))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "joined"])
+def test_too_many_keywords_are_refused_at_every_size(spark, awkward_dir, settings):
+    with session_settings(spark, settings), pytest.raises(ValueError, match="from 1 to 1000"):
+        gold.gold_keywords_hashtags(spark, awkward_dir, keywords_per_title=2000)
+
+
+def test_hashtags_built_in_two_runs_are_those_of_all_videos(spark, awkward_dir):
+    videos = spark.read.parquet(f"{awkward_dir}/stored_videos.parquet")
+    picked = title_keywords_language_model(spark, awkward_dir).join(videos, "video_id")
+    expected = picked.groupBy("keyword").agg(F.count("*").alias("videos"), *audience_averages())
+    hashtags = gold.gold_model_hashtags(spark, awkward_dir).toArrow()
+    assert_same_table(hashtags, expected.withColumn("hashtag", F.concat(F.lit("#"), "keyword")).toArrow())
+    assert hashtags["avg_views"].to_pylist() == sorted(hashtags["avg_views"].to_pylist(), reverse=True)
+
+
+def test_keywords_are_picked_for_new_and_changed_videos_only(spark, warehouse, tmp_path, monkeypatch):
+    handled, pick = [], SentenceModel.pick
+
+    def recording(model, videos, count):
+        handled.append(sorted(row.video_id for row in videos.collect()))
+        return pick(model, videos, count)
+
+    def run(name: str, videos: list[dict]) -> list[tuple]:
+        data_dir = with_model(tmp_path / name, videos)
+        return gold.gold_model_hashtags(spark, data_dir, warehouse=reopened(warehouse)).collect()
+
+    monkeypatch.setattr(SentenceModel, "pick", recording)
+    steady = [stored("a", views=10, likes=5), stored("b", views=0, processed_time=utc(2024, 1, 20))]
+    steady.append(stored("c", title=""))
+    first = run("first", [*steady, stored("d", title="pasta"), stored("e", title="rocket")])
+    assert [row.keyword for row in first] == ["guitar", "pasta", "rocket"]
+    changed = run("second", [*steady, stored("d", title="zyxnewname", views=0)])
+    assert changed == [("guitar", 2, 5, 0.5, "#guitar"), ("zyxnewname", 1, 0, None, "#zyxnewname")]
+
+    files = set((tmp_path / "warehouse").rglob("*"))
+    assert gold.gold_model_hashtags(spark, str(tmp_path / "second"), warehouse=reopened(warehouse)).collect() == changed
+    assert set((tmp_path / "warehouse").rglob("*")) == files
+    assert handled == [["a", "c", "d", "e"], ["b"], ["d"]]
+
+
+@pytest.mark.parametrize("replacements", [5, 6, 7], ids=["at the sums", "at the keywords", "at the hashtags"])
+def test_a_stopped_run_counts_no_video_twice(spark, warehouse, tmp_path, monkeypatch, replacements):
+    data_dir = with_model(tmp_path, [stored("a", views=2), stored("b", views=4, processed_time=utc(2024, 1, 20))])
+    stop_at(monkeypatch, ReplaceTable, "replace", calls_before=replacements)
+    with pytest.raises(Stopped):
+        gold.gold_model_hashtags(spark, data_dir, warehouse=warehouse)
+    hashtags = gold.gold_model_hashtags(spark, data_dir, warehouse=reopened(warehouse))
+    assert hashtags.collect() == [("guitar", 2, 3.0, 0.375, "#guitar")]

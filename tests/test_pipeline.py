@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -11,13 +12,12 @@ from hypothesis import strategies as st
 from tests.comparison import ask, assert_same_table, bag, defined_result
 from tests.conftest import reopened
 from tests.faults import Stopped, stop_at
-from tests.samples import utc
+from tests.samples import land, recorded, utc
 from trendloom.operators.keywords import Vocabulary
 from trendloom.operators.quality import ExpectationError, valid_videos, validation_error
 from trendloom.plans import bronze, gold, silver, validation
 from trendloom.plans.pipeline import Pipeline, PipelineSettings, topic_to_gold_refresh
 from trendloom.plans.publishing import poll_publish_events
-from trendloom.schemas import EVENT
 from trendloom.settings import AS_OF
 from trendloom.sources.feeds import Feed
 from trendloom.sources.tables import AppendTable, BatchTable, ReplaceTable
@@ -49,12 +49,13 @@ def send(topic: FolderTopic, events: list[dict]) -> None:
 
 @pytest.mark.parametrize("ordered", [False, True])
 def test_silver_drops_late_uploads_and_never_forgets_a_video(spark, warehouse, ordered):
-    feed, runner, expected = Feed.scratch(spark, EVENT), StreamRunner(warehouse), []
-    run = silver.OrderedSilver(warehouse, ["views"]).run if ordered else silver.stream_with_state
+    feed, expected = Feed.scratch(spark, bronze.BRONZE_SCHEMA), []
+    with_state = partial(silver.stream_with_state, runner=StreamRunner(warehouse))
+    run = silver.OrderedSilver(warehouse).run if ordered else with_state
     for arrivals, added in LATENESS_TRACE:
         if arrivals:
-            feed.append(spark.createDataFrame([event(*arrival) for arrival in arrivals], EVENT))
-        run(feed.read_stream(), runner)
+            feed.append(spark.createDataFrame([event(*arrival) for arrival in arrivals], bronze.BRONZE_SCHEMA))
+        run(feed.read_stream())
         expected += added.split()
         assert sorted(row.video_id for row in warehouse.read(silver.SILVER_TABLE).collect()) == sorted(expected)
 
@@ -86,15 +87,30 @@ def test_every_row_is_either_valid_or_has_a_reason(spark, rows):
     assert bag(valid_videos(videos)) + bag(videos.where(validation_error().isNotNull())) == bag(videos)
 
 
-def test_a_rerun_in_a_new_application_changes_no_table(spark, awkward_dir, warehouse):
+def test_a_rerun_in_a_new_application_writes_nothing(spark, awkward_dir, warehouse, tmp_path):
     def run(warehouse: Warehouse) -> dict:
         topic_to_gold_refresh(spark, awkward_dir, warehouse=warehouse)
         return {table.name: bag(warehouse.read(table.name)) for table in spark.catalog.listTables(warehouse.database)}
 
-    first = run(warehouse)
+    first, files = run(warehouse), set(tmp_path.rglob("*.parquet"))
     assert {validation.QUARANTINE_TABLE, gold.KEYWORD_TABLE, gold.HASHTAG_TABLE} <= first.keys()
     assert all(first.values())
     assert run(reopened(warehouse)) == first
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_nothing_is_late_within_a_run_however_it_is_batched_or_retried(spark, warehouse, tmp_path, monkeypatch):
+    def file_by_file(table: AppendTable):
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(table.path)
+
+    for part, year in enumerate([2024, 2020, 2016]):
+        messages = recorded([event(str(year), f"{year}-01-01 00:00")], first_offset=part)
+        bronze.bronze_ingest_stream(spark, land(tmp_path, {"topic_messages": messages}, part), warehouse=warehouse)
+    monkeypatch.setattr(AppendTable, "read_stream", file_by_file)
+    stop_at(monkeypatch, silver.OrderedSilver, "_apply", calls_before=1)
+    trending = topic_to_gold_refresh(spark, str(tmp_path), warehouse=warehouse)
+    assert sorted(row.video_id for row in trending.collect()) == ["2016", "2020", "2024"]
+    assert warehouse.read(silver.LEDGER_TABLE).count() == 3
 
 
 def test_the_pipeline_writes_other_table_formats(spark, awkward_dir, tmp_path):
@@ -141,7 +157,8 @@ def test_old_uploads_are_kept_if_nothing_counts_as_late(pipeline):
 
 
 def test_ingestion_can_keep_reading(pipeline):
-    stream = bronze.ingest(pipeline.topic.read_stream(), StreamRunner(pipeline.warehouse, "100 milliseconds"))
+    runner = StreamRunner(pipeline.warehouse, "100 milliseconds")
+    stream = bronze.Bronze(pipeline.warehouse).ingest(pipeline.topic.read_stream(), runner)
     try:
         stream.processAllAvailable()
         send(pipeline.topic, [event("c")])

@@ -4,17 +4,21 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from trendloom.deployment import Deployment, DeploymentError, typed_settings
+from trendloom.models.context_keywords import ModelError
+from trendloom.operators.messages import Field
+from trendloom.plans.bronze import Bronze
 from trendloom.plans.pipeline import STAGES
+from trendloom.plans.reports import layers_as_inputs, publish_reports
 from trendloom.registry import Job, all_jobs
 from trendloom.session import build_session
-from trendloom.sources.inputs import MissingInputError
+from trendloom.sources.inputs import MissingInputError, inputs_from, read_stop_words
 from trendloom.sources.scratch import scratch_scope
 
 
@@ -26,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         command.handle(command)
-    except (DeploymentError, MissingInputError, tomllib.TOMLDecodeError) as error:
+    except (DeploymentError, MissingInputError, ModelError, tomllib.TOMLDecodeError) as error:
         parser.error(str(error))
 
 
@@ -37,23 +41,32 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a named job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
+    run.add_argument("--data", help="the folder of the input tables; by default a report reads the deployment's layers")
     run.add_argument("--deployment", type=Path, help="keep tables and checkpoints in this deployment's warehouse")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job, in TOML")
     run.set_defaults(handle=_run_job)
 
-    pipeline = commands.add_parser("pipeline", help="take the topic's new messages through all layers")
-    pipeline.add_argument("deployment", type=Path, help="a deployment file")
-    pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    pipeline.set_defaults(handle=_run_pipeline)
+    def on_deployment(name: str, handle: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("deployment", type=Path, help="a deployment file")
+        command.set_defaults(handle=handle)
+        return command
 
-    superseded = commands.add_parser("superseded", help="list the warehouse's folders that may be cleared away")
-    superseded.add_argument("deployment", type=Path, help="a deployment file")
-    superseded.set_defaults(handle=_list_superseded)
+    pipeline = on_deployment("pipeline", _run_pipeline, "take the topic's new messages through all layers")
+    pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    widen = on_deployment("widen", _widen_bronze, "add fields to bronze, and fill them in for the rows already landed")
+    widen.add_argument("fields", nargs="+", type=_field, metavar="NAME:TYPE:PATH", help="as in site:string:poller.site")
+    on_deployment("recover", _recover_late, "rebuild silver from bronze; the next run takes the late videos to gold")
+    on_deployment("reports", _publish_reports, "replace the trending, channel and keyword reports")
+    on_deployment("superseded", _list_superseded, "list the warehouse's folders that may be cleared away")
     return parser
 
 
+def _field(text: str) -> Field:
+    return Field(*text.split(":", 2))
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         settings = f" [{', '.join(_setting_names(job))}]" if _setting_names(job) else ""
@@ -66,11 +79,18 @@ def _run_job(command: argparse.Namespace) -> None:
     if unknown := sorted(set(settings) - set(_setting_names(job))):
         raise DeploymentError(f"{command.job} has no setting {', '.join(unknown)}.")
 
-    spark = build_session()
+    if not (command.data or command.deployment):
+        raise DeploymentError("Name the input tables with --data, or a pipeline's layers with --deployment.")
+
+    spark, data_dir, layers = build_session(), command.data, {}
     if command.deployment:
-        settings = _deployed_settings(spark, job, command.deployment) | settings
-    with scratch_scope():
-        result = job(spark, command.data, **settings)
+        deployment = Deployment.load(spark, command.deployment)
+        settings = _deployed_settings(job, deployment, must_apply=bool(command.data)) | settings
+        if not command.data:
+            data_dir = deployment.vocabulary_dir or deployment.warehouse.root
+            layers = layers_as_inputs(deployment.warehouse)
+    with scratch_scope(), inputs_from(layers):
+        result = job(spark, data_dir, **settings)
         if command.output:
             result.write.parquet(command.output)
         else:
@@ -79,12 +99,11 @@ def _run_job(command: argparse.Namespace) -> None:
             stream.awaitTermination()
 
 
-def _deployed_settings(spark: SparkSession, job: Job, path: Path) -> dict[str, Any]:
-    deployment = Deployment.load(spark, path)
+def _deployed_settings(job: Job, deployment: Deployment, must_apply: bool) -> dict[str, Any]:
     offered = {"warehouse": deployment.warehouse, "topic": deployment.topic}
     taken = {name: value for name, value in offered.items() if value and name in _setting_names(job)}
-    if not taken:
-        raise DeploymentError(f"{job.__name__} has no use for this deployment; keep its result with --output.")
+    if must_apply and not taken:
+        raise DeploymentError(f"{job.__name__} keeps no tables. Leave out --data to run it on the deployment's layers.")
     return taken
 
 
@@ -96,6 +115,28 @@ def _run_pipeline(command: argparse.Namespace) -> None:
             pipeline.totals().show()
 
 
+def _widen_bronze(command: argparse.Namespace) -> None:
+    with scratch_scope():
+        pipeline = Deployment.load(build_session(), command.deployment).pipeline()
+        bronze = Bronze(pipeline.warehouse)
+        bronze.add_fields(command.fields)
+        bronze.fill_added_fields(pipeline.topic.read())
+
+
+def _recover_late(command: argparse.Namespace) -> None:
+    with scratch_scope():
+        changes = Deployment.load(build_session(), command.deployment).pipeline().recover_late()
+        changes.groupBy("generation", "change").count().orderBy(F.desc("generation"), "change").show()
+
+
+def _publish_reports(command: argparse.Namespace) -> None:
+    spark = build_session()
+    deployment = Deployment.load(spark, command.deployment)
+    if not deployment.vocabulary_dir:
+        raise DeploymentError("The reports need the stop words of a [vocabulary] section.")
+    publish_reports(deployment.warehouse, read_stop_words(spark, deployment.vocabulary_dir), deployment.settings)
+
+
 def _list_superseded(command: argparse.Namespace) -> None:
     for folder in Deployment.load(build_session(), command.deployment).warehouse.superseded():
         print(folder)

@@ -11,10 +11,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from trendloom.functions.scores import TrendWeights
-from trendloom.operators.keywords import Vocabulary
+from trendloom.models.context_keywords import SentenceModel
+from trendloom.operators.keywords import KeywordPicker, Vocabulary
+from trendloom.operators.messages import Field
 from trendloom.plans.pipeline import Pipeline, PipelineSettings
 from trendloom.sources.topics import FolderTopic, KafkaTopic, Topic, sasl_plain_options
 from trendloom.sources.warehouse import Warehouse
+from trendloom.streaming.ordered import Lateness
 
 _SECTIONS = {"warehouse", "topic", "vocabulary", "pipeline"}
 
@@ -30,6 +33,7 @@ class Deployment:
     warehouse: Warehouse
     topic: Topic | None
     vocabulary_dir: str | None
+    sentence_model: str | bool
     settings: PipelineSettings
 
     @classmethod
@@ -42,6 +46,7 @@ class Deployment:
             return cls(
                 settings=_pipeline_settings(sections.get("pipeline", {})),
                 vocabulary_dir=sections["vocabulary"]["folder"] if "vocabulary" in sections else None,
+                sentence_model=sections.get("vocabulary", {}).get("sentence_model", False),
                 topic=_topic(spark, sections["topic"]) if "topic" in sections else None,
                 warehouse=Warehouse(spark, **sections["warehouse"]),
             )
@@ -54,13 +59,23 @@ class Deployment:
         """The pipeline from the topic to the gold tables."""
         if self.topic is None:
             raise DeploymentError("The pipeline needs a [topic] section.")
-        vocabulary = Vocabulary.read(self.warehouse.spark, self.vocabulary_dir) if self.vocabulary_dir else None
-        return Pipeline(self.topic, self.warehouse, vocabulary, self.settings)
+        return Pipeline(self.topic, self.warehouse, self._keyword_picker(), self.settings)
+
+    def _keyword_picker(self) -> KeywordPicker | None:
+        if self.sentence_model:
+            folder = None if self.sentence_model is True else self.sentence_model
+            return SentenceModel.read(self.warehouse.spark, self.vocabulary_dir, folder)
+        return Vocabulary.read(self.warehouse.spark, self.vocabulary_dir) if self.vocabulary_dir else None
 
 
 def typed_settings(values: Mapping[str, Any]) -> dict[str, Any]:
-    """TOML values as jobs take them: a time without a zone is UTC, and `weights` is a table of the three."""
-    return {name: TrendWeights(**value) if name == "weights" else _zoned(value) for name, value in values.items()}
+    """TOML values as jobs take them. A time without a zone is UTC; `weights`, `lateness` and `fields` are tables."""
+    readers = {
+        "weights": lambda table: TrendWeights(**table),
+        "lateness": lambda table: Lateness(**table),
+        "fields": lambda tables: [Field(**table) for table in tables],
+    }
+    return {name: readers.get(name, _zoned)(value) for name, value in values.items()}
 
 
 def _zoned(value: Any) -> Any:

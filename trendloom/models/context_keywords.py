@@ -1,154 +1,100 @@
-"""Keywords from a model that reads each word in the context of its title.
+"""Keywords from a pretrained sentence model, which reads a title's words in context and spells out unknown ones."""
 
-The model is a pretrained sentence encoder exported to ONNX: a folder with `model.onnx` and
-`tokenizer.json`, named by the session setting `spark.trendloom.sentenceModel`. None comes with this
-library. Without one, a much weaker stand-in gives each word some context by blending the given word
-vectors of its neighbours into it. The column `model` of the result says which of the two was used.
-"""
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import cached_property
+from hashlib import sha256
 
-import logging
-from collections.abc import Callable, Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions import vectors
-from trendloom.functions.columns import as_rows
-from trendloom.functions.text import WORD, words
-from trendloom.operators.joins import fits_broadcast, lookup
-from trendloom.operators.keywords import (
-    KEYWORDS_PER_TITLE,
-    Vocabulary,
-    best_keywords,
-    by_video,
-    row_per_keyword,
-    with_title_vectors,
-)
-from trendloom.operators.word_lists import context_words
+from trendloom.functions.text import distinct_words
+from trendloom.operators.joins import fits_broadcast
+from trendloom.operators.keywords import KEYWORDS_PER_TITLE, best_keywords, row_per_keyword
+from trendloom.operators.ranking import require_rankable
+from trendloom.operators.sentence_encoder import SentenceEncoder
+from trendloom.operators.word_lists import RANKED_WORDS
 from trendloom.operators.words import without_stop_words
 from trendloom.registry import job
-from trendloom.settings import SENTENCE_MODEL, shuffle_partitions
-from trendloom.sources.inputs import read_stop_words, read_valid_videos
-from trendloom.sources.scratch import stage
-
-logger = logging.getLogger(__name__)
-
-_WINDOWS_PER_CALL = 64
-
-# How much the words before and after a word count in the stand-in, against 1 for the word itself.
-_NEIGHBOUR_SHARE = 0.5
-
-
-def score_with_sentence_model(videos: DataFrame, model_folder: str, max_tokens: int = 256) -> DataFrame:
-    """The cosine between each title and each of its words, as `video_id`, `keyword` and `similarity`.
-
-    `model_folder` must be readable on every executor: a shared mount, or an archive shipped with the job.
-    Each distinct title goes through the model once, and a long one in as many windows as it takes.
-    """
-    worded = videos.select("title").where(F.col("title").rlike(WORD)).distinct()
-    titles = worded.repartition(shuffle_partitions(videos.sparkSession), "title")
-    scored = titles.mapInArrow(_title_scorer(model_folder, max_tokens), "title string, scores map<string, double>")
-    return lookup(videos, scored, ["title"]).select("video_id", F.explode("scores").alias("keyword", "similarity"))
-
-
-def _title_scorer(folder: str, max_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task-side step: load the model once, then pool the token vectors of each title and of each word."""
-    word_pattern, windows_per_call = WORD, _WINDOWS_PER_CALL
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import onnxruntime
-        import regex
-        from tokenizers import Tokenizer
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(max_tokens)
-
-        def token_vectors(windows: list) -> Iterator[np.ndarray]:
-            for start in range(0, len(windows), windows_per_call):
-                group = windows[start : start + windows_per_call]
-                mask = np.arange(max(map(len, group))) < np.array([[len(window)] for window in group])
-                ids = np.zeros(mask.shape, np.int64)
-                ids[mask] = [token for window in group for token in window.ids]
-                inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * ids}
-                states = model.run(None, {wanted.name: inputs[wanted.name] for wanted in model.get_inputs()})[0]
-                yield from (state[used] for state, used in zip(states, mask, strict=True))
-
-        def word_scores(text: str, spans: np.ndarray, tokens: np.ndarray) -> dict[str, float]:
-            pooled: dict[str, np.ndarray] = {}
-            for match in regex.finditer(word_pattern, text):
-                inside = (spans[:, 0] < match.end()) & (spans[:, 1] > match.start())
-                pooled[match[0]] = pooled.get(match[0], 0) + tokens[inside].sum(axis=0)
-            whole = tokens.sum(axis=0)
-            lengths = {word: np.linalg.norm(vector) * np.linalg.norm(whole) for word, vector in pooled.items()}
-            return {word: float(vector @ whole / lengths[word]) for word, vector in pooled.items() if lengths[word]}
-
-        for batch in batches:
-            # Titles of like length share a call, which keeps padding short.
-            titles = sorted(batch["title"].to_pylist(), key=len)
-            texts = [title.lower() for title in titles]
-            encodings = [[first, *first.overflowing] for first in tokenizer.encode_batch(texts)]
-            states = token_vectors([window for windows in encodings for window in windows])
-            scores = []
-            for text, windows in zip(texts, encodings, strict=True):
-                spans = np.array([span for window in windows for span in window.offsets])
-                scores.append(word_scores(text, spans, np.concatenate([next(states) for _ in windows], dtype=float)))
-            columns = [pa.array(titles, pa.string()), pa.array(scores, pa.map_(pa.string(), pa.float64()))]
-            yield pa.record_batch(columns, names=["title", "scores"])
-
-    return score
-
-
-def score_with_neighbouring_words(videos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The stand-in for `score_with_sentence_model`. A word that the vocabulary lacks is known by its neighbours."""
-    size = vocabulary.dimensions
-    titles = with_title_vectors(by_video(videos.select("video_id", "title")), vocabulary)
-    split = titles.withColumn("words", words("title"))
-    positioned = split.select("*", F.posexplode_outer("words").alias("position", "keyword"))
-    known = lookup(positioned, vocabulary.table, ["keyword"])
-    borrowers = as_rows(
-        {"keyword": F.get("words", F.col("position") + step), "weight": weight}
-        for step, weight in ((-1, _NEIGHBOUR_SHARE), (0, 1.0), (1, _NEIGHBOUR_SHARE))
-    )
-    aligned = known.withColumn("alignment", vectors.dot("embedding", "vector", size))
-    lent = aligned.select("video_id", "embedding", "alignment", borrowers).where(F.isnotnull("keyword"))
-    blended = lent.groupBy("video_id", "keyword").agg(
-        vectors.vector_sum("embedding", size, weight="weight").alias("vector"),
-        F.sum(F.col("alignment") * F.col("weight")).alias("alignment"),
-    )
-    similarity = F.zeroifnull(F.try_divide("alignment", vectors.length("vector", size)))
-    return blended.select("video_id", "keyword", similarity.alias("similarity"))
-
-
-def keywords_by_neighbours(
-    videos: DataFrame, vocabulary: Vocabulary, stop_words: DataFrame, count: int = KEYWORDS_PER_TITLE
-) -> DataFrame:
-    """Each title's best words under the stand-in. While the words fit a broadcast, nothing is shuffled."""
-    zero = {"embedding": F.array_repeat(F.lit(0.0), vocabulary.dimensions), "embedding_length": F.lit(0.0)}
-    barred = stop_words.select(F.col("word").alias("keyword")).withColumns(zero)
-    table = stage(vocabulary.table.frame.unionByName(barred))
-    if fits_broadcast(table):
-        ranked = context_words(words("title"), table, _NEIGHBOUR_SHARE, count)
-        return row_per_keyword(videos.select("video_id", "title"), ranked, "similarity")
-    scored = score_with_neighbouring_words(videos, vocabulary)
-    return best_keywords(without_stop_words(scored, stop_words), "similarity", count)
+from trendloom.sources.inputs import read_stop_words, read_table, read_valid_videos, require_input
+from trendloom.sources.scratch import Staged, stage
+
+MODEL_FILES = ("model.onnx", "tokenizer.json")
+
+# The files are broadcast, and every Python worker loads the model.
+MAX_MODEL_BYTES = 2**30
+
+
+class ModelError(Exception):
+    """There is no sentence model that can be loaded and run."""
+
+
+@dataclass(frozen=True)
+class SentenceModel:
+    """The files of a sentence encoder that was exported to ONNX, and the words that are never keywords."""
+
+    files: tuple[bytes, ...] = field(repr=False)
+    stop_words: Staged
+
+    @classmethod
+    def of(cls, files: DataFrame, stop_words: DataFrame) -> "SentenceModel":
+        """The model in a table of `file_name` and `content`. It is tried out here, so that no job starts in vain."""
+        wanted = files.where(F.col("file_name").isin(*MODEL_FILES)).select("file_name", "content").dropna()
+        contents = dict(wanted.where(F.length("content") <= MAX_MODEL_BYTES).take(len(MODEL_FILES)))
+        if missing := [name for name in MODEL_FILES if name not in contents]:
+            raise ModelError(f"The sentence model has no {' and no '.join(missing)} of up to {MAX_MODEL_BYTES} bytes.")
+        loaded = tuple(bytes(contents[name]) for name in MODEL_FILES)
+        try:
+            SentenceEncoder(*loaded).directions(["a title"])
+        except Exception as error:
+            raise ModelError(f"The sentence model can't be loaded and run: {error}") from error
+        return cls(loaded, stage(stop_words, digest=F.bit_xor(F.xxhash64("word"))))
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "SentenceModel":
+        """The model of the input table `sentence_encoder`, or that in a folder of its files, with the `stop_words`."""
+        if model_dir:
+            files = spark.read.format("binaryFile").load(model_dir).select("_metadata.file_name", "content")
+        else:
+            require_input(spark, data_dir, "sentence_encoder")
+            files = read_table(spark, data_dir, "sentence_encoder")
+        return cls.of(files, read_stop_words(spark, data_dir))
+
+    @cached_property
+    def identity(self) -> str:
+        """A digest of the files and the stop words."""
+        return f"model {sha256(b''.join(self.files)).hexdigest()} {self.stop_words.metrics['digest']}"
+
+    def pick(self, videos: DataFrame, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
+        """Each video's row once per keyword: the words whose own encodings are closest to the whole title's.
+
+        Titles are scored where they lie, so a title that many videos share makes no hot key. Only if the stop
+        words are too many to broadcast are all words scored, and the best chosen after an anti-join.
+        """
+        require_rankable(videos.sparkSession, count)
+        if fits_broadcast(self.stop_words):
+            return self._ranked(videos, self.stop_words.frame.toArrow()["word"].combine_chunks(), count)
+        scored = self._ranked(videos, pa.array([], pa.string()), None).drop("place")
+        return best_keywords(without_stop_words(scored, self.stop_words.frame), "similarity", count)
+
+    def _ranked(self, videos: DataFrame, barred: pa.Array, count: int | None) -> DataFrame:
+        shared = videos.sparkSession.sparkContext.broadcast((self.files, barred))
+
+        @F.arrow_udf(RANKED_WORDS)
+        def ranked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            files, stop_words = shared.value
+            encoder = SentenceEncoder(*files)
+            return (encoder.ranked_words(titles, words, stop_words, count) for titles, words in batches)
+
+        return row_per_keyword(videos, ranked("title", distinct_words("title")), "similarity")
 
 
 @job
-def title_keywords_language_model(spark: SparkSession, data_dir: str, *, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
-    """Extract three keywords per title with the session's sentence model, or with a stand-in if none is set."""
+def title_keywords_language_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = KEYWORDS_PER_TITLE
+) -> DataFrame:
+    """Extract three keywords per title with a sentence model: that in `model_dir`, or else the input table's."""
     videos = read_valid_videos(spark, data_dir).select("video_id", "title")
-    stop_words = read_stop_words(spark, data_dir)
-    if model := spark.conf.get(SENTENCE_MODEL, None):
-        scored = without_stop_words(score_with_sentence_model(videos, model), stop_words)
-        best = best_keywords(scored, "similarity", count)
-    else:
-        logger.warning("%s is not set; using blended word vectors in place of a sentence model.", SENTENCE_MODEL)
-        best = keywords_by_neighbours(videos, Vocabulary.read(spark, data_dir), stop_words, count)
-        model = "blended_word_vectors"
-    return best.select("video_id", "place", "keyword", "similarity", F.lit(model).alias("model"))
+    picked = SentenceModel.read(spark, data_dir, model_dir).pick(videos, count)
+    return picked.select("video_id", "place", "keyword", "similarity")

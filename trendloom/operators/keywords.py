@@ -5,6 +5,7 @@ nothing is shuffled. A larger one is joined to the titles' words, with the same
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from trendloom.functions.columns import computed_once, row_count
 from trendloom.functions.scores import snapped
 from trendloom.functions.text import distinct_words, words
 from trendloom.operators.joins import fits_broadcast, lookup
-from trendloom.operators.ranking import top_per_group
+from trendloom.operators.ranking import require_rankable, top_per_group
 from trendloom.operators.word_lists import central_words, heaviest_words, mean_direction
 from trendloom.operators.words import counted_title_words, title_words, without_stop_words
 from trendloom.settings import shuffle_partitions
@@ -24,6 +25,17 @@ from trendloom.sources.scratch import Staged, stage
 KEYWORDS_PER_TITLE = 3
 
 
+class KeywordPicker(Protocol):
+    """A way to pick keywords by meaning, in which those of a title depend on no other video."""
+
+    @property
+    def identity(self) -> str:
+        """A text that changes whenever the keywords of some title might."""
+
+    def pick(self, videos: DataFrame, count: int) -> DataFrame:
+        """Each video's row, without its title, once per keyword, with `keyword`, `similarity` and `place`."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The words that can be keywords: a table of `keyword`, `embedding` and `embedding_length`."""
@@ -39,13 +51,22 @@ class Vocabulary:
         measured = without_stop_words(entries, stop_words).withColumn("embedding_length", computed_once(length))
         # Spark orders NaN above infinity, so the upper bound excludes both.
         usable = (F.col("embedding_length") > 0) & (F.col("embedding_length") < float("inf"))
-        return cls(stage(measured.where(usable)), dimensions)
+        return cls(stage(measured.where(usable), digest=F.bit_xor(F.xxhash64("keyword", "embedding"))), dimensions)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Vocabulary":
         """The vocabulary of the input tables `word_vectors` and `stop_words`."""
         return cls.of(read_table(spark, data_dir, "word_vectors"), read_table(spark, data_dir, "stop_words"))
 
+    @property
+    def identity(self) -> str:
+        """A digest of the words and their embeddings."""
+        return f"vectors {self.table.metrics['digest']}"
+
+    def pick(self, videos: DataFrame, count: int) -> DataFrame:
+        """The keywords of each video, as `keywords_by_meaning` gives them."""
+        return keywords_by_meaning(videos, self, count)
+
     def candidates(self, titled: DataFrame) -> DataFrame:
         """Each row once per distinct word of its title that the vocabulary has, with that word's entry."""
         return lookup(titled.withColumn("keyword", F.explode(distinct_words("title"))), self.table, ["keyword"])
@@ -63,6 +84,7 @@ def best_keywords(scored: DataFrame, score: str, count: int) -> DataFrame:
 
 def keywords_by_rarity(videos: DataFrame, stop_words: DataFrame, count: int = KEYWORDS_PER_TITLE) -> DataFrame:
     """Each video's row once per keyword, chosen by TF-IDF, with `keyword`, `score` and `place`."""
+    require_rankable(videos.sparkSession, count)
     titles_with_word = title_words(videos.select("title"), stop_words).groupBy("keyword").count()
     weight = F.log((1 + row_count(videos)) / (1 + F.col("count"))).alias("weight")
     rarity = stage(titles_with_word.select("keyword", weight))
@@ -79,6 +101,7 @@ def keywords_by_meaning(videos: DataFrame, vocabulary: Vocabulary, count: int =
 
     The keywords are the title's words whose embeddings have the highest cosine to the title's vector.
     """
+    require_rankable(videos.sparkSession, count)
     if fits_broadcast(vocabulary.table):
         return row_per_keyword(videos, central_words(words("title"), vocabulary.table, count), "similarity")
     titles, total = _summed_embeddings(videos, vocabulary)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import ColumnOrName
@@ -34,9 +34,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     Spark plans a small limit on `row_number` so that each map task passes on only its own best rows of
     a group. A count beyond that optimisation is refused, because a whole group would go to one task.
     """
-    greatest = int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
-    if not 1 <= count <= greatest:
-        raise ValueError(f"The count must be from 1 to {greatest} ({_GROUP_LIMIT_SETTING}), not {count}.")
+    require_rankable(rows.sparkSession, count)
     candidates = rows if keys else rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+
+def require_rankable(spark: SparkSession, count: int) -> None:
+    """Refuse a count that `top_per_group` can't take. Jobs that rank in other ways at some sizes ask this first."""
+    greatest = int(spark.conf.get(_GROUP_LIMIT_SETTING))
+    if not 1 <= count <= greatest:
+        raise ValueError(f"The count must be from 1 to {greatest} ({_GROUP_LIMIT_SETTING}), not {count}.")

@@ -6,10 +6,11 @@ fall back on the join for a table that is too large.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -23,25 +24,17 @@ from trendloom.sources.scratch import Staged
 # Tasks get this module's code along with them, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RANKED_WORDS = "array<struct<keyword: string, score: double, place: int>>"
+RANKED_WORDS = "array<struct<keyword: string, score: double, place: int>>"
 
 
 def heaviest_words(words: Column, weights: Staged, count: int) -> Column:
     """The `count` known words with the highest product of their occurrences and their `weight` in the table."""
-    return _per_title(words, weights, partial(_heaviest, count=count), _RANKED_WORDS)
+    return _per_title(words, weights, partial(_heaviest, count=count), RANKED_WORDS)
 
 
 def central_words(words: Column, embeddings: Staged, count: int) -> Column:
     """The `count` known words whose `embedding` has the highest cosine to `mean_direction`."""
-    return _per_title(words, embeddings, partial(_central, count=count), _RANKED_WORDS)
-
-
-def context_words(words: Column, embeddings: Staged, neighbour_share: float, count: int) -> Column:
-    """Like `central_words`, with a share of the embeddings of the words before and after each word added to its own.
-
-    An unknown word can thus be picked as well. A word whose `embedding` in the table is zero never is.
-    """
-    return _per_title(words, embeddings, partial(_in_context, share=neighbour_share, count=count), _RANKED_WORDS)
+    return _per_title(words, embeddings, partial(_central, count=count), RANKED_WORDS)
 
 
 def winning_label(words: Column, ballots: Staged) -> Column:
@@ -59,32 +52,31 @@ def word_codes(words: Column, codes: Staged) -> Column:
     return _per_title(words, codes, _code_lists, "array<long>")
 
 
+class _WordTable:
+    """A broadcast table of words, with what a task prepares once for all its batches."""
+
+    def __init__(self, rows: pa.Table):
+        self.columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+        self.index = pd.Index(self.columns["keyword"].to_numpy(zero_copy_only=False))
+        if "embedding" in self.columns:
+            # One row per dimension. Going axis by axis keeps long titles cheap in memory.
+            self.axes = self.columns["embedding"].flatten().to_numpy().reshape(max(len(rows), 1), -1).T.copy()
+
+
 class _Uses:
     """The distinct known words of a batch of titles, as positions of `title` and `word`, ordered by both."""
 
-    def __init__(self, words: pa.ListArray, table: pa.Table):
-        self.words, self.table, self.title_count = words, table, len(words)
-        found = pc.index_in(pc.list_flatten(words), value_set=table["keyword"].combine_chunks())
-        self._positions = pc.indices_nonzero(found.is_valid()).to_numpy().astype(int)
-        titles, size = pc.list_parent_indices(words).to_numpy()[self._positions], max(len(table), 1)
-        self._cells = titles * size + found.drop_null().to_numpy()
-        cells, self.occurrences = np.unique(self._cells, return_counts=True)
+    def __init__(self, words: pa.ListArray, table: _WordTable):
+        self.table, self.title_count = table, len(words)
+        encoded = pc.list_flatten(words).dictionary_encode()
+        found = table.index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
+        titles, size = pc.list_parent_indices(words).to_numpy(), max(len(table.index), 1)
+        cells, self.occurrences = np.unique((titles * size + found)[found >= 0], return_counts=True)
         self.title, self.word = np.divmod(cells, size)
 
-    def in_reading_order(self) -> np.ndarray:
-        """The use that each word of the batch belongs to; -1 for unknown words and for a gap around each title."""
-        uses = np.unique(self._cells, return_inverse=True)[1]
-        line = np.full(len(pc.list_flatten(self.words)) + self.title_count + 1, -1)
-        line[self._positions + self.title[uses] + 1] = uses
-        return line
-
     def values(self, column: str) -> np.ndarray:
         """A number column of the table, for each use."""
-        return self.table[column].to_numpy()[self.word]
-
-    def axes(self) -> np.ndarray:
-        """The table's embeddings with one row per dimension. Going axis by axis keeps long titles cheap in memory."""
-        return pc.list_flatten(self.table["embedding"]).to_numpy().reshape(max(len(self.table), 1), -1).T.copy()
+        return self.table.columns[column].to_numpy()[self.word]
 
     def best(self, scores: np.ndarray, count: int) -> pa.ListArray:
         """Each title's highest-scoring words, ties to the lower word. Uses without a score, NaN, are left out."""
@@ -92,7 +84,7 @@ class _Uses:
         places = np.arange(1, len(order) + 1) - np.searchsorted(self.title, self.title)
         wanted = (places <= count) & ~np.isnan(scores[order])
         kept = order[wanted]
-        keywords = self.table["keyword"].combine_chunks().take(self.word[kept])
+        keywords = self.table.columns["keyword"].take(self.word[kept])
         fields = [keywords, pa.array(scores[kept]), pa.array(places[wanted], pa.int32())]
         return self.lists(self.title[kept], pa.StructArray.from_arrays(fields, ["keyword", "score", "place"]))
 
@@ -108,8 +100,9 @@ def _per_title(words: Column, table: Staged, function: Callable[[_Uses], pa.Arra
     shared = table.frame.sparkSession.sparkContext.broadcast(table.frame.toArrow().sort_by("keyword"))
 
     @F.arrow_udf(result_type)
-    def per_title(batch: pa.Array) -> pa.Array:
-        return function(_Uses(batch, shared.value))
+    def per_title(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        prepared = _WordTable(shared.value)
+        return (function(_Uses(batch, prepared)) for batch in batches)
 
     return per_title(words)
 
@@ -123,40 +116,14 @@ def _heaviest(uses: _Uses, count: int) -> pa.ListArray:
 
 
 def _central(uses: _Uses, count: int) -> pa.ListArray:
-    axes, products = uses.axes(), np.zeros(len(uses.word))
+    axes, products = uses.table.axes, np.zeros(len(uses.word))
     for axis, direction in zip(axes, _directions(uses, axes), strict=True):
         products += axis[uses.word] * direction[uses.title]
     return uses.best(products / uses.values("embedding_length"), count)
 
 
-def _in_context(known: _Uses, share: float, count: int) -> pa.ListArray:
-    barred = known.table.filter(pc.field("embedding_length") == 0)["keyword"].combine_chunks()
-    texts = pc.unique(pc.list_flatten(known.words)).sort()
-    candidates = _Uses(known.words, pa.table({"keyword": texts.filter(pc.invert(pc.is_in(texts, barred)))}))
-    borrower, word, weight = _loans(known, candidates, share)
-
-    axes, size = known.axes(), len(candidates.word)
-    products, squares = np.zeros((2, size))
-    for axis, direction in zip(axes, _directions(known, axes), strict=True):
-        blend = np.bincount(borrower, weight * axis[word], size)
-        products += blend * direction[candidates.title]
-        squares += blend * blend
-    cosines = products / np.sqrt(np.where(squares > 0, squares, 1))
-    return candidates.best(np.where(np.bincount(borrower, minlength=size) > 0, cosines, np.nan), count)
-
-
-def _loans(known: _Uses, candidates: _Uses, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which candidate gets the embedding of which word of the table, and with what weight."""
-    lenders = known.in_reading_order()
-    at = np.flatnonzero(lenders >= 0)
-    at = at[known.values("embedding_length")[lenders[at]] > 0]
-    around = candidates.in_reading_order()[at[:, None] + [-1, 0, 1]]
-    loans, sides = np.nonzero(around >= 0)
-    return around[loans, sides], known.word[lenders[at[loans]]], np.array([share, 1, share])[sides]
-
-
 def _winners(uses: _Uses) -> pa.Array:
-    ballots = uses.table["votes"].combine_chunks().take(uses.word)
+    ballots = uses.table.columns["votes"].take(uses.word)
     labels, votes = ballots.flatten().flatten()
     cast = pa.table({"title": uses.title[pc.list_parent_indices(ballots).to_numpy()], "label": labels, "vote": votes})
     tallies = cast.group_by(["title", "label"], use_threads=False).aggregate([("vote", "sum")])
@@ -166,7 +133,7 @@ def _winners(uses: _Uses) -> pa.Array:
 
 
 def _direction_lists(uses: _Uses) -> pa.ListArray:
-    directions = _directions(uses, uses.axes())
+    directions = _directions(uses, uses.table.axes)
     starts = len(directions) * np.arange(uses.title_count + 1, dtype=np.int32)
     return pa.ListArray.from_arrays(starts, directions.T.ravel(), mask=pa.array(np.isnan(directions).all(axis=0)))
 

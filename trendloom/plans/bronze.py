@@ -1,13 +1,22 @@
 """The raw layer: one row per topic message, parsed but not cleaned."""
 
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trendloom.operators.messages import decode_events
+from trendloom.functions.columns import as_rows
+from trendloom.operators.messages import Field, decode_events
 from trendloom.registry import job
 from trendloom.schemas import EVENT, MESSAGE
-from trendloom.sources.tables import AppendTable
+from trendloom.settings import TEN_DAY_CUTS
+from trendloom.sources.feeds import split_into_loads
+from trendloom.sources.inputs import read_table
+from trendloom.sources.tables import AppendTable, ReplaceTable
 from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
@@ -15,21 +24,106 @@ from trendloom.streaming.runner import StreamRunner
 BRONZE_TABLE = "bronze_videos"
 BRONZE_SCHEMA = StructType([MESSAGE["partition_no"], MESSAGE["msg_offset"], *EVENT, MESSAGE["received_at"]])
 
-# The order in which the topic took its messages.
-ARRIVAL_ORDER = ("received_at", "partition_no", "msg_offset")
+# What identifies a message, and the order in which the topic took its messages.
+POSITION = ("partition_no", "msg_offset")
+ARRIVAL_ORDER = ("received_at", *POSITION)
+
+# What newer pollers send beyond the eight event fields.
+POLLER_FIELDS = (
+    Field("comments", "bigint", "comments"),
+    Field("poller_version", "bigint", "poller.version"),
+    Field("poller_region", "string", "poller.region"),
+)
 
 # Pollers call once a minute, so a stream that keeps reading need not look more often.
 POLL_INTERVAL = "60 seconds"
 
+_REPLAYED_MESSAGES = "replayed_messages"
+
+
+class Bronze:
+    """The bronze table, which can gain fields. It is registered on construction.
+
+    A stream appends to one folder and records each file there, so landed files can't be rewritten. When the
+    older rows are filled in, they are copied instead, and the name becomes a view of that copy and of the rows
+    landed since. Streams that read the folder see no row twice.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._fields = ReplaceTable(warehouse, f"{BRONZE_TABLE}_fields")
+        self._register()
+
+    def read(self) -> DataFrame:
+        """The current rows, read by table name."""
+        return self.warehouse.read(BRONZE_TABLE)
+
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream, with the fields that all of them have."""
+        return self._landed.read_stream().select(*BRONZE_SCHEMA.names)
+
+    def ingest(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
+        """Append a stream of messages. A broken message stays, as a row of nulls."""
+        rows = decode_events(messages, self.added).withColumn("schema_version", F.lit(self.version))
+        return runner.append_to_table(rows.select(*self._landed.schema.names), BRONZE_TABLE, self._landed)
+
+    def add_fields(self, fields: Sequence[Field]) -> None:
+        """Start a new `schema_version` with those fields that the table lacks. A running stream must be restarted."""
+        wanted = list(dict.fromkeys([*self.added, *fields]))
+        names = [*MESSAGE.names, *EVENT.names, "schema_version", *(field.name for field in wanted)]
+        if len(set(names)) < len(names):
+            raise ValueError("An added field can't take the name of an existing column or change its type or path.")
+        if wanted != self.added:
+            entries = ({"place": place, "version": self.version + 1, **asdict(own)} for place, own in enumerate(wanted))
+            self._fields.replace(self.warehouse.spark.range(0, 1, 1, 1).select(as_rows(entries)))
+            self._register()
+
+    def fill_added_fields(self, messages: DataFrame) -> None:
+        """Give the rows of earlier versions their added fields, from the topic's messages.
+
+        A row whose message has left the topic keeps what it has. Nothing is written if all rows are filled.
+        """
+        if not self.added:
+            return
+        older = self._landed.read().fillna(1, ["schema_version"]).where(F.col("schema_version") < self.version)
+        names, filled = [field.name for field in self.added], self._filled(self.version)
+        sent = decode_events(messages, self.added).select(*POSITION, *names)
+        known = sent.union(self.read().select(*sent.columns))
+        values = known.dropna(how="all", subset=names).groupBy(*POSITION).agg(*(F.max(n).alias(n) for n in names))
+        filled.replace(older.drop(*names).join(values, list(POSITION), "left"), source=f"{older.count()}_rows")
+        self._register()
+        self.warehouse.mark_superseded(self._filled(self.version - 1).versions())
+
+    def _filled(self, version: int) -> ReplaceTable:
+        return ReplaceTable(self.warehouse, f"{BRONZE_TABLE}_before_v{version}")
 
-def ingest(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Append a stream of messages to the bronze table. A broken message stays, as a row of nulls."""
-    return runner.append_to_table(decode_events(messages).select(*BRONZE_SCHEMA.names), BRONZE_TABLE)
+    def _register(self) -> None:
+        entries = self._fields.read().orderBy("place").collect() if self._fields.versions() else []
+        self.added = [Field(entry.name, entry.type, entry.path) for entry in entries]
+        self.version = entries[0].version if entries else 1
+        if not entries:
+            self._landed = AppendTable(self.warehouse, BRONZE_TABLE, BRONZE_SCHEMA)
+            return
+        gained = StructType.fromDDL(", ".join(["schema_version int", *(f"{f.name} {f.type}" for f in self.added)]))
+        schema, folder = StructType([*BRONZE_SCHEMA, *gained]), self.warehouse.table_path(BRONZE_TABLE)
+        self._landed = AppendTable(self.warehouse, f"{BRONZE_TABLE}_v{self.version}", schema, folder)
 
+        spark, name, query = self.warehouse.spark, self.warehouse.qualified(BRONZE_TABLE), self._view_query()
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+            # The table is external, so this gives up its name but none of its files.
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-def bronze_stream(warehouse: Warehouse) -> DataFrame:
-    """The bronze table as a stream."""
-    return AppendTable(warehouse, BRONZE_TABLE, BRONZE_SCHEMA).read_stream()
+    def _view_query(self) -> str:
+        def selection(table: AppendTable | ReplaceTable) -> str:
+            values = {name: name for name in table.read().columns} | {"schema_version": "coalesce(schema_version, 1)"}
+            columns = (f"{values.get(name, 'NULL')} AS {name}" for name in self._landed.schema.names)
+            return f"SELECT {', '.join(columns)} FROM {table.qualified}"
+
+        for version in range(self.version, 1, -1):
+            if (filled := self._filled(version)).versions():
+                return f"{selection(filled)} UNION ALL {selection(self._landed)} WHERE schema_version >= {version}"
+        return selection(self._landed)
 
 
 @job
@@ -46,6 +140,41 @@ def bronze_ingest_stream(
     Called again with the same warehouse, it resumes where it stopped. With `keep_reading` it returns at
     once and goes on reading every 60 seconds.
     """
+    topic = topic or FolderTopic.recorded(spark, data_dir)
     runner = StreamRunner(warehouse or Warehouse.scratch(spark), POLL_INTERVAL if keep_reading else None)
-    ingest((topic or FolderTopic.recorded(spark, data_dir)).read_stream(), runner)
-    return runner.warehouse.read(BRONZE_TABLE).drop("received_at")
+    bronze = Bronze(runner.warehouse)
+    bronze.ingest(topic.read_stream(), runner)
+    return bronze.read().select(*BRONZE_SCHEMA.names).drop("received_at")
+
+
+@job
+def bronze_schema_upgrade(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    fields: Sequence[Field] = POLLER_FIELDS,
+    upgrade_at: datetime = TEN_DAY_CUTS[1],
+) -> DataFrame:
+    """Widen a live bronze table with the fields that newer pollers send, and fill them in for the rows already landed.
+
+    The recorded messages are replayed with the upgrade at a given time. For the table of a deployment, use the
+    command `widen`.
+    """
+    earlier, later = split_into_loads(read_table(spark, data_dir, "topic_messages"), [upgrade_at])
+    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
+    topic, bronze = replay_topic(runner.warehouse), Bronze(runner.warehouse)
+    topic.land(earlier)
+    bronze.ingest(topic.read_stream(), runner)
+    bronze.add_fields(fields)
+    topic.land(later)
+    bronze.ingest(topic.read_stream(), runner)
+    bronze.fill_added_fields(topic.read())
+    return bronze.read().select(*POSITION, "schema_version", "video_id", "views", *(field.name for field in fields))
+
+
+def replay_topic(warehouse: Warehouse) -> FolderTopic:
+    """The topic into which jobs replay recorded messages. A warehouse that another topic has filled is refused."""
+    if warehouse.folder.find(f"checkpoints/{BRONZE_TABLE}") and not warehouse.folder.find(_REPLAYED_MESSAGES):
+        raise ValueError(f"{warehouse.root} is fed by a topic of its own; a replay would land messages twice.")
+    return FolderTopic.at(warehouse.spark, warehouse.table_path(_REPLAYED_MESSAGES))

@@ -1,5 +1,6 @@
 """The analytics layer: the trending, keyword and hashtag tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from trendloom.functions import scores
 from trendloom.functions.scores import DEFAULT_WEIGHTS, TrendWeights
 from trendloom.functions.text import hashtag
-from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary, keywords_by_meaning
+from trendloom.models.context_keywords import SentenceModel
+from trendloom.operators.keywords import KEYWORDS_PER_TITLE, KeywordPicker, Vocabulary, keywords_by_meaning
+from trendloom.plans.keyword_ledger import KeywordLedger
+from trendloom.plans.validation import VALID_TABLE
 from trendloom.registry import job
-from trendloom.settings import AS_OF
+from trendloom.settings import AS_OF, HALF_MONTH_CUTS
 from trendloom.sources.inputs import read_valid_videos
-from trendloom.sources.tables import ReplaceTable
+from trendloom.sources.tables import ReplaceTable, fingerprint
 from trendloom.sources.warehouse import Warehouse
 
 TRENDING_TABLE = "gold_trending_videos"
@@ -35,22 +39,39 @@ def score_videos(videos: DataFrame, as_of: datetime = AS_OF, weights: TrendWeigh
     )
 
 
-def publish_trending(videos: DataFrame, warehouse: Warehouse, as_of: datetime, weights: TrendWeights) -> DataFrame:
-    """Replace the trending table with the scored videos, and return it."""
-    return ReplaceTable(warehouse, TRENDING_TABLE).replace(score_videos(videos, as_of, weights))
+def refresh_trending(warehouse: Warehouse, as_of: datetime, weights: TrendWeights) -> DataFrame:
+    """Score the valid table into the trending table, unless that holds these very scores, and return it."""
+    valid = ReplaceTable(warehouse, VALID_TABLE).read()
+    scored, source = score_videos(valid, as_of, weights), fingerprint(valid, as_of, weights)
+    return ReplaceTable(warehouse, TRENDING_TABLE).replace(scored, source)
+
+
+def refresh_keywords(
+    warehouse: Warehouse, picker: KeywordPicker, keywords_per_title: int = KEYWORDS_PER_TITLE
+) -> DataFrame:
+    """Bring the keyword and hashtag tables in line with the valid table, and return the latter.
+
+    Keywords are picked only for the videos that earlier runs haven't handled. Without any, nothing is written.
+    """
+    ledger = KeywordLedger(warehouse, picker, keywords_per_title)
+    ledger.follow(ReplaceTable(warehouse, VALID_TABLE).read())
+    return _replace_keyword_tables(ledger.averages(), warehouse, ledger.sums.source())
 
 
 def publish_keywords(
     videos: DataFrame, vocabulary: Vocabulary, warehouse: Warehouse, keywords_per_title: int = KEYWORDS_PER_TITLE
 ) -> DataFrame:
-    """Replace the keyword and hashtag tables, and return the latter.
+    """Replace the keyword and hashtag tables from scratch, and return the latter.
 
     The counts travel with each title through keyword picking, which saves a join back to the videos.
     """
     picked = keywords_by_meaning(videos.select("video_id", "title", "views", "likes"), vocabulary, keywords_per_title)
-    averages = picked.groupBy("keyword").agg(*scores.audience_averages())
-    keywords = ReplaceTable(warehouse, KEYWORD_TABLE).replace(averages)
-    return ReplaceTable(warehouse, HASHTAG_TABLE).replace(keywords.withColumn("hashtag", hashtag("keyword")))
+    return _replace_keyword_tables(picked.groupBy("keyword").agg(*scores.audience_averages()), warehouse)
+
+
+def _replace_keyword_tables(averages: DataFrame, warehouse: Warehouse, source: str = "") -> DataFrame:
+    keywords = ReplaceTable(warehouse, KEYWORD_TABLE).replace(averages, source)
+    return ReplaceTable(warehouse, HASHTAG_TABLE).replace(keywords.withColumn("hashtag", hashtag("keyword")), source)
 
 
 @job
@@ -63,7 +84,8 @@ def gold_trending_videos(
     weights: TrendWeights = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """Score every valid video by velocity, engagement and reach, and return the replaced trending table."""
-    return publish_trending(read_valid_videos(spark, data_dir), warehouse or Warehouse.scratch(spark), as_of, weights)
+    scored = score_videos(read_valid_videos(spark, data_dir), as_of, weights)
+    return ReplaceTable(warehouse or Warehouse.scratch(spark), TRENDING_TABLE).replace(scored)
 
 
 @job
@@ -78,3 +100,27 @@ def gold_keywords_hashtags(
     videos, vocabulary = read_valid_videos(spark, data_dir), Vocabulary.read(spark, data_dir)
     hashtags = publish_keywords(videos, vocabulary, warehouse or Warehouse.scratch(spark), keywords_per_title)
     return hashtags.orderBy(F.desc("avg_views"), "keyword")
+
+
+@job
+def gold_model_hashtags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    model_dir: str | None = None,
+    keywords_per_title: int = KEYWORDS_PER_TITLE,
+    cuts: Sequence[datetime] = HALF_MONTH_CUTS,
+) -> DataFrame:
+    """Keep the keyword and hashtag tables current with a sentence model's keywords, picking them for new videos only.
+
+    A new warehouse is taken through the valid table as it stood at each cut. One that has a valid table
+    goes straight to the present, so a rerun takes nothing back.
+    """
+    videos, model = read_valid_videos(spark, data_dir), SentenceModel.read(spark, data_dir, model_dir)
+    valid = ReplaceTable(warehouse or Warehouse.scratch(spark), VALID_TABLE)
+    for cut in [] if valid.versions() else sorted(cuts):
+        valid.replace(videos.where(F.col("processed_time") < F.lit(cut)))
+        refresh_keywords(valid.warehouse, model, keywords_per_title)
+    valid.replace(videos, fingerprint(videos))
+    return refresh_keywords(valid.warehouse, model, keywords_per_title).orderBy(F.desc("avg_views"), "keyword")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.scores import DEFAULT_WEIGHTS, TrendWeights
-from trendloom.operators.keywords import KEYWORDS_PER_TITLE, Vocabulary
+from trendloom.operators.keywords import KEYWORDS_PER_TITLE, KeywordPicker, Vocabulary
 from trendloom.operators.quality import ExpectationError
 from trendloom.plans import bronze, gold, silver, validation
 from trendloom.registry import job
@@ -49,12 +49,13 @@ class Pipeline:
     """Takes a topic's new messages through all layers of a warehouse.
 
     Each stage reads what the one before it wrote, and can be repeated without harm, so a run that was
-    stopped anywhere is simply started again. Without a vocabulary, no keyword tables are made.
+    stopped anywhere is simply started again. A stage whose input hasn't changed writes nothing. `keywords`
+    is a `Vocabulary` or a `SentenceModel`; without one, no keyword tables are made.
     """
 
     topic: Topic
     warehouse: Warehouse
-    vocabulary: Vocabulary | None = None
+    keywords: KeywordPicker | None = None
     settings: PipelineSettings = PipelineSettings()
 
     def run(self, stop_after: str = "gold") -> None:
@@ -68,23 +69,25 @@ class Pipeline:
 
     def ingest(self) -> None:
         """Append the messages that are new since the last run to bronze."""
-        bronze.ingest(self.topic.read_stream(), StreamRunner(self.warehouse))
+        bronze.Bronze(self.warehouse).ingest(self.topic.read_stream(), StreamRunner(self.warehouse))
 
     def clean(self) -> None:
         """Append the videos that are new in bronze to silver."""
-        layer = silver.OrderedSilver(self.warehouse, bronze.ARRIVAL_ORDER, self.settings.late_after)
-        layer.run(bronze.bronze_stream(self.warehouse), StreamRunner(self.warehouse))
+        silver.OrderedSilver(self.warehouse, self.settings.late_after).run(bronze.Bronze(self.warehouse).read_stream())
+
+    def recover_late(self) -> DataFrame:
+        """Rebuild silver from bronze, and return the log of changes. The next run carries them on to gold."""
+        return silver.OrderedSilver(self.warehouse).rebuild(bronze.Bronze(self.warehouse).read())
 
     def validate(self) -> None:
         """Check silver, and divide it into the valid and quarantine tables."""
         validation.validate_silver(self.warehouse, self.settings.fail_on_error)
 
     def publish(self) -> None:
-        """Replace the gold tables from the valid table."""
-        valid, as_of = self.warehouse.read(validation.VALID_TABLE), self.settings.as_of or datetime.now(UTC)
-        trending = gold.publish_trending(valid, self.warehouse, as_of, self.settings.weights)
-        if self.vocabulary:
-            gold.publish_keywords(trending, self.vocabulary, self.warehouse, self.settings.keywords_per_title)
+        """Bring the gold tables in line with the valid table."""
+        gold.refresh_trending(self.warehouse, self.settings.as_of or datetime.now(UTC), self.settings.weights)
+        if self.keywords:
+            gold.refresh_keywords(self.warehouse, self.keywords, self.settings.keywords_per_title)
 
     def totals(self) -> DataFrame:
         """One row with the totals so far, each taken from the table of its layer."""
@@ -118,7 +121,7 @@ class Pipeline:
 
 
 # Recorded input doesn't get better by waiting, so replays retry at once.
-_REPLAY_SETTINGS = PipelineSettings(as_of=AS_OF, retry_delay=timedelta(0))
+REPLAY_SETTINGS = PipelineSettings(as_of=AS_OF, retry_delay=timedelta(0))
 
 
 @job
@@ -132,7 +135,7 @@ def topic_to_gold_refresh(
 ) -> DataFrame:
     """Take a topic, by default the recorded one, through every layer in one run, and return the trending table."""
     topic, warehouse = topic or FolderTopic.recorded(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    Pipeline(topic, warehouse, Vocabulary.read(spark, data_dir), replace(_REPLAY_SETTINGS, as_of=as_of)).run()
+    Pipeline(topic, warehouse, Vocabulary.read(spark, data_dir), replace(REPLAY_SETTINGS, as_of=as_of)).run()
     identity = ("video_id", "title", "channel", "niche", "published_at", "views", "likes")
     return warehouse.read(gold.TRENDING_TABLE).select(
         *identity, "hours_since_publish", "engagement_rate", "trend_score", "time_bucket"
@@ -145,7 +148,7 @@ def scheduled_runs_with_retry(
 ) -> DataFrame:
     """Run the chain once per load as the topic fills, stopping one run after silver, and return each run's totals."""
     topic, warehouse = FolderTopic.scratch(spark), Warehouse.scratch(spark)
-    pipeline = Pipeline(topic, warehouse, settings=_REPLAY_SETTINGS)
+    pipeline = Pipeline(topic, warehouse, settings=REPLAY_SETTINGS)
     for run_no, load in enumerate(split_into_loads(read_table(spark, data_dir, "topic_messages"), cuts), start=1):
         topic.feed.append(load)
         if run_no == interrupted_run:
@@ -153,3 +156,29 @@ def scheduled_runs_with_retry(
         pipeline.run()
         pipeline.record_totals(run_no)
     return warehouse.read(RUNS_TABLE).drop(BATCH_ID)
+
+
+@job
+def recover_late_videos(spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = TEN_DAY_CUTS) -> DataFrame:
+    """Bring the videos that were dropped as late into gold, by a rebuild of silver before the last of several runs.
+
+    Each final silver video is listed with its `origin`: recovered or replaced by the rebuild, kept by it, or new
+    in the last run. For the silver table of a deployment, use the command `recover`.
+    """
+    *earlier, last = split_into_loads(read_table(spark, data_dir, "topic_messages"), cuts)
+    topic, warehouse = FolderTopic.scratch(spark), Warehouse.scratch(spark)
+    pipeline = Pipeline(topic, warehouse, settings=REPLAY_SETTINGS)
+    for load in earlier:
+        topic.feed.append(load)
+        pipeline.run()
+    changes = pipeline.recover_late()
+    first_new_batch = silver.OrderedSilver(warehouse).ledger.next_id()
+    topic.feed.append(last)
+    pipeline.run()
+
+    rebuilt = silver.OrderedSilver(warehouse).videos.batches.before(first_new_batch).select("video_id")
+    origins = rebuilt.join(changes, "video_id", "left").selectExpr("video_id", "coalesce(change, 'kept') AS origin")
+    scored = warehouse.read(gold.TRENDING_TABLE).select("video_id", F.lit(True).alias("in_gold"))
+    videos = warehouse.read(silver.SILVER_TABLE).select("video_id", *bronze.POSITION, "views", "likes")
+    described = videos.join(origins, "video_id", "left").join(scored, "video_id", "left")
+    return described.fillna({"origin": "new", "in_gold": False})

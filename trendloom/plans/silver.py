@@ -2,35 +2,42 @@
 
 There are three ways to fill it. `stream_with_state` is the cheapest per batch. `OrderedSilver` makes the
 choice among a video's rows reproducible and accounts for the rows it drops. Both drop a row as late if
-its upload lies an hour or more before the newest upload of an earlier batch, which also loses old videos
-seen for the first time; `rebuild` recovers those. Each lays its table out in its own way, so a warehouse
+its upload lies an hour or more before the newest upload of an earlier run, which also loses old videos
+seen for the first time; a rebuild recovers those. Each lays its table out in its own way, so a warehouse
 uses one of them under the name `silver_videos`.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from trendloom.functions.columns import first_label
 from trendloom.functions.times import micros
-from trendloom.operators.cleaning import clean_events, first_seen
-from trendloom.operators.joins import not_yet_in
+from trendloom.operators.cleaning import clean_events, first_seen, is_usable, normalize
+from trendloom.operators.joins import lookup, not_yet_in
 from trendloom.operators.ranking import first_per_key
 from trendloom.operators.thinning import thin_locally
+from trendloom.plans.bronze import ARRIVAL_ORDER, Bronze
 from trendloom.registry import job
-from trendloom.schemas import EVENT, EVENT_FIELDS, INPUT_TABLES
+from trendloom.schemas import EVENT, EVENT_FIELDS, INPUT_TABLES, MESSAGE
 from trendloom.session import session_settings
 from trendloom.settings import TEN_DAY_CUTS
-from trendloom.sources.feeds import Feed, split_into_loads
+from trendloom.sources.feeds import Feed
+from trendloom.sources.files import Folder
 from trendloom.sources.inputs import read_snapshots
-from trendloom.sources.tables import BatchTable, ReplaceTable
+from trendloom.sources.scratch import scratch_scope, stage
+from trendloom.sources.tables import BATCH_ID, BatchTable, RebuildableTable, ReplaceTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import StreamRunner
 
 SILVER_TABLE = "silver_videos"
 LEDGER_TABLE = "silver_batches"
+REBUILD_TABLE = "silver_rebuilds"
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -43,6 +50,10 @@ _IMMEDIATE_WATERMARK = {
 
 _LEDGER_SCHEMA = "passing_rows BIGINT, late_rows BIGINT, newest_upload TIMESTAMP"
 
+# An ordered silver row names the message that it came from.
+_MESSAGE_COLUMNS = (*EVENT_FIELDS, *ARRIVAL_ORDER)
+_ORDERED_SCHEMA = StructType([*INPUT_TABLES["stored_videos"], *(MESSAGE[name] for name in ARRIVAL_ORDER)])
+
 
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed_time", F.current_timestamp())
@@ -62,39 +73,71 @@ def stream_with_state(events: DataFrame, runner: StreamRunner, late_after: timed
 
 
 class OrderedSilver:
-    """Appends each video's first timely event by `order` to silver, and keeps a ledger of the batches.
+    """Appends each video's first timely message, by arrival, to silver, and keeps a ledger of the batches.
 
-    The ledger has one row per batch with its passing rows, late rows and newest upload; the last of
-    these is what later batches are judged by. With `late_after=None` nothing is late.
+    The ledger has one row per batch with its passing rows, late rows and newest upload. Rows are judged by the
+    batches of earlier runs alone, so it doesn't matter how a source divides a run's input, nor where the run
+    is stopped and started again. With `late_after=None` nothing is late.
     """
 
-    def __init__(self, warehouse: Warehouse, order: Sequence[str], late_after: timedelta | None = LATE_AFTER):
-        self.order = order
+    def __init__(self, warehouse: Warehouse, late_after: timedelta | None = LATE_AFTER):
+        self.warehouse = warehouse
         self.late_after = late_after
-        self.videos = BatchTable(warehouse, SILVER_TABLE, INPUT_TABLES["stored_videos"])
+        self.videos = RebuildableTable(warehouse, SILVER_TABLE, _ORDERED_SCHEMA)
         self.ledger = BatchTable(warehouse, LEDGER_TABLE, _LEDGER_SCHEMA)
-
-    def run(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        """Process a stream of bronze rows."""
-        return runner.for_each_batch(events, SILVER_TABLE, self.apply)
-
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Process one batch of bronze rows. Doing so again replaces what the first attempt wrote."""
-        clean, is_late = clean_events(events), self._is_late(batch_id)
-        firsts = first_per_key(clean.where(~is_late), ["video_id"], self.order).select(*EVENT_FIELDS)
-        unseen = not_yet_in(firsts, self.videos.before(batch_id), ["video_id"]) if batch_id else firsts
-        self.videos.write(_stamped(unseen), batch_id)
-        entry = clean.agg(
-            F.count("*").alias("passing_rows"),
-            F.count_if(is_late).alias("late_rows"),
-            F.max("published_at").alias("newest_upload"),
+        self._run_starts = Folder(warehouse.spark, warehouse.checkpoint_path(f"{SILVER_TABLE}_runs"))
+
+    def run(self, bronze: DataFrame) -> None:
+        """Process all that is new in a stream of bronze rows, as one run."""
+        StreamRunner(self.warehouse).for_each_batch(bronze, SILVER_TABLE, partial(self._apply, self._is_late()))
+        self._run_starts.touch(f"{self.ledger.next_id():012d}")
+
+    def rebuild(self, bronze: DataFrame) -> DataFrame:
+        """Give every video its first passing message in bronze, late or not, and return the log of such changes.
+
+        The log has the `video_id`, the `generation` of the table and the `change`: recovered or replaced. All other
+        rows stay as they are, even if bronze has lost their messages. If there is no change, nothing is written.
+        """
+        firsts = first_per_key(bronze.where(is_usable()).select(*_MESSAGE_COLUMNS), ["video_id"], ARRIVAL_ORDER)
+        stored = self.videos.read().select("video_id", F.struct(*ARRIVAL_ORDER).alias("stored"))
+        change = first_label({"recovered": F.isnull("stored"), "replaced": F.struct(*ARRIVAL_ORDER) < F.col("stored")})
+        log = BatchTable(self.warehouse, REBUILD_TABLE, "video_id STRING, change STRING")
+        with scratch_scope():
+            compared = firsts.join(stored, "video_id", "left").withColumn("change", change).drop("stored")
+            changes = stage(compared.where(F.isnotnull("change")))
+            if changes.rows:
+                log.write(changes.frame.select("video_id", "change"), self.videos.generation + 1)
+                unchanged = lookup(self.videos.read(), changes, ["video_id"], "left_anti")
+                self.videos.rebuild(unchanged.unionByName(_stamped(normalize(changes.frame.drop("change")))))
+        return log.batches(0, self.videos.generation).withColumnRenamed(BATCH_ID, "generation")
+
+    def _apply(self, is_late: Column, events: DataFrame, batch_id: int) -> None:
+        """Process one batch, in one pass for rows and ledger. Doing so again replaces what the first attempt wrote."""
+        arrival = F.when(~is_late, F.struct(*ARRIVAL_ORDER))
+        per_video = clean_events(events).groupBy("video_id").agg(
+            F.min_by(F.struct(*_MESSAGE_COLUMNS), arrival).alias("first"),
+            F.count("*").alias("passing"),
+            F.count_if(is_late).alias("late"),
+            F.max(F.unix_micros("published_at")).alias("newest"),
+        )
+        videos = stage(per_video, passing=F.sum("passing"), late=F.sum("late"), newest=F.max("newest"))
+        unseen = not_yet_in(videos, self.videos.batches.before(batch_id), ["video_id"])
+        self.videos.batches.write(_stamped(unseen.where(F.isnotnull("first")).select("first.*")), batch_id)
+
+        passing, late, newest = (F.lit(videos.metrics[name]).cast("long") for name in ("passing", "late", "newest"))
+        entry = events.sparkSession.range(0, 1, 1, 1).select(
+            F.zeroifnull(passing).alias("passing_rows"),
+            F.zeroifnull(late).alias("late_rows"),
+            F.timestamp_micros(newest).alias("newest_upload"),
         )
         self.ledger.write(entry, batch_id)
 
-    def _is_late(self, batch_id: int) -> Column:
-        if self.late_after is None or batch_id == 0:
+    def _is_late(self) -> Column:
+        starts = self._run_starts.find("[0-9]*")
+        if self.late_after is None or not starts:
             return F.lit(False)
-        newest = self.ledger.before(batch_id).agg(F.unix_micros(F.max("newest_upload"))).first()[0]
+        earlier_runs = self.ledger.before(int(starts[-1].rpartition("/")[2]))
+        newest = earlier_runs.agg(F.unix_micros(F.max("newest_upload"))).first()[0]
         return F.coalesce(F.unix_micros("published_at") <= F.lit(newest) - micros(self.late_after), F.lit(False))
 
 
@@ -110,15 +153,19 @@ def silver_clean_stream(spark: SparkSession, data_dir: str, *, cuts: Sequence[da
 
     What is late depends on where the runs fall, so the recorded rows are landed load by load.
     """
-    snapshots = read_snapshots(spark, data_dir)
-    bronze, runner = Feed.scratch(spark, EVENT), StreamRunner(Warehouse.scratch(spark))
-    for run_no, load in enumerate(split_into_loads(snapshots, cuts), start=1):
-        bronze.append(load.select(*EVENT_FIELDS))
+    runner = StreamRunner(Warehouse.scratch(spark))
+    for run_no, bronze in enumerate(Feed.growing(read_snapshots(spark, data_dir), cuts, EVENT), start=1):
         stream_with_state(bronze.read_stream().withColumn("run_no", F.lit(run_no)), runner)
     return runner.warehouse.read(SILVER_TABLE).drop("processed_time")
 
 
 @job
 def silver_rebuild_first_seen(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild silver from all of bronze in one batch, losing no video as late."""
+    """Rebuild silver from all of bronze in one batch, losing no video as late.
+
+    In a pipeline's warehouse, silver is rebuilt from the pipeline's own bronze table, and its runs can go on.
+    """
+    if warehouse and RebuildableTable.exists(warehouse, SILVER_TABLE):
+        OrderedSilver(warehouse).rebuild(Bronze(warehouse).read())
+        return warehouse.read(SILVER_TABLE).drop("processed_time")
     return rebuild(read_snapshots(spark, data_dir), warehouse or Warehouse.scratch(spark)).drop("processed_time")

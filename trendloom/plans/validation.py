@@ -13,7 +13,7 @@ from trendloom.registry import job
 from trendloom.schemas import EVENT_FIELDS
 from trendloom.settings import MID_MONTH
 from trendloom.sources.inputs import read_snapshots, read_table
-from trendloom.sources.tables import AppendTable, ReplaceTable
+from trendloom.sources.tables import AppendTable, ReplaceTable, fingerprint
 from trendloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,18 +28,21 @@ def validate_silver(warehouse: Warehouse, fail_on_error: bool = False) -> None:
     """Check the silver table, add its bad rows to quarantine and replace the valid table with the rest.
 
     The results of the checks are logged and kept as a table. With `fail_on_error`, a failed check stops
-    the job before any row moves.
+    the job before any row moves. Nothing is written if silver is as it was at the last validation.
     """
-    silver = warehouse.read(SILVER_TABLE)
-    results = ReplaceTable(warehouse, CHECKS_TABLE).replace(evaluate(silver))
+    silver, valid = warehouse.read(SILVER_TABLE), ReplaceTable(warehouse, VALID_TABLE)
+    source = fingerprint(silver)
+    results = ReplaceTable(warehouse, CHECKS_TABLE).replace(evaluate(silver), source)
     for result in results.collect():
         logger.info("Check on %s: %s", SILVER_TABLE, result.asDict())
     if fail_on_error:
         require_success(results)
 
     rejected = silver.withColumn("validation_error", validation_error()).where(F.isnotnull("validation_error"))
-    AppendTable(warehouse, QUARANTINE_TABLE, rejected.schema).append_missing(rejected, keys=silver.columns)
-    ReplaceTable(warehouse, VALID_TABLE).replace(valid_videos(silver))
+    quarantine = AppendTable(warehouse, QUARANTINE_TABLE, rejected.schema)
+    if valid.source() != source:
+        quarantine.append_missing(rejected, keys=silver.columns)
+    valid.replace(valid_videos(silver), source)
 
 
 def quarantine_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:

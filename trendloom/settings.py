@@ -15,7 +15,6 @@ TEN_DAY_CUTS = (datetime(2024, 1, 11, tzinfo=UTC), datetime(2024, 1, 21, tzinfo=
 SLICE_ROWS = "spark.trendloom.sliceRows"
 BROADCAST_BYTES = "spark.trendloom.broadcastBytes"
 BATCH_BYTES = "spark.trendloom.batchBytes"
-SENTENCE_MODEL = "spark.trendloom.sentenceModel"
 
 
 def slice_rows(spark: SparkSession) -> int:
