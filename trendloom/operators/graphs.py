@@ -25,7 +25,8 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     remaining = _simplified(edges.toDF("_a", "_b"))
     while remaining.rows:
         renaming = _first_nearby(remaining.frame, seed=len(renamings))
-        remaining = _simplified(_renamed(_renamed(remaining.frame, "_a", renaming), "_b", renaming))
+        earlier, remaining = remaining, _simplified(_renamed(_renamed(remaining.frame, "_a", renaming), "_b", renaming))
+        earlier.discard()
         renamings.append(renaming)
 
     labelled = nodes.withColumn("component", F.col(node))
@@ -46,10 +47,10 @@ def _simplified(edges: DataFrame) -> Staged:
 def _first_nearby(edges: DataFrame, seed: int) -> Staged:
     """Each node as `_old`, with the first of its neighbours in hash order as `_new`.
 
-    Under an even seed a node counts as its own neighbour, which ends a lone edge. Under an odd one it
+    Under an odd seed a node counts as its own neighbour, which ends a lone edge. Under an even one it
     doesn't, so that all leaves of a hub take one name at once, wherever the hub stands in the order.
     """
-    ends = [("_a", "_b"), ("_b", "_a")] + ([] if seed % 2 else [("_a", "_a"), ("_b", "_b")])
+    ends = [("_a", "_b"), ("_b", "_a")] + ([("_a", "_a"), ("_b", "_b")] if seed % 2 else [])
     offers = edges.select(as_rows({"_old": F.col(node), "_offer": F.col(near)} for node, near in ends))
     first = F.min(F.struct(F.xxhash64(F.lit(seed), "_offer"), "_offer"))["_offer"]
     return stage(offers.groupBy("_old").agg(first.alias("_new")))
@@ -85,8 +86,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     boosts = _chebyshev_boosts(damping)
     for _ in range(_MAX_RANK_WRITES):
         allowance = restart + (1 - damping) * ranks.metrics["least_share"] * F.col("strength")
-        stepped = _rank_steps(links, ranks, restart, damping, boosts)
+        earlier, stepped = ranks, _rank_steps(links, ranks, restart, damping, boosts)
         ranks = stage(stepped, misfit=F.max(F.abs("residual") / allowance), least_share=least_share)
+        earlier.discard()
         if ranks.metrics["misfit"] <= tolerance / (2 + tolerance):
             return ranks.frame.select("node", "links", "strength", F.col("earlier").alias("centrality"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")

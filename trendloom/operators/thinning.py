@@ -69,11 +69,14 @@ def _leap(times: DataFrame, key: str, step: int) -> DataFrame:
     kept = stage(distinct.groupBy(key).agg(F.min("_time").alias("_time")))
     pointers = stage(_first_beyond_gap(distinct, key, step))
     while pointers.rows:
+        earlier = (kept, pointers)
         reached = lookup(pointers.frame, kept, [key, "_time"], "left_semi").select(key, "_target")
         kept = stage(kept.frame.union(reached))
         halfway = pointers.frame.select(key, F.col("_time").alias("_start"), F.col("_target").alias("_time"))
         doubled = lookup(halfway, pointers, [key, "_time"])
         pointers = stage(doubled.select(key, F.col("_start").alias("_time"), "_target"))
+        for step_result in earlier:
+            step_result.discard()
     return kept.frame
 
 

@@ -58,6 +58,11 @@ class Staged:
     rows: int
     bytes: int
     metrics: Mapping[str, Any]
+    folder: OwnedFolder
+
+    def discard(self) -> None:
+        """Remove the files now, as a loop does with a step that nothing will read again."""
+        self.folder.remove()
 
     def renamed(self, **names: str) -> "Staged":
         """The same result with columns renamed, old name to new."""
@@ -76,9 +81,19 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     aggregates = [metric.alias(name) for name, metric in {"_rows": F.count("*"), **metrics}.items()]
     frame.observe(written, *aggregates).write.mode("append").parquet(folder.path)
     measured = written.get
-    return Staged(spark.read.schema(frame.schema).parquet(folder.path), measured.pop("_rows"), folder.size(), measured)
+    copy = spark.read.schema(frame.schema).parquet(folder.path)
+    return Staged(copy, measured.pop("_rows"), folder.size(), measured, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """The staged copy of a frame that is about to be read more than once."""
     return stage(frame).frame
+
+
+def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The staged result of a computation, whose own scratch space is removed as soon as that is written."""
+    enclosing = _scope.get()
+    with scratch_scope():
+        result = compute()
+        _scope.set(enclosing)
+        return materialize(result)
