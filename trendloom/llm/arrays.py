@@ -1,4 +1,4 @@
-"""NumPy views of Arrow data. A ragged array is a flat array plus offsets: part i is `values[offsets[i]:offsets[i + 1]]`."""
+"""NumPy views of Arrow data. Part i of a ragged array is `values[offsets[i]:offsets[i + 1]]`."""
 
 import numpy as np
 import pyarrow as pa

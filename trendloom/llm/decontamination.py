@@ -42,7 +42,8 @@ class _Sieve:
     def of(cls, fingerprints: Staged) -> "_Sieve":
         size = 2 ** min(28, max(24, (256 * fingerprints.rows).bit_length()))
         places = fingerprints.frame.select((F.pmod("fingerprint", F.lit(size)) + 1).alias("place"))
-        pages = places.groupBy(F.bitmap_bucket_number("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")))
+        bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("place"))
+        pages = places.groupBy(F.bitmap_bucket_number("place")).agg(bitmap)
         bits = np.zeros((size // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
         for number, page in pages.collect():
             bits[number - 1] = np.frombuffer(page, np.uint8)
@@ -81,7 +82,8 @@ def benchmark_overlap(
 
     stretches = np.unique(_stretches(np.array(marks.metrics["lengths"], np.int64), window)).tolist()
     sifted = partial(_document_fingerprints, window, stretches, _Sieve.of(marks))
-    scanned = with_computed(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), whole_text("text"), sifted, _FIELDS)
+    texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
+    scanned = with_computed(texts, F.col("text"), sifted, _FIELDS)
     scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     hits = lookup(scanned.select("row", F.inline("fingerprints")), marks, ["fingerprint"])

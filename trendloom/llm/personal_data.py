@@ -17,6 +17,7 @@ from trendloom.llm.personal_patterns import CUES, FORMS, Span, matching_spans
 from trendloom.llm.skip_chain import NO_KEY, Graph, Potentials, fit_potentials
 from trendloom.llm.tasks import Columns, whole_text, with_computed
 from trendloom.llm.words import NON_ASCII, Words, alphanumeric, byte_classes, hashes_of
+from trendloom.sources.scratch import scratch_scope
 
 # The kinds of personal data. The label of a kind is its place here plus 1.
 KINDS = ("email", "ip", "card", "phone", "secret", "name")
@@ -157,6 +158,7 @@ class Tagger:
         return (table[:, 1:].max(axis=1) - table[:, 0]).astype(np.float32)
 
 
+@scratch_scope()
 def fit_tagger(
     docs: DataFrame,
     spans: str | None = None,
@@ -171,13 +173,14 @@ def fit_tagger(
     Without one, texts are annotated by the patterns and by cues such as `password=` or `Dr.`, and every
     repetition of what these find is annotated alike. A kind without examples is never predicted.
     """
-    annotations = F.col(spans) if spans else F.lit(None)
+    annotations = (F.col(spans) if spans else F.lit(None)).cast(f"array<struct<{_SPAN}>>")
     sample = bounded_sample(docs, id_column, max_documents).select(
         F.col(id_column).alias("id"),
-        F.struct(whole_text(text).alias("text"), annotations.cast(f"array<struct<{_SPAN}>>").alias("spans")).alias("source"),
+        F.struct(whole_text(text).alias("text"), annotations.alias("spans")).alias("source"),
     )
     token = "position: long, key: long, label: int, weight: double, forms: array<int>, words: array<long>"
-    chosen = with_computed(sample, F.col("source"), _annotated if spans else _self_annotated, f"tokens array<struct<{token}>>")
+    annotate = _annotated if spans else _self_annotated
+    chosen = with_computed(sample, F.col("source"), annotate, f"tokens array<struct<{token}>>")
     table = bounded_total(chosen.drop("source"), "id", F.size("tokens"), max_tokens).toArrow().sort_by("id")
     return _fitted(table["tokens"].combine_chunks())
 

@@ -61,7 +61,9 @@ CUES = (
     Pattern(
         "secret",
         r"[:=]",
-        regex.compile(r"""(?i)(?:api[_-]?key|passw(?:or)?d|secret|token)["']? ?[:=] ?["']?\K(?=[a-z]*+[0-9])[\w+/-]{8,}+"""),
+        regex.compile(
+            r"""(?i)(?:api[_-]?key|passw(?:or)?d|secret|token)["']? ?[:=] ?["']?\K(?=[a-z]*+[0-9])[\w+/-]{8,}+"""
+        ),
     ),
     Pattern("secret", "AKIA|ghp_|sk-|xox", regex.compile(r"\b(?:AKIA|ghp_|sk-|xox[abp]-)[A-Za-z0-9-]{16,}+")),
     Pattern(

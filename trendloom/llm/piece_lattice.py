@@ -123,7 +123,8 @@ class Lattice:
             first_bytes = self._byte_of[starts[unknown]]
             counts[unknown] = self._byte_of[starts[unknown] + 1] - first_bytes
             ids = np.repeat(ids, counts)
-            ids[ids == self._model.unknown_id] = self._model.byte_ids[self._content[ranges(first_bytes, counts[unknown])]]
+            spelled = self._content[ranges(first_bytes, counts[unknown])]
+            ids[ids == self._model.unknown_id] = self._model.byte_ids[spelled]
         return ids, offsets_of(counts)[np.searchsorted(starts, np.append(self._firsts, len(self._byte_of)))], margins
 
     def paths(self, word: int) -> Iterator[tuple[float, list[int]]]:

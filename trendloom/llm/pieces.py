@@ -23,7 +23,8 @@ from trendloom.llm.tasks import Columns, whole_text, with_computed
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _EDIT = "start: int, length: int, piece_ids: array<int>"
-_FIELDS = f"piece_ids array<int>, score double, alternatives array<struct<score: double, edits: array<struct<{_EDIT}>>>>"
+_ALTERNATIVE = f"score: double, edits: array<struct<{_EDIT}>>"
+_FIELDS = f"piece_ids array<int>, score double, alternatives array<struct<{_ALTERNATIVE}>>"
 
 
 def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:

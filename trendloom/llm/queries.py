@@ -60,7 +60,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence wordings in each document, and the `license` with the highest `coverage`; null and 0 if none."""
     scanned = with_licenses(_texts(spark, data_dir)).withColumn("coverage", F.array_max("licenses.coverage"))
     best = F.get(F.filter("licenses", lambda match: match["coverage"] == F.col("coverage")), 0)
-    return scanned.select("doc_id", best["license"].alias("license"), F.zeroifnull("coverage").alias("coverage"), "licenses")
+    return scanned.select("doc_id", best["license"].alias("license"), "coverage", "licenses").fillna(0, ["coverage"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.withColumn("base", F.filter("spans", lambda span: ~span["inferred"]))
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -132,7 +132,8 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap = benchmark_overlap(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(items, 256).alias("items_sha256")
+    return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ class _Messages:
         beliefs = potentials.local(self._graph)
         routes = []
         for (earlier, later), table, (forward, backward) in self._links(potentials):
-            routes += [(earlier, later, np.exp(table), forward, backward), (later, earlier, np.exp(table.T), backward, forward)]
+            routes.append((earlier, later, np.exp(table), forward, backward))
+            routes.append((later, earlier, np.exp(table.T), backward, forward))
         for _, receivers, _, sent, _ in routes:
             beliefs[receivers] += sent
         for _ in range(sweeps):

@@ -201,7 +201,8 @@ def _telling_words(examples: DataFrame, limit: int) -> dict[str, float]:
     surprise = toxic * F.log(own_share / share) + clean * F.log((1 - own_share) / (1 - share))
     telling = counts.where((toxic >= _MIN_TOXIC_TEXTS) & (own_share > (1 + share) / 2))
     abuse = own_share / (1 + F.exp(-surprise - _ABUSIVE_WORD_LOG_ODDS))
-    return dict(telling.orderBy(surprise.desc(), "word").limit(limit).select("word", F.log(abuse / (1 - abuse))).collect())
+    strongest = telling.orderBy(surprise.desc(), "word").limit(limit)
+    return dict(strongest.select("word", F.log(abuse / (1 - abuse))).collect())
 
 
 def _fitted(mentions: pa.ListArray, toxic: np.ndarray, listed: list[str], learned: dict[str, float]) -> ToxicityModel:
@@ -219,7 +220,8 @@ def _fitted(mentions: pa.ListArray, toxic: np.ndarray, listed: list[str], learne
     term_priors = np.array(priors + [(prior, _LEARNED_MISSPELLING_PRIOR) for prior in learned.values()]).ravel()
     terms, context, background = _noisy_or_weights(evidence, toxic, term_priors)
     kept = np.flatnonzero(terms[len(listed) :, 0] > _MIN_LEARNED_LOG_ODDS)
-    lexicon = Lexicon.of(listed, np.array(list(learned), object)[kept], spellings.dictionary.filter(ordinary).to_pylist())
+    ordinary_words = spellings.dictionary.filter(ordinary).to_pylist()
+    lexicon = Lexicon.of(listed, np.array(list(learned), object)[kept].tolist(), ordinary_words)
     return ToxicityModel(lexicon, np.vstack([terms[: len(listed)], terms[len(listed) + kept]]), context, background)
 
 

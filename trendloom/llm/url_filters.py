@@ -54,7 +54,8 @@ def url_tokens(url: Column) -> Column:
     """The distinct words of a URL, marked with their part, as in `tld:com`, `host:shop`, `path:de` or `query:ref`."""
 
     def words(part: str, text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")), lambda word: F.concat(F.lit(part), word))
+        found = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))
+        return F.transform(found, lambda word: F.concat(F.lit(part), word))
 
     host = F.regexp_replace(host_of(url), r"^.*@|\.?(:[0-9]*)?$", "")
     ending = F.substring_index(host, ".", -1)
@@ -73,7 +74,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     found = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found = found.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        name, verdict = F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+        found = found.when(fits, F.struct(name, verdict))
     return found
 
 
@@ -85,7 +87,8 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
     with a null label are ignored, and without blocked URLs there are no rules.
     """
     distinct = labelled.select(whole_text("url").alias("url"), "blocked").where("blocked IS NOT NULL").distinct()
-    examples = stage(distinct.select(url_tokens(F.col("url")).alias("url_tokens"), "blocked"), bad=F.count_if("blocked"))
+    tokenised = distinct.select(url_tokens(F.col("url")).alias("url_tokens"), "blocked")
+    examples = stage(tokenised, bad=F.count_if("blocked"))
     least = max(mining.min_count, mining.min_support * examples.metrics["bad"])
 
     matched = _matches(examples.frame, stage(_frequent_combinations(examples.frame, least, mining)))
@@ -133,10 +136,12 @@ def _frequent_combinations(examples: DataFrame, least: float, mining: Mining) ->
     baskets = stage(starts.select(F.slice("url_tokens", "col", mining.basket_size).alias("items")))
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.rows, 1)))
     frequent = miner.setNumPartitions(shuffle_partitions(examples.sparkSession)).fit(baskets.frame).freqItemsets
-    short = materialize(frequent.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("tokens")))
+    short = frequent.where(F.size("items") <= mining.max_tokens)
+    short = materialize(short.select(F.sort_array("items").alias("tokens")))
 
     postings = short.select("tokens", F.explode("tokens").alias("token"))
-    uses = lookup(examples.select(F.explode("url_tokens").alias("token")), postings.select("token").distinct(), ["token"])
+    uses = examples.select(F.explode("url_tokens").alias("token"))
+    uses = lookup(uses, postings.select("token").distinct(), ["token"])
     ranked = lookup(postings, uses.groupBy("token").count(), ["token"])
     return ranked.groupBy("tokens").agg(F.min(F.struct("count", "token"))["token"].alias("rarest"))
 
