@@ -154,6 +154,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), nearest, "score", "rejected")
 
 
+QUERIES = (
+    document_licenses,
+    document_quality,
+    page_verdicts,
+    document_pieces,
+    document_personal_data,
+    document_toxicity,
+    document_contamination,
+    embedding_duplicates,
+    document_duplicates,
+    document_languages,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
