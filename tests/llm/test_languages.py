@@ -29,6 +29,8 @@ def test_term_weights_are_the_roots_of_the_gram_counts_of_each_text():
     (weights,) = term_weights(pa.array(["xyz", "Abab, AB 12 c", ""]))
     assert sorted(np.rint(weights[1][weights[1] > 0] ** 2)) == sorted(grams.values())
     assert not weights[2].any()
+    (repeated,) = term_weights(pa.array(["x", "Abab, AB 12 c " * 90_000, "xyz"]))
+    assert np.array_equal(repeated[1:], [300 * weights[1], weights[0]])
 
 
 def test_a_language_with_two_scripts_gets_centroids_for_both(spark, model):

@@ -145,25 +145,29 @@ def winnowed(words: Words, stretch: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _item_fingerprints(window: int, texts: pa.Array) -> Columns:
     words = Words(pc.ascii_lower(texts), non_punctuation)
-    stretches, found = _stretches(words.counts, window), []
+    stretches, found = _stretches(words.counts, window), {}
     for stretch in np.unique(stretches).tolist():
         positions, hashes = winnowed(words, stretch)
-        found.append(np.stack([positions, hashes])[:, stretches[words.text_of[positions]] == stretch])
+        found[stretch] = np.stack([positions, hashes])[:, stretches[words.text_of[positions]] == stretch]
     return _in_context(words, found, window)
 
 
 def _document_fingerprints(window: int, stretches: Sequence[int], sieve: _Sieve, texts: pa.Array) -> Columns:
-    words = Words(pc.ascii_lower(texts), non_punctuation)
-    fingerprints = (np.stack(winnowed(words, stretch)) for stretch in stretches)
-    return _in_context(words, [found[:, sieve.passes(found[1])] for found in fingerprints], window)
+    words, found = Words(pc.ascii_lower(texts), non_punctuation), {}
+    for stretch in stretches:
+        positions, hashes = winnowed(words, stretch)
+        found[stretch] = np.stack([positions, hashes])[:, sieve.passes(hashes)]
+    return _in_context(words, found, window)
 
 
-def _in_context(words: Words, found: list[np.ndarray], window: int) -> Columns:
-    """Fingerprints with the words that a window around them can reach, those `behind` them nearest first."""
-    merged = np.hstack([np.zeros((2, 0), np.int64), *found])
-    at, hashes = merged[:, np.argsort(merged[0], kind="stable")]
+def _in_context(words: Words, found: dict[int, np.ndarray], window: int) -> Columns:
+    """Fingerprints with the words that the longest window of their t can reach, those `behind` them nearest first."""
+    merged = np.zeros((3, 0), np.int64)
+    for stretch, own in found.items():
+        merged = np.hstack([merged, np.vstack([own, np.full(own.shape[1], min(window, 2 * stretch - 1))])])
+    at, hashes, reach = merged[:, np.argsort(merged[0], kind="stable")]
     positions = at - words.offsets[np.searchsorted(words.offsets, at, "right") - 1]
-    behind, ahead = np.minimum(positions, window - 1), np.minimum(words.remaining[at], window)
+    behind, ahead = np.minimum(positions, reach - 1), np.minimum(words.remaining[at], reach)
     fingerprints = records(
         fingerprint=hashes,
         position=positions,

@@ -34,7 +34,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 def bounded_total(rows: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
     """The rows with the lowest lots for their key, so few that their sizes add up to at most `limit`."""
-    staged = stage(rows, total=F.sum(size))
+    staged = stage(rows.where(size <= limit), total=F.sum(size))
     sample, share, total = staged.frame, 1.0, staged.metrics["total"]
     while total and total > limit:
         share *= 0.9 * max(0.5, limit / total)

@@ -14,7 +14,7 @@ from trendloom.llm.arrays import lists, offsets_of, owners, ragged, utf8
 from trendloom.llm.fitting import lot
 from trendloom.llm.tasks import Columns, map_batches, slices, whole_text, with_computed
 from trendloom.llm.words import alphanumeric, is_one_of
-from trendloom.sources.scratch import stage
+from trendloom.sources.scratch import scratch_scope, stage
 
 UNDETERMINED = "und"
 FEATURES = 2**14
@@ -26,7 +26,9 @@ MAX_CENTROIDS = 1000
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 _LONGEST_GRAM = 4
+_BLANK = ord(" ")
 _TEXTS_PER_MATRIX = 32
+_BYTES_PER_COUNT = 2**19
 _EXAMPLES_PER_CENTROID = 25
 _CLUSTERING_STEPS = 10
 
@@ -40,17 +42,24 @@ def term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
         some = pc.utf8_lower(texts.slice(first, _TEXTS_PER_MATRIX))
         content, offsets = utf8(pc.binary_join_element_wise(" ", some, " " * _LONGEST_GRAM, ""))
         letter = alphanumeric(content) & ~is_one_of(content, digits)
-        content, rows = np.where(letter, content, ord(" ")), owners(offsets) * FEATURES
-        starts = np.flatnonzero(letter[:-1] | letter[1:])
-        grams, cells = content[starts].astype(np.uint32), []
-        for step in range(1, _LONGEST_GRAM):
-            grams = grams << np.uint32(8) | content[starts + step]
-            features = grams * _GOLDEN_RATIO // np.uint32(2**32 // FEATURES)
-            cells.append(rows[starts] + features)
-            within_word = letter[starts + step]
-            starts, grams = starts[within_word], grams[within_word]
-        counts = np.bincount(np.concatenate(cells), minlength=len(some) * FEATURES)
-        yield np.sqrt(counts.astype(np.float32)).reshape(-1, FEATURES)
+        content, counts = np.where(letter, content, _BLANK), np.zeros(len(some) * FEATURES, np.float32)
+        for start in range(0, len(content), _BYTES_PER_COUNT):
+            counts += np.bincount(_cells(content, offsets, start), minlength=len(counts))
+        yield np.sqrt(counts, out=counts).reshape(-1, FEATURES)
+
+
+def _cells(content: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
+    """For each n-gram that begins in one stretch of the bytes, its place in the matrix of texts and features."""
+    content, cells = content[start : start + _BYTES_PER_COUNT + _LONGEST_GRAM], []
+    letter, rows = content != _BLANK, owners(np.clip(offsets - start, 0, len(content))) * FEATURES
+    starts = np.flatnonzero((letter[:-1] | letter[1:])[:_BYTES_PER_COUNT])
+    grams = content[starts].astype(np.uint32)
+    for step in range(1, _LONGEST_GRAM):
+        grams = grams << np.uint32(8) | content[starts + step]
+        cells.append(rows[starts] + grams * _GOLDEN_RATIO // np.uint32(2**32 // FEATURES))
+        within_word = letter[starts + step]
+        starts, grams = starts[within_word], grams[within_word]
+    return np.concatenate(cells)
 
 
 @dataclass(frozen=True)
@@ -90,6 +99,7 @@ class LanguageModel:
         return nearest, cosines.max(axis=1), (constant + slope / np.maximum((weights > 0).sum(axis=1), 1)) ** -0.5
 
 
+@scratch_scope()
 def fit_languages(
     examples: DataFrame,
     centroids: int = 4,

@@ -20,7 +20,7 @@ from trendloom.llm.levenshtein import LevenshteinTrie
 from trendloom.llm.tasks import SLICE_BYTES, Columns, map_batches, slices, whole_text, with_computed
 from trendloom.llm.words import Words, alphanumeric
 from trendloom.operators.joins import lookup
-from trendloom.sources.scratch import materialize
+from trendloom.sources.scratch import materialize, scratch_scope
 
 CONTEXT_WORDS = 5
 
@@ -153,6 +153,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return with_computed(docs, whole_text(text), model.scores, f"score double, mentions array<struct<{mention}>>")
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -185,10 +186,11 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     Otherwise every rare word of a toxic text with many copies would look abusive.
     """
-    sketched = materialize(with_computed(sample, F.col("text"), _least_shingles, "sketches array<long>"))
-    postings = sketched.select("doc_id", F.explode("sketches").alias("sketch"))
-    firsts = postings.groupBy("sketch").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    return lookup(sketched, firsts.where(F.col("count") >= _SKETCHES), ["doc_id"], "left_semi").drop("sketches")
+    sketched = with_computed(sample, F.col("text"), _least_shingles, "sketches array<long>")
+    sketched = materialize(sketched.withColumn("row", F.monotonically_increasing_id()))
+    postings = sketched.select("doc_id", "row", F.explode("sketches").alias("sketch"))
+    firsts = postings.groupBy("sketch").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row")).groupBy("row").count()
+    return lookup(sketched, firsts.where(F.col("count") == _SKETCHES), ["row"], "left_semi").select(*sample.columns)
 
 
 def _telling_words(examples: DataFrame, limit: int) -> dict[str, float]:
