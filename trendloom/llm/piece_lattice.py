@@ -1,7 +1,8 @@
 """The lattices of all ways to spell some words in SentencePiece pieces, and the best paths through them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ class PieceModel:
         nodes = {prefix: node for node, prefix in enumerate(["", *prefixes])}
         self.arcs = pd.Index([nodes[prefix[:-1]] * (_END + 1) + ord(prefix[-1]) for prefix in prefixes])
         self.piece_after_arc = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
-        self.splits_at_spaces = not any(" " in name.lstrip(" ") for name in pieces)
+        self.is_seam = _seams(pieces)
 
         self.prefix = " " if processor.normalize("a").startswith(SPACE_MARK) else ""
         keeps_text = processor.normalize(_PROBE).replace(SPACE_MARK, " ") == self.prefix + _PROBE
@@ -91,7 +92,8 @@ class Lattice:
         forward[self._firsts] = 0.0
         scores, depths = model.scores[self._piece], (np.arange(len(points)) - self._firsts[owners(offsets)])[end]
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for edges in np.split(by_depth, np.cumsum(np.bincount(depths))):
+        for first, stop in pairwise(offsets_of(np.bincount(depths))):
+            edges = by_depth[first:stop]
             np.maximum.at(forward, end[edges], forward[self._start[edges]] + scores[edges])
         self._loss = forward[end] - (forward[self._start] + scores)
         self.scores = forward[self._lasts]
@@ -177,6 +179,13 @@ def _edges(points: np.ndarray, model: PieceModel) -> list[np.ndarray]:
     return [column[order] for column in columns]
 
 
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, as one number, whether the second starts a character that no piece joins to the first."""
+    seams = np.arange(2**16) & 0xC0 != 0x80
+    seams[[first << 8 | second for piece in pieces for first, second in pairwise(piece.encode())]] = False
+    return seams
+
+
 def _log_probabilities(scores: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Whole numbers as scores are the ranks of merges."""
     if np.all(scores == np.round(scores)):

@@ -1,8 +1,8 @@
 """SentencePiece encoding with the N best segmentations of every text, and decoding.
 
-No piece reaches across the start of a word, so a text's lattice is the chain of its words' lattices, and each
-distinct word of a batch is solved once. The N best paths of a text can leave the best one only in the N - 1
-words whose runners-up are closest. Only those are searched further.
+A text is cut into words at its seams, the places that no piece reaches across. Its lattice is then the chain
+of its words' lattices, and each distinct word of a batch is solved once. The N best paths of a text can leave
+the best one only in the N - 1 words whose runners-up are closest. Only those are searched further.
 """
 
 import os
@@ -80,7 +80,7 @@ def with_decoded(rows: DataFrame, model: PieceModel, ids: str = "piece_ids") ->
 
 
 def _encoded(model: PieceModel, n_best: int, texts: pa.Array) -> Columns:
-    words, text_offsets = _words(model.normalized(texts), model.splits_at_spaces)
+    words, text_offsets = _words(model.normalized(texts), model.is_seam)
     codes, lattice = words.indices.to_numpy(), Lattice(words.dictionary, model)
     ids, id_offsets, margins = lattice.best_paths()
     lengths = np.diff(id_offsets)[codes]
@@ -107,12 +107,11 @@ def _encoded(model: PieceModel, n_best: int, texts: pa.Array) -> Columns:
     }
 
 
-def _words(texts: pa.Array, split: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of the texts, each with the spaces before it, and the offsets of the texts among them."""
+def _words(texts: pa.Array, is_seam: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts, and the offsets of the texts among them."""
     content, offsets = utf8(texts)
     opens = np.zeros(len(content) + 1, bool)
-    if split:
-        opens[1:-1] = (content[1:] == ord(" ")) & (content[:-1] != ord(" "))
+    opens[1:-1] = is_seam.take(content[:-1].astype(np.uint16) << 8 | content[1:])
     opens[offsets] = True
     starts = np.flatnonzero(opens)
     return strings(starts, content).dictionary_encode(), np.searchsorted(starts, offsets)
