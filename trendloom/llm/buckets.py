@@ -33,38 +33,44 @@ _TILES_PER_BATCH = 256
 def shared_buckets(members: DataFrame) -> DataFrame:
     """For each `member`, those of its 64-bit `keys` that another member has too, as `buckets`, rarest first.
 
-    A bucket's number starts with the magnitude of its size, so that ascending numbers are that order.
+    A bucket's number starts with the magnitude of its size, so that ascending numbers are that order. The more
+    company a member has under its keys, the higher is its `centrality`.
     """
     postings = members.select("member", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").count().where("count > 1")
-    found = lookup(postings, shared.select("key", F.floor(F.log2("count")).alias("magnitude")), ["key"])
-    bucket = F.shiftleft("magnitude", _KEY_BITS).bitwiseOR(F.col("key").bitwiseAND(2**_KEY_BITS - 1))
-    return found.groupBy("member").agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
+    bucket = F.shiftleft(F.floor(F.log2("count")), _KEY_BITS).bitwiseOR(F.col("key").bitwiseAND(2**_KEY_BITS - 1))
+    by_member = lookup(postings, shared, ["key"]).groupBy("member")
+    return by_member.agg(F.sort_array(F.collect_list(bucket)).alias("buckets"), F.sum("count").alias("centrality"))
+
+
+def is_large(bucket: Column, block_size: int) -> Column:
+    """Whether a bucket's key has about as many members as a block, or more."""
+    return F.shiftright(bucket, _KEY_BITS) >= block_size.bit_length() - 1
 
 
 class OpenBuckets:
     """The buckets that hold more than one clan. Of buckets with the same members, only the first counts.
 
-    Members have `member`, `buckets`, `clan` and `weight`, the number of places that they take in a block.
-    A bucket's head is a member of its largest clan, drawn by `seed`.
+    Members have `member`, `buckets`, `centrality`, `clan` and `weight`, the number of places that they take in a
+    block. A bucket's head is the most central member of its largest clan or, given a `seed`, a random one.
     """
 
-    def __init__(self, members: DataFrame, block_size: int, seed: int = 0):
+    def __init__(self, members: DataFrame, block_size: int, seed: int | None = None):
         self._block_size = block_size
-        self._postings = members.select("member", "clan", "weight", F.explode("buckets").alias("bucket"))
-        luck = F.xxhash64(F.lit(seed), "member")
+        merit = F.col("centrality") if seed is None else F.xxhash64(F.lit(seed), "member")
+        self._postings = members.withColumn("merit", merit).withColumn("bucket", F.explode("buckets"))
+        self._postings = self._postings.select("member", "clan", "weight", "merit", "bucket")
         clans = self._postings.groupBy("bucket", "clan").agg(
             F.count("*").alias("members"),
             F.sum("weight").alias("weight"),
-            F.min(luck).alias("luck"),
-            F.min_by("member", luck).alias("head"),
-            F.bit_xor(luck).alias("roster"),
+            F.max(F.struct("merit", "member")).alias("head"),
+            F.bit_xor(F.xxhash64("member")).alias("roster"),
         )
         buckets = clans.groupBy("bucket").agg(
             F.count("*").alias("clans"),
             F.sum("weight").alias("size"),
             F.bit_xor("roster").alias("roster"),
-            F.min(F.struct((-F.col("members")).alias("rank"), "luck", "head", "clan", "weight")).alias("largest"),
+            F.max(F.struct("members", "head", "clan", "weight")).alias("largest"),
         )
         distinct = buckets.where("clans > 1").groupBy("roster", "size", "largest").agg(F.min("bucket").alias("bucket"))
         tiles = self._open_blocks() * (self._open_blocks() + self._settled_blocks())
@@ -79,9 +85,11 @@ class OpenBuckets:
         return self._buckets.metrics["crowding"] or 0
 
     def proposals(self) -> DataFrame:
-        """For each `member`, the `head` of another clan that leads most of its buckets."""
+        """For each `member` with its `clan`, the `head` of an `other_clan` that leads most of its buckets."""
         outsiders = lookup(self._postings, self._buckets, ["bucket"]).where("clan != largest.clan")
-        return outsiders.groupBy("member").agg(F.mode("largest.head", deterministic=True).alias("head"))
+        leader = F.struct(F.col("largest.head.member").alias("head"), F.col("largest.clan").alias("other_clan"))
+        chosen = outsiders.groupBy("member", "clan").agg(F.mode(leader, deterministic=True).alias("leader"))
+        return chosen.select("member", "clan", "leader.*")
 
     def tiles(self, details: DataFrame) -> DataFrame:
         """The row of `details` for each `member`, once for every tile that the member is in.

@@ -20,6 +20,7 @@ from trendloom.operators.joins import lookup
 from trendloom.sources.scratch import materialize
 
 _ROUNDING_MARGIN = 1e-9
+_VECTORS_PER_DECODING = 512
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,12 @@ def near_duplicate_vectors(
     rows = with_representatives(rows)
 
     distinct = rows.where("represents")
-    members = distinct.select("member", "first_id", "copies", "space", "vector").join(shared_buckets(distinct), "member")
+    members = distinct.select("member", "first_id", "copies", "space", "vector")
+    members = members.join(shared_buckets(distinct.select("member", "keys")), "member")
     members = materialize(members.withColumns({"clan": F.col("member"), "weight": F.lit(1)}))
     buckets = OpenBuckets(members, search.block_size)
     if buckets.crowding:
-        members = _gathered_in_balls(members, buckets.proposals(), search)
+        members = _gathered_in_balls(members, materialize(buckets.proposals().select("member", "head")), search)
         buckets = OpenBuckets(members, search.block_size)
 
     tiles = buckets.tiles(members.select("member", "clan", "buckets", "copies", "space", "vector"))
@@ -128,9 +130,9 @@ def _passed_filters(filters: CapFilters, batch: pa.StructArray) -> Columns:
     lengths, spaces = np.diff(offsets), batch.field("space").to_numpy()
     usable = (part_sums(~np.isfinite(values), offsets) == 0) & (part_sums(values != 0, offsets) > 0)
     rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for length in np.unique(lengths[usable]):
-        chosen = np.flatnonzero(usable & (lengths == length))
-        directions = unit_rows(values[offsets[chosen, None] + np.arange(length)])
+    alike = (np.flatnonzero(usable & (lengths == length)) for length in np.unique(lengths[usable]))
+    for chosen in (some for own in alike for some in np.array_split(own, len(own) // _VECTORS_PER_DECODING + 1)):
+        directions = unit_rows(values[offsets[chosen, None] + np.arange(lengths[chosen[0]])])
         for code in range(filters.codes):
             passing, passed = filters.decode(directions, code)
             rows.append(chosen[passing])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.graphs import with_components
-from trendloom.operators.joins import lookup
-from trendloom.sources.scratch import materialize
+from trendloom.operators.joins import fits_broadcast, lookup
+from trendloom.sources.scratch import materialize, stage
 
 
 def with_representatives(rows: DataFrame) -> DataFrame:
@@ -18,8 +18,10 @@ def with_representatives(rows: DataFrame) -> DataFrame:
     numbered = materialize(rows.withColumns({"digest": digest, "row": F.monotonically_increasing_id()}))
     copies = numbered.where(F.col("digest").isNotNull()).groupBy("digest")
     copies = copies.agg(F.min("row").alias("member"), F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    member = F.coalesce("member", "row")
-    return lookup(numbered, copies.where("copies > 1"), ["digest"], "left").withColumns(
+    copies, member = stage(copies.where("copies > 1")), F.coalesce("member", "row")
+    joined = lookup(numbered, copies, ["digest"], "left")
+    # The result is read several times, which a broadcast join can afford and a shuffle can't.
+    return (joined if fits_broadcast(copies) else materialize(joined)).withColumns(
         {
             "member": member,
             "first_id": F.coalesce("first_id", "id"),

@@ -16,17 +16,17 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trendloom.llm.arrays import lists, odd_multipliers, offsets_of, part_sums, ragged, ranges, run_starts
-from trendloom.llm.buckets import TILE_FIELDS, TILE_KEY, OpenBuckets, Tile, map_tiles, shared_buckets
+from trendloom.llm.buckets import TILE_FIELDS, TILE_KEY, OpenBuckets, Tile, is_large, map_tiles, shared_buckets
 from trendloom.llm.groups import merged_clans, with_component_ids, with_representatives
 from trendloom.llm.tasks import Columns, whole_text, with_computed
 from trendloom.llm.words import Words, non_space
 from trendloom.operators.joins import lookup
-from trendloom.sources.scratch import materialize, stage
+from trendloom.sources.scratch import Staged, materialize, stage
 
 # A block has room for this many shingles per member, and a longer document takes several places.
 _SHINGLES_PER_PLACE = 1024
@@ -34,6 +34,8 @@ _COORDINATE_BITS = 8
 _COORDINATES_PER_PROBE = 16
 _PAIRS_PER_PROBE = 50_000
 
+_SIGNED = "n_shingles long, digest binary, signature array<long>"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -52,7 +54,7 @@ class MinHash:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 < self.coordinates <= 2**_COORDINATE_BITS:
-            raise ValueError("MinHash needs shingles of a word or more, a similarity in (0, 1] and 1 to 256 coordinates.")
+            raise ValueError("Use shingles of a word or more, a similarity in (0, 1] and 1 to 256 coordinates.")
         if not self.min_collisions:
             raise ValueError(f"{self.coordinates} coordinates are too few for this similarity and miss rate.")
 
@@ -68,28 +70,19 @@ class MinHash:
         least = Fraction(self.similarity).limit_denominator(10**6)
         return shared * least.denominator >= (size + other_size - shared) * least.numerator
 
-    def sets(self, texts: pa.Array) -> Columns:
-        """The sorted, distinct 64-bit hashes of each text's shingles, and a digest of that set."""
-        words = Words(pc.ascii_lower(texts), non_space)
-        whole = words.remaining >= np.minimum(words.counts, self.shingle_words)[words.text_of]
-        hashes, offsets = words.gram_hashes(self.shingle_words)[whole].view(np.int64), offsets_of(whole)[words.offsets]
-        for start, stop in pairwise(offsets.tolist()):
-            hashes[start:stop].sort()
-        distinct = run_starts(hashes, words.text_of[whole])
-        hashes, offsets = hashes[distinct], offsets_of(distinct)[offsets]
-        digests = [xxh3_128_digest(hashes[start:stop]) if stop > start else None for start, stop in pairwise(offsets)]
-        return {"shingles": lists(offsets, hashes), "digest": digests}
-
     def signatures(self, texts: pa.Array) -> Columns:
-        """The size, digest and signature of each text's set. A value holds its coordinate in its lowest bits."""
-        sets = self.sets(texts)
-        hashes, offsets = ragged(sets["shingles"])
+        """Each text's set with its size, digest and signature. A value holds its coordinate in its lowest bits."""
+        hashes, offsets = self._sets(texts)
         sizes = np.diff(offsets)
         permuted = (hashes.view(np.uint64) * multiplier for multiplier in odd_multipliers(self.coordinates, seed=2))
         minima = np.column_stack([np.minimum.reduceat(values, offsets[:-1][sizes > 0]) for values in permuted])
         values = minima.view(np.int64) & -(2**_COORDINATE_BITS) | np.arange(self.coordinates)
-        signature = lists(offsets_of((sizes > 0) * self.coordinates), values.ravel())
-        return {"n_shingles": sizes, "digest": sets["digest"], "signature": signature}
+        return {
+            "shingles": lists(offsets, hashes),
+            "n_shingles": sizes,
+            "digest": [xxh3_128_digest(own) if len(own) else None for own in np.split(hashes, offsets[1:-1])],
+            "signature": lists(offsets_of((sizes > 0) * self.coordinates), values.ravel()),
+        }
 
     def candidates(self, tile: Tile) -> Columns:
         """The rows of a tile that collide often enough with another of its rows."""
@@ -113,6 +106,16 @@ class MinHash:
         moved = clans != tile["clan"]
         return {"clan": tile["clan"][moved], "other_clan": clans[moved]}
 
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct 64-bit hashes of each text's shingles, with their offsets."""
+        words = Words(pc.ascii_lower(texts), non_space)
+        whole = words.remaining >= np.minimum(words.counts, self.shingle_words)[words.text_of]
+        hashes, offsets = words.gram_hashes(self.shingle_words)[whole].view(np.int64), offsets_of(whole)[words.offsets]
+        for start, stop in pairwise(offsets.tolist()):
+            hashes[start:stop].sort()
+        distinct = run_starts(hashes, words.text_of[whole])
+        return hashes[distinct], offsets_of(distinct)[offsets]
+
     def _colliding(self, tile: Tile) -> np.ndarray:
         (left, right), sizes = tile.sides(), tile["n_shingles"]
         comparable = self.is_similar(np.minimum(sizes[left, None], sizes[right]), sizes[left, None], sizes[right])
@@ -142,57 +145,82 @@ def near_duplicate_groups(
     nothing, nor does a row with a null id; these are kept. Repeated rows are copies and get equal results.
     """
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
-    fields = "n_shingles long, digest binary, signature array<long>"
-    rows = with_representatives(with_computed(texts, F.col("text"), method.signatures, fields).drop("text"))
+    rows = with_representatives(with_computed(texts, F.col("text"), method.signatures, _SIGNED).drop("text"))
 
-    members = _possible_duplicates(rows.where("represents"), method)
-    sets = _full_sets(texts, members, method)
-    members, buckets = _joined_to_heads(members.drop("id", "digest"), sets, method)
+    possible = _possible_duplicates(rows.where("represents"), method)
+    members, sets = possible.frame.drop("id", "digest"), _full_sets(texts, possible.frame, method)
+    if possible.metrics["in_large_lists"]:
+        members = _without_lookalikes(members, sets, method)
+    members, buckets = _joined_to_heads(members, sets, method)
     if buckets:
-        details = members.select("member", "clan", "buckets", "n_shingles", "signature")
-        candidates = map_tiles(buckets.tiles(details), method.candidates, f"{TILE_FIELDS}, member long")
-        confirmable = candidates.join(details, "member").join(sets, "member")
-        members = merged_clans(members, map_tiles(confirmable, method.links, "clan long, other_clan long"))
+        members = merged_clans(members, _remaining_links(members, buckets, sets, method))
 
     grouped = with_component_ids(rows.select("id", "n_shingles", "member", "first_id"), members)
     return grouped.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
 
 
-def _possible_duplicates(distinct: DataFrame, method: MinHash) -> DataFrame:
+def _possible_duplicates(distinct: DataFrame, method: MinHash) -> Staged:
     """The sets that share at least T lists with others, each a clan of its own, with its prefix lists as `buckets`."""
     shared = shared_buckets(distinct.select("member", F.col("signature").alias("keys")))
     prefix_length = F.size("buckets") - method.min_collisions + 1
     prefixes = shared.where(prefix_length > 0).withColumn("buckets", F.slice("buckets", 1, prefix_length))
-    members = distinct.select("member", "id", "first_id", "digest", "n_shingles", "signature").join(prefixes, "member")
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    return materialize(members.withColumns({"clan": F.col("member"), "weight": weight}))
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
+    members = distinct.select("member", "id", "first_id", "digest", F.col("member").alias("clan"), weight)
+    return stage(members.join(prefixes, "member"), in_large_lists=F.count_if(_in_large_list(method)))
+
+
+def _in_large_list(method: MinHash) -> Column:
+    return is_large(F.array_max("buckets"), method.block_size)
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
     """The `shingles` of each member. Sets are larger than texts, so they are made again for these few."""
-    wanted = lookup(texts, members.select("id").distinct(), ["id"], "left_semi").distinct()
-    sets = with_computed(wanted, F.col("text"), method.sets, "shingles array<long>, digest binary")
-    return materialize(sets.join(members, ["id", "digest"]).select("member", "shingles"))
+    wanted = lookup(texts, members.select("id", "member", F.col("digest").alias("wanted")), ["id"]).distinct()
+    sets = with_computed(wanted, F.col("text"), method.signatures, f"{_SIGNED}, shingles array<long>")
+    return materialize(sets.where("digest = wanted").select("member", "n_shingles", "signature", "shingles"))
+
+
+def _without_lookalikes(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Take out of the large lists the members with so many shingles of their own that none there can be similar.
+
+    Short texts around one common passage collide often without being duplicates. Counting shingles rules
+    them out in linear work, where comparing them would take quadratic.
+    """
+    crowd = lookup(sets, members.where(_in_large_list(method)).select("member"), ["member"], "left_semi")
+    uses = crowd.select("member", "n_shingles", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = uses.agg(F.count("*").alias("uses"), F.max("member").alias("member"), F.max("n_shingles").alias("size"))
+    size, shareable = F.col("size"), F.col("size") - F.col("count")
+    counted = private.where("uses = 1").groupBy("member", "size").count()
+    apart = counted.where(~method.is_similar(shareable, size, shareable))
+    small_lists = F.filter("buckets", lambda bucket: F.isnull("count") | ~is_large(bucket, method.block_size))
+    return materialize(members.join(apart, "member", "left").withColumn("buckets", small_lists).drop("size", "count"))
 
 
 def _joined_to_heads(members: DataFrame, sets: DataFrame, method: MinHash) -> tuple[DataFrame, OpenBuckets]:
     """Link members to the heads of their lists, again with new heads for as long as that halves much crowding."""
-    buckets = OpenBuckets(members, method.block_size)
-    for seed in count(1):
-        if not buckets:
-            break
-        details = members.join(sets, "member").select("member", "clan", "n_shingles", "signature", "shingles")
-        proposals = stage(buckets.proposals())
-        heads = lookup(details, proposals.frame.select(F.col("head").alias("member")).distinct(), ["member"], "left_semi")
-        heads = heads.select(F.col("member").alias("head"), F.struct(*details.columns).alias("other"))
-        pairs = lookup(lookup(details, proposals, ["member"]), heads, ["head"])
-        collisions = F.size(F.array_intersect("signature", "other.signature"))
-        shared = F.size(F.array_intersect("shingles", "other.shingles")).cast("long")
-        similar = method.is_similar(shared, F.col("n_shingles"), F.col("other.n_shingles"))
-        links = pairs.where((collisions >= method.min_collisions) & similar).select("clan", "other.clan")
-
-        members = materialize(merged_clans(members, links))
-        before, buckets = buckets.crowding, OpenBuckets(members, method.block_size, seed)
+    buckets, seeds = OpenBuckets(members, method.block_size), count()
+    while buckets:
+        members = materialize(merged_clans(members, _confirmed(stage(buckets.proposals()), sets, method)))
+        before, buckets = buckets.crowding, OpenBuckets(members, method.block_size, next(seeds))
         if not method.block_size < buckets.crowding <= before / 2:
             break
     return members, buckets
+
+
+def _confirmed(proposals: Staged, sets: DataFrame, method: MinHash) -> DataFrame:
+    heads = sets.select(F.col("member").alias("head"), F.struct(*sets.columns).alias("other"))
+    heads = lookup(heads, proposals.frame.select("head").distinct(), ["head"], "left_semi")
+    pairs = lookup(lookup(sets, proposals, ["member"]), heads, ["head"])
+    collisions = F.size(F.array_intersect("signature", "other.signature"))
+    shared = F.size(F.array_intersect("shingles", "other.shingles")).cast("long")
+    similar = method.is_similar(shared, F.col("n_shingles"), F.col("other.n_shingles"))
+    return pairs.where((collisions >= method.min_collisions) & similar).select("clan", "other_clan")
+
+
+def _remaining_links(members: DataFrame, buckets: OpenBuckets, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Count collisions in all tiles on signatures alone, then send sets only to the tiles where they are candidates."""
+    places = members.select("member", "clan", "buckets")
+    tiles = buckets.tiles(places.join(sets.drop("shingles"), "member"))
+    candidates = materialize(map_tiles(tiles, method.candidates, f"{TILE_FIELDS}, member long"))
+    needed = lookup(sets, places.join(candidates, "member", "left_semi"), ["member"])
+    return map_tiles(candidates.join(needed, "member"), method.links, "clan long, other_clan long")
