@@ -8,6 +8,8 @@ return the columns that they were given, whatever those are called. A null text
 every filter, other nulls are carried along, and no rows in give no rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from trendloom.llm.pieces import load_piece_model, with_pieces
 from trendloom.llm.queries import SEGMENTATIONS, TOXIC_SCORE, read_corpus_table, training_labels
 from trendloom.llm.toxicity import fit_toxicity, with_toxicity
 from trendloom.operators.joins import lookup
-from trendloom.sources.scratch import materialize, stage
+from trendloom.sources.scratch import distilled, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for _, function in earlier:
-        docs = materialize(function(spark, docs, sf_dir))
+        docs = distilled(partial(function, spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
