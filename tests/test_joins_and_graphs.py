@@ -1,6 +1,7 @@
 """Skew-proof joins, pair counting and graph algorithms against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import ask, bag
 from tests.conftest import AS_IF_LARGE
 from trendloom.analytics.word_graph import keyword_graph_rank
+from trendloom.operators import graphs
 from trendloom.operators.graphs import page_rank, with_components
 from trendloom.operators.itemsets import co_occurrences
 from trendloom.operators.joins import fits_broadcast, lookup, not_yet_in, salted_join
@@ -72,14 +74,21 @@ def test_pairs_are_counted_in_baskets_of_any_length(spark, settings):
     assert pairs == {(*pair, n): 1 for pair, n in expected.items() if n >= 2}
 
 
-@pytest.mark.parametrize("edges_per_batch", [10, 10_000])
-def test_components_follow_long_chains_and_stars(spark, edges_per_batch):
+def test_components_follow_long_chains_and_stars_without_python(spark, monkeypatch):
+    steps = []
+
+    def recording(frame):
+        assert not re.search("Python|Arrow|Pandas", frame._jdf.queryExecution().executedPlan().toString())
+        steps.append(stage(frame))
+        return steps[-1]
+
+    monkeypatch.setattr(graphs, "stage", recording)
     chain, star = random.Random(4).sample(range(600), 600), range(600, 900)
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (900, 900), *pairwise(chain[:9])]
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        labelled = with_components(spark.range(902), "id", spark.createDataFrame(edges, "a long, b long"))
+    labelled = with_components(spark.range(902), "id", spark.createDataFrame(edges, "a long, b long"))
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id"))).collect()
     assert sorted(members for _, members in groups) == [list(range(600)), list(star), [900], [901]]
+    assert not any(step.rows and step.folder.exists() for step in steps if "_a" in step.frame.columns)
 
 
 def exact_page_rank(edges: list[tuple]) -> dict:

@@ -119,3 +119,18 @@ def test_a_scope_removes_its_own_scratch_space_and_nothing_else(spark, awkward_d
     assert not spark.catalog.databaseExists(warehouse.database)
     assert any(Path(awkward_dir, "stop_words.parquet").iterdir())
     assert ids(outer) == [0, 1, 2]
+
+
+def test_a_distilled_result_outlives_its_intermediate_ones_but_not_its_scope(spark):
+    def exists(rows) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    steps = []
+    with scratch.scratch_scope():
+        result = scratch.distilled(compute)
+        assert ids(result) == [1, 2] and not exists(steps[0])
+    assert not exists(result)

@@ -98,6 +98,14 @@ def test_added_fields_are_read_strictly_from_old_and_new_messages(spark, warehou
     assert sorted(bronze.bronze_schema_upgrade(spark, data_dir, warehouse=reopened(warehouse)).collect()) == expected
 
 
+def test_a_table_that_the_recorded_topic_feeds_is_upgraded_where_it_stands(spark, warehouse, tmp_path):
+    data_dir = land(tmp_path, {"topic_messages": recorded([event("old", comments=1)], day=25)})
+    bronze.bronze_ingest_stream(spark, data_dir, warehouse=warehouse)
+    land(tmp_path, {"topic_messages": recorded([event("new", comments=2)], day=26, first_offset=1)}, part=1)
+    rows = bronze.bronze_schema_upgrade(spark, data_dir, warehouse=warehouse)
+    assert sorted(rows.select("schema_version", "video_id", "comments").collect()) == [(1, "old", 1), (2, "new", 2)]
+
+
 def test_the_pipeline_runs_on_through_stopped_and_repeated_upgrades(spark, pipeline, monkeypatch):
     def run(offset: int) -> bronze.Bronze:
         message = event(f"video {offset}", comments=offset, live=True)

@@ -20,6 +20,7 @@ from trendloom.registry import Job, all_jobs
 from trendloom.session import build_session
 from trendloom.sources.inputs import MissingInputError, inputs_from, read_stop_words
 from trendloom.sources.scratch import scratch_scope
+from trendloom.sources.warehouse import TableKindError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         command.handle(command)
-    except (DeploymentError, MissingInputError, ModelError, tomllib.TOMLDecodeError) as error:
+    except (DeploymentError, MissingInputError, ModelError, TableKindError, tomllib.TOMLDecodeError) as error:
         parser.error(str(error))
 
 

@@ -152,29 +152,32 @@ def bronze_schema_upgrade(
     spark: SparkSession,
     data_dir: str,
     *,
+    topic: Topic | None = None,
     warehouse: Warehouse | None = None,
     fields: Sequence[Field] = POLLER_FIELDS,
     upgrade_at: datetime = TEN_DAY_CUTS[1],
 ) -> DataFrame:
     """Widen a live bronze table with the fields that newer pollers send, and fill them in for the rows already landed.
 
-    The recorded messages are replayed with the upgrade at a given time. For the table of a deployment, use the
-    command `widen`.
+    A table that a topic feeds, by default the recorded one, is upgraded where its stream stands. Otherwise the
+    recorded messages are replayed into a new table, with the upgrade at the time `upgrade_at`.
     """
-    earlier, later = split_into_loads(read_table(spark, data_dir, "topic_messages"), [upgrade_at])
-    runner = StreamRunner(warehouse or Warehouse.scratch(spark))
-    topic, bronze = replay_topic(runner.warehouse), Bronze(runner.warehouse)
-    topic.land(earlier)
-    bronze.ingest(topic.read_stream(), runner)
+    runner, later = StreamRunner(warehouse or Warehouse.scratch(spark)), None
+    if topic is None and _takes_replays(runner.warehouse):
+        earlier, later = split_into_loads(read_table(spark, data_dir, "topic_messages"), [upgrade_at])
+        topic = FolderTopic.at(spark, runner.warehouse.table_path(_REPLAYED_MESSAGES))
+        topic.land(earlier)
+        Bronze(runner.warehouse).ingest(topic.read_stream(), runner)
+
+    topic, bronze = topic or FolderTopic.recorded(spark, data_dir), Bronze(runner.warehouse)
     bronze.add_fields(fields)
-    topic.land(later)
+    if later is not None:
+        topic.land(later)
     bronze.ingest(topic.read_stream(), runner)
     bronze.fill_added_fields(topic.read())
     return bronze.read().select(*POSITION, "schema_version", "video_id", "views", *(field.name for field in fields))
 
 
-def replay_topic(warehouse: Warehouse) -> FolderTopic:
-    """The topic into which jobs replay recorded messages. A warehouse that another topic has filled is refused."""
-    if warehouse.folder.find(f"checkpoints/{BRONZE_TABLE}") and not warehouse.folder.find(_REPLAYED_MESSAGES):
-        raise ValueError(f"{warehouse.root} is fed by a topic of its own; a replay would land messages twice.")
-    return FolderTopic.at(warehouse.spark, warehouse.table_path(_REPLAYED_MESSAGES))
+def _takes_replays(warehouse: Warehouse) -> bool:
+    """Whether no other topic has fed the warehouse. Replayed on top of one, messages would land twice."""
+    return bool(warehouse.folder.find(_REPLAYED_MESSAGES)) or not warehouse.folder.find(f"checkpoints/{BRONZE_TABLE}")

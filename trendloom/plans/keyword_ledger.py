@@ -7,7 +7,7 @@ from trendloom.functions.scores import engagement_rate
 from trendloom.operators.joins import lookup
 from trendloom.operators.keywords import KeywordPicker
 from trendloom.sources.scratch import materialize, scratch_scope, stage
-from trendloom.sources.tables import BatchTable, ReplaceTable
+from trendloom.sources.tables import BatchTable, ReplaceTable, fingerprint
 from trendloom.sources.warehouse import Warehouse
 
 ENTRY_TABLE = "gold_keyword_entries"
@@ -24,7 +24,8 @@ class KeywordLedger:
     all that its entries depend on. If that changes or the video goes, the entries are booked again with the
     opposite `sign`. Sums are decimals, so what is taken back leaves no rounding error behind.
 
-    The sums name the number of batches in them. A batch beyond that was stopped, and is written again.
+    The sums name the number of batches in them and the input of the last. A batch beyond that number was
+    stopped, and is written again.
     """
 
     def __init__(self, warehouse: Warehouse, picker: KeywordPicker, keywords_per_title: int):
@@ -34,15 +35,18 @@ class KeywordLedger:
         self.sums = ReplaceTable(warehouse, SUM_TABLE)
 
     def follow(self, videos: DataFrame) -> None:
-        """Bring the sums in line with all the valid videos. If they are in line, nothing is written."""
-        batch_id = int(self.sums.source() or 0)
+        """Bring the sums in line with a table of all valid videos. If they are in line, nothing is written."""
+        batches, _, followed = self.sums.source().partition("_")
+        batch_id, source = int(batches or 0), fingerprint(videos, self.picker.identity, self.keywords_per_title)
+        if source == followed:
+            return
         state = F.xxhash64("title", "views", "likes", F.lit(f"{self.picker.identity} {self.keywords_per_title}"))
         current = videos.select("video_id", state.alias("state"), "views", "likes", "title")
         with scratch_scope():
             entries = self._corrections(current, batch_id) if batch_id else self._booked(current)
             if entries is not None:
                 self.entries.write(entries, batch_id)
-                self.sums.replace(self._summed(batch_id), source=str(batch_id + 1))
+                self.sums.replace(self._summed(batch_id), f"{batch_id + 1}_{source}")
 
     def averages(self) -> DataFrame:
         """Each `keyword` with its `videos`, `avg_views` and `avg_engagement`."""
