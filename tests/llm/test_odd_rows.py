@@ -1,5 +1,8 @@
 """Every query on nulls, empty and very long texts, repeated rows, clashing column names and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, land, prose
@@ -45,13 +48,25 @@ def odd_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The columns and rows of all queries, run several at a time because one leaves most cores idle."""
+
+    def run(query, data_dir: str) -> tuple[list, list[dict]]:
+        result = query(spark, data_dir)
+        return result.dtypes, result.toArrow().to_pylist()
+
+    folders = {"odd": odd_dir, "empty": land(tmp_path_factory.mktemp("empty"))}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(query, name): pool.submit(run, query, folder) for name, folder in folders.items() for query in QUERIES}
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_every_odd_row_gets_one_defined_result(spark, odd_dir, query):
-    result = query(spark, odd_dir)
-    rows = result.toArrow().to_pylist()
-    assert ", ".join(map(" ".join, result.dtypes)).startswith(QUERIES[query])
+def test_every_odd_row_gets_one_defined_result(results, query):
+    columns, rows = results[query, "odd"].result()
+    assert ", ".join(map(" ".join, columns)).startswith(QUERIES[query])
 
-    by_id = {row_id: [row for row in rows if row[result.columns[0]] == row_id] for row_id in IDS}
+    by_id = {row_id: [row for row in rows if row[columns[0][0]] == row_id] for row_id in IDS}
     assert [len(by_id[row_id]) for row_id in IDS] == [IDS.count(row_id) for row_id in IDS]
     for row_id, (row, *copies) in by_id.items():
         assert all(copy == row or copy == pytest.approx(row) for copy in copies)
@@ -60,8 +75,8 @@ def test_every_odd_row_gets_one_defined_result(spark, odd_dir, query):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, land(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(results, query):
+    assert results[query, "empty"].result()[1] == []
 
 
 def test_an_operator_replaces_its_own_columns_and_keeps_all_others(spark):
