@@ -41,7 +41,9 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
         return PieceModel(file.read())
 
 
-def with_pieces(docs: DataFrame, model: PieceModel, n_best: int = 1, text: str = "text") -> DataFrame:
+def with_pieces(
+    docs: DataFrame, model: PieceModel, n_best: int = 1, verify: bool = False, text: str = "text"
+) -> DataFrame:
     """Add the best segmentation as `piece_ids` with its `score`, and `alternatives`, replacing such columns.
 
     The alternatives are the next `n_best` - 1 segmentations, or as many as there are, best first. They differ
@@ -49,10 +51,13 @@ def with_pieces(docs: DataFrame, model: PieceModel, n_best: int = 1, text: str =
     give way to other `piece_ids`. `all_segmentations` writes them out. Tied segmentations have a fixed order
     that depends on the text alone. A character without a piece is spelled in bytes, if the model has them,
     and else is one unknown piece. Null and empty texts have no pieces and a score of 0.
+
+    With `verify`, the ids are decoded on the spot, and `round_trip` tells whether they spell the text exactly.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
-    return with_computed(docs, whole_text(text), partial(_encoded, model, n_best), _FIELDS)
+    encode, fields = (_verified, f"{_FIELDS}, round_trip boolean") if verify else (_encoded, _FIELDS)
+    return with_computed(docs, whole_text(text), partial(encode, model, n_best), fields)
 
 
 def all_segmentations() -> Column:
@@ -107,6 +112,11 @@ def _encoded(model: PieceModel, n_best: int, texts: pa.Array) -> Columns:
     }
 
 
+def _verified(model: PieceModel, n_best: int, texts: pa.Array) -> Columns:
+    encoded = _encoded(model, n_best, texts)
+    return {**encoded, "round_trip": pc.equal(pa.array(_decoded(model, encoded["piece_ids"])["decoded"]), texts)}
+
+
 def _words(texts: pa.Array, is_seam: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of the texts, and the offsets of the texts among them."""
     content, offsets = utf8(texts)

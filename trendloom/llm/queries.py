@@ -17,7 +17,7 @@ from trendloom.llm.licenses import with_licenses
 from trendloom.llm.minhash import MinHash, near_duplicate_groups
 from trendloom.llm.personal_data import fit_tagger, with_personal_data
 from trendloom.llm.personal_patterns import FORMS
-from trendloom.llm.pieces import load_piece_model, with_decoded, with_pieces
+from trendloom.llm.pieces import load_piece_model, with_pieces
 from trendloom.llm.quality import fit_quality, with_quality, with_statistics
 from trendloom.llm.tasks import whole_text
 from trendloom.llm.toxicity import fit_toxicity, with_toxicity
@@ -87,16 +87,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether decoding the best gives the text back."""
-    model = load_piece_model(spark, model_path)
-    encoded = with_pieces(_texts(spark, data_dir), model, SEGMENTATIONS)
-    return with_decoded(encoded, model).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        "score",
-        "alternatives",
-        (F.col("decoded") == whole_text("text")).alias("round_trip"),
-    )
+    encoded = with_pieces(_texts(spark, data_dir), load_piece_model(spark, model_path), SEGMENTATIONS, verify=True)
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "piece_ids", "score", "alternatives", "round_trip")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
