@@ -15,11 +15,14 @@ from trendloom.llm.arrays import mixed
 
 # Vectors are rotated into this many coordinates, which two to six blocks divide evenly.
 _WIDTH = 120
-_MAX_CODEWORDS = 256
-_FILTERS_PER_CODE = 4
+
+# The filters of one code are alike, so few blocks and few filters per code find a pair with the fewest in all.
+_MAX_CODEWORDS = 1024
+_FILTERS_PER_CODE = 2
 _STRANGERS_PER_FILTER = 0.02
+
 _TRIAL_PAIRS = 2000
-_MAX_CODES = 200
+_MAX_CODES = 1000
 
 
 @dataclass(frozen=True)
