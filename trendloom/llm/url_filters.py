@@ -14,6 +14,8 @@ from trendloom.operators.joins import lookup
 from trendloom.settings import shuffle_partitions
 from trendloom.sources.scratch import Staged, materialize, stage
 
+_REPEATS_PER_ROW = 1000
+
 
 class Rule(NamedTuple):
     """A written rule. It fits its host and all subdomains, if the URL's path starts with its path."""
@@ -83,18 +85,19 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
     """Rules from rows with `url` and a boolean `blocked`: their `tokens`, `support`, `confidence` and `rarest` token.
 
     FP-growth proposes the combinations that are frequent among blocked URLs. These are then counted on all
-    labelled URLs. A rule is dropped if one with fewer of its tokens passes too. Repeated rows count once, rows
-    with a null label are ignored, and without blocked URLs there are no rules.
+    labelled URLs, those with the same tokens at once. A rule is dropped if one with fewer of its tokens passes
+    too. Repeated rows count once, rows with a null label are ignored, and without blocked URLs there are no rules.
     """
     distinct = labelled.select(whole_text("url").alias("url"), "blocked").where("blocked IS NOT NULL").distinct()
     tokenised = distinct.select(url_tokens(F.col("url")).alias("url_tokens"), "blocked")
-    examples = stage(tokenised, bad=F.count_if("blocked"))
+    alike = tokenised.groupBy("url_tokens").agg(F.count_if("blocked").alias("bad"), F.count("*").alias("urls"))
+    examples = stage(alike, bad=F.zeroifnull(F.sum("bad")))
     least = max(mining.min_count, mining.min_support * examples.metrics["bad"])
 
     matched = _matches(examples.frame, stage(_frequent_combinations(examples.frame, least, mining)))
-    counted = matched.groupBy("tokens", "rarest").agg(F.count_if("blocked").alias("bad"), F.count("*").alias("all"))
-    rules = counted.where((F.col("bad") >= least) & (F.col("bad") / F.col("all") >= mining.min_confidence))
-    support, confidence = F.col("bad") / max(examples.metrics["bad"], 1), F.col("bad") / F.col("all")
+    counted = matched.groupBy("tokens", "rarest").agg(F.sum("bad").alias("bad"), F.sum("urls").alias("urls"))
+    support, confidence = F.col("bad") / max(examples.metrics["bad"], 1), F.col("bad") / F.col("urls")
+    rules = counted.where((F.col("bad") >= least) & (confidence >= mining.min_confidence))
     rules = stage(rules.select("tokens", "rarest", support.alias("support"), confidence.alias("confidence")))
 
     implied = _matches(rules.frame.select(F.col("tokens").alias("url_tokens")), rules).where("tokens != url_tokens")
@@ -132,18 +135,25 @@ def _frequent_combinations(examples: DataFrame, least: float, mining: Mining) ->
     """Sorted `tokens` that at least `least` baskets of blocked URLs hold, with the one that the fewest URLs have."""
     step = max(1, mining.basket_size // 2)
     last_start = F.greatest(F.size("url_tokens") - mining.basket_size + step, F.lit(1))
-    starts = examples.where("blocked").select("url_tokens", F.explode(F.sequence(F.lit(1), last_start, F.lit(step))))
-    baskets = stage(starts.select(F.slice("url_tokens", "col", mining.basket_size).alias("items")))
+    starts = examples.where("bad > 0").withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(step))))
+    baskets = stage(_repeated(starts.select(F.slice("url_tokens", "start", mining.basket_size).alias("items"), "bad")))
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.rows, 1)))
     frequent = miner.setNumPartitions(shuffle_partitions(examples.sparkSession)).fit(baskets.frame).freqItemsets
     short = frequent.where(F.size("items") <= mining.max_tokens)
     short = materialize(short.select(F.sort_array("items").alias("tokens")))
 
     postings = short.select("tokens", F.explode("tokens").alias("token"))
-    uses = examples.select(F.explode("url_tokens").alias("token"))
+    uses = examples.select(F.explode("url_tokens").alias("token"), "urls")
     uses = lookup(uses, postings.select("token").distinct(), ["token"])
-    ranked = lookup(postings, uses.groupBy("token").count(), ["token"])
-    return ranked.groupBy("tokens").agg(F.min(F.struct("count", "token"))["token"].alias("rarest"))
+    ranked = lookup(postings, uses.groupBy("token").agg(F.sum("urls").alias("urls")), ["token"])
+    return ranked.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
+
+
+def _repeated(baskets: DataFrame) -> DataFrame:
+    """FP-growth takes no weights, so each basket is written `bad` times; a very common one by many tasks."""
+    shares = baskets.withColumn("done", F.expr(f"explode(sequence(0, bad - 1, {_REPEATS_PER_ROW}))"))
+    dealt = shares.repartition("items", "done")
+    return dealt.select("items", F.expr(f"explode(sequence(1, least(bad - done, {_REPEATS_PER_ROW})))")).select("items")
 
 
 def _matches(urls: DataFrame, rules: Staged) -> DataFrame:
