@@ -1,5 +1,6 @@
 """Algorithms on undirected graphs. Progress is written to shared storage, so a lost executor costs little."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.columns import as_rows
 from trendloom.operators.joins import fits_broadcast, lookup
+from trendloom.settings import slice_rows
 from trendloom.sources.scratch import Staged, materialize, stage
 
 _MAX_RANK_WRITES = 200
@@ -22,10 +24,13 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     to match. The graph shrinks by a constant factor each time, however long its chains are.
     """
     renamings: list[Staged] = []
-    remaining = _simplified(edges.toDF("_a", "_b"))
+    remaining = stage(edges.toDF("_a", "_b").where("_a != _b"))
     while remaining.rows:
-        renaming = _first_nearby(remaining.frame, seed=len(renamings))
-        earlier, remaining = remaining, _simplified(_renamed(_renamed(remaining.frame, "_a", renaming), "_b", renaming))
+        # Most steps are taken on a graph that has become small. They need few tasks, and repeated edges don't matter.
+        tasks = math.ceil(remaining.rows / slice_rows(edges.sparkSession))
+        renaming = stage(_first_nearby(remaining.frame, seed=len(renamings)).coalesce(tasks))
+        renamed = _renamed(_renamed(remaining.frame, "_a", renaming), "_b", renaming).where("_a != _b")
+        earlier, remaining = remaining, stage(_without_repeats(renamed) if tasks > 1 else renamed)
         earlier.discard()
         renamings.append(renaming)
 
@@ -39,12 +44,11 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _renamed(labelled, "component", final)
 
 
-def _simplified(edges: DataFrame) -> Staged:
-    ends = (F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"))
-    return stage(edges.where(F.col("_a") != F.col("_b")).select(*ends).distinct())
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).distinct()
 
 
-def _first_nearby(edges: DataFrame, seed: int) -> Staged:
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
     """Each node as `_old`, with the first of its neighbours in hash order as `_new`.
 
     Under an odd seed a node counts as its own neighbour, which ends a lone edge. Under an even one it
@@ -53,7 +57,7 @@ def _first_nearby(edges: DataFrame, seed: int) -> Staged:
     ends = [("_a", "_b"), ("_b", "_a")] + ([("_a", "_a"), ("_b", "_b")] if seed % 2 else [])
     offers = edges.select(as_rows({"_old": F.col(node), "_offer": F.col(near)} for node, near in ends))
     first = F.min(F.struct(F.xxhash64(F.lit(seed), "_offer"), "_offer"))["_offer"]
-    return stage(offers.groupBy("_old").agg(first.alias("_new")))
+    return offers.groupBy("_old").agg(first.alias("_new"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: Staged) -> DataFrame:
