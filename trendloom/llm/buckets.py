@@ -56,7 +56,7 @@ class OpenBuckets:
     """
 
     def __init__(self, members: DataFrame, block_size: int, seed: int | None = None):
-        self._block_size = block_size
+        self._block_size, self._least_block = block_size, max(block_size // 8, 2)
         merit = F.col("centrality") if seed is None else F.xxhash64(F.lit(seed), "member")
         self._postings = members.withColumn("merit", merit).withColumn("bucket", F.explode("buckets"))
         self._postings = self._postings.select("member", "clan", "weight", "merit", "bucket")
@@ -81,7 +81,7 @@ class OpenBuckets:
 
     @property
     def crowding(self) -> int:
-        """About how many more tiles there are than buckets; 0 if every bucket fits one block."""
+        """About how many more tiles there are than buckets; 0 if all buckets are small."""
         return self._buckets.metrics["crowding"] or 0
 
     def proposals(self) -> DataFrame:
@@ -111,14 +111,16 @@ class OpenBuckets:
             *details.columns,
         )
 
-    def _settled_weight(self) -> Column:
-        return F.when(F.col("size") > self._block_size, F.col("largest.weight")).otherwise(0)
-
-    def _settled_blocks(self) -> Column:
-        return F.ceil(self._settled_weight() / self._block_size)
+    def _open_weight(self) -> Column:
+        return F.col("size") - F.when(F.col("size") > self._least_block, F.col("largest.weight")).otherwise(0)
 
     def _open_blocks(self) -> Column:
-        return F.ceil((F.col("size") - self._settled_weight()) / self._block_size)
+        return F.ceil(self._open_weight() / self._block_size)
+
+    def _settled_blocks(self) -> Column:
+        """A few outsiders are cheap to copy, so the clan that they must meet is spread over more, smaller tiles."""
+        block = F.least(F.greatest(self._open_weight(), F.lit(self._least_block)), F.lit(self._block_size))
+        return F.ceil((F.col("size") - self._open_weight()) / block)
 
 
 @dataclass(frozen=True)

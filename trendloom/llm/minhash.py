@@ -221,6 +221,5 @@ def _remaining_links(members: DataFrame, buckets: OpenBuckets, sets: DataFrame,
     """Count collisions in all tiles on signatures alone, then send sets only to the tiles where they are candidates."""
     places = members.select("member", "clan", "buckets")
     tiles = buckets.tiles(places.join(sets.drop("shingles"), "member"))
-    candidates = materialize(map_tiles(tiles, method.candidates, f"{TILE_FIELDS}, member long"))
-    needed = lookup(sets, places.join(candidates, "member", "left_semi"), ["member"])
-    return map_tiles(candidates.join(needed, "member"), method.links, "clan long, other_clan long")
+    candidates = map_tiles(tiles, method.candidates, f"{TILE_FIELDS}, member long").join(places, "member")
+    return map_tiles(lookup(sets, candidates, ["member"]), method.links, "clan long, other_clan long")
