@@ -7,9 +7,11 @@ import pytest
 
 from tests.conftest import AS_IF_LARGE
 from tests.llm.corpus import assert_matches_brute_force, documents, in_order, land, prose
+from trendloom.llm import decontamination
 from trendloom.llm.decontamination import benchmark_overlap, winnowed
 from trendloom.llm.queries import document_contamination
 from trendloom.llm.words import Words, non_punctuation
+from trendloom.operators.joins import lookup
 from trendloom.session import session_settings
 
 
@@ -45,6 +47,22 @@ def test_hits_become_spans_and_a_twentieth_of_the_words_contaminates(spark):
     ]
 
 
+def test_phrases_that_all_items_share_do_not_pair_every_document_with_every_item(spark, monkeypatch):
+    joins = []
+
+    def recording(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "lookup", recording)
+    short, long, copies = prose("short", 12), prose("long", 30), 400
+    items = documents(spark, [f"{short} item{number} {long}" for number in range(copies)])
+    texts = documents(spark, [f"{short} and then {long if number % 2 else ''}" for number in range(copies)])
+    overlap = benchmark_overlap(texts, items.withColumnRenamed("doc_id", "item_id"))
+    assert in_order(overlap, "n_hit", "item_ids") == [(0, []), (30, list(range(copies)))] * (copies // 2)
+    assert max(joined.count() for joined in joins) < copies**2 / 5
+
+
 def test_winnowing_keeps_about_two_in_seven_grams():
     positions, _ = winnowed(Words(pa.array([prose("dense", 20_000)]), non_punctuation), 13)
     assert len(positions) / 20_000 == pytest.approx(2 / 7, abs=0.01)

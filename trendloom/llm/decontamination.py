@@ -2,7 +2,8 @@
 
 Of the k-grams inside every stretch of t words, the one with the least hash is a fingerprint. Two texts that
 share t words thus share a fingerprint within them. Fingerprints of documents and benchmark items are joined,
-and each hit is extended in both directions over the words themselves, so no hash collision can cause a match.
+and each hit is extended to the whole windows around it. These are confirmed by their words, so no hash collision
+can cause a match. Items come in last: a phrase that thousands of them share costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -76,9 +77,8 @@ def benchmark_overlap(
     if window < 1:
         raise ValueError("A window has at least one word.")
     items = with_computed(benchmark, whole_text("text"), partial(_item_fingerprints, window), _FIELDS)
-    needed = F.least("n_words", F.lit(window)).alias("needed")
-    marks = items.select("item_id", needed, F.inline("fingerprints")).drop("position").distinct()
-    marks = stage(marks, lengths=F.collect_set("needed")).renamed(behind="item_behind", ahead="item_ahead")
+    windows = materialize(_item_windows(items, window))
+    marks = stage(windows.select("fingerprint", "back", "length").distinct(), lengths=F.collect_set("length"))
 
     stretches = np.unique(_stretches(np.array(marks.metrics["lengths"], np.int64), window)).tolist()
     sifted = partial(_document_fingerprints, window, stretches, _Sieve.of(marks))
@@ -87,7 +87,7 @@ def benchmark_overlap(
     scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     hits = lookup(scanned.select("row", F.inline("fingerprints")), marks, ["fingerprint"])
-    found = scanned.select("row", "id", "n_words").join(_extended(hits), "row", "left")
+    found = scanned.select("row", "id", "n_words").join(_confirmed(hits, windows), "row", "left")
     n_hit = F.zeroifnull(F.array_size("hit_words")).cast("long")
     return found.select(
         F.col("id").alias(id_column),
@@ -99,21 +99,41 @@ def benchmark_overlap(
     )
 
 
-def _extended(hits: DataFrame) -> DataFrame:
-    """For each row, the sorted positions of its `hit_words` and its `item_ids`, from the hits that grow long enough."""
-    start = F.col("position") - _common_length("behind", "item_behind")
-    end = F.col("position") + _common_length("ahead", "item_ahead")
-    matches = hits.withColumns({"start": start, "end": end}).where("end - start >= needed")
-    covered = F.transform(F.collect_set(F.struct("start", "end")), lambda span: F.sequence(span.start, span.end - 1))
-    return matches.groupBy("row").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Every window of an item that holds a fingerprint: its `words`, its `length` and how far `back` it starts."""
+    length = F.least("n_words", F.lit(window)).cast("int").alias("length")
+    marks = items.select("item_id", length, F.inline("fingerprints"))
+    least = F.greatest(F.col("length") - F.size("ahead"), F.lit(0))
+    most = F.greatest(least, F.least(F.size("behind"), F.lit(window - _gram_length(window))))
+    placed = marks.withColumn("back", F.explode(F.sequence(least, most)))
+    return placed.select("item_id", "fingerprint", "back", "length", _extension())
+
+
+def _extension() -> Column:
+    """The `length` words from `back` words before a fingerprint on, as one text; null if they aren't all there."""
+    back, forth = F.col("back"), F.col("length") - F.col("back")
+    words = F.concat_ws(" ", F.reverse(F.slice("behind", 1, back)), F.slice("ahead", 1, forth))
+    return F.when((back <= F.size("behind")) & (forth <= F.size("ahead")), words).alias("words")
 
 
-def _common_length(words: str, other_words: str) -> Column:
-    equal = F.zip_with(words, other_words, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False) - 1
+def _confirmed(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each row, the sorted positions of its `hit_words` and its `item_ids`, from the hits that grow into windows.
+
+    Windows that occur in the same items have one `roster`, so a row fetches those items once for a whole passage.
+    """
+    owners = windows.groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    owners = materialize(owners.withColumn("roster", F.xxhash64("item_ids")))
+    extended = hits.select("row", (F.col("position") - F.col("back")).alias("start"), "length", _extension())
+    matches = lookup(extended, owners.select("words", "roster"), ["words"])
+    spans = F.collect_set(F.struct("start", "length"))
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1)))
+    passages = matches.groupBy("row", "roster").agg(F.array_distinct(covered).alias("hit_words"))
+    listed = lookup(passages, owners.select("roster", "item_ids").distinct(), ["roster"])
+    return listed.groupBy("row").agg(_united("hit_words"), _united("item_ids"))
+
+
+def _united(arrays: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays)))).alias(arrays)
 
 
 def _runs(positions: Column) -> Column:
@@ -127,9 +147,13 @@ def _stretches(lengths: np.ndarray, window: int) -> np.ndarray:
     return np.where(lengths >= window, window, 2 ** np.log2(np.maximum(lengths, 1)).astype(np.int64))
 
 
+def _gram_length(stretch: int) -> int:
+    return ceil(_GRAM_SHARE * stretch)
+
+
 def winnowed(words: Words, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes of the k-grams that are least in some `stretch` words of a text; all of them if tied."""
-    gram = ceil(_GRAM_SHARE * stretch)
+    gram = _gram_length(stretch)
     hashes = words.gram_hashes(gram).view(np.int64)
     windows = max(0, len(words) - stretch + 1)
     shifts = [slice(step, step + windows) for step in range(stretch - gram + 1)]
