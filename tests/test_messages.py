@@ -10,7 +10,7 @@ from trendloom.operators.messages import decode_events, top_level_fields
 from trendloom.plans.bronze import bronze_ingest_stream
 from trendloom.plans.publishing import replay_stored_to_topic
 from trendloom.schemas import MESSAGE_WITH_HEADERS
-from trendloom.sources.topics import KafkaTopic, from_kafka_records, header, sasl_plain_options
+from trendloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, header, sasl_plain_options
 
 # Deliberately corrupted values, made up for the test.
 NOT_ONE_OBJECT = [
@@ -132,3 +132,16 @@ def test_kafka_options_carry_the_login_but_never_show_it(spark):
     assert topic.write_options().items() >= {"topic": "videos", **login}.items()
     assert login["kafka.sasl.jaas.config"].endswith('username="someone" password="made\\"up";')
     assert "someone" not in repr(topic)
+
+
+def test_a_folder_topic_numbers_on_without_reading_what_it_has_published(spark, tmp_path, monkeypatch):
+    topic, tested = FolderTopic.at(spark, str(tmp_path / "topic")), []
+    messages = spark.range(0, 3, 1, 1).select(*(F.lit(b"x").alias(name) for name in ("msg_key", "msg_value")))
+    for batch in (messages, messages.limit(0), messages):
+        topic.publish(batch)
+    topic.land(topic.read().where("msg_offset = 0").withColumn("msg_offset", F.lit(10).cast("long")))
+    first = type(messages).first
+    monkeypatch.setattr(type(messages), "first", lambda frame: tested.append(frame) or first(frame))
+    topic.publish(messages)
+    assert sorted(row.msg_offset for row in topic.read().collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13]
+    assert "GreaterThanOrEqual(msg_offset,6)" in tested[0]._jdf.queryExecution().executedPlan().toString()

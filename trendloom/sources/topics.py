@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.schemas import MESSAGE_WITH_HEADERS
@@ -29,6 +29,9 @@ KAFKA_READ_OPTIONS = {
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _POSITIONS_PER_TASK = 2**33
 
+# Readers skip a folder whose name starts with an underscore.
+_ENDS = "_published_ends"
+
 
 class Topic(Protocol):
     """A log of keyed messages."""
@@ -80,14 +83,24 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Write messages without a shuffle: each task is a partition, numbered on from the highest offset."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        folder, written = Folder(self.feed.spark, self.feed.path), Observation()
         envelope = {
-            "msg_offset": F.monotonically_increasing_id() % _POSITIONS_PER_TASK + next_offset,
+            "msg_offset": F.monotonically_increasing_id() % _POSITIONS_PER_TASK + self._next_offset(folder),
             "partition_no": F.spark_partition_id().cast("long"),
             "topic": F.lit(self.name),
             "received_at": F.current_timestamp(),
         }
-        self.feed.append(messages.withColumns(envelope))
+        self.feed.append(messages.withColumns(envelope).observe(written, (F.max("msg_offset") + 1).alias("end")))
+        if end := written.get["end"]:
+            folder.touch(f"{_ENDS}/{end:020d}")
+
+    def _next_offset(self, folder: Folder) -> int:
+        """The end of the last finished write, or of any messages beyond it. Parquet's statistics skip all others."""
+        if not folder.find("[^_]*"):
+            return 0
+        known = max((int(path.rpartition("/")[2]) for path in folder.find(f"{_ENDS}/[0-9]*")), default=0)
+        beyond = self.read().where(F.col("msg_offset") >= known)
+        return beyond.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(known))).first()[0]
 
 
 @dataclass(frozen=True)
