@@ -81,31 +81,35 @@ class Lattice:
         closed = pc.binary_join_element_wise(words, "", " ")
         points, offsets = code_points(closed)
         self._content = utf8(closed)[0]
-        self._byte_of = np.flatnonzero(self._content & 0xC0 != 0x80)
+        self._byte_of = np.flatnonzero(self._content & 0xC0 != 0x80).astype(np.int32)
         self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
         points = points.copy()
         points[self._lasts] = _END
         self._start, end, self._piece = _edges(points, model)
-        self._incoming = offsets_of(np.bincount(end, minlength=len(points)))
-
-        forward = np.full(len(points), -np.inf)
+        self._incoming = offsets_of(np.bincount(end, minlength=len(points))).astype(np.int32)
+        self.scores, self._loss = self._forward_pass(end, offsets)
+        self._best_edge, self._least_detour = self._choices(end, len(points))
+
+    def _forward_pass(self, end: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best score of every word and the loss of every edge."""
+        by_depth, depth_offsets = _by_depth(end, offsets)
+        forward, loss = np.full(offsets[-1], -np.inf), np.empty(len(end))
         forward[self._firsts] = 0.0
-        scores, depths = model.scores[self._piece], (np.arange(len(points)) - self._firsts[owners(offsets)])[end]
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for first, stop in pairwise(offsets_of(np.bincount(depths))):
+        for first, stop in pairwise(depth_offsets):
             edges = by_depth[first:stop]
-            np.maximum.at(forward, end[edges], forward[self._start[edges]] + scores[edges])
-        self._loss = forward[end] - (forward[self._start] + scores)
-        self.scores = forward[self._lasts]
-
-        lossless = np.flatnonzero(self._loss == 0)
-        chosen = lossless[run_starts(end[lossless])]
-        self._best_edge = np.full(len(points), -1)
-        self._best_edge[end[chosen]] = chosen
-        detours = self._loss.copy()
-        detours[chosen] = np.inf
-        self._least_detour = np.full(len(points), np.inf)
-        np.minimum.at(self._least_detour, end, detours)
+            nodes, reached = end[edges], forward[self._start[edges]] + self._model.scores[self._piece[edges]]
+            np.maximum.at(forward, nodes, reached)
+            loss[edges] = forward[nodes] - reached
+        return forward[self._lasts], loss
+
+    def _choices(self, end: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every node, the first edge into it without a loss, and the least loss of all others."""
+        chosen = np.flatnonzero(self._loss == 0).astype(np.int32)
+        chosen = chosen[run_starts(end[chosen])]
+        best_edge, least_detour = np.full(nodes, -1, np.int32), np.full(nodes, np.inf)
+        best_edge[end[chosen]] = chosen
+        np.minimum.at(least_detour, np.delete(end, chosen), np.delete(self._loss, chosen))
+        return best_edge, least_detour
 
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids and offsets of every word's best path, and how much worse its second best is; infinite if none."""
@@ -175,8 +179,19 @@ def _edges(points: np.ndarray, model: PieceModel) -> list[np.ndarray]:
     unknown = np.flatnonzero(~spelled).astype(np.int32)
     found.insert(0, (unknown, unknown + 1, np.full(len(unknown), model.unknown_id, np.int32)))
     columns = [np.concatenate(parts) for parts in zip(*reversed(found), strict=True)]
+    found.clear()
     order = np.argsort(columns[1], kind="stable")
-    return [column[order] for column in columns]
+    for column in columns:
+        column[:] = column[order]
+    return columns
+
+
+def _by_depth(end: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges ordered by how far into its word each ends, and the offsets of these depths among them."""
+    lengths = np.diff(offsets)
+    depths = ranges(np.zeros_like(lengths), lengths).astype(np.min_scalar_type(lengths.max(initial=0)))[end]
+    depth_offsets = offsets_of(np.bincount(depths))
+    return np.argsort(depths, kind="stable"), depth_offsets
 
 
 def _seams(pieces: Iterable[str]) -> np.ndarray:

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.arrays import lists, offsets_of, part_sums, ranges, strings, utf8
 from trendloom.llm.piece_lattice import Lattice, PieceModel
-from trendloom.llm.tasks import Columns, whole_text, with_computed
+from trendloom.llm.tasks import SLICE_BYTES, Columns, whole_text, with_computed
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
+# A lattice has several edges per character, and so needs about twice the memory of other array code.
+_LATTICE_SLICE_BYTES = SLICE_BYTES // 2
+
 _EDIT = "start: int, length: int, piece_ids: array<int>"
 _ALTERNATIVE = f"score: double, edits: array<struct<{_EDIT}>>"
 _FIELDS = f"piece_ids array<int>, score double, alternatives array<struct<{_ALTERNATIVE}>>"
@@ -57,7 +60,7 @@ def with_pieces(
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
     encode, fields = (_verified, f"{_FIELDS}, round_trip boolean") if verify else (_encoded, _FIELDS)
-    return with_computed(docs, whole_text(text), partial(encode, model, n_best), fields)
+    return with_computed(docs, whole_text(text), partial(encode, model, n_best), fields, _LATTICE_SLICE_BYTES)
 
 
 def all_segmentations() -> Column:

@@ -67,9 +67,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_computed(rows: DataFrame, source: Column, function: Callable[[pa.Array], Columns], fields: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, function: Callable[[pa.Array], Columns], fields: str, limit: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns `fields`, which replace any of the same name, from a function of slices of `source`.
 
+    A slice has up to `limit` bytes, which bounds the function's memory and doesn't change its results.
     The function is broadcast with the model that it is bound to, so a worker unpacks it once for all its tasks.
     Only `source` goes to Python. Other columns stay in the JVM, or are not read if nothing uses them.
     """
@@ -79,7 +82,7 @@ def with_computed(rows: DataFrame, source: Column, function: Callable[[pa.Array]
 
     def compute(values: pa.Array) -> pa.Array:
         values = values.cast(pa.string()) if pa.types.is_large_string(values.type) else values
-        results = [batch_of(shared.value(part), schema).to_struct_array() for part in slices(values)]
+        results = [batch_of(shared.value(part), schema).to_struct_array() for part in slices(values, limit)]
         return pa.chunked_array(results, pa.struct(schema)).combine_chunks()
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
