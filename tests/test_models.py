@@ -118,6 +118,23 @@ def test_related_videos_are_mostly_among_the_five_nearest(spark, data_dir, searc
     assert np.mean(related.similarity >= np.sort(cosines)[rows, -5] - 1e-9) >= 0.8
 
 
+def test_related_videos_are_the_same_whether_titles_travel_as_words_or_as_vectors(spark, themed_videos):
+    words = [word for topic in TOPICS.values() for word in topic]
+    entries = list(zip(words, np.random.default_rng(2).normal(size=(len(words), 4)).tolist(), strict=True))
+    word_vectors = spark.createDataFrame(entries, "word string, embedding array<float>")
+    vocabulary = Vocabulary.of(word_vectors, spark.createDataFrame([("the",)], "word string"), dimensions=4)
+    copies = themed_videos.limit(20).selectExpr("concat('copy ', video_id) AS video_id", "'rocket orbit' AS title")
+    videos = themed_videos.select("video_id", "title").union(copies)
+
+    def related() -> pd.DataFrame:
+        found = similarity.related_videos(videos, vocabulary, search=SearchSettings(tile_rows=100, fan_out=16))
+        return found.toPandas().sort_values(["video_id", "place"], ignore_index=True)
+
+    as_words = related()
+    with session_settings(spark, AS_IF_LARGE):
+        pd.testing.assert_frame_equal(related(), as_words, rtol=0, atol=2e-9)
+
+
 def test_topics_are_tighter_than_niches_and_take_new_videos(spark, recorded_dir, warehouse):
     def squared_distances(groups: pd.Series) -> pd.Series:
         return ((points - points.groupby(groups).transform("mean")) ** 2).sum(axis=1)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.traffic import bytes_moved
 from trendloom.operators import neighbours
 from trendloom.operators.neighbours import SearchSettings, approximate_nearest, exact_nearest, nearest_by_length
 
@@ -78,3 +79,25 @@ def test_the_index_fills_every_list_with_true_similarities(points, settings, mon
     assert len(found) == len(found.drop_duplicates(["query", "member"])) == 5 * len(VECTORS)
     assert found["similarity"].to_numpy() == pytest.approx(scores[found["query"], found["member"]])
     assert np.mean(found["similarity"] >= fifth_best[found["query"]] - 1e-9) >= settings.target_recall - 0.03
+
+
+def test_a_wider_beam_moves_little_more_data(spark, points, tmp_path):
+    def moved(beam: int) -> int:
+        queries, members = points.toDF("query", "vector"), points.toDF("member", "vector")
+        settings = SearchSettings(tile_rows=500, fan_out=16, beam=beam)
+        return bytes_moved(spark, tmp_path, lambda: approximate_nearest(queries, members, 5, settings))
+
+    assert moved(48) < 1.5 * moved(6)
+
+
+def test_a_beam_over_all_cells_is_exact_even_if_one_cell_outgrows_its_region(spark):
+    vectors = np.concatenate([VECTORS[:300], np.repeat(VECTORS[:1], 300, axis=0)])
+    members = spark.createDataFrame(list(enumerate(vectors.tolist())), "member long, vector array<double>")
+    queries = members.selectExpr("member AS query", "vector", "array(member, 7L, 9999L) AS excluded")
+    found = approximate_nearest(queries, members, 3, SearchSettings(120, fan_out=16, beam=200, region_tiles=1))
+
+    scores = np.round(vectors @ vectors.T, 9)
+    np.fill_diagonal(scores, -np.inf)
+    scores[:, 7] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert [row.member for row in found.orderBy("query", "place").collect()] == best.ravel().tolist()

@@ -2,16 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions import vectors
 from trendloom.functions.scores import snapped
-from trendloom.functions.text import distinct_words, hashtag
-from trendloom.operators.joins import lookup
+from trendloom.functions.text import distinct_words, hashtag, words
+from trendloom.operators.joins import fits_broadcast, lookup
 from trendloom.operators.keywords import Vocabulary, with_title_vectors
 from trendloom.operators.neighbours import DEFAULT_SEARCH, SearchSettings, approximate_nearest, exact_nearest
 from trendloom.operators.ranking import top_per_group
+from trendloom.operators.tiles import plain_vectors
+from trendloom.operators.word_lists import packed_direction
 from trendloom.registry import job
 from trendloom.sources.inputs import read_valid_videos
 from trendloom.sources.scratch import materialize, stage
@@ -38,26 +40,35 @@ def related_videos(
 
     Of many videos with the very same vector, `count + 1` are enough to fill anyone's list, so only those
     enter the search. The others are given `count` of them, which no other video could beat.
+
+    While the vocabulary fits a broadcast, a title travels as the numbers of its words, a fraction of the
+    size of its vector, and tasks add the vector up again.
     """
-    titles = _with_twins(with_title_vectors(videos.select("video_id", "title"), vocabulary).drop("title"), count + 1)
+    packed, unpack = F.col("vector"), plain_vectors
+    if fits_broadcast(vocabulary.table):
+        packed, unpack = packed_direction(words("title"), vocabulary.table)
+    titles = _with_twins(with_title_vectors(videos.select("video_id", "title"), vocabulary), packed, count + 1)
     is_surplus = F.isnotnull("twins") & ~F.array_contains("twins", F.col("video_id"))
     members = titles.where(~is_surplus).selectExpr("video_id AS member", "vector")
     queries = members.selectExpr("member AS query", "vector", "array(member) AS excluded")
-    found = approximate_nearest(queries, members, count, search).withColumn("similarity", snapped("similarity"))
+    found = approximate_nearest(queries, members, count, search, unpack).withColumn("similarity", snapped("similarity"))
     searched = found.selectExpr("query AS video_id", "place", "member AS related_video_id", "similarity")
     first_twins = F.posexplode(F.slice("twins", 1, count)).alias("place", "related_video_id")
     given = titles.where(is_surplus).select("video_id", first_twins)
     return searched.unionByName(given.withColumns({"place": F.col("place") + 1, "similarity": F.lit(1.0)}))
 
 
-def _with_twins(titles: DataFrame, count: int) -> DataFrame:
-    """Add `twins`: the first `count` videos with the same vector, or null if there are fewer."""
+def _with_twins(titles: DataFrame, packed: Column, count: int) -> DataFrame:
+    """Videos with their `vector` as `packed`, and `twins`: the first `count` with the same vector, or null if fewer."""
     # Vectors are compared by two 64-bit hashes, which sort many times faster than arrays.
     hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in range(2)}
-    hashed = materialize(titles.withColumns(hashes))
+    hashed = materialize(titles.withColumns(hashes).select("video_id", *hashes, packed.alias("vector")))
     firsts = top_per_group(hashed.drop("vector"), list(hashes), ["video_id"], count)
-    crowds = firsts.groupBy(*hashes).agg(F.sort_array(F.collect_list("video_id")).alias("twins"))
-    return lookup(hashed, crowds.where(F.size("twins") == count), list(hashes), "left").drop(*hashes)
+    groups = firsts.groupBy(*hashes).agg(F.sort_array(F.collect_list("video_id")).alias("twins"))
+    crowds = stage(groups.where(F.size("twins") == count))
+    twinned = lookup(hashed, crowds, list(hashes), "left").drop(*hashes)
+    # The search reads this many times, and each would repeat a join that shuffles.
+    return twinned if fits_broadcast(crowds) else materialize(twinned)
 
 
 def cluster_titles(

@@ -2,7 +2,8 @@
 
 Queries have the columns `query` and `vector`, members `member` and `vector`, and results `query`,
 `member`, `similarity` and `place`. Members that a query must not get are named in its column `excluded`
-if they are few, or else as rows of `query` and `member` in a table of `barred` pairs.
+if they are few, or else as rows of `query` and `member` in a table of `barred` pairs. Vectors may travel
+in a shorter form of the caller's own, from which `unpack` restores them in the tasks.
 
 Spark deals both sides into tiles of bounded size. A task scores one tile at a time by a matrix product
 and keeps only each query's best members, so pairs never become rows.
@@ -10,41 +11,47 @@ and keeps only each query's best members, so pairs never become rows.
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.functions.scores import SCORE_DECIMALS, snapped
+from trendloom.functions.columns import computed_once
+from trendloom.functions.scores import snapped
 from trendloom.operators.joins import lookup
 from trendloom.operators.ranking import top_per_group
+from trendloom.operators.tiles import Scorer, Unpacker, plain_vectors
 from trendloom.settings import shuffle_partitions
 from trendloom.sources.scratch import materialize, stage
 
 logger = logging.getLogger(__name__)
 
-TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
-
-_TILE = ["cell", "_query_shard", "_member_shard"]
+_TILE = ["_query_shard", "_member_shard"]
 _QUANTILE_ERROR = 1e-4
-
-# The most that `top_per_group` ranks by default.
 _WIDEST_BEAM = 1000
 
+# The loads of regions are estimated from about this many rows of each cell.
+_SAMPLES_PER_CELL = 16
+
+# Queries only pass through a task, so it takes more of them than it holds members.
+_QUERIES_PER_MEMBER = 4
+
+_BISECTION_STEPS = 10
+
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The shape of tiles and of the index.
 
-    A tile has about `tile_rows` queries and members at the most. Each level of the index is a sample of
-    one in `fan_out` of the level below, up to a top level of at most `tile_rows`. A query follows its
-    `beam` nearest entries down, and the beam is doubled until `audited_queries` reach `target_recall`.
+    A tile has about `tile_rows` queries and members at the most. One member in `fan_out` is the centre of
+    a cell of the index. Beyond `tile_rows` cells, their number and their size grow alike. Neighbouring cells
+    form regions of up to about `region_tiles` times `tile_rows` members. A query is compared with the members
+    of its `beam` nearest cells, and the beam is doubled until `audited_queries` reach `target_recall`.
     """
 
     tile_rows: int = 8192
@@ -52,6 +59,7 @@ class SearchSettings:
     beam: int = 6
     target_recall: float = 0.88
     audited_queries: int = 400
+    region_tiles: int = 32
 
 
 DEFAULT_SEARCH = SearchSettings()
@@ -64,21 +72,22 @@ def exact_nearest(
     barred: DataFrame | None = None,
     settings: SearchSettings = DEFAULT_SEARCH,
     by_direction: bool = False,
+    unpack: Unpacker = plain_vectors,
 ) -> DataFrame:
     """Each query's `count` best members, ties to the lower member. The work is queries times members.
 
     The members are counted first. If they fit one tile they are broadcast and no query is shuffled.
     With `by_direction`, the lengths of the members' vectors are ignored.
     """
-    scorer = _tile_scorer(count, by_direction)
+    scorer = Scorer(count, by_direction, unpack)
     member_shards = math.ceil(members.count() / settings.tile_rows)
     if member_shards <= 1:
         return _search_one_tile(queries, members, scorer, barred)
 
     staged = stage(queries)
     query_shards = max(1, math.ceil(staged.rows / settings.tile_rows))
-    layout = {"cell": F.lit(0), "_query_shards": F.lit(query_shards), "_member_shards": F.lit(member_shards)}
-    return _search_tiles(staged.frame.withColumns(layout), members.withColumns(layout), scorer, count, barred)
+    layout = {"_query_shards": F.lit(query_shards), "_member_shards": F.lit(member_shards)}
+    return _search_tiles(staged.frame.withColumns(layout), members.withColumns(layout), scorer, barred)
 
 
 def nearest_by_length(
@@ -106,39 +115,45 @@ def nearest_by_length(
 
 
 def approximate_nearest(
-    queries: DataFrame, members: DataFrame, count: int, settings: SearchSettings = DEFAULT_SEARCH
+    queries: DataFrame,
+    members: DataFrame,
+    count: int,
+    settings: SearchSettings = DEFAULT_SEARCH,
+    unpack: Unpacker = plain_vectors,
 ) -> DataFrame:
-    """Each query's `count` best members as far as an index finds them, in time about linear in both.
+    """Each query's `count` best members as far as an index of all members finds them.
 
     The beam is tuned on a few audited queries, and then all are searched once. Only those that come up short
-    are searched again, with wider beams. Similarities are the true ones. An index of members that fit one
-    tile is just its top level, and so is exact. Both inputs are read several times.
+    are searched again, with wider beams. Similarities are the true ones. Members that fit one tile need no
+    index, and are searched exactly. Both inputs are read several times.
     """
     member_count = members.count()
     if member_count <= settings.tile_rows:
-        return exact_nearest(queries, members, count, settings=settings)
+        return exact_nearest(queries, members, count, settings=settings, unpack=unpack)
 
-    index = _Index(members, math.ceil(math.log(member_count / settings.tile_rows, settings.fan_out)), settings)
-    beam, results = _tuned_beam(index, queries, members, count), []
+    index = _Index(members, member_count, settings, unpack)
+    beam, results = _tuned_beam(index, queries, count), []
     while beam < _WIDEST_BEAM:
-        found = materialize(index.search(queries, count, beam))
-        queries = materialize(queries.join(found.where(F.col("place") == count), "query", "left_anti"))
-        if queries.isEmpty():
-            return reduce(DataFrame.unionByName, results, found)
-        results.append(found.join(queries, "query", "left_anti"))
+        found = stage(index.search(queries, count, beam), filled=F.count_if(F.col("place") == count))
+        if found.metrics["filled"] == queries.count():
+            return reduce(DataFrame.unionByName, results, found.frame)
+        queries = materialize(queries.join(found.frame.where(F.col("place") == count), "query", "left_anti"))
+        results.append(found.frame.join(queries, "query", "left_anti"))
         beam *= 4
     return reduce(DataFrame.unionByName, results, index.search(queries, count, _WIDEST_BEAM))
 
 
-def _tuned_beam(index: "_Index", queries: DataFrame, members: DataFrame, count: int) -> int:
+def _tuned_beam(index: "_Index", queries: DataFrame, count: int) -> int:
+    """A search finds a true neighbour just if its beam covers that member's cell, so no trial search is needed."""
     settings = index.settings
     audited = materialize(queries.orderBy(F.hash("query"), "query").limit(settings.audited_queries))
-    exact = exact_nearest(audited, members, count, settings=settings).groupBy("query")
-    bars = stage(exact.agg(snapped(F.min("similarity")).alias("bar"), F.count("*").alias("due")), due=F.sum("due"))
+    exact = exact_nearest(audited, index.members, count, settings=settings, unpack=index.unpack)
+    homes = index.members.join(F.broadcast(exact), "member").select("query", index.cells(1)[0].alias("home"))
+    routes = F.broadcast(audited.select("query", index.cells(_WIDEST_BEAM).alias("cells")))
+    ranks = homes.join(routes, "query").select(F.array_position("cells", F.col("home"))).toArrow()[0].to_numpy()
     beam = settings.beam
-    while beam < _WIDEST_BEAM and bars.rows:
-        found = lookup(index.search(audited, count, beam), bars, ["query"])
-        recall = found.where(snapped("similarity") >= F.col("bar")).count() / bars.metrics["due"]
+    while beam < _WIDEST_BEAM and len(ranks):
+        recall = np.mean((ranks > 0) & (ranks <= beam))
         logger.info("Recall with a beam of %d: %s", beam, recall)
         if recall >= settings.target_recall:
             break
@@ -147,66 +162,135 @@ def _tuned_beam(index: "_Index", queries: DataFrame, members: DataFrame, count:
 
 
 class _Index:
-    """Levels of ever denser samples of the members. An entry lies in the cell of its nearest entry one level up."""
+    """Cells around a sample of the members, gathered into regions. A member lies in the cell of its nearest centre.
 
-    def __init__(self, members: DataFrame, levels: int, settings: SearchSettings):
-        def sample(level: int) -> DataFrame:
-            return members.where(F.pmod(F.xxhash64("member"), F.lit(settings.fan_out**level)) == 0)
-
-        self.settings = settings
-        self._top, self._levels = materialize(sample(levels)), []
-        for level in reversed(range(levels)):
-            beams = self._beams(sample(level).withColumnRenamed("member", "query"), settings.beam)
-            homes = beams.where("place = 1").selectExpr("query AS member", "member AS cell")
-            self._levels.append(materialize(sample(level).join(homes, "member")))
-
-    def search(self, queries: DataFrame, count: int, beam: int) -> DataFrame:
-        """Each query's best members in the `beam` cells that it reaches."""
-        sides = self._in_cells(queries, self._beams(queries, beam, len(self._levels) - 1), self._levels[-1])
-        return _search_tiles(*sides, _tile_scorer(count, by_direction=False), count)
+    A query is sent once to each region that its beam touches, and gets one list of results from there. Most
+    cells of a beam lie in the same few regions, so a wider beam adds little to the shuffle. Only the centres
+    leave the cluster; with the default settings, a billion members have 130,000.
+    """
 
-    def _beams(self, queries: DataFrame, beam: int, depth: int | None = None) -> DataFrame:
-        """Walk queries down `depth` levels, by default all that are built, and give their nearest entries there."""
-        travellers = queries.select("query", "vector")
-        beams = exact_nearest(travellers, self._top, beam, settings=self.settings, by_direction=True)
-        for residents in self._levels[:depth]:
-            sides = self._in_cells(travellers, beams, residents)
-            beams = _search_tiles(*sides, _tile_scorer(beam, by_direction=True), beam)
-        return beams
+    def __init__(self, members: DataFrame, member_count: int, settings: SearchSettings, unpack: Unpacker):
+        self.members, self.settings, self.unpack = members, settings, unpack
+        context = members.sparkSession.sparkContext
+        self._cell_rows = max(settings.fan_out, math.isqrt(member_count * settings.fan_out // settings.tile_rows))
+        sample = members.where(F.pmod(F.xxhash64("member"), F.lit(self._cell_rows)) == 0).toArrow()
+        sample = sample.sort_by("member") if len(sample) else members.orderBy("member").limit(1).toArrow()
+        centres = unpack(sample["vector"].combine_chunks())
+        self._centres = context.broadcast(centres)
 
-    def _in_cells(self, queries: DataFrame, beams: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Queries in every cell of their beam, and the residents of these cells. A crowded cell has many shards."""
+        per_core = max(settings.tile_rows, 2 * member_count // context.defaultParallelism)
+        self._region_rows = min(settings.region_tiles * settings.tile_rows, per_core)
+        residents = self._loads(members, "member", self.cells(1), len(centres))
+        self._region_of = _regions(centres, residents, self._region_rows)
+        self._member_shards = _shards(np.bincount(self._region_of, residents), self._region_rows)
 
-        def shards(rows: DataFrame, side: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.settings.tile_rows).alias(f"_{side}_shards"))
+    def cells(self, beam: int) -> Column:
+        """The `beam` cells whose centres are nearest to `vector`, the nearest first."""
+        centres, scorer = self._centres, Scorer(beam, by_direction=True, unpack=self.unpack)
 
-        cells = materialize(beams.select("query", F.col("member").alias("cell")))
-        layout = stage(shards(cells, "query").join(shards(residents, "member"), "cell"))
-        return lookup(queries.join(cells, "query"), layout, ["cell"]), lookup(residents, layout, ["cell"])
+        @F.arrow_udf("array<int>")
+        def nearest_cells(vectors: pa.Array) -> pa.Array:
+            best = scorer.positions(pa.table({"vector": vectors}), centres.value).astype(np.int32)
+            return pa.ListArray.from_arrays(np.arange(0, best.size + 1, best.shape[1], dtype=np.int32), best.ravel())
 
+        return nearest_cells("vector")
 
-def _search_one_tile(queries: DataFrame, members: DataFrame, scorer: TileScorer, barred: DataFrame | None) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, beam: int) -> DataFrame:
+        """Each query's best members in its `beam` nearest cells. A crowded region has many shards of either side."""
+        visitors = self._loads(queries, "query", self._regions_of(self.cells(beam)), len(self._member_shards))
+        shards = {"query": _shards(visitors, _QUERIES_PER_MEMBER * self._region_rows), "member": self._member_shards}
+        members = self._dealt(self.members, "member", "query", 1, shards)
+        rows = members.unionByName(self._dealt(queries, "query", "member", beam, shards), allowMissingColumns=True)
+        tiles = rows.repartitionById(int(shards["query"] @ shards["member"]), "tile")
+        found = tiles.sortWithinPartitions("tile", "is_query").mapInArrow(
+            Scorer(count, unpack=self.unpack).score_regions, _result_schema(queries, self.members)
+        )
+        return _best_of(found.drop("place"), count)
+
+    def _dealt(self, rows: DataFrame, side: str, other: str, beam: int, shards: dict[str, np.ndarray]) -> DataFrame:
+        """Each row once per `tile` that needs it, with those of its `cells` that lie in the tile's region."""
+        routed = rows.withColumn("cells", computed_once(self.cells(beam)))
+        placed = routed.withColumn("_region", F.explode(self._regions_of(F.col("cells"))))
+        region, tile_counts = F.col("_region"), shards["query"] * shards["member"]
+        layout = {f"_{name}_shards": _entry(counts, region) for name, counts in shards.items()}
+        sharded = placed.withColumns(layout).select("*", _own_shard(side).alias(f"_{side}_shard"), _every_shard(other))
+        first_tile = _entry(np.cumsum(tile_counts) - tile_counts, region)
+        tile = first_tile + F.col("_query_shard") * F.col("_member_shards") + F.col("_member_shard")
+        return sharded.select(
+            *rows.columns,
+            tile.cast("int").alias("tile"),
+            F.lit(side == "query").alias("is_query"),
+            F.filter("cells", lambda cell: _entry(self._region_of, cell) == region).alias("cells"),
+        )
+
+    def _regions_of(self, cells: Column) -> Column:
+        return F.array_distinct(F.transform(cells, lambda cell: _entry(self._region_of, cell)))
+
+    def _loads(self, rows: DataFrame, side: str, places: Column, place_count: int) -> np.ndarray:
+        """About how many rows list each place. This only balances the tasks, and has no bearing on results."""
+        step = max(1, self._cell_rows // _SAMPLES_PER_CELL)
+        sample = rows.where(F.pmod(F.hash(side), F.lit(step)) == 0)
+        counts = sample.select(F.explode_outer(places).alias("place")).groupBy("place").count().toArrow()
+        return step * np.bincount(counts["place"].to_numpy(), counts["count"].to_numpy(), place_count)
+
+
+def _regions(centres: np.ndarray, residents: np.ndarray, most: int) -> np.ndarray:
+    """The region of each cell. Cells are halved by direction until each part has `most` residents or is one cell."""
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+    region_of, regions, parts = np.zeros(len(centres), int), 0, [np.arange(len(centres))]
+    while parts:
+        cells = parts.pop()
+        if len(cells) == 1 or residents[cells].sum() <= most:
+            region_of[cells], regions = regions, regions + 1
+        else:
+            upper = _bisected(directions[cells])
+            parts += [cells[upper], cells[~upper]]
+    return region_of
+
+
+def _bisected(points: np.ndarray) -> np.ndarray:
+    """Which points lie in the first of two clusters, by k-means from a cut across their widest axis."""
+    centred = points - points.mean(axis=0)
+    widest = np.linalg.eigh(np.nan_to_num(centred.T @ centred))[1][:, -1]
+    upper = np.argsort(np.argsort(centred @ widest)) >= len(points) // 2
+    for _ in range(_BISECTION_STEPS):
+        high, low = points[upper].mean(axis=0), points[~upper].mean(axis=0)
+        nearer = (points - (high + low) / 2) @ (high - low) > 0
+        if nearer.any() and not nearer.all():
+            upper = nearer
+    return upper
+
+
+def _shards(loads: np.ndarray, most: int) -> np.ndarray:
+    return np.maximum(1, np.ceil(loads / most)).astype(int)
+
+
+def _entry(numbers: np.ndarray, position: Column) -> Column:
+    # Spark folds this into one literal. `lit` would build it by a call to the JVM per element.
+    return F.from_json(F.lit(str(numbers.tolist())), "array<int>")[position]
+
+
+def _search_one_tile(queries: DataFrame, members: DataFrame, scorer: Scorer, barred: DataFrame | None) -> DataFrame:
     if barred is not None:
         queries = _with_exclusions(queries, members.select("member"), barred)
     tile = queries.sparkSession.sparkContext.broadcast(members.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from scorer(pa.table(batch), tile.value).to_batches()
+            yield from scorer.score(pa.table(batch), tile.value).to_batches()
 
     return queries.mapInArrow(search, _result_schema(queries, members))
 
 
-def _search_tiles(
-    queries: DataFrame, members: DataFrame, scorer: TileScorer, count: int, barred: DataFrame | None = None
-) -> DataFrame:
-    """Bring each query shard of a cell together with each of its member shards, and merge the tiles' best."""
+def _search_tiles(queries: DataFrame, members: DataFrame, scorer: Scorer, barred: DataFrame | None) -> DataFrame:
+    """Bring each query shard together with each member shard, and merge the tiles' best."""
     members = members.withColumn("_member_shard", _own_shard("member"))
     queries = queries.select("*", _own_shard("query").alias("_query_shard"), _every_shard("member"))
     if barred is not None:
-        queries = _with_exclusions(queries, members.select("member", "cell", "_member_shard"), barred)
+        queries = _with_exclusions(queries, members.select("member", "_member_shard"), barred)
     tiles = _by_tile(queries).cogroup(_by_tile(members.select("*", _every_shard("query"))))
-    return _best_of(tiles.applyInArrow(scorer, _result_schema(queries, members)).drop("place"), count)
+    found = tiles.applyInArrow(lambda left, right: scorer.score(left, right), _result_schema(queries, members))
+    return _best_of(found.drop("place"), scorer.count)
 
 
 def _best_of(partial_results: DataFrame, count: int) -> DataFrame:
@@ -239,52 +323,3 @@ def _every_shard(side: str) -> Column:
 def _result_schema(queries: DataFrame, members: DataFrame) -> StructType:
     ids = StructType([queries.schema["query"], members.schema["member"]])
     return ids.add("similarity", "double").add("place", "integer").toNullable()
-
-
-def _tile_scorer(count: int, by_direction: bool) -> TileScorer:
-    """The task-side step. It is self-contained, so executors need NumPy and Arrow but not this package."""
-    # Scores are made in blocks that fit the processor's cache.
-    scale, block_scores = 10.0**SCORE_DECIMALS, 2**17
-
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-    def exclusions(queries: pa.Table, members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        if "excluded" not in queries.column_names:
-            return np.empty(0, int), np.empty(0, int)
-        lists = queries["excluded"].combine_chunks()
-        columns = pc.index_in(pc.list_flatten(lists), value_set=members["member"].combine_chunks())
-        return pc.list_parent_indices(lists).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
-
-    def best_columns(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Per row of `left` the best rows of `right` but for the given pairs, or -1 where they run out."""
-        best = np.full((len(left), min(count, len(right))), -1)
-        step = max(16, block_scores // len(right))
-        for start in range(0, len(left), step):
-            scores = (left[start : start + step] * scale) @ right.T
-            np.rint(scores, out=scores)
-            excluded = slice(*np.searchsorted(rows, [start, start + step]))
-            scores[rows[excluded] - start, columns[excluded]] = -np.inf
-            block = np.arange(len(scores))
-            for place in range(best.shape[1]):
-                top = scores.argmax(axis=1)
-                best[start + block, place] = np.where(scores[block, top] > -np.inf, top, -1)
-                scores[block, top] = -np.inf
-        return best
-
-    def score(queries: pa.Table, members: pa.Table) -> pa.Table:
-        rows = columns = places = np.empty(0, int)
-        similarity = np.empty(0)
-        if len(queries) and len(members):
-            members = members.sort_by("member")
-            left, right = matrix(queries), matrix(members)
-            if by_direction:
-                right = right / np.maximum(np.linalg.norm(right, axis=1, keepdims=True), np.finfo(float).tiny)
-            best = best_columns(left, right, *exclusions(queries, members))
-            rows, places = np.nonzero(best >= 0)
-            columns = best[rows, places]
-            similarity = np.einsum("ij,ij->i", left[rows], right[columns])
-        ids = {"query": queries["query"].take(rows), "member": members["member"].take(columns)}
-        return pa.table({**ids, "similarity": similarity, "place": (places + 1).astype(np.int32)})
-
-    return score

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +47,22 @@ def mean_direction(words: Column, embeddings: Staged) -> Column:
     return _per_title(words, embeddings, _direction_lists, "array<double>")
 
 
+def packed_direction(words: Column, embeddings: Staged) -> tuple[Column, Callable[[pa.ListArray], np.ndarray]]:
+    """A short form of `mean_direction`, and the function with which a task restores a matrix of directions from it.
+
+    The form is the positions of the distinct known words in the table.
+    """
+    shared, prepared = _shared(embeddings), []
+
+    def unpack(positions: pa.ListArray) -> np.ndarray:
+        if not prepared:
+            prepared.append(_WordTable(shared.value).axes)
+        titles, known = pc.list_parent_indices(positions).to_numpy(), positions.flatten().to_numpy()
+        return np.ascontiguousarray(_directions(titles, known, len(positions), prepared[0]).T)
+
+    return _per_title(words, embeddings, _position_lists, "array<int>"), unpack
+
+
 def word_codes(words: Column, codes: Staged) -> Column:
     """The `code` of each distinct known word, in the alphabetical order of the words."""
     return _per_title(words, codes, _code_lists, "array<long>")
@@ -94,10 +110,14 @@ class _Uses:
         return pa.ListArray.from_arrays(starts.astype(np.int32), values)
 
 
-def _per_title(words: Column, table: Staged, function: Callable[[_Uses], pa.Array], result_type: str) -> Column:
+def _shared(table: Staged) -> Broadcast:
     if not fits_broadcast(table):
         raise ValueError(f"A word table of {table.rows} rows and {table.bytes} bytes is too large to broadcast.")
-    shared = table.frame.sparkSession.sparkContext.broadcast(table.frame.toArrow().sort_by("keyword"))
+    return table.frame.sparkSession.sparkContext.broadcast(table.frame.toArrow().sort_by("keyword"))
+
+
+def _per_title(words: Column, table: Staged, function: Callable[[_Uses], pa.Array], result_type: str) -> Column:
+    shared = _shared(table)
 
     @F.arrow_udf(result_type)
     def per_title(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -111,13 +131,17 @@ def _code_lists(uses: _Uses) -> pa.ListArray:
     return uses.lists(uses.title, pa.array(uses.values("code")))
 
 
+def _position_lists(uses: _Uses) -> pa.ListArray:
+    return uses.lists(uses.title, pa.array(uses.word, pa.int32()))
+
+
 def _heaviest(uses: _Uses, count: int) -> pa.ListArray:
     return uses.best(uses.occurrences * uses.values("weight"), count)
 
 
 def _central(uses: _Uses, count: int) -> pa.ListArray:
     axes, products = uses.table.axes, np.zeros(len(uses.word))
-    for axis, direction in zip(axes, _directions(uses, axes), strict=True):
+    for axis, direction in zip(axes, _directions(uses.title, uses.word, uses.title_count, axes), strict=True):
         products += axis[uses.word] * direction[uses.title]
     return uses.best(products / uses.values("embedding_length"), count)
 
@@ -133,15 +157,15 @@ def _winners(uses: _Uses) -> pa.Array:
 
 
 def _direction_lists(uses: _Uses) -> pa.ListArray:
-    directions = _directions(uses, uses.table.axes)
+    directions = _directions(uses.title, uses.word, uses.title_count, uses.table.axes)
     starts = len(directions) * np.arange(uses.title_count + 1, dtype=np.int32)
     return pa.ListArray.from_arrays(starts, directions.T.ravel(), mask=pa.array(np.isnan(directions).all(axis=0)))
 
 
-def _directions(uses: _Uses, axes: np.ndarray) -> np.ndarray:
+def _directions(titles: np.ndarray, words: np.ndarray, title_count: int, axes: np.ndarray) -> np.ndarray:
     """The titles' unit vectors with one row per dimension; NaN for a title whose embeddings add up to zero."""
-    sums = np.zeros((len(axes), uses.title_count))
+    sums = np.zeros((len(axes), title_count))
     for total, axis in zip(sums, axes, strict=True):
-        total += np.bincount(uses.title, axis[uses.word], uses.title_count)
+        total += np.bincount(titles, axis[words], title_count)
     lengths = np.linalg.norm(sums, axis=0)
     return sums / np.where(lengths > 0, lengths, np.nan)
