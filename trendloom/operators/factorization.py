@@ -1,6 +1,9 @@
-"""Low-rank factorisation of a sparse matrix of any size, by joins and aggregations."""
+"""Low-rank factorisation of a sparse matrix of any size, by joins and aggregations over blocks of its rows."""
 
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,19 +12,24 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.vectors import vector_sum
 from trendloom.operators.joins import lookup
-from trendloom.settings import shuffle_partitions
-from trendloom.sources.scratch import Staged, materialize
+from trendloom.operators.sparse_blocks import pack, round_trip, row_products
+from trendloom.settings import slice_rows
+from trendloom.sources.scratch import Staged, materialize, stage
 
 # Directions weaker than this share of the strongest are rounding noise.
 _NEGLIGIBLE_VARIANCE = 1e-13
 
+# A packed entry takes 16 bytes, so a task can hold many more of them than of ordinary rows.
+_MIN_BLOCK_SLICES, _MAX_BLOCK_SLICES = 4, 16
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
     """A table of `row`, `column` and `weight`, and the number of dimensions to describe it in.
 
-    `short_rows` promises that every row fits a task, as the words of a title do. The vectors of rows are
-    then made and used in the same task, and never written or shuffled.
+    `short_rows` promises that every row fits a task, as the words of a title do. Rows are then packed once
+    into blocks of bounded size. The vector of a column travels once per block rather than once per entry,
+    and the vectors of rows are made and used in the same task.
     """
 
     entries: DataFrame
@@ -39,18 +47,49 @@ class SparseMatrix:
         bits = {f"_bits_{word}": F.xxhash64("row", F.lit(word)) for word in range(self.dimensions // 64 + 1)}
         columns = self._summed(self.entries.withColumns(bits).withColumn("vector", F.expr(f"array({signs})")), "column")
         for _ in range(passes):
-            columns = self._summed(self._with_row_vectors(columns), "column")
+            columns = self._round_trip(columns)
         return _orthonormal(materialize(columns), self.dimensions)
 
     def project_rows(self, columns: DataFrame | Staged) -> DataFrame:
         """A `vector` per `row`: the weighted sum of the vectors of its columns."""
-        return self._summed(lookup(self.entries, columns, ["column"]), "row")
+        if not self.short_rows:
+            return self._summed(lookup(self.entries, columns, ["column"]), "row")
+        return self._per_block(columns, row_products, "row")
 
-    def _with_row_vectors(self, columns: DataFrame) -> DataFrame:
+    def _round_trip(self, columns: DataFrame) -> DataFrame:
+        """Multiply the vectors of columns through the matrix and back."""
         if not self.short_rows:
-            return lookup(self.entries, self.project_rows(columns), ["row"])
-        by_row = self.entries.repartition(shuffle_partitions(self.entries.sparkSession), "row")
-        return by_row.join(replace(self, entries=by_row).project_rows(columns).hint("merge"), "row")
+            return self._summed(lookup(self.entries, self.project_rows(columns), ["row"]), "column")
+        return self._summed(self._per_block(columns, round_trip, "column").withColumn("weight", F.lit(1.0)), "column")
+
+    @cached_property
+    def _blocks(self) -> Staged:
+        spark, size = self.entries.sparkSession, self.entries.count()
+        slices = size / slice_rows(spark)
+        busy_cores = min(slices / _MIN_BLOCK_SLICES, spark.sparkContext.defaultParallelism)
+        count = math.ceil(max(1, busy_cores, slices / _MAX_BLOCK_SLICES))
+        block = F.pmod(F.hash("row"), F.lit(count)).alias("block")
+        filled = self.entries.where(F.isnotnull("row") & F.isnotnull("column") & F.isnotnull("weight"))
+        dealt = filled.select(block, "row", "column", F.col("weight").cast("double"))
+        names = f"rows array<{self._type_of('row')}>, columns array<{self._type_of('column')}>"
+        schema = f"block int, {names}, row_at array<int>, column_at array<int>, weights array<double>"
+        return stage(dealt.repartitionById(count, "block").groupBy("block").applyInArrow(pack, schema))
+
+    def _per_block(
+        self, columns: DataFrame | Staged, product: Callable[[pa.Table, pa.Table], pa.Table], key: str
+    ) -> DataFrame:
+        """Send each block the vectors of its own columns, and give the `vector` per `key` that it makes of them."""
+        blocks, tasks = self._blocks.frame, max(1, self._blocks.rows)
+        vectors = columns.frame if isinstance(columns, Staged) else columns
+        # Both sides stem from one frame, and `cogroup` can tell their keys apart only under a new alias.
+        wanted = blocks.select(F.col("block").alias("block"), F.posexplode("columns").alias("position", "column"))
+        sent = wanted.join(vectors.hint("merge"), "column").select("block", "position", "vector")
+        packed = blocks.select("block", f"{key}s", "row_at", "column_at", "weights")
+        left, right = (side.repartitionById(tasks, "block").groupBy("block") for side in (packed, sent))
+        return left.cogroup(right).applyInArrow(product, f"`{key}` {self._type_of(key)}, vector array<double>")
+
+    def _type_of(self, key: str) -> str:
+        return self.entries.schema[key].dataType.simpleString()
 
     def _summed(self, entries: DataFrame, key: str) -> DataFrame:
         return entries.groupBy(key).agg(vector_sum("vector", self.dimensions, weight="weight").alias("vector"))
