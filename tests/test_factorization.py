@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.conftest import AS_IF_LARGE
 from tests.traffic import NO_BROADCASTS, bytes_moved
 from trendloom.operators.factorization import SparseMatrix
 from trendloom.session import session_settings
@@ -38,3 +39,28 @@ def test_a_basis_of_short_rows_moves_less_than_half_a_vector_per_entry(spark, tm
     with session_settings(spark, NO_BROADCASTS):
         moved = bytes_moved(spark, tmp_path, SparseMatrix(entries, 32, short_rows=True).column_basis)
     assert moved < entries.count() * VECTOR_BYTES / 2
+
+
+def test_rows_of_unknown_length_move_less_than_half_a_vector_per_entry(spark, tmp_path):
+    entries = entries_of(spark, random_matrix(3000, 200, 0.06))
+    matrix = SparseMatrix(entries, 32)
+    with session_settings(spark, NO_BROADCASTS):
+        moved = bytes_moved(spark, tmp_path, lambda: matrix.project_rows(matrix.column_basis()))
+    assert moved < entries.count() * VECTOR_BYTES / 2
+
+
+def test_rows_too_long_for_a_block_give_the_same_vectors(spark):
+    dense = random_matrix(120, 60, 0.08)
+    dense[:3] = np.random.default_rng(4).random((3, 60)) / 4
+
+    def factors() -> list[np.ndarray]:
+        matrix = SparseMatrix(entries_of(spark, dense), 3)
+        basis = matrix.column_basis(passes=2)
+        sides = basis, matrix.project_rows(basis)
+        return [np.array([row.vector for row in sorted(side.collect())]) for side in sides]
+
+    expected, _ = factors()
+    with session_settings(spark, AS_IF_LARGE):
+        columns, rows = factors()
+    assert columns @ columns.T == pytest.approx(expected @ expected.T, abs=1e-9)
+    assert rows == pytest.approx(dense[dense.any(axis=1)] @ columns, abs=1e-9)

@@ -101,3 +101,18 @@ def test_a_beam_over_all_cells_is_exact_even_if_one_cell_outgrows_its_region(spa
     scores[:, 7] = -np.inf
     best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
     assert [row.member for row in found.orderBy("query", "place").collect()] == best.ravel().tolist()
+
+
+def test_the_first_band_of_a_search_by_length_fits_one_tile(spark, monkeypatch):
+    bands = []
+
+    def recording(queries, members, *arguments):
+        bands.append(members.count())
+        return exact_nearest(queries, members, *arguments)
+
+    monkeypatch.setattr(neighbours, "exact_nearest", recording)
+    members = spark.range(100_000).selectExpr("id AS member", "array(double(id * 7919 % 100000)) AS vector")
+    queries = spark.range(1).selectExpr("id AS query", "array(1d) AS vector")
+    found = nearest_by_length(queries, members, 1, queries.selectExpr("query", "query AS member"))
+    assert [row.similarity for row in found.collect()] == [99_999]
+    assert 0.99 * SearchSettings().tile_rows < bands[0] <= SearchSettings().tile_rows

@@ -22,14 +22,17 @@ _NEGLIGIBLE_VARIANCE = 1e-13
 # A packed entry takes 16 bytes, so a task can hold many more of them than of ordinary rows.
 _MIN_BLOCK_SLICES, _MAX_BLOCK_SLICES = 4, 16
 
+_SAMPLES_PER_SLICE = 20
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
     """A table of `row`, `column` and `weight`, and the number of dimensions to describe it in.
 
-    `short_rows` promises that every row fits a task, as the words of a title do. Rows are then packed once
-    into blocks of bounded size. The vector of a column travels once per block rather than once per entry,
-    and the vectors of rows are made and used in the same task.
+    Rows are packed once into blocks of bounded size. The vector of a column travels once per block rather
+    than once per entry, and the vectors of rows are made and used in the same task. The few rows that are
+    too long for a block are multiplied by joins. `short_rows` promises that there are none, as with the words
+    of titles, and spares the search for them.
     """
 
     entries: DataFrame
@@ -52,15 +55,38 @@ class SparseMatrix:
 
     def project_rows(self, columns: DataFrame | Staged) -> DataFrame:
         """A `vector` per `row`: the weighted sum of the vectors of its columns."""
-        if not self.short_rows:
-            return self._summed(lookup(self.entries, columns, ["column"]), "row")
-        return self._per_block(columns, row_products, "row")
+        if self._long_rows is None:
+            return self._per_block(columns, row_products, "row")
+        columns = columns if isinstance(columns, Staged) else stage(columns)
+        return self._per_block(columns, row_products, "row").unionByName(self._project_long_rows(columns))
 
     def _round_trip(self, columns: DataFrame) -> DataFrame:
         """Multiply the vectors of columns through the matrix and back."""
-        if not self.short_rows:
-            return self._summed(lookup(self.entries, self.project_rows(columns), ["row"]), "column")
-        return self._summed(self._per_block(columns, round_trip, "column").withColumn("weight", F.lit(1.0)), "column")
+        vectors = columns if self._long_rows is None else stage(columns)
+        parts = self._per_block(vectors, round_trip, "column").withColumn("weight", F.lit(1.0))
+        if self._long_rows is not None:
+            parts = parts.unionByName(lookup(self._long_entries, self._project_long_rows(vectors), ["row"]).drop("row"))
+        return self._summed(parts, "column")
+
+    def _project_long_rows(self, columns: Staged) -> DataFrame:
+        # A column occurs at most once per long row, so none is hot.
+        return self._summed(self._long_entries.join(columns.frame, "column"), "row")
+
+    @cached_property
+    def _long_rows(self) -> Staged | None:
+        """The rows that a sample shows to be longer than a slice, if there are any."""
+        if self.short_rows:
+            return None
+        most = slice_rows(self.entries.sparkSession)
+        fraction = min(1.0, _SAMPLES_PER_SLICE / most)
+        lengths = self.entries.sample(fraction, seed=0).groupBy("row").count()
+        rows = stage(lengths.where(F.col("count") > fraction * most).select("row"))
+        return rows if rows.rows else None
+
+    @cached_property
+    def _long_entries(self) -> DataFrame:
+        entries = self.entries.select("row", "column", "weight")
+        return materialize(lookup(entries, self._long_rows, ["row"], "left_semi"))
 
     @cached_property
     def _blocks(self) -> Staged:
@@ -70,7 +96,8 @@ class SparseMatrix:
         count = math.ceil(max(1, busy_cores, slices / _MAX_BLOCK_SLICES))
         block = F.pmod(F.hash("row"), F.lit(count)).alias("block")
         filled = self.entries.where(F.isnotnull("row") & F.isnotnull("column") & F.isnotnull("weight"))
-        dealt = filled.select(block, "row", "column", F.col("weight").cast("double"))
+        short = filled if self._long_rows is None else lookup(filled, self._long_rows, ["row"], "left_anti")
+        dealt = short.select(block, "row", "column", F.col("weight").cast("double"))
         names = f"rows array<{self._type_of('row')}>, columns array<{self._type_of('column')}>"
         schema = f"block int, {names}, row_at array<int>, column_at array<int>, weights array<double>"
         return stage(dealt.repartitionById(count, "block").groupBy("block").applyInArrow(pack, schema))

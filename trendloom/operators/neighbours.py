@@ -104,7 +104,9 @@ def nearest_by_length(
     while True:
         floor = -1.0
         if band_rows < measured.rows:
-            (floor,) = measured.frame.approxQuantile("length", [1 - band_rows / measured.rows], _QUANTILE_ERROR)
+            # A band errs on the short side, since one member too many would send every query to another tile.
+            share_below = min(1.0, 1 - band_rows / measured.rows + 2 * _QUANTILE_ERROR)
+            (floor,) = measured.frame.approxQuantile("length", [share_below], _QUANTILE_ERROR)
         band, remaining = remaining.where(F.col("length") > floor), remaining.where(F.col("length") <= floor)
         nearest = exact_nearest(waiting, band.drop("length"), count, barred, settings)
         found = materialize(nearest if found is None else _best_of(nearest.unionByName(found).drop("place"), count))
