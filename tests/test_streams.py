@@ -134,6 +134,21 @@ def test_niche_activity_shuffles_only_a_batchs_own_keys_of_the_history(spark):
         assert shuffled_rows(new) == 3 + 2
 
 
+def test_a_word_is_not_shuffled_once_for_every_window(spark):
+    titles = spark.range(-2, 30, 1, 2).selectExpr("id AS step", "'v' AS video_id", "'guitar' AS title")
+    counts = windows._videos_per_word(titles, spark.sql("SELECT 'the' AS word"))
+    assert [row.videos for row in counts.collect()] == [1] * 32
+    assert shuffled_rows(counts) < 16
+
+
+def test_word_windows_count_a_video_once_whatever_its_titles_and_repeats(spark, tmp_path):
+    titled = [("a", "Guitar solo"), ("a", "GUITAR guitar"), ("b", "guitar solo"), ("", "guitar"), (None, "guitar solo")]
+    wordless = [("c", None), ("d", ""), ("e", "1 ? x")]
+    rows = [snapshot(number, video, 1) | {"title": title} for number, (video, title) in enumerate(titled + wordless)]
+    counts = windows.stream_keyword_windows(spark, land(tmp_path, {"video_snapshots": rows * 2}))
+    assert bag(counts.select("keyword", "videos")) == {("guitar", 3): 4}
+
+
 def test_thinning_forgets_a_video_once_its_hour_has_passed(spark, warehouse, tmp_path):
     for part, row in enumerate([snapshot(1, "early", 0), snapshot(2, "later", 2), snapshot(3, "held over", 3)]):
         data_dir = land(tmp_path, {"video_snapshots": [row]}, part)

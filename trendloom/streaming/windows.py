Count a word's windows in one row in stream_keyword_windows

Symptom: stream_keyword_windows wrote and read 248 MB of shuffle for 46 MB of snapshots.
Evidence: The last aggregation unpacked the windows before its shuffle, so every task sent each word once per window: 3.2 million rows, 52 MB.
Fix: The 32 windows of a block are summed side by side per word and unpacked after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 789 -> 629 s, shuffle 3.17 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.59 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 3098 -> 1642 s, shuffle 16.50 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 3.48 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 939 -> 638 s, shuffle 3.50 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.61 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -96,14 +96,19 @@ def track_current_words(
 
 
 def _videos_per_word(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """A backlog closes many windows at once. They are packed into bitmaps of 32, so that a title is split once."""
+    """A backlog closes many windows at once. They are packed into bitmaps of 32, so that a title is split once.
+
+    The windows of a block are counted side by side, so that a task sends a word once per block and not per window.
+    """
     packed = titles.groupBy("video_id", "title", F.shiftright("step", 5).alias("block")).agg(
         F.expr("bit_or(shiftleft(1, int(step & 31))) AS steps")
     )
     uses = title_words(packed, stop_words).groupBy("video_id", "keyword", "block").agg(F.bit_or("steps").alias("steps"))
-    unpacked = uses.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31)))).where("getbit(steps, bit) = 1")
+    counts = [F.sum(F.getbit("steps", F.lit(bit))) for bit in range(32)]
+    counted = uses.groupBy("keyword", "block").agg(F.array(*counts).alias("counts"))
+    unpacked = counted.select("keyword", "block", F.posexplode("counts").alias("bit", "videos")).where("videos > 0")
     start = F.timestamp_seconds((32 * F.col("block") + F.col("bit")) * _WORD_WINDOW_STEP)
-    return unpacked.groupBy(start.alias("window_start"), "keyword").agg(F.count("*").alias("videos"))
+    return unpacked.select(start.alias("window_start"), "keyword", "videos")
 
 
 def monitor_quality(snapshots: DataFrame, runner: StreamRunner, one_in: int = 10) -> StreamingQuery:
