@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,10 +17,10 @@ from trendloom.plans.validation import validate_and_quarantine
 from trendloom.registry import all_jobs
 from trendloom.session import session_settings
 from trendloom.settings import BATCH_BYTES, MID_MONTH, TEN_DAY_CUTS
-from trendloom.sources.inputs import MissingInputError
+from trendloom.sources.inputs import MissingInputError, stream_table
 from trendloom.sources.tables import BatchTable
 from trendloom.streaming import arrivals, pairing, windows
-from trendloom.streaming.ordered import Lateness
+from trendloom.streaming.ordered import Lateness, OrderedRunner
 from trendloom.streaming.runner import StreamRunner
 from trendloom.streaming.standings import Leaderboard
 
@@ -149,6 +150,30 @@ def test_word_windows_count_a_video_once_whatever_its_titles_and_repeats(spark,
     assert bag(counts.select("keyword", "videos")) == {("guitar", 3): 4}
 
 
+def test_a_title_from_just_before_1970_counts_in_the_windows_that_end_later(spark, tmp_path):
+    times = [utc(1969, 12, 1), utc(1969, 12, 31, 23, 59, 59)]
+    sightings = enumerate(product("abc", times))
+    rows = [snapshot(number, video, 0) | {"title": "guitar", "received_at": at} for number, (video, at) in sightings]
+    counts = windows.stream_keyword_windows(spark, land(tmp_path, {"video_snapshots": rows}))
+    assert bag(counts.select(F.unix_seconds("window_start") / 3600, "videos")) == {(-18, 3): 1, (-12, 3): 1, (-6, 3): 1}
+
+
+def test_a_title_enters_the_state_once_for_its_four_windows(spark, warehouse, tmp_path):
+    snapshots = stream_table(spark, land(tmp_path, arrivals_at(1)), "video_snapshots", in_order=True)
+    query = windows.track_current_words(snapshots, spark.sql("SELECT 'the' AS word"), OrderedRunner(warehouse))
+    assert sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators) == 3
+
+
+def test_a_word_window_is_written_when_it_closes_even_if_its_last_hours_are_empty(spark, warehouse, tmp_path):
+    start_hour = (F.unix_seconds("window_start") - utc(2024, 1, 1).timestamp()) / 3600
+    written = []
+    for part, (hour, closing) in enumerate([(1, []), (18, [(-18, 3), (-12, 3)]), (19, []), (20, [(-6, 3)])]):
+        data_dir = land(tmp_path, arrivals_at(hour), part)
+        counts = windows.stream_keyword_windows(spark, data_dir, warehouse=warehouse, lateness=Lateness(120))
+        written += closing
+        assert sorted(counts.select(start_hour, "videos").collect()) == written
+
+
 def test_thinning_forgets_a_video_once_its_hour_has_passed(spark, warehouse, tmp_path):
     for part, row in enumerate([snapshot(1, "early", 0), snapshot(2, "later", 2), snapshot(3, "held over", 3)]):
         data_dir = land(tmp_path, {"video_snapshots": [row]}, part)

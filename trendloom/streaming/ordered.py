Keep titles per six-hour slot in stream_keyword_windows

Symptom: stream_keyword_windows still wrote and read 206 MB of shuffle for 46 MB of snapshots.
Evidence: Every title was copied into its four windows before the first shuffle: 1.53 million rows and 99 MB went into the state, and 64 MB came out of it.
Fix: The state holds a title once per six-hour slot. Closed slots are expanded into windows afterwards, and wait in a carry table until their last window has closed. Windows are written at the same moments, and existing checkpoints resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 789 -> 629 s, shuffle 3.17 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.59 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 3098 -> 1642 s, shuffle 16.50 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 3.48 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 939 -> 638 s, shuffle 3.50 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.61 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -68,6 +68,10 @@ class OrderedRunner(StreamRunner):
             rows = self._timely(counted, name, time, clock + 1)
         return self._with_ticks(rows, name, time).drop("tick").withWatermark(time, f"{self._delay} microseconds")
 
+    def batch_watermark(self, name: str) -> Column:
+        """For the batch function of a watermarked stream: the time up to which its batch closes windows."""
+        return F.timestamp_micros(F.lit(self._committed_watermark(name) or 0))
+
     def for_each_settled_batch(self, rows: DataFrame, name: str, function: BatchFunction, time: str) -> StreamingQuery:
         """Like `for_each_batch`, but rows are held over until the clock has passed them.
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +12,8 @@ from trendloom.operators.joins import fits_broadcast, lookup, not_yet_in
 from trendloom.operators.words import title_words
 from trendloom.registry import job
 from trendloom.sources.inputs import read_stop_words, stream_table
-from trendloom.sources.scratch import stage
-from trendloom.sources.tables import BATCH_ID, BatchTable, MergeTable
+from trendloom.sources.scratch import materialize, stage
+from trendloom.sources.tables import BATCH_ID, BatchTable, CarryTable, MergeTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.ordered import DEFAULT_LATENESS, Lateness, OrderedRunner
 from trendloom.streaming.runner import StreamRunner
@@ -25,6 +25,8 @@ KEYWORD_WINDOW_TABLE = "keyword_windows"
 QUALITY_TABLE = "hourly_quality"
 
 _WORD_WINDOW_STEP = 6 * HOUR_SECONDS
+_STEPS_PER_WORD_WINDOW = 4
+_WAITING_TITLE_SCHEMA = "video_id STRING, title STRING, first_step BIGINT, last_step BIGINT"
 
 _ACTIVITY_SCHEMA = "window_start TIMESTAMP, niche STRING, readings BIGINT, videos BIGINT, max_views BIGINT"
 _COUNTED_SCHEMA = "window_start TIMESTAMP, niche STRING, snapshot_id BIGINT, video_id STRING, views BIGINT, day BIGINT"
@@ -78,21 +80,46 @@ def track_current_words(
 ) -> StreamingQuery:
     """Every six hours, write the number of distinct videos per title word over the last 24 hours.
 
-    The state is the distinct titles of each video in the open windows. Titles are split into words only
-    when a window closes, once, however often the video was seen.
+    The state is the distinct titles of each video in the open slots of six hours, so a title is shuffled and
+    stored once for the four windows that share a slot. A closed slot waits in a table until the last of these
+    has closed. Titles are split into words only when a window closes, once, however often the video was seen.
     """
     table = BatchTable(runner.warehouse, KEYWORD_WINDOW_TABLE, "window_start TIMESTAMP, keyword STRING, videos BIGINT")
+    waiting = CarryTable(runner.warehouse, f"{KEYWORD_WINDOW_TABLE}_waiting", _WAITING_TITLE_SCHEMA)
 
     def count_words(closed: DataFrame, batch_id: int) -> None:
-        table.write(_videos_per_word(closed, stop_words).where(F.col("videos") >= min_videos), batch_id)
+        titles = materialize(closed).unionByName(waiting.carried_into(batch_id))
+        first_open = _last_window_closed_by(runner.batch_watermark(KEYWORD_WINDOW_TABLE)) + 1
+        windowed = titles.withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        due = windowed.where(F.col("step") < first_open)
+        table.write(_videos_per_word(due, stop_words).where(F.col("videos") >= min_videos), batch_id)
+        still_open = titles.where(F.col("last_step") >= first_open)
+        waiting.write(still_open.withColumn("first_step", F.greatest("first_step", first_open)), batch_id)
 
     titled = snapshots.select("video_id", "title", "received_at").dropna()
     timed = runner.watermarked(titled, KEYWORD_WINDOW_TABLE, "received_at")
     # An aggregation rather than dropDuplicates, because it reduces a hot video before the shuffle.
-    window = F.window("received_at", "24 hours", f"{_WORD_WINDOW_STEP} seconds")
-    titles = timed.groupBy(window, "video_id", "title").count()
-    closed_windows = titles.select(slot_number("window.start", _WORD_WINDOW_STEP).alias("step"), "video_id", "title")
-    return runner.for_each_batch(closed_windows, KEYWORD_WINDOW_TABLE, count_words)
+    slots = _with_slot(timed).groupBy("window", "video_id", "title").count()
+    first_step = _last_window_closed_by(F.col("window.end")).alias("first_step")
+    last_step = slot_number("window.start", _WORD_WINDOW_STEP).alias("last_step")
+    closed_slots = slots.select("video_id", "title", first_step, last_step).where("first_step <= last_step")
+    return runner.for_each_batch(closed_slots, KEYWORD_WINDOW_TABLE, count_words)
+
+
+def _with_slot(timed: DataFrame) -> DataFrame:
+    """Add the six hours that hold a row as `window`, under the rows' watermark.
+
+    Spark's watermark starts at 1970 and drops whatever ends by then. The slots just before that lie in
+    later windows too, so they stay open as long as the first slot of 1970.
+    """
+    slotted = timed.select("*", F.window("received_at", f"{_WORD_WINDOW_STEP} seconds"))
+    slot = F.col("window").withField("end", F.greatest("window.end", F.timestamp_seconds(F.lit(_WORD_WINDOW_STEP))))
+    return slotted.withColumn("window", slot).withMetadata("window", slotted.schema["window"].metadata)
+
+
+def _last_window_closed_by(time: Column) -> Column:
+    """The latest word window that ends at or before a time, as the number of the step that it starts with."""
+    return slot_number(time, _WORD_WINDOW_STEP) - _STEPS_PER_WORD_WINDOW
 
 
 def _videos_per_word(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
