@@ -174,6 +174,21 @@ def test_a_word_window_is_written_when_it_closes_even_if_its_last_hours_are_empt
         assert sorted(counts.select(start_hour, "videos").collect()) == written
 
 
+def test_thinning_reads_its_source_once_and_keeps_no_copy(spark, warehouse, tmp_path):
+    snapshots = stream_table(spark, land(tmp_path, arrivals_at(1, 5)), "video_snapshots", in_order=True)
+    copies = set(spark.sparkContext._jsc.getPersistentRDDs())
+    query = arrivals.thin_sightings(snapshots, OrderedRunner(warehouse))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 12
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= copies
+
+
+def test_thinning_drops_repeats_and_unusable_rows_but_keeps_null_titles(spark, tmp_path):
+    unusable = [snapshot(1, None, 0), snapshot(2, "a", 0) | {"views": None}, snapshot(3, "a", 0) | {"likes": -1}]
+    usable = [snapshot(5, "a", 0), snapshot(4, "a", 0), snapshot(6, "a", 1), snapshot(7, "a", 2), snapshot(8, "", 2)]
+    written = arrivals.silver_arrival_dedup_stream(spark, land(tmp_path, {"video_snapshots": (unusable + usable) * 2}))
+    assert bag(written.select("snapshot_id", "title")) == {(4, None): 1, (7, None): 1, (8, None): 1}
+
+
 def test_thinning_forgets_a_video_once_its_hour_has_passed(spark, warehouse, tmp_path):
     for part, row in enumerate([snapshot(1, "early", 0), snapshot(2, "later", 2), snapshot(3, "held over", 3)]):
         data_dir = land(tmp_path, {"video_snapshots": [row]}, part)

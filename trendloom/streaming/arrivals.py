@@ -61,7 +61,7 @@ def thin_sightings(snapshots: DataFrame, runner: OrderedRunner, gap: timedelta =
         blocks = blocked.unionByName(due.frame.select("video_id", (arrival + micros(gap)).alias("blocked_until")))
         recent.write(blocks.where(F.col("blocked_until") >= due.metrics["newest"]) if due.rows else blocks, batch_id)
 
-    return runner.for_each_settled_batch(usable, THINNED_TABLE, write_due, "received_at")
+    return runner.for_each_settled_batch(usable, THINNED_TABLE, write_due, "received_at", read_once=True)
 
 
 def track_sessions(snapshots: DataFrame, runner: OrderedRunner, gap: str = "6 hours") -> StreamingQuery:

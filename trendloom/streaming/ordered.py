@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trendloom.functions.times import micros
 from trendloom.sources.feeds import Feed
 from trendloom.sources.files import Folder
+from trendloom.sources.scratch import at_end_of_scope
 from trendloom.sources.tables import CarryTable
 from trendloom.sources.warehouse import Warehouse
 from trendloom.streaming.runner import BatchFunction, StreamRunner
@@ -72,16 +74,24 @@ class OrderedRunner(StreamRunner):
         """For the batch function of a watermarked stream: the time up to which its batch closes windows."""
         return F.timestamp_micros(F.lit(self._committed_watermark(name) or 0))
 
-    def for_each_settled_batch(self, rows: DataFrame, name: str, function: BatchFunction, time: str) -> StreamingQuery:
+    def for_each_settled_batch(
+        self, rows: DataFrame, name: str, function: BatchFunction, time: str, read_once: bool = False
+    ) -> StreamingQuery:
         """Like `for_each_batch`, but rows are held over until the clock has passed them.
 
         Each call of the function thus gets only rows later than those of the call before, and those of one
         instant together. The clock is handed on with the held rows, as a tick.
+
+        Every use of a batch reads all its columns from the source again. For a function that makes several passes,
+        `read_once` keeps a copy until the batch ends: on the executors' disks, since a backlog has no bound.
         """
         ticking, instant = self._with_ticks(rows, name, time), F.unix_micros(time)
         held = CarryTable(self.warehouse, f"{name}_held", ticking.schema)
 
         def settle(batch: DataFrame, batch_id: int) -> None:
+            if read_once:
+                batch.persist(StorageLevel.DISK_ONLY)
+                at_end_of_scope(batch.unpersist)
             carried = held.carried_into(batch_id)
             clock = carried.agg(F.max(F.unix_micros("tick"))).first()[0] if batch_id else None
             newest, late_rows = batch.agg(F.max(instant) - self._delay, F.count_if(instant < F.lit(clock))).first()
@@ -91,7 +101,9 @@ class OrderedRunner(StreamRunner):
             clock = F.greatest(F.lit(clock), F.lit(newest)).cast("long")
             waiting = arrived.unionByName(carried.where(F.isnull("tick")))
             tick = batch.sparkSession.range(0, 1, 1, 1).select(F.timestamp_micros(clock).alias("tick")).dropna()
-            held.write(waiting.where(instant >= clock).unionByName(tick, allowMissingColumns=True), batch_id)
+            # Compared as a bare column, so that Spark skips the blocks of the copy that lie before the clock.
+            unsettled = waiting.where(F.col(time) >= F.timestamp_micros(clock))
+            held.write(unsettled.unionByName(tick, allowMissingColumns=True), batch_id)
             function(waiting.where(instant < clock).drop("tick"), batch_id)
             _report_skipped(name, late_rows)
 
