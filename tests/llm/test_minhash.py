@@ -1,12 +1,13 @@
 """Near-duplicate documents against comparing all pairs."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparison import assert_same_table
 from tests.llm.corpus import assert_matches_brute_force, by_brute_force, documents, in_order, land, prose
-from trendloom.llm import buckets
+from trendloom.llm import buckets, minhash
 from trendloom.llm.minhash import MinHash, near_duplicate_groups
 from trendloom.llm.queries import document_duplicates
 
@@ -52,6 +53,15 @@ def test_many_texts_around_one_passage_are_told_apart_without_tiles(spark, monke
     assert set(in_order(near_duplicate_groups(documents(spark, texts), MinHash(block_size=2)), "kept")) == {True}
 
 
+def test_lone_pairs_are_not_sent_to_a_head(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(minhash, "_confirmed", confirmed := Mock(wraps=minhash._confirmed))
+    texts = [edited(prose(seed, 200), seed, edits) for seed in range(20) for edits in (0, 1 + seed % 10)]
+    texts += [texts[0], texts[1], None, ""]
+    groups = near_duplicate_groups(documents(spark, texts), MinHash(shingle_words=4))
+    assert_same_table(groups.toArrow(), by_brute_force(document_duplicates, land(tmp_path, documents=enumerate(texts))))
+    assert sum(call.args[0].rows for call in confirmed.call_args_list) == 0
+
+
 def test_rows_without_an_id_stand_apart_and_repeated_ids_keep_their_own_texts(spark):
     rows = [(None, "a b c"), (3, "a b c"), (7, "a b c"), (7, "d e f"), (9, "d e f"), (9, "d e f")]
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -72,7 +72,8 @@ class OpenBuckets:
             F.bit_xor("roster").alias("roster"),
             F.max(F.struct("members", "head", "clan", "weight")).alias("largest"),
         )
-        distinct = buckets.where("clans > 1").groupBy("roster", "size", "largest").agg(F.min("bucket").alias("bucket"))
+        alike = buckets.where("clans > 1").groupBy("roster", "clans", "size", "largest")
+        distinct = alike.agg(F.min("bucket").alias("bucket"))
         tiles = self._open_blocks() * (self._open_blocks() + self._settled_blocks())
         self._buckets = stage(distinct.drop("roster"), crowding=F.sum(tiles - 1))
 
@@ -84,9 +85,14 @@ class OpenBuckets:
         """About how many more tiles there are than buckets; 0 if all buckets are small."""
         return self._buckets.metrics["crowding"] or 0
 
-    def proposals(self) -> DataFrame:
-        """For each `member` with its `clan`, the `head` of an `other_clan` that leads most of its buckets."""
+    def proposals(self, in_pairs: bool = True) -> DataFrame:
+        """For each `member` with its `clan`, the `head` of an `other_clan` that leads most of its buckets.
+
+        Without `in_pairs`, buckets of just two members don't count.
+        """
         outsiders = lookup(self._postings, self._buckets, ["bucket"]).where("clan != largest.clan")
+        if not in_pairs:
+            outsiders = outsiders.where("clans > 2 OR largest.members > 1")
         leader = F.struct(F.col("largest.head.member").alias("head"), F.col("largest.clan").alias("other_clan"))
         chosen = outsiders.groupBy("member", "clan").agg(F.mode(leader, deterministic=True).alias("leader"))
         return chosen.select("member", "clan", "leader.*")

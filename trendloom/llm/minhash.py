@@ -197,10 +197,14 @@ def _without_lookalikes(members: DataFrame, sets: DataFrame, method: MinHash) ->
 
 
 def _joined_to_heads(members: DataFrame, sets: DataFrame, method: MinHash) -> tuple[DataFrame, OpenBuckets]:
-    """Link members to the heads of their lists, again with new heads for as long as that halves much crowding."""
+    """Link members to the heads of their lists, again with new heads for as long as that halves much crowding.
+
+    A list of two is left to its tile. Its head would save no comparison, and a pair that failed would be sent twice.
+    """
     buckets, seeds = OpenBuckets(members, method.block_size), count()
     while buckets:
-        members = materialize(merged_clans(members, _confirmed(stage(buckets.proposals()), sets, method)))
+        proposals = stage(buckets.proposals(in_pairs=False))
+        members = materialize(merged_clans(members, _confirmed(proposals, sets, method)))
         before, buckets = buckets.crowding, OpenBuckets(members, method.block_size, next(seeds))
         if not method.block_size < buckets.crowding <= before / 2:
             break
