@@ -1,6 +1,7 @@
 """Near-duplicate documents against comparing all pairs."""
 
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -62,6 +63,23 @@ def test_lone_pairs_are_not_sent_to_a_head(spark, tmp_path, monkeypatch):
     assert sum(call.args[0].rows for call in confirmed.call_args_list) == 0
 
 
+def test_the_members_of_a_loose_group_go_to_few_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(minhash, "map_tiles", map_tiles := Mock(wraps=minhash.map_tiles))
+    texts = [edited(prose("loose", 200), seed, seed % 8) for seed in range(30)] + [None, ""]
+    groups = near_duplicate_groups(documents(spark, texts), MinHash(shingle_words=4))
+    assert_same_table(groups.toArrow(), by_brute_force(document_duplicates, land(tmp_path, documents=enumerate(texts))))
+    assert 0 < max(call.args[0].count() for call in map_tiles.call_args_list) <= 2 * len(texts)
+
+
+def test_a_clan_that_leads_many_buckets_gets_many_small_pools(spark):
+    clan = "if(id % 2 = 0, 0, id) AS clan"
+    members = spark.range(2000).selectExpr("id AS member", clan, "array(id DIV 2) AS buckets", "1 AS weight")
+    pooled = buckets.OpenBuckets(members.withColumn("centrality", -members.clan), block_size=32).pooled_members()
+    pools = [pool for (pool,) in in_order(pooled, "buckets")]
+    assert len(pools) == 2000 and pools[::2] == pools[1::2]
+    assert max(Counter(pools).values()) <= 2 * 32
+
+
 def test_rows_without_an_id_stand_apart_and_repeated_ids_keep_their_own_texts(spark):
     rows = [(None, "a b c"), (3, "a b c"), (7, "a b c"), (7, "d e f"), (9, "d e f"), (9, "d e f")]
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -97,6 +97,23 @@ class OpenBuckets:
         chosen = outsiders.groupBy("member", "clan").agg(F.mode(leader, deterministic=True).alias("leader"))
         return chosen.select("member", "clan", "leader.*")
 
+    def pooled_members(self) -> DataFrame:
+        """The members of the open buckets, with the small `buckets` that one clan leads united into pools.
+
+        Such buckets hold mostly the same members, who then travel once per pool rather than once per bucket. Two
+        members that shared an open bucket still do. A clan gets as many pools as its buckets would fill blocks
+        without any overlap, so a pool stays about one block however many buckets the clan leads.
+        """
+        small = F.col("size") <= self._least_block
+        led = self._buckets.frame.select("bucket", "size", F.col("largest.clan").alias("leader"))
+        pools = led.where(small).groupBy("leader").agg(F.ceil(F.sum("size") / self._block_size).alias("pools"))
+        # A pool's number has no magnitude, so it comes before all buckets.
+        pool = F.xxhash64("leader", F.pmod(F.xxhash64("bucket"), "pools")).bitwiseAND(2**_KEY_BITS - 1)
+        number = F.when(small, pool).otherwise(F.col("bucket")).alias("number")
+        numbers = lookup(led, pools, ["leader"], "left").select("bucket", number)
+        by_member = lookup(self._postings, numbers, ["bucket"]).groupBy("member", "clan", "weight")
+        return by_member.agg(F.sort_array(F.collect_set("number")).alias("buckets"), F.max("merit").alias("centrality"))
+
     def tiles(self, details: DataFrame) -> DataFrame:
         """The row of `details` for each `member`, once for every tile that the member is in.
 

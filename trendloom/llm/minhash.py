@@ -153,7 +153,8 @@ def near_duplicate_groups(
         members = _without_lookalikes(members, sets, method)
     members, buckets = _joined_to_heads(members, sets, method)
     if buckets:
-        members = merged_clans(members, _remaining_links(members, buckets, sets, method))
+        pooled = materialize(buckets.pooled_members())
+        members = merged_clans(members, _remaining_links(pooled, OpenBuckets(pooled, method.block_size), sets, method))
 
     grouped = with_component_ids(rows.select("id", "n_shingles", "member", "first_id"), members)
     return grouped.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
